@@ -1,51 +1,34 @@
-"""Fields and numbers of a CSV line.
+"""Fields and numbers of a CSV line, as templates for ``functions.sql``.
 
 Spark's CSV reader takes one column order for all files and forgives broken quoting. These
 expressions let each file keep its own order and let a damaged line be told from a sound one.
 """
 
-from __future__ import annotations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The texts that stand for a missing value in any field, and for an infinite measure.
-NULL_MARKS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null"]
-INFINITY_MARKS = ["inf", "-inf"]
+NULL_MARKS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
+INFINITY_MARKS = ("inf", "-inf")
 
 # Quantifiers are possessive, so that long lines need neither backtracking nor a deep stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
+# A line's fields, still in their quotes, or null if its quoting is broken.
+SPLIT_FIELDS = rf"""CASE
+    WHEN NOT contains({{0}}, '"') THEN split({{0}}, ',')
+    WHEN {{0}} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'
+        THEN regexp_extract_all({{0}} || ',', r'({_FIELD}),')
+END"""
 
-def split_fields(line: Column) -> Column:
-    """The line's fields, still in their quotes, or null if its quoting is broken."""
-    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, fields)
-
-
-def unquote(field: Column) -> Column:
-    """The field's text without its enclosing quotes, and with doubled quotes made single."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def unless_null_mark(text: Column) -> Column:
-    """The text, or null if it stands for a missing value."""
-    return F.when(~text.isin(NULL_MARKS), text)
-
-
-def is_infinity_mark(text: Column) -> Column:
-    """Whether the text spells an infinite number."""
-    return F.trim(text).isin(INFINITY_MARKS)
+# A field's text without its enclosing quotes, and with doubled quotes made single.
+UNQUOTE = """if(startswith({0}, '"'), replace(substr({0}, 2, length({0}) - 2), '""', '"'), {0})"""
 
+UNLESS_NULL_MARK = f"if({{0}} IN {NULL_MARKS}, null, {{0}})"
+IS_INFINITY_MARK = f"trim({{0}}) IN {INFINITY_MARKS}"
 
-def decimal_number(text: Column) -> Column:
-    """The number that the text spells, with optional sign, exponent and spaces, else null."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+# The number that a text spells, with optional sign, exponent and spaces, else null.
+DECIMAL_NUMBER = f"if({{0}} RLIKE r'{_DECIMAL}', try_cast({{0}} AS DOUBLE), null)"
 
 
-def whole_number(number: Column, lowest: int, highest: int) -> Column:
-    """The number as an integer if it is whole and in the range, else null."""
-    return F.when(number.between(lowest, highest) & (number % 1 == 0), number.try_cast("int"))
+def whole_number(lowest: int, highest: int) -> str:
+    """The template for a number as an integer if it is whole and in the range, else null."""
+    return f"if({{0}} BETWEEN {lowest} AND {highest} AND {{0}} % 1 = 0, try_cast({{0}} AS INT), null)"

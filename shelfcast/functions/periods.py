@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import ITEM, MONTH, YEAR
 
+PERIOD_NUMBER = f"({YEAR} * 12L + {MONTH} - 1)"
+
 
 def period_number() -> Column:
     """The period number of the row's year and month."""
-    return F.col(YEAR).cast("long") * 12 + F.col(MONTH) - 1
+    return F.expr(PERIOD_NUMBER)
 
 
 def year_and_month(period: int) -> tuple[int, int]:
@@ -39,7 +41,7 @@ def months_later(months: Column | int) -> dict[str, Column]:
 def not_before(period: int) -> Column:
     """Whether the row is of this period or a later one, in a form that reaches the scan."""
     year, month = year_and_month(period)
-    return (F.col(YEAR) > year) | ((F.col(YEAR) == year) & (F.col(MONTH) >= month))
+    return F.expr(f"{YEAR} > {year} OR {YEAR} = {year} AND {MONTH} >= {month}")
 
 
 def not_after(period: int) -> Column:
@@ -56,7 +58,8 @@ def in_periods(periods: Collection[int]) -> Column:
     """Whether the row is of one of the periods; their range is what reaches the scan."""
     if not periods:
         return F.lit(False)
-    return between_periods(min(periods), max(periods)) & period_number().isin(*periods)
+    listed = F.expr(f"{PERIOD_NUMBER} IN ({', '.join(map(str, sorted(periods)))})")
+    return between_periods(min(periods), max(periods)) & listed
 
 
 def forecast_id() -> Column:

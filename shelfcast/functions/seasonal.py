@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfcast.columns import MONTH
+from shelfcast.functions.sql import quote
 
 # The residue columns and the lengths of their cycles, in months.
 CYCLES = {
@@ -18,31 +18,28 @@ CYCLES = {
     "quarterly_series": 3,
     "2month_series": 2,
 }
-WAVES = {"sin": F.sin, "cos": F.cos}
+WAVES = ("sin", "cos")
 SEASONAL_COLUMNS = [*CYCLES, *(f"{name}_{wave}" for name in (*CYCLES, MONTH) for wave in WAVES)]
 
-# Waves keep 12 decimals, so that the sine of a full turn is 0 and not rounding noise.
-_PRECISION = 1e12
 
+def cyclic_terms(name: str, expression: str, full_turn: float) -> dict[str, Column]:
+    """Sine and cosine of an SQL expression on a circle of ``full_turn`` units; null if that is 0.
 
-def cyclic_terms(name: str, value: Column, full_turn: float) -> dict[str, Column]:
-    """Sine and cosine of the value, on a circle of ``full_turn`` units; null if that is 0."""
-    angle = value * (2 * math.pi) / full_turn if full_turn else F.lit(None).cast("double")
-    # Adding 0.0 turns a negative zero into a plain one.
-    return {
-        f"{name}_{suffix}": F.rint(wave(angle) * _PRECISION) / _PRECISION + 0.0
-        for suffix, wave in WAVES.items()
-    }
+    They keep 12 decimals, so that the sine of a full turn is 0 and not rounding noise.
+    """
+    angle = f"try_divide(2 * pi() * ({expression}), {full_turn})"
+    # Adding 0 turns a negative zero into a plain one.
+    return {f"{name}_{wave}": F.expr(f"rint({wave}({angle}) * 1e12) / 1e12 + 0D") for wave in WAVES}
 
 
-def seasonal_terms(observed_months: Collection[int]) -> dict[str, Column]:
-    """All ``SEASONAL_COLUMNS``, for ``withColumns``.
+def seasonal_terms(observed_months: Collection[int], source: str = MONTH) -> dict[str, Column]:
+    """All ``SEASONAL_COLUMNS`` of the month in the ``source`` column, for ``withColumns``.
 
-    A full turn of each column is the largest value it takes in the observed months.
+    A full turn of each term is the largest value it takes in the observed months.
     """
-    month = F.col(MONTH)
-    terms = {name: month % length for name, length in CYCLES.items()}
+    residues = {name: f"{quote(source)} % {length}" for name, length in CYCLES.items()}
+    terms = {name: F.expr(residue) for name, residue in residues.items()}
     for name, length in CYCLES.items():
-        largest = max((observed % length for observed in observed_months), default=0)
-        terms |= cyclic_terms(name, terms[name], largest)
-    return terms | cyclic_terms(MONTH, month, max(observed_months, default=0))
+        largest = max((month % length for month in observed_months), default=0)
+        terms |= cyclic_terms(name, residues[name], largest)
+    return terms | cyclic_terms(MONTH, quote(source), max(observed_months, default=0))

@@ -2,45 +2,53 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfcast.functions.sql import array_of, quote, sql
 
-def is_finite(value: Column | str) -> Column:
-    """False for infinities and for NaN, which Spark sorts above them; null for null."""
-    return F.abs(value) < float("inf")
+# Templates for ``functions.sql``. Spark sorts NaN above infinity, so one test excludes both.
+IS_FINITE = "abs({0}) < double('Infinity')"
+FINITE = "if(" + IS_FINITE + ", double({0}), null)"
+OR_ZERO = "coalesce({0}, 0D)"
 
 
-def finite(value: Column | str) -> Column:
-    """The value as a double, or null if it is NaN or infinite."""
-    number = (F.col(value) if isinstance(value, str) else value).cast("double")
-    return F.when(is_finite(number), number)
+def is_finite(name: str) -> Column:
+    """False for NaN and infinities, and null for null."""
+    return sql(IS_FINITE, name)
+
+
+def finite(name: str) -> Column:
+    """The column as a double, with null for NaN and infinities."""
+    return sql(FINITE, name)
 
 
 def or_zero(name: str) -> Column:
     """The column as a double, with 0 for null: the last fallback for a model input."""
-    return F.coalesce(name, F.lit(0.0))
+    return sql(OR_ZERO, name)
+
+
+def vector_of(names: Sequence[str]) -> Column:
+    """The columns as one Spark ML vector, with 0 for null."""
+    return array_to_vector(array_of(OR_ZERO, names))
 
 
-def row_sum(terms: Sequence[Column]) -> Column:
-    """The sum of one or more values of the same row."""
-    return reduce(operator.add, terms)
+def weighted_sum(weights: Mapping[str, float]) -> Column:
+    """The sum of columns of the same row, each times its weight, with 0 for null."""
+    terms = [f"{OR_ZERO.format(quote(name))} * double('{w!r}')" for name, w in weights.items()]
+    return F.expr(" + ".join(terms) or "0D")
 
 
 def row_mean(names: Sequence[str]) -> Column:
     """The unweighted mean of columns of the same row; null if there are none."""
-    if not names:
-        return F.lit(None).cast("double")
-    return row_sum([F.col(name) for name in names]) / len(names)
+    return F.expr(f"({' + '.join(map(quote, names))}) / {len(names)}" if names else "double(null)")
 
 
-def median_if_complete(values: Column, length: int) -> Column:
-    """The median of an array that has exactly ``length`` values, else null."""
-    ordered = F.sort_array(values)
-    upper = ordered[length // 2]
-    middle = upper if length % 2 else ordered[length // 2 - 1] / 2 + upper / 2
-    return F.when(F.size(values) == length, middle)
+def median_if_complete(name: str, length: int) -> Column:
+    """The median of a sorted array that has exactly ``length`` values, else null."""
+    upper = f"{{0}}[{length // 2}]"
+    middle = upper if length % 2 else f"{{0}}[{length // 2 - 1}] / 2 + {upper} / 2"
+    return sql(f"if(size({{0}}) = {length}, {middle}, null)", name)

@@ -54,7 +54,8 @@ class FittedTask:
         """Add the prediction of the model that held out the row's fold; only that one runs."""
 
         def own_fold(names: list[str]) -> Column:
-            return F.coalesce(*(F.when(F.col(FOLD) == k, F.col(c)) for k, c in enumerate(names)))
+            cases = " ".join(f"WHEN {fold} THEN {name}" for fold, name in enumerate(names))
+            return F.expr(f"CASE {FOLD} {cases} END")
 
         return self._score(rows, own_fold)
 
@@ -82,8 +83,7 @@ class ModelSet:
         return [fitted.task for fitted in self.fitted]
 
     def forecast(self, rows: DataFrame) -> DataFrame:
-        """Add every task's forecast, without any shuffle. Null inputs count as 0."""
-        rows = _without_null_inputs(rows, self.tasks)
+        """Add every task's forecast, without any shuffle."""
         for fitted in self.fitted:
             rows = fitted.forecast(rows)
         return rows
@@ -158,7 +158,7 @@ def training_layout(rows: DataFrame, tasks: Sequence[Task], folds: int) -> DataF
     partitions = max(small, math.ceil(row_count / LARGE_PARTITION_ROWS), 1)
     needed = {*KEY, BLOCK, *(name for task in tasks for name in (*task.inputs, task.label))}
     narrow = rows.select([name for name in rows.columns if name in needed])
-    folded = with_folds(_without_null_inputs(narrow, tasks), folds)
+    folded = with_folds(narrow, folds)
     return checkpoint(folded.repartition(partitions, *KEY).sortWithinPartitions(*KEY))
 
 
@@ -213,11 +213,6 @@ def _fit_stage(
     return [FittedTask(task, [next(models) for _ in range(settings.folds)]) for task in stage]
 
 
-def _without_null_inputs(rows: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    inputs = {name for task in tasks for name in task.inputs}
-    return rows.fillna(0, [name for name in rows.columns if name in inputs])
-
-
 def _write_manifest(tasks: Sequence[Task], folds: int, location: Location) -> None:
     entries = [
         (number, *astuple(task), [task.model_path(fold) for fold in range(folds)])

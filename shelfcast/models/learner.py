@@ -6,10 +6,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from shelfcast.functions.values import vector_of
 from shelfcast.settings import Settings
 from shelfcast.sources.location import Location
 
@@ -17,8 +16,8 @@ VECTOR = "features"
 
 
 def with_input_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Add the inputs, which must not be null, as one Spark ML vector."""
-    return rows.withColumn(VECTOR, array_to_vector(F.array(*inputs).cast("array<double>")))
+    """Add the inputs as one Spark ML vector. A null input counts as 0."""
+    return rows.withColumn(VECTOR, vector_of(inputs))
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import FOLD
-from shelfcast.functions.values import or_zero, row_sum
+from shelfcast.functions.sql import sql
+from shelfcast.functions.values import weighted_sum
 from shelfcast.models.learner import FoldData
 from shelfcast.operators.joins import join_lookup
 from shelfcast.settings import Settings
@@ -42,8 +43,7 @@ class LinearModel:
 
     def column(self) -> Column:
         """The prediction, as an expression over the input columns."""
-        terms = [or_zero(name) * weight for name, weight in self.coefficients.items()]
-        return row_sum(terms or [F.lit(0.0)])
+        return weighted_sum(self.coefficients)
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the prediction as a column."""
@@ -93,18 +93,16 @@ def with_out_of_fold_slope(rows: DataFrame, x: str, y: str, by: Sequence[str]) -
     There may be any number of groups, so these models never leave Spark.
     """
     order = Window.partitionBy(*by).orderBy(FOLD)
-    other_folds = (
-        order.rowsBetween(Window.unboundedPreceding, -1),
-        order.rowsBetween(1, Window.unboundedFollowing),
-    )
+    lower = order.rowsBetween(Window.unboundedPreceding, -1)
+    higher = order.rowsBetween(1, Window.unboundedFollowing)
     xy, xx = (
-        row_sum([F.coalesce(F.sum(name).over(frame), F.lit(0.0)) for frame in other_folds])
+        F.zeroifnull(F.sum(name).over(lower)) + F.zeroifnull(F.sum(name).over(higher))
         for name in ("xy", "xx")
     )
     slopes = (
         rows.groupBy(*by, FOLD)
-        .agg(F.sum(F.col(x) * F.col(y)).alias("xy"), F.sum(F.col(x) * F.col(x)).alias("xx"))
-        .select(*by, FOLD, F.coalesce(F.try_divide(xy, xx), F.lit(0.0)).alias("slope"))
+        .agg(sql("sum({0} * {1}) AS xy", x, y), sql("sum({0} * {0}) AS xx", x))
+        .select(*by, FOLD, F.zeroifnull(F.try_divide(xy, xx)).alias("slope"))
     )
     return join_lookup(rows, slopes, [*by, FOLD]).select(*rows.columns, "slope")
 
@@ -113,8 +111,8 @@ def _cross_products(
     rows: DataFrame, inputs: Sequence[str], labels: Sequence[str], by: list[str]
 ) -> DataFrame:
     """Per group, its ``rows`` and the sums of each input times each input and label."""
-    values = {name: or_zero(name) for name in (*inputs, *labels)}
-    sums = [F.sum(values[name] * other) for name in inputs for other in values.values()]
+    product = "sum(coalesce({0}, 0D) * coalesce({1}, 0D))"
+    sums = [sql(product, name, other) for name in inputs for other in (*inputs, *labels)]
     return (
         rows.dropna(subset=list(labels))
         .groupBy(by)

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import ITEM, KEY, MONTH, YEAR
-from shelfcast.functions.values import finite
+from shelfcast.functions.sql import each
+from shelfcast.functions.values import FINITE
 from shelfcast.sources.small_tables import collect_bounded
 
 log = logging.getLogger(__name__)
@@ -24,17 +25,13 @@ MAX_DICTIONARY_ROWS = 100_000
 
 def has_valid_key() -> Column:
     """Whether the row names an item and a real month."""
-    return F.col(ITEM).isNotNull() & F.col(YEAR).isNotNull() & F.col(MONTH).between(1, 12)
+    return F.expr(f"{ITEM} IS NOT NULL AND {YEAR} IS NOT NULL AND {MONTH} BETWEEN 1 AND 12")
 
 
 def key_fault() -> Column:
     """Why the row's key is unusable, or null if it is valid."""
-    return (
-        F.when(F.col(ITEM).isNull(), f"missing {ITEM}")
-        .when(F.col(YEAR).isNull(), f"missing {YEAR}")
-        .when(F.col(MONTH).isNull(), f"missing {MONTH}")
-        .when(~F.col(MONTH).between(1, 12), f"impossible {MONTH}")
-    )
+    missing = " ".join(f"WHEN {name} IS NULL THEN 'missing {name}'" for name in KEY)
+    return F.expr(f"CASE {missing} WHEN {MONTH} NOT BETWEEN 1 AND 12 THEN 'impossible month' END")
 
 
 def valid_rows(rows: DataFrame) -> DataFrame:
@@ -97,4 +94,4 @@ def prune_sales(
             log.warning("cannot drop category column %r: forecasting needs it", name)
         elif name not in sales.columns:
             log.warning("cannot drop category column %r: the sales table lacks it", name)
-    return sales.select(ITEM, MONTH, YEAR, *(finite(name).alias(name) for name in measures))
+    return sales.select(ITEM, MONTH, YEAR, *each(FINITE, measures))

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import ITEM, MONTH, YEAR
 from shelfcast.functions.csv_fields import (
-    decimal_number,
-    is_infinity_mark,
-    split_fields,
-    unless_null_mark,
-    unquote,
+    DECIMAL_NUMBER,
+    IS_INFINITY_MARK,
+    SPLIT_FIELDS,
+    UNLESS_NULL_MARK,
+    UNQUOTE,
     whole_number,
 )
-from shelfcast.functions.values import finite
+from shelfcast.functions.sql import each, rewrite, sql
+from shelfcast.functions.values import FINITE
 from shelfcast.operators.joins import join_lookup
 from shelfcast.sources.csv_lines import FILE
 
@@ -31,33 +32,24 @@ def judge_lines(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
     """
     numeric = [MONTH, YEAR, *measures]
     required = [ITEM, *numeric]
-    fields, text, number = F.col("_fields"), F.col("_text"), F.col("_number")
-    texts = [
-        unless_null_mark(unquote(F.get(fields, F.col("_positions")[index]))).alias(name)
-        for index, name in enumerate(required)
-    ]
-    values = {
-        ITEM: text[ITEM],
-        MONTH: whole_number(number[MONTH], 1, 12),
-        YEAR: whole_number(number[YEAR], 1, 9999),
-        **{measure: finite(number[measure]) for measure in measures},
-    }
-    verdict = (
-        F.when(F.col("line_no") == 1, HEADER)
-        .when(F.col("raw_text") == "", EMPTY)
-        .when(F.col("reason").isNull(), ACCEPTED)
-        .otherwise(REJECTED)
-    )
-    evidence = [F.when(F.col(VERDICT) == REJECTED, F.col(c)).alias(c) for c in ("raw_text", "reason")]
+    fields = {name: F.expr(f"get(_fields, _positions[{i}])") for i, name in enumerate(required)}
+    verdict = f"""CASE WHEN line_no = 1 THEN '{HEADER}' WHEN raw_text = '' THEN '{EMPTY}'
+        WHEN reason IS NULL THEN '{ACCEPTED}' ELSE '{REJECTED}' END"""
+    evidence = each(f"if({VERDICT} = '{REJECTED}', {{0}}, null)", ["raw_text", "reason"])
     return (
         join_lookup(lines, _headers(lines, required), FILE)
-        .withColumn("_fields", split_fields(F.col("raw_text")))
-        .withColumn("_text", F.struct(*texts))
-        .withColumn("_number", F.struct(*(decimal_number(text[c]).alias(c) for c in numeric)))
-        .withColumns(values)
+        .withColumn("_fields", sql(SPLIT_FIELDS, "raw_text"))
+        .withColumns(fields)
+        .transform(rewrite, UNQUOTE, required)
+        .transform(rewrite, UNLESS_NULL_MARK, required)
+        .withColumns({f"_needs_{m}": ~sql(IS_INFINITY_MARK, m) for m in measures})
+        .transform(rewrite, DECIMAL_NUMBER, numeric)
+        .transform(rewrite, whole_number(1, 12), [MONTH])
+        .transform(rewrite, whole_number(1, 9999), [YEAR])
         .withColumn("reason", _first_fault(measures))
-        .withColumn(VERDICT, verdict)
-        .select("line_id", *FILE, "line_no", VERDICT, *values, *evidence)
+        .withColumn(VERDICT, F.expr(verdict))
+        .transform(rewrite, FINITE, measures)
+        .select("line_id", *FILE, "line_no", VERDICT, *required, *evidence)
     )
 
 
@@ -82,27 +74,24 @@ def file_records(judged: DataFrame) -> DataFrame:
 
 def _headers(lines: DataFrame, required: Sequence[str]) -> DataFrame:
     """Per file with a usable header, its number of fields and where the required ones stand."""
-    names = F.transform(split_fields(F.col("header")), unquote)
-    positions = [(F.array_position("names", name) - 1).cast("int") for name in required]
+    names = F.expr(f"transform({SPLIT_FIELDS.format('header')}, name -> {UNQUOTE.format('name')})")
+    positions = F.expr("transform(required, name -> int(array_position(names, name)) - 1)")
     return (
         lines.where(F.col("line_no") == 1)
         .groupBy(FILE)
         .agg(F.min_by("raw_text", "line_id").alias("header"))
-        .withColumn("names", names)
-        .select(*FILE, F.size("names").alias("_width"), F.array(*positions).alias("_positions"))
+        .withColumns({"names": names, "required": F.lit(list(required))})
+        .select(*FILE, F.size("names").alias("_width"), positions.alias("_positions"))
         .where(F.array_min("_positions") >= 0)
     )
 
 
 def _first_fault(measures: Sequence[str]) -> Column:
-    fault = (
-        F.when(F.isnull("_positions"), "no usable header")
-        .when(F.isnull("_fields"), "broken quoting")
-        .when(F.size("_fields") != F.col("_width"), "wrong number of fields")
-    )
-    for name in (ITEM, YEAR, MONTH):
-        fault = fault.when(F.isnull(name), f"unusable {name}")
-    for measure in measures:
-        unreadable = F.col("_number")[measure].isNull() & ~is_infinity_mark(F.col("_text")[measure])
-        fault = fault.when(unreadable, f"unusable {measure}")
-    return fault
+    faults = {
+        "no usable header": F.expr("_positions IS NULL"),
+        "broken quoting": F.expr("_fields IS NULL"),
+        "wrong number of fields": F.expr("size(_fields) != _width"),
+        **{f"unusable {key}": F.isnull(key) for key in (ITEM, YEAR, MONTH)},
+        **{f"unusable {m}": sql("{0} IS NULL AND {1}", m, f"_needs_{m}") for m in measures},
+    }
+    return F.coalesce(*(F.when(found, reason) for reason, found in faults.items()))

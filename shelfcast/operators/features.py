@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import BLOCK, CODE, ITEM, MONTH, PERIOD, YEAR, label, relative, rolling
 from shelfcast.functions.periods import period_number
 from shelfcast.functions.seasonal import SEASONAL_COLUMNS, seasonal_terms
-from shelfcast.functions.values import finite, median_if_complete
+from shelfcast.functions.sql import quote, rewrite, sql, struct_of
+from shelfcast.functions.values import FINITE, median_if_complete
 from shelfcast.operators.cleaning import prune_sales, valid_rows
 from shelfcast.operators.medians import period_medians
 from shelfcast.operators.panel import collapse
@@ -22,7 +23,11 @@ from shelfcast.operators.spine import Spine
 from shelfcast.operators.vocabulary import encode, mask_unknown
 from shelfcast.settings import Settings
 
+# The month that a row's seasonal terms follow from, or null if they are masked.
+SEASON = "season"
+
 _TIME = "_time"
+_SERIES = f"PARTITION BY {ITEM} ORDER BY {_TIME}"
 
 
 def raw_period_medians(sales: DataFrame, spine: Spine, measures: Sequence[str]) -> DataFrame:
@@ -33,9 +38,10 @@ def raw_period_medians(sales: DataFrame, spine: Spine, measures: Sequence[str])
 def with_relative_values(rows: DataFrame, medians: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add each measure's ratio to its period's median; null where that median is 0."""
     # One row per spine period.
-    divisors = F.broadcast(medians.select(*PERIOD, F.struct(*measures).alias("_median")))
-    ratios = {relative(m): finite(F.try_divide(m, F.col("_median")[m])) for m in measures}
-    return rows.join(divisors, PERIOD, "left").withColumns(ratios).select(*rows.columns, *ratios)
+    divisors = F.broadcast(medians.select(*PERIOD, struct_of("{0}", measures).alias("_median")))
+    ratios = {relative(measure): sql("try_divide({0}, _median.{0})", measure) for measure in measures}
+    divided = rows.join(divisors, PERIOD, "left").withColumns(ratios)
+    return rewrite(divided.select(*rows.columns, *ratios), FINITE, ratios)
 
 
 def with_labels(panel: DataFrame, spine: Spine, settings: Settings) -> DataFrame:
@@ -44,8 +50,7 @@ def with_labels(panel: DataFrame, spine: Spine, settings: Settings) -> DataFrame
     With a lookback above 1, the spine is cut into blocks of that length. Each row then gets its
     block's number and the labels that follow the block's end.
     """
-    labelled = _along_series(panel, spine.position(), _labels(settings))
-    return labelled.withColumns(_block_number(spine, settings))
+    return _add_labels(panel.withColumn(_TIME, spine.position()), settings).drop(_TIME)
 
 
 def labelled_panel(sales: DataFrame, spine: Spine, settings: Settings) -> DataFrame:
@@ -55,23 +60,25 @@ def labelled_panel(sales: DataFrame, spine: Spine, settings: Settings) -> DataFr
 
 def with_rolling_medians(panel: DataFrame, spine: Spine, settings: Settings) -> DataFrame:
     """Add the item's medians over the last spine periods; null unless each has a value."""
-    return _along_series(panel, spine.position(), _rolling_medians(settings))
+    return _add_rolling_medians(panel.withColumn(_TIME, spine.position()), settings).drop(_TIME)
 
 
 def with_labels_and_rolling_medians(
     panel: DataFrame, spine: Spine, settings: Settings
 ) -> DataFrame:
-    """``with_labels`` and ``with_rolling_medians`` in one pass over each series."""
-    columns = {**_labels(settings), **_rolling_medians(settings)}
-    rows = _along_series(panel, spine.position(), columns)
-    return rows.withColumns(_block_number(spine, settings))
+    """``with_labels`` and ``with_rolling_medians``, with one sort for both."""
+    labelled = _add_labels(panel.withColumn(_TIME, spine.position()), settings)
+    return _add_rolling_medians(labelled, settings).drop(_TIME)
 
 
 def latest_state(panel: DataFrame, settings: Settings) -> DataFrame:
     """Each item's own latest row, with its rolling medians over calendar months."""
-    later_row = F.lead(_TIME).over(Window.partitionBy(ITEM).orderBy(_TIME))
-    columns = {**_rolling_medians(settings), "_is_latest": later_row.isNull()}
-    return _along_series(panel, period_number(), columns).where("_is_latest").drop("_is_latest")
+    return (
+        _add_rolling_medians(panel.withColumn(_TIME, period_number()), settings)
+        .withColumn("_is_latest", F.expr(f"lead({_TIME}) OVER ({_SERIES}) IS NULL"))
+        .where("_is_latest")
+        .drop("_is_latest", _TIME)
+    )
 
 
 def series_features(
@@ -86,64 +93,74 @@ def series_features(
     return with_relative_values(rows, raw_medians, settings.measures)
 
 
-def complete_features(
-    series: DataFrame, vocabulary: DataFrame, spine: Spine, settings: Settings
+def compact_features(
+    panel: DataFrame, raw_medians: DataFrame, vocabulary: DataFrame, spine: Spine, settings: Settings
 ) -> DataFrame:
-    """Add seasonal terms and item codes to ``series_features``, and mask unknown items."""
-    hidden = settings.value_features + (settings.label_columns if settings.mask_labels else [])
-    encoded = encode(series, vocabulary).withColumns(seasonal_terms(spine.months))
-    return mask_unknown(encoded, hidden).select(
-        ITEM,
-        MONTH,
-        YEAR,
+    """The ``series_features`` with item codes, and masked for unknown items.
+
+    The one column ``SEASON`` stands for all seasonal terms until ``expand_features``.
+    """
+    hidden = [*settings.measures, *settings.relative_columns, *settings.rolling_columns, SEASON]
+    if settings.mask_labels:
+        hidden += settings.label_columns
+    encoded = encode(series_features(panel, raw_medians, spine, settings), vocabulary)
+    return mask_unknown(encoded.withColumn(SEASON, F.col(MONTH)), hidden)
+
+
+def expand_features(compact: DataFrame, spine: Spine, settings: Settings) -> DataFrame:
+    """The feature panel in its final form: with seasonal terms, and in table order."""
+    columns = [
+        *(ITEM, MONTH, YEAR),
         *settings.measures,
         *settings.relative_columns,
         *settings.label_columns,
         *SEASONAL_COLUMNS,
         *settings.rolling_columns,
         CODE,
-        *_block_number(spine, settings),
-    )
+        *([BLOCK] if settings.lookback > 1 else []),
+    ]
+    return compact.withColumns(seasonal_terms(spine.months, SEASON)).selectExpr(*map(quote, columns))
 
 
-def build_features(
+def compact_sales_features(
     sales: DataFrame, vocabulary: DataFrame, spine: Spine, settings: Settings
 ) -> DataFrame:
-    """The whole feature panel of raw sales, with its gaps still unfilled."""
+    """The ``compact_features`` of raw sales."""
     medians = raw_period_medians(sales, spine, settings.measures)
-    series = series_features(collapse(sales, settings.measures), medians, spine, settings)
-    return complete_features(series, vocabulary, spine, settings)
-
+    return compact_features(collapse(sales, settings.measures), medians, vocabulary, spine, settings)
 
-def _along_series(panel: DataFrame, time: Column, columns: dict[str, Column]) -> DataFrame:
-    return panel.withColumn(_TIME, time).withColumns(columns).drop(_TIME)
 
-
-def _block_number(spine: Spine, settings: Settings) -> dict[str, Column]:
-    return {BLOCK: spine.block(settings.lookback)} if settings.lookback > 1 else {}
+def build_features(
+    sales: DataFrame, vocabulary: DataFrame, spine: Spine, settings: Settings
+) -> DataFrame:
+    """The whole feature panel of raw sales, with its gaps still unfilled."""
+    compact = compact_sales_features(sales, vocabulary, spine, settings)
+    return expand_features(compact, spine, settings)
 
 
-def _labels(settings: Settings) -> dict[str, Column]:
-    series = Window.partitionBy(ITEM).orderBy(_TIME)
+def _add_labels(timed: DataFrame, settings: Settings) -> DataFrame:
     lookback = settings.lookback
-    frames = [series.rangeBetween(lead, lead) for lead in range(1, settings.horizon + lookback)]
-    to_block_end = lookback - 1 - F.col(_TIME) % lookback
-    labels = {}
-    for measure in settings.measures:
-        ahead = [F.max(measure).over(frame) for frame in frames]
-        for step in settings.steps:
-            choices = ahead[step : step + lookback]
-            value = choices[0] if lookback == 1 else F.array(*choices)[to_block_end]
-            labels[label(measure, step)] = value
-    return labels
-
-
-def _rolling_medians(settings: Settings) -> dict[str, Column]:
-    series = Window.partitionBy(ITEM).orderBy(_TIME)
-    return {
-        rolling(measure, length): median_if_complete(
-            F.collect_list(measure).over(series.rangeBetween(1 - length, 0)), length
-        )
-        for measure in settings.measures
-        for length in settings.windows
-    }
+
+    def after_block(measure: str, step: int) -> Column:
+        """The block's end is ``lookback - 1`` periods from its first row, and 0 from its last."""
+        by_place = [
+            f"max({{0}}) OVER ({_SERIES} RANGE BETWEEN {lead} FOLLOWING AND {lead} FOLLOWING)"
+            for lead in range(step + lookback, step, -1)
+        ]
+        chosen = f"array({', '.join(by_place)})[{_TIME} % {lookback}]"
+        return sql(by_place[0] if lookback == 1 else chosen, measure)
+
+    columns = {label(m, h): after_block(m, h) for m in settings.measures for h in settings.steps}
+    if lookback > 1:
+        columns[BLOCK] = F.expr(f"int({_TIME} DIV {lookback})")
+    return timed.withColumns(columns)
+
+
+def _add_rolling_medians(timed: DataFrame, settings: Settings) -> DataFrame:
+    def recent_values(measure: str, length: int) -> Column:
+        frame = f"{_SERIES} RANGE BETWEEN {length - 1} PRECEDING AND CURRENT ROW"
+        return sql(f"sort_array(collect_list({{0}}) OVER ({frame}))", measure)
+
+    windows = {rolling(m, n): (m, n) for m in settings.measures for n in settings.windows}
+    gathered = timed.withColumns({name: recent_values(*w) for name, w in windows.items()})
+    return gathered.withColumns({c: median_if_complete(c, n) for c, (_, n) in windows.items()})

@@ -4,12 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import FOLD, PERIOD
+from shelfcast.columns import FOLD, MONTH, PERIOD, YEAR
+from shelfcast.functions.sql import quote
 from shelfcast.operators.joins import join_lookup
 
+_LIGHTEST = "int(array_position(state.loads, array_min(state.loads))) - 1"
+
+# The fold of each of the ``periods`` in turn, with each fold's rows so far in ``loads``.
+_DEAL = f"""aggregate(
+    periods,
+    struct(array_repeat(0L, {{folds}}) AS loads, cast(array() AS array<int>) AS dealt),
+    (state, period) -> struct(
+        transform(state.loads, (load, fold) -> load + if(fold = {_LIGHTEST}, period.size, 0))
+            AS loads,
+        array_append(state.dealt, {_LIGHTEST}) AS dealt),
+    state -> state.dealt)"""
+
 
 def assign_folds(rows: DataFrame, folds: int, by: Sequence[str] = ()) -> DataFrame:
     """The fold of each period, separately for each value of ``by``.
@@ -17,36 +30,21 @@ def assign_folds(rows: DataFrame, folds: int, by: Sequence[str] = ()) -> DataFra
     Periods are dealt out largest first, each to the fold with the fewest rows so far. Ties go to
     the earlier period and the lower fold. Only the periods' sizes are brought together.
     """
-
-    def deal(state: Column, period: Column) -> Column:
-        loads = state["loads"]
-        lightest = (F.array_position(loads, F.array_min(loads)) - 1).cast("int")
-        grown = F.transform(
-            loads, lambda load, fold: load + F.when(fold == lightest, period["count"]).otherwise(0)
-        )
-        dealt = F.array_append(state["dealt"], lightest)
-        return F.struct(grown.alias("loads"), dealt.alias("dealt"))
-
-    empty_folds = F.struct(
-        F.array_repeat(F.lit(0).cast("long"), folds).alias("loads"),
-        F.array().cast("array<int>").alias("dealt"),
-    )
-    entry = F.struct((-F.col("count")).alias("order"), *PERIOD, "count")
     return (
         rows.groupBy(*by, *PERIOD)
-        .count()
+        .agg(F.count("*").alias("size"))
         .groupBy(*by)
-        .agg(F.sort_array(F.collect_list(entry)).alias("period"))
-        .withColumn(FOLD, F.aggregate("period", empty_folds, deal)["dealt"])
-        .select(*by, F.inline(F.arrays_zip("period", FOLD)))
-        .select(*by, *(f"period.{name}" for name in PERIOD), FOLD)
+        .agg(F.expr(f"sort_array(collect_list(struct(-size, {YEAR}, {MONTH}, size))) AS periods"))
+        .withColumn(FOLD, F.expr(_DEAL.format(folds=folds)))
+        .select(*by, F.inline(F.arrays_zip("periods", FOLD)))
+        .select(*by, *(f"periods.{name}" for name in PERIOD), FOLD)
     )
 
 
 def with_folds(rows: DataFrame, folds: int, by: Sequence[str] = ()) -> DataFrame:
     """Add the fold of each row's period."""
     joined = join_lookup(rows, assign_folds(rows, folds, by), [*by, *PERIOD])
-    return joined.select(*rows.columns, FOLD)
+    return joined.selectExpr(*map(quote, rows.columns), FOLD)
 
 
 def split_fold(rows: DataFrame, fold: int, label: str) -> tuple[DataFrame, DataFrame]:

@@ -5,21 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import ITEM, PERIOD
+from shelfcast.columns import ITEM, MONTH, PERIOD, YEAR
+from shelfcast.functions.sql import quote, rewrite, sql, struct_of
 from shelfcast.operators.medians import period_medians
 from shelfcast.operators.spine import Spine
 from shelfcast.sources.location import Location
-from shelfcast.sources.stored_table import StoredTable
+from shelfcast.sources.stored_table import read_tables
 from shelfcast.sources.workspace import checkpoint, materialize
 
-ITEM_MEDIANS = "item_medians"
-PERIOD_MEDIANS = "period_medians"
+TABLE_NAMES = ("item_medians", "period_medians")
 
-_OF_ITEM = "_item_median"
-_OF_PERIOD = "_period_median"
+_SOURCE = """CASE WHEN {0} IS NOT NULL THEN 'reported' WHEN _of_item.{0} IS NOT NULL THEN 'item'
+    WHEN _of_period.{0} IS NOT NULL THEN 'period' ELSE 'none' END"""
 
 
 @dataclass(frozen=True)
@@ -35,26 +35,21 @@ class Medians:
         With ``sources``, ``<column>_source`` says where each value came from: reported, item,
         period or none.
         """
-        of_item = self.items.select(ITEM, F.struct(*columns).alias(_OF_ITEM))
+        of_item = self.items.select(ITEM, struct_of("{0}", columns).alias("_of_item"))
         joined = _join_period_medians(rows.join(of_item, ITEM, "left"), self.periods, columns)
-        origins = {
-            f"{name}_source": F.when(F.isnotnull(name), "reported")
-            .when(F.isnotnull(f"{_OF_ITEM}.{name}"), "item")
-            .when(F.isnotnull(f"{_OF_PERIOD}.{name}"), "period")
-            .otherwise("none")
-            for name in (columns if sources else ())
-        }
-        filled = _coalesce(joined.withColumns(origins), columns, _OF_ITEM, _OF_PERIOD)
-        return filled.select(*rows.columns, *origins)
+        origins = {f"{name}_source": sql(_SOURCE, name) for name in columns if sources}
+        fill = "coalesce({0}, _of_item.{0}, _of_period.{0})"
+        filled = rewrite(joined.withColumns(origins), fill, columns)
+        return filled.selectExpr(*map(quote, [*rows.columns, *origins]))
 
     def tables(self) -> dict[str, DataFrame]:
         """Both tables by the names under which they are stored, for ``replace_tables``."""
-        return {ITEM_MEDIANS: self.items, PERIOD_MEDIANS: self.periods}
+        return dict(zip(TABLE_NAMES, (self.items, self.periods)))
 
     @classmethod
     def load(cls, location: Location) -> Medians:
         """The medians whose ``tables`` were stored at the location."""
-        return cls(*(StoredTable(location / name).read() for name in (ITEM_MEDIANS, PERIOD_MEDIANS)))
+        return cls(*read_tables(location, TABLE_NAMES))
 
 
 @dataclass(frozen=True)
@@ -68,7 +63,7 @@ class Imputation:
 
 def item_medians(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per item, its ``period_count`` and the exact median of each column over its panel rows."""
-    return _distinct_item_medians(_with_item_medians(panel, columns))
+    return _one_row_per_item(_with_item_medians(panel, columns))
 
 
 def fit_imputation(panel: DataFrame, columns: Sequence[str], spine: Spine) -> Imputation:
@@ -78,36 +73,35 @@ def fit_imputation(panel: DataFrame, columns: Sequence[str], spine: Spine) -> Im
     partitioning by item that its labels needed anyway, so the wide rows are never shuffled.
     """
     staged = materialize(_with_item_medians(panel, columns))
-    item_filled = _coalesce(staged, columns, _OF_ITEM)
+    item_filled = rewrite(staged, "coalesce({0}, _of_item.{0})", columns)
     periods = checkpoint(
         period_medians(item_filled, columns, spine).withColumnRenamed("row_count", "item_count")
     )
-    filled = _coalesce(_join_period_medians(item_filled, periods, columns), columns, _OF_PERIOD)
+    joined = _join_period_medians(item_filled, periods, columns)
+    own_columns = list(map(quote, panel.columns))
     return Imputation(
-        unfilled=staged.drop(_OF_ITEM),
-        filled=filled.select(panel.columns),
-        medians=Medians(_distinct_item_medians(staged), periods),
+        unfilled=staged.selectExpr(own_columns),
+        filled=rewrite(joined, "coalesce({0}, _of_period.{0})", columns).selectExpr(own_columns),
+        medians=Medians(_one_row_per_item(staged), periods),
     )
 
 
 def _with_item_medians(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
-    item = Window.partitionBy(ITEM)
-    medians = [F.median(name).over(item).alias(name) for name in columns]
-    period_count = F.count("*").over(item).alias("period_count")
-    return panel.withColumn(_OF_ITEM, F.struct(period_count, *medians))
+    item, period = f"OVER (PARTITION BY {ITEM})", f"{YEAR} * 12L + {MONTH}"
+    return panel.withColumns(
+        {
+            "_of_item": struct_of(f"median({{0}}) {item}", columns),
+            "_period_count": F.expr(f"count(*) {item}"),
+            "_is_first": F.expr(f"{period} = min({period}) {item}"),
+        }
+    )
 
 
-def _distinct_item_medians(rows: DataFrame) -> DataFrame:
-    return rows.select(ITEM, f"{_OF_ITEM}.*").distinct()
+def _one_row_per_item(rows: DataFrame) -> DataFrame:
+    return rows.where("_is_first").selectExpr(ITEM, "_period_count AS period_count", "_of_item.*")
 
 
 def _join_period_medians(rows: DataFrame, periods: DataFrame, columns: Sequence[str]) -> DataFrame:
     # One row per spine period.
-    of_period = F.broadcast(periods.select(*PERIOD, F.struct(*columns).alias(_OF_PERIOD)))
+    of_period = F.broadcast(periods.select(*PERIOD, struct_of("{0}", columns).alias("_of_period")))
     return rows.join(of_period, PERIOD, "left")
-
-
-def _coalesce(rows: DataFrame, columns: Sequence[str], *fallbacks: str) -> DataFrame:
-    return rows.withColumns(
-        {name: F.coalesce(name, *(f"{source}.{name}" for source in fallbacks)) for name in columns}
-    )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import PERIOD
+from shelfcast.functions.sql import array_of, each, sql
 from shelfcast.functions.values import finite
 from shelfcast.operators.cleaning import valid_rows
 from shelfcast.operators.spine import Spine
@@ -63,16 +64,13 @@ def approximate_period_medians(sales: DataFrame, measures: Sequence[str]) -> Dat
 def _medians(rows: DataFrame, by: list[str], columns: Sequence[str], small: bool) -> DataFrame:
     row_count = F.count("*").alias("row_count")
     if small:
-        return rows.groupBy(by).agg(row_count, *(F.median(name).alias(name) for name in columns))
+        return rows.groupBy(by).agg(row_count, *each("median({0})", columns))
 
-    cells = F.posexplode(F.array(*columns).cast("array<double>")).alias("column", "value")
+    cells = F.posexplode(array_of("double({0})", columns)).alias("column", "value")
     values = rows.select(*by, cells).where(F.col("value").isNotNull())
     sizes = rows.groupBy(by).agg(row_count)
     found = sizes.unionByName(_search(values, [*by, "column"]), allowMissingColumns=True)
-    medians = [
-        F.max(F.when(F.col("column") == index, F.col("median"))).alias(name)
-        for index, name in enumerate(columns)
-    ]
+    medians = [sql(f"max(if(column = {i}, median, null)) AS {{0}}", c) for i, c in enumerate(columns)]
     return found.groupBy(by).agg(F.max("row_count").alias("row_count"), *medians)
 
 

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import CODE, ITEM, KEY, PERIOD
 from shelfcast.functions.periods import period_columns, period_number
-from shelfcast.functions.values import finite
+from shelfcast.functions.sql import each
+from shelfcast.functions.values import FINITE
 from shelfcast.operators.cleaning import valid_rows
 from shelfcast.operators.spine import Spine
 
 
 def mean_columns(values: Sequence[str]) -> list[Column]:
     """Aggregates for the mean of each column's finite values, under the column's own name."""
-    return [F.avg(finite(name)).alias(name) for name in values]
+    return each(f"avg({FINITE})", values)
 
 
 def collapse(rows: DataFrame, values: Sequence[str], also_by: Sequence[str] = ()) -> DataFrame:

@@ -8,14 +8,16 @@ Both may repeat keys, so they are averaged first. Values are always matched by k
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import ITEM, KEY, PERIOD, STEP, label, prediction
 from shelfcast.functions.periods import months_later, not_before, period_number
-from shelfcast.functions.values import finite, is_finite
+from shelfcast.functions.sql import sql
+from shelfcast.functions.values import FINITE, is_finite
 from shelfcast.operators.cleaning import valid_rows
 from shelfcast.operators.panel import collapse, item_series
 from shelfcast.operators.spine import Spine
@@ -44,7 +46,7 @@ def unpivot_steps(
 
 def own_measure(columns: Mapping[str, str]) -> Column:
     """The value of the column that is listed for the row's ``measure``."""
-    return F.coalesce(*(F.when(F.col(MEASURE) == m, F.col(name)) for m, name in columns.items()))
+    return F.coalesce(*(sql(f"if({MEASURE} = {m!r}, {{0}}, null)", c) for m, c in columns.items()))
 
 
 def of_measures(base_log: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -61,45 +63,55 @@ def average_log(base_log: DataFrame, settings: Settings) -> DataFrame:
 def measures_side_by_side(base_log: DataFrame, settings: Settings) -> DataFrame:
     """One row per item, origin and family, with a prediction column per measure and step."""
     means = [
-        F.avg(F.when(F.col(MEASURE) == m, finite(logged(step)))).alias(prediction(m, step))
+        sql(f"avg(if({MEASURE} = {m!r}, {FINITE}, null)) AS {{1}}", logged(step), prediction(m, step))
         for m in settings.measures
         for step in settings.steps
     ]
     return of_measures(base_log, settings.measures).groupBy(*KEY, FAMILY).agg(*means)
 
 
-def target_position(spine: Spine, step: int) -> Column:
-    """The spine index of the period that a step looks at from the row's origin."""
-    return spine.position(period_number() + 1) + step
+@dataclass(frozen=True)
+class Actuals:
+    """The sales that label logged predictions, and the spine of the whole history."""
 
+    sales: DataFrame
+    spine: Spine
 
-def with_actuals(rows: DataFrame, sales: DataFrame, spine: Spine, settings: Settings) -> DataFrame:
-    """Add all labels to rows keyed by item and origin; the item needs no sales at the origin.
+    @classmethod
+    def for_logs(cls, sales: DataFrame, *logs: DataFrame) -> Actuals:
+        """The history, of which only the part after the logs' first origin will be read."""
+        origins = reduce(DataFrame.union, (log.select(PERIOD) for log in logs))
+        first_origin = origins.agg(F.min(period_number())).first()[0] or 0
+        return cls(sales.where(not_before(first_origin + 1)), Spine.of(sales))
 
-    Only sales after the earliest origin are read. Each item's series is joined once, as a map,
-    rather than once per step.
-    """
-    first_origin = rows.agg(F.min(period_number())).first()[0] or 0
-    panel = collapse(sales.where(not_before(first_origin + 1)), settings.measures)
-    joined = rows.join(item_series(panel, spine.position(), settings.measures), ITEM, "left")
-    ahead = [F.try_element_at("series", F.col("_next") + step) for step in settings.steps]
-    labels = [ahead[h][m].alias(label(m, h)) for m in settings.measures for h in settings.steps]
-    return joined.withColumn("_next", target_position(spine, 0)).select(*rows.columns, *labels)
+    def is_due(self, step: int) -> Column:
+        """Whether the history reaches the period that a step looks at from the row's origin."""
+        return self.spine.position(months_later=1) + step < len(self.spine)
 
+    def with_labels(self, rows: DataFrame, settings: Settings) -> DataFrame:
+        """Add all labels to rows aggregated per item and origin, which need no sales themselves.
 
-def with_demand_label(
-    rows: DataFrame, sales: DataFrame, spine: Spine, settings: Settings
-) -> DataFrame:
-    """Add, as ``label``, the item's demand at the final step from the row's origin."""
-    labelled = with_actuals(rows, sales, spine, replace(settings, measures=(settings.demand,)))
-    return labelled.select(*rows.columns, F.col(settings.demand_label).alias(LABEL))
+        Each item's series is joined once, as a map, rather than once per step.
+        """
+        measures = settings.measures
+        series = item_series(collapse(self.sales, measures), self.spine.position(), measures)
+        labels = [
+            sql(f"try_element_at(series, _next + {step}).{{0}} AS {{1}}", m, label(m, step))
+            for m in measures
+            for step in settings.steps
+        ]
+        placed = rows.withColumn("_next", self.spine.position(months_later=1))
+        return placed.join(series, ITEM, "left").select(*rows.columns, *labels)
 
+    def with_demand_label(self, rows: DataFrame, settings: Settings) -> DataFrame:
+        """Add, as ``label``, the item's demand at the final step from the row's origin."""
+        labelled = self.with_labels(rows, replace(settings, measures=(settings.demand,)))
+        return labelled.select(*rows.columns, F.col(settings.demand_label).alias(LABEL))
 
-def labelled_steps(
-    base_log: DataFrame, sales: DataFrame, spine: Spine, settings: Settings
-) -> DataFrame:
+
+def labelled_steps(base_log: DataFrame, actuals: Actuals, settings: Settings) -> DataFrame:
     """One row per item, origin, family, measure and step, with its ``label`` and ``preds``."""
-    rows = with_actuals(average_log(base_log, settings), sales, spine, settings)
+    rows = actuals.with_labels(average_log(base_log, settings), settings)
     own_labels = [own_measure({m: label(m, h) for m in settings.measures}) for h in settings.steps]
     per_step = {LABEL: own_labels, PREDS: [logged(step) for step in settings.steps]}
     return unpivot_steps(rows, [*KEY, FAMILY, MEASURE], per_step)
@@ -151,7 +163,10 @@ def blend(members: DataFrame) -> DataFrame:
 
 def members_and_blend(members: DataFrame) -> DataFrame:
     """The ``preds`` of each member and of their blend, named by ``layer`` and ``member``."""
-    layer = F.when(F.isnull("meta_family"), "base").otherwise("meta")
-    each = members.select(*KEY, layer, F.concat_ws("/", *FAMILY_PAIR), PREDS)
-    blended = blend(members).select(*KEY, F.lit("blend"), F.lit("all"), "blend")
-    return each.union(blended).toDF(*KEY, "layer", "member", PREDS)
+    panel_row = Window.partitionBy(KEY)
+    in_order = panel_row.orderBy(FAMILY_PAIR)
+    once = F.when(F.row_number().over(in_order) == 1, F.avg(PREDS).over(panel_row))
+    both = f"""stack(2,
+        if(meta_family IS NULL, 'base', 'meta'), concat_ws('/', base_family, meta_family), {PREDS},
+        'blend', 'all', _blend) AS (layer, member, {PREDS})"""
+    return members.withColumn("_blend", once).selectExpr(*KEY, both).dropna(subset=PREDS)

@@ -7,31 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import is_finite
+from shelfcast.functions.sql import sql, struct_of
+from shelfcast.functions.values import IS_FINITE, is_finite
 from shelfcast.operators.cleaning import DataDictionary
+from shelfcast.sources.small_tables import local_table
+
+_AUDIT_SCHEMA = (
+    "column_name string, role string, documented boolean, "
+    "row_count bigint, null_count bigint, non_finite_count bigint"
+)
 
 
 def audit_columns(
     sales: DataFrame, dictionary: DataDictionary, measures: Sequence[str]
 ) -> DataFrame:
     """One row per column with its role and its counts of null and non-finite values."""
-    # Positional names keep dots and backticks in column names from being read as syntax.
-    numbered = sales.toDF(*(f"_{index}" for index in range(len(sales.columns))))
-    row_count = F.count("*")
+    floats = [name for name, kind in sales.dtypes if kind in ("double", "float")]
+    row_count, present, finite = sales.agg(
+        F.count("*"),
+        struct_of("count({0})", sales.columns),
+        struct_of(f"count_if({IS_FINITE})", floats),
+    ).first()
     findings = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(dictionary.role(name, measures)).alias("role"),
-            F.lit(name in dictionary.documented).alias("documented"),
-            row_count.alias("row_count"),
-            (row_count - F.count(value)).alias("null_count"),
-            (F.count_if(~is_finite(value)) if kind in ("double", "float") else F.lit(0))
-            .cast("long")
-            .alias("non_finite_count"),
+        (
+            name,
+            dictionary.role(name, measures),
+            name in dictionary.documented,
+            row_count,
+            row_count - present[name],
+            present[name] - finite[name] if name in floats else 0,
         )
-        for (name, kind), value in zip(sales.dtypes, numbered.columns)
+        for name in sales.columns
     ]
-    return numbered.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    return local_table(sales.sparkSession, findings, _AUDIT_SCHEMA)
 
 
 def correlate(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -39,20 +47,20 @@ def correlate(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
 
     All pairs share one scan. A pair in which either column is constant has no correlation.
     """
-    values = F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs))
-    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    bounded = F.when(F.abs(pearson) > 1, F.signum(pearson)).otherwise(pearson)
+    stacked = [
+        sql(f"struct({number} AS pair, {{0}} AS a, {{1}} AS b)", *pair)
+        for number, pair in enumerate(pairs)
+    ]
+    pearson = """if(
+        min(a) < max(a) AND min(b) < max(b),
+        greatest(-1D, least(1D, try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)))),
+        null)"""
     found = (
-        rows.select(F.posexplode(values).alias("pair", "values"))
-        .select("pair", "values.*")
+        rows.select(F.inline(F.array(*stacked)))
         .where(is_finite("a") & is_finite("b"))
         .groupBy("pair")
-        .agg(F.count("*").alias("pair_count"), F.when(varies, bounded).alias("correlation"))
-    )
-    names = rows.sparkSession.range(len(pairs), numPartitions=1).select(
-        F.col("id").alias("pair"),
-        F.lit([a for a, _ in pairs])[F.col("id")].alias("column_a"),
-        F.lit([b for _, b in pairs])[F.col("id")].alias("column_b"),
+        .agg(F.count("*").alias("pair_count"), F.expr(pearson).alias("correlation"))
     )
+    numbered = [(number, *pair) for number, pair in enumerate(pairs)]
+    names = local_table(rows.sparkSession, numbered, "pair int, column_a string, column_b string")
     return names.join(found, "pair", "left").fillna(0, ["pair_count"]).drop("pair")

@@ -11,11 +11,13 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.feature import PCA, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import PCA
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import or_zero
+from shelfcast.functions.sql import sql
+from shelfcast.functions.values import OR_ZERO, vector_of
 
 # A feature with a smaller deviation is constant; smaller shares and differences are noise.
 CONSTANT_DEVIATION = 1e-12
@@ -31,9 +33,14 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Scaler:
         """Measure all features in one pass."""
-        values = rows.select(*(or_zero(name).alias(name) for name in features))
-        measured = values.agg(*(F.array(F.avg(c), F.stddev_pop(c)) for c in features)).first()
-        return cls({c: (mean or 0.0, dev or 0.0) for c, (mean, dev) in zip(features, measured)})
+        metrics = Summarizer.metrics("count", "mean", "variance")
+        # Grouped by a constant, an empty table gives no summary rather than an error.
+        found = rows.groupBy(F.lit(True)).agg(metrics.summary(vector_of(features))).first()
+        if found is None:
+            return cls(dict.fromkeys(features, (0.0, 0.0)))
+        count, means, variances = found[1]
+        deviations = np.sqrt(variances.toArray() * (count - 1) / count)
+        return cls(dict(zip(features, zip(means.toArray().tolist(), deviations.tolist()))))
 
     def varies(self, feature: str) -> bool:
         """Whether the feature takes more than one value."""
@@ -41,11 +48,12 @@ class Scaler:
 
     def transform(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The columns to ``keep`` and each feature's score ``z_<name>``, 0 for a constant."""
-        scores = [
-            ((or_zero(c) - mean) / deviation if self.varies(c) else F.lit(0.0)).alias(f"z_{c}")
-            for c, (mean, deviation) in self.moments.items()
-        ]
-        return rows.select(*keep, *scores)
+        return rows.select(*keep, *map(self._score, self.moments))
+
+    def _score(self, feature: str) -> Column:
+        mean, deviation = self.moments[feature]
+        score = f"({OR_ZERO} - double('{mean!r}')) / double('{deviation!r}')"
+        return sql((score if self.varies(feature) else "0D") + " AS {1}", feature, f"z_{feature}")
 
 
 class VarianceShare(NamedTuple):
@@ -80,7 +88,7 @@ class Components:
         if not any(map(scaler.varies, features)):
             return cls(features, np.zeros(len(features)), np.eye(len(features)))
         scaled = scaler.transform(rows)
-        vectors = VectorAssembler(inputCols=scaled.columns, outputCol="scores").transform(scaled)
+        vectors = scaled.select(vector_of(scaled.columns).alias("scores"))
         model = PCA(k=len(features), inputCol="scores").fit(vectors)
         return cls(features, model.explainedVariance.toArray(), model.pc.toArray())
 

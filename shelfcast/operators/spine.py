@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import ITEM, PERIOD
-from shelfcast.functions.periods import not_before, period_number, year_and_month
+from shelfcast.functions.periods import PERIOD_NUMBER, not_before, period_number, year_and_month
 from shelfcast.operators.cleaning import valid_rows
 from shelfcast.sources.small_tables import collect_bounded
 
@@ -76,19 +76,19 @@ class Spine:
         """The period numbers as a constant array."""
         return F.expr(f"array({', '.join(map(str, self.periods))})").cast("array<bigint>")
 
-    def position(self, period: Column | None = None) -> Column:
-        """The number of spine periods before a period, by default the row's own.
+    def position(self, months_later: int = 0) -> Column:
+        """The number of spine periods before the row's period, or before a later month.
 
         For a period on the spine, this is its index from 0.
         """
-        period = period_number() if period is None else period
-        position = F.when(period <= min(self.periods, default=0), 0)
-        # The index follows from the period number within each run of consecutive months.
+        period = f"({PERIOD_NUMBER} + {months_later})"
+        cases = []
+        # Within a run of consecutive months, period number and index differ by a constant.
         for lag, run in groupby(enumerate(self.periods), lambda entry: entry[1] - entry[0]):
             indexes = [index for index, _ in run]
-            within_run = F.greatest(period - lag, F.lit(indexes[0]))
-            position = position.when(period <= indexes[-1] + lag, within_run)
-        return position.otherwise(len(self)).cast("int")
+            index = f"greatest({period} - {lag}, {indexes[0]})"
+            cases.append(f"WHEN {period} <= {indexes[-1] + lag} THEN {index}")
+        return F.expr(f"int(CASE {' '.join(cases)} WHEN true THEN {len(self)} END)")
 
     def block(self, lookback: int) -> Column:
         """The number of the row's block when the spine is cut into runs of ``lookback``."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CODE, ITEM, KEY
+from shelfcast.functions.sql import rewrite
 from shelfcast.functions.values import finite
 from shelfcast.operators.ranking import with_position
 from shelfcast.settings import Settings
@@ -61,5 +62,4 @@ def decode(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def mask_unknown(encoded: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn the columns to null for items outside the vocabulary."""
-    known = F.col(KNOWN)
-    return encoded.withColumns({name: F.when(known, F.col(name)) for name in columns})
+    return rewrite(encoded, f"if({KNOWN}, {{0}}, null)", columns)

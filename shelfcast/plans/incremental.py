@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import KEY, PERIOD
 from shelfcast.functions.periods import in_periods, not_before
 from shelfcast.operators.cleaning import REPORT_ID, distinct_reports, invalid_rows, prune_sales
-from shelfcast.operators.features import complete_features, raw_period_medians, series_features
+from shelfcast.operators.features import compact_features, expand_features, raw_period_medians
 from shelfcast.operators.spine import Spine
 from shelfcast.operators.totals import add_totals, totals_of, totals_to_means
 from shelfcast.settings import Settings
@@ -130,8 +130,8 @@ class FeatureStore:
         label_reach = settings.horizon + settings.lookback - 1
         needed = spine.around(periods, before=self._window_reach(), after=label_reach)
         panel = self.sales.panel().where(in_periods(needed)).select(*KEY, *settings.measures)
-        series = series_features(panel, self.raw_medians.read(), spine, settings)
-        return complete_features(series.where(in_periods(periods)), self.vocabulary, spine, settings)
+        compact = compact_features(panel, self.raw_medians.read(), self.vocabulary, spine, settings)
+        return expand_features(compact.where(in_periods(periods)), spine, settings)
 
     def _window_reach(self) -> int:
         return max(self.settings.windows, default=1) - 1

@@ -8,18 +8,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from shelfcast.columns import ITEM, KEY
 from shelfcast.functions.periods import not_before, year_and_month
+from shelfcast.functions.seasonal import SEASONAL_COLUMNS, seasonal_terms
 from shelfcast.operators.cleaning import DataDictionary, invalid_rows, prune_sales
 from shelfcast.operators.context import scoring_rows
-from shelfcast.operators.features import build_features
-from shelfcast.operators.imputation import Imputation, Medians, fit_imputation
+from shelfcast.operators.features import SEASON, compact_sales_features, expand_features
+from shelfcast.operators.imputation import Imputation, Medians, fit_imputation, item_medians
 from shelfcast.operators.selection import Components
 from shelfcast.operators.spine import Spine
 from shelfcast.operators.vocabulary import fit_vocabulary
 from shelfcast.settings import Settings
 from shelfcast.sources.location import Location
 from shelfcast.sources.small_tables import collect_bounded, local_table
-from shelfcast.sources.stored_table import StoredTable, replace_tables
+from shelfcast.sources.stored_table import StoredTable, read_tables, replace_tables
+
+_STATE_TABLES = ("vocabulary", "context", "selected_features")
 
 # Written after all tables, so it also says that the job has finished.
 _SUMMARY = "preparation.json"
@@ -57,7 +61,7 @@ class ScoringState:
     def save(self, location: Location) -> None:
         """Store the vocabulary, the medians, the context, the selected names and the settings."""
         names = local_table(location.spark, [(name,) for name in self.selected], "feature string")
-        tables = {"vocabulary": self.vocabulary, "context": self.context, "selected_features": names}
+        tables = dict(zip(_STATE_TABLES, (self.vocabulary, self.context, names)))
         replace_tables(location, {**tables, **self.medians.tables()})
         summary = {"settings": self.settings.to_dict(), "context_start": self.context_start}
         (location / _SUMMARY).write_text(json.dumps(summary, indent=2))
@@ -67,15 +71,10 @@ class ScoringState:
         """The state that ``save`` stored."""
         summary = json.loads((location / _SUMMARY).read_text())
         settings = Settings.from_dict(summary["settings"])
-        names = StoredTable(location / "selected_features").read()
-        return cls(
-            settings,
-            StoredTable(location / "vocabulary").read(),
-            Medians.load(location),
-            StoredTable(location / "context").read(),
-            summary["context_start"],
-            [row.feature for row in collect_bounded(names, len(settings.features), "features")],
-        )
+        vocabulary, context, names = read_tables(location, _STATE_TABLES)
+        selected = [name for [name] in collect_bounded(names, len(settings.features), "features")]
+        medians = Medians.load(location)
+        return cls(settings, vocabulary, medians, context, summary["context_start"], selected)
 
 
 @dataclass(frozen=True)
@@ -99,10 +98,25 @@ class TrainingSet:
 def filled_features(
     sales: DataFrame, vocabulary: DataFrame, spine: Spine, settings: Settings
 ) -> Imputation:
-    """Build the feature panel and fill its gaps, those of the labels only if so set."""
-    labels = settings.label_columns if settings.impute_labels else []
-    features = build_features(sales, vocabulary, spine, settings)
-    return fit_imputation(features, settings.value_features + labels, spine)
+    """Build the feature panel and fill its gaps, those of the labels only if so set.
+
+    An item has the seasonal terms in all its rows or in none, and they are equal within a period.
+    So only the month that they follow from is filled, which halves the width of the work.
+    """
+    columns = [*settings.measures, *settings.relative_columns, *settings.rolling_columns, SEASON]
+    if settings.impute_labels:
+        columns += settings.label_columns
+    fitted = fit_imputation(compact_sales_features(sales, vocabulary, spine, settings), columns, spine)
+
+    terms = seasonal_terms(spine.months, SEASON)
+    seasons = fitted.unfilled.select(*KEY, SEASON).repartition(ITEM).withColumns(terms)
+    seasonal_medians = item_medians(seasons, SEASONAL_COLUMNS).drop("period_count")
+    medians = Medians(
+        fitted.medians.items.drop(SEASON).join(seasonal_medians, ITEM),
+        fitted.medians.periods.withColumns(terms).drop(SEASON),
+    )
+    unfilled, filled = (expand_features(t, spine, settings) for t in (fitted.unfilled, fitted.filled))
+    return Imputation(unfilled, filled, medians)
 
 
 def select_features(filled: DataFrame, settings: Settings) -> list[str]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import FOLD, KEY, STEP
 from shelfcast.functions.errors import Criterion, absolute_error, shortfall, squared_error
+from shelfcast.functions.values import is_finite
 from shelfcast.operators.evaluation import (
     mean_absolute_errors,
     mean_errors,
@@ -21,27 +22,24 @@ from shelfcast.operators.predictions import (
     FAMILY_PAIR,
     MEASURE,
     PREDS,
+    blend_members,
     final_demand_log,
     members_and_blend,
-    target_position,
-    with_demand_label,
 )
-from shelfcast.operators.spine import Spine
-from shelfcast.queries.predictions import logged_members, logged_steps
+from shelfcast.queries.predictions import logged_steps, read_actuals, read_logs
 from shelfcast.queries.presets import QUARTER_LOOKBACK, STANDARD
-from shelfcast.sources.tables import BASE_PREDICTIONS, META_PREDICTIONS, SALES_HISTORY, read_table
+from shelfcast.sources.tables import BASE_PREDICTIONS, META_PREDICTIONS, read_table
 
 CRITERIA = {"absolute": absolute_error, "squared": squared_error, "shortfall": shortfall}
 
 
 def holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged final-step sell-in forecast whose month has passed, against what was sold."""
-    sales = read_table(spark, data_dir, SALES_HISTORY)
-    spine = Spine.of(sales)
     logged = final_demand_log(read_table(spark, data_dir, BASE_PREDICTIONS), STANDARD)
-    due = logged.where(target_position(spine, STANDARD.final_step) < len(spine))
-    forecasts = collapse(due, [PREDS], [FAMILY]).select(FAMILY, *KEY, PREDS).dropna(subset=PREDS)
-    return score_against_actuals(with_demand_label(forecasts, sales, spine, STANDARD))
+    actuals = read_actuals(spark, data_dir, logged)
+    due = logged.where(actuals.is_due(STANDARD.final_step) & is_finite(PREDS))
+    forecasts = collapse(due, [PREDS], [FAMILY]).select(FAMILY, *KEY, PREDS)
+    return score_against_actuals(actuals.with_demand_label(forecasts, STANDARD))
 
 
 def mae_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +49,10 @@ def mae_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mae_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meta learner's error per fold, and over all its folds together."""
-    sales = read_table(spark, data_dir, SALES_HISTORY)
-    group = [*FAMILY_PAIR, FOLD]
-    rows = collapse(read_table(spark, data_dir, META_PREDICTIONS), [PREDS], group)
-    report = mean_absolute_errors(with_demand_label(rows, sales, Spine.of(sales), STANDARD), group)
+    meta_log, group = read_table(spark, data_dir, META_PREDICTIONS), [*FAMILY_PAIR, FOLD]
+    rows = collapse(meta_log, [PREDS], group)
+    labelled = read_actuals(spark, data_dir, meta_log).with_demand_label(rows, STANDARD)
+    report = mean_absolute_errors(labelled, group)
     return with_pooled_error(report, FAMILY_PAIR, "mae", "overall_mae")
 
 
@@ -67,9 +65,9 @@ def mae_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mae_blended(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the blend next to that of each of its members."""
-    sales = read_table(spark, data_dir, SALES_HISTORY)
-    rows = members_and_blend(logged_members(spark, data_dir))
-    labelled = with_demand_label(rows, sales, Spine.of(sales), STANDARD)
+    logs = read_logs(spark, data_dir)
+    rows = members_and_blend(blend_members(*logs, STANDARD))
+    labelled = read_actuals(spark, data_dir, *logs).with_demand_label(rows, STANDARD)
     return mean_absolute_errors(labelled, ["layer", "member"]).dropna(subset="mae")
 
 

@@ -9,8 +9,8 @@ from shelfcast.columns import BLOCK, FORECAST, FORECAST_ID, ITEM, KEY, MONTH, ST
 from shelfcast.functions.periods import forecast_id, months_later
 from shelfcast.operators import context, predictions
 from shelfcast.operators.evaluation import block_means, mean_absolute_errors
-from shelfcast.operators.predictions import FAMILY, LABEL, MEASURE, PREDS
-from shelfcast.operators.spine import Spine, latest_period_rows
+from shelfcast.operators.predictions import FAMILY, LABEL, MEASURE, PREDS, Actuals
+from shelfcast.operators.spine import latest_period_rows
 from shelfcast.queries.presets import QUARTER_LOOKBACK, STANDARD
 from shelfcast.sources.forecast_csv import blended_forecast_name, read_forecast, write_forecast
 from shelfcast.sources.tables import (
@@ -23,19 +23,22 @@ from shelfcast.sources.tables import (
 from shelfcast.sources.workspace import materialize, new_workspace
 
 
-def logged_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The base log with one labelled row per step, and each origin's three-period block."""
-    sales = read_table(spark, data_dir, SALES_HISTORY)
-    base_log, spine = read_table(spark, data_dir, BASE_PREDICTIONS), Spine.of(sales)
-    steps = predictions.labelled_steps(base_log, sales, spine, STANDARD)
-    return steps.withColumn(BLOCK, spine.block(QUARTER_LOOKBACK.lookback))
+def read_actuals(spark: SparkSession, data_dir: str, *logs: DataFrame) -> Actuals:
+    """The part of the sales history that labels the logs."""
+    return Actuals.for_logs(read_table(spark, data_dir, SALES_HISTORY), *logs)
+
+
+def read_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The logs of the base and of the meta models."""
+    return [read_table(spark, data_dir, name) for name in (BASE_PREDICTIONS, META_PREDICTIONS)]
 
 
-def logged_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final-step sell-in predictions of all logged base and meta models."""
+def logged_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base log with one labelled row per step, and each origin's three-period block."""
     base_log = read_table(spark, data_dir, BASE_PREDICTIONS)
-    meta_log = read_table(spark, data_dir, META_PREDICTIONS)
-    return predictions.blend_members(base_log, meta_log, STANDARD)
+    actuals = read_actuals(spark, data_dir, base_log)
+    steps = predictions.labelled_steps(base_log, actuals, STANDARD)
+    return steps.withColumn(BLOCK, actuals.spine.block(QUARTER_LOOKBACK.lookback))
 
 
 def logged_meta_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +75,7 @@ def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of the logged base and meta predictions of each item and origin."""
-    return predictions.blend(logged_members(spark, data_dir))
+    return predictions.blend(predictions.blend_members(*read_logs(spark, data_dir), STANDARD))
 
 
 def block_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +85,8 @@ def block_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest logged blend of the requested items, published as CSV and read back."""
-    sales = read_table(spark, data_dir, SALES_HISTORY)
-    blends = materialize(blend_predictions(spark, data_dir).select(*KEY, F.col("blend").alias(PREDS)))
-    labelled = predictions.with_demand_label(blends, sales, Spine.of(sales), STANDARD)
+    blends = materialize(blend_predictions(spark, data_dir).withColumnRenamed("blend", PREDS))
+    labelled = read_actuals(spark, data_dir, blends).with_demand_label(blends, STANDARD)
     name = blended_forecast_name(mean_absolute_errors(labelled, by=[]).first().mae)
 
     requests = read_table(spark, data_dir, FORECAST_REQUESTS)
@@ -99,7 +101,7 @@ def forecast_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _final_step_at_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    sales = read_table(spark, data_dir, SALES_HISTORY)
-    wide = predictions.measures_side_by_side(read_table(spark, data_dir, BASE_PREDICTIONS), STANDARD)
-    labelled = predictions.with_actuals(wide, sales, Spine.of(sales), STANDARD)
+    base_log = read_table(spark, data_dir, BASE_PREDICTIONS)
+    wide = predictions.measures_side_by_side(base_log, STANDARD)
+    labelled = read_actuals(spark, data_dir, base_log).with_labels(wide, STANDARD)
     return predictions.final_step_table(labelled, [FAMILY, *KEY], STANDARD)

@@ -116,3 +116,8 @@ def replace_tables(location: Location, tables: Mapping[str, DataFrame]) -> dict[
         return StoredTable(location / name).replace(tables[name])
 
     return dict(zip(tables, map_concurrently(location.spark, store, tables)))
+
+
+def read_tables(location: Location, names: Sequence[str]) -> list[DataFrame]:
+    """Several of the tables that ``replace_tables`` stored."""
+    return map_concurrently(location.spark, lambda name: StoredTable(location / name).read(), names)
