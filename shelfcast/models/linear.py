@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import FOLD
-from shelfcast.functions.sql import sql
-from shelfcast.functions.values import weighted_sum
+from shelfcast.functions.sql import array_of, sql
+from shelfcast.functions.values import OR_ZERO, weighted_sum
 from shelfcast.models.learner import FoldData
 from shelfcast.operators.joins import join_lookup
 from shelfcast.settings import Settings
@@ -79,7 +79,6 @@ def fit_fold_models(
 ) -> dict[str, list[LinearModel]]:
     """Per label, one model for each fold, fitted on the fully labelled rows of the others."""
     sums = _cross_products(rows, inputs, labels, by=[FOLD]).collect()
-    sums.sort(key=lambda part: part[FOLD])
     per_fold = [
         _solve([part for part in sums if part[FOLD] != fold], inputs, labels)
         for fold in range(folds)
@@ -110,23 +109,23 @@ def with_out_of_fold_slope(rows: DataFrame, x: str, y: str, by: Sequence[str]) -
 def _cross_products(
     rows: DataFrame, inputs: Sequence[str], labels: Sequence[str], by: list[str]
 ) -> DataFrame:
-    """Per group, its ``rows`` and the sums of each input times each input and label."""
-    product = "sum(coalesce({0}, 0D) * coalesce({1}, 0D))"
-    sums = [sql(product, name, other) for name in inputs for other in (*inputs, *labels)]
+    """Per group and ``input``, the ``rows`` and the ``sums`` of it times each input and label."""
+    sums = array_of(f"sum(_value * {OR_ZERO})", [*inputs, *labels])
     return (
         rows.dropna(subset=list(labels))
-        .groupBy(by)
-        .agg(F.count("*").alias("rows"), F.array(*sums).alias("sums"))
-        .where(F.col("rows") > 0)
+        .select("*", F.posexplode(array_of(OR_ZERO, inputs)).alias("input", "_value"))
+        .groupBy(*by, "input")
+        .agg(F.count("*").alias("rows"), sums.alias("sums"))
     )
 
 
 def _solve(parts: list[Row], inputs: Sequence[str], labels: Sequence[str]) -> dict[str, LinearModel]:
-    width = len(inputs)
-    sums = np.array([part["sums"] for part in parts]).reshape(-1, width, width + len(labels))
-    gram, moments = np.hsplit(sums.sum(axis=0), [width])
+    sums = np.zeros((len(inputs), len(inputs) + len(labels)))
+    for part in sorted(parts):
+        sums[part["input"]] += part["sums"]
+    gram, moments = np.hsplit(sums, [len(inputs)])
     solutions = _smallest_solution(gram, moments).T.tolist()
-    train_rows = sum(part["rows"] for part in parts)
+    train_rows = sum(part["rows"] for part in parts if part["input"] == 0)
     return {
         label: LinearModel(dict(zip(inputs, solution)), train_rows)
         for label, solution in zip(labels, solutions)

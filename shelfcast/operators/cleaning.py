@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import ITEM, KEY, MONTH, YEAR
@@ -59,12 +59,22 @@ class DataDictionary:
     @classmethod
     def from_table(cls, dictionary: DataFrame) -> DataDictionary:
         """Read a table with the columns ``column_name`` and ``row_position``."""
-        entries = collect_bounded(
-            dictionary.select("column_name", "row_position"), MAX_DICTIONARY_ROWS, "column names"
-        )
+        entries = dictionary.select("row_position", "column_name")
+        return cls._of(collect_bounded(entries, MAX_DICTIONARY_ROWS, "dictionary rows"))
+
+    @classmethod
+    def from_csv(cls, spark: SparkSession, path: str) -> DataDictionary:
+        """Read one CSV file with the field ``Column Name``; a row's position is its place in it."""
+        # A file with multi-line records is never split, so its rows stay in order.
+        names = spark.read.csv(path, header=True, multiLine=True, escape='"').select("Column Name")
+        rows = collect_bounded(names, MAX_DICTIONARY_ROWS, "dictionary rows")
+        return cls._of([(position, name) for position, [name] in enumerate(rows)])
+
+    @classmethod
+    def _of(cls, entries: Sequence[tuple[int, str]]) -> DataDictionary:
         return cls(
-            frozenset(name for name, _ in entries),
-            frozenset(name for name, position in entries if position >= FIRST_CATEGORY_POSITION),
+            frozenset(name for _, name in entries),
+            frozenset(name for position, name in entries if position >= FIRST_CATEGORY_POSITION),
         )
 
     def role(self, column: str, measures: Sequence[str]) -> str:

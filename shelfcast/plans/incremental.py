@@ -84,6 +84,9 @@ class FeatureStore:
         self.history = prune_sales(history, settings.measures)
         self.vocabulary = vocabulary
         self.settings = settings
+        # How many periods a row's labels look ahead, and its rolling medians look back.
+        self.label_reach = settings.horizon + settings.lookback - 1
+        self.window_reach = max(settings.windows, default=1) - 1
         self.sales = PanelStore(location, settings.measures)
         self.raw_medians = StoredTable(location / "raw_medians", PERIOD)
         self.features = StoredTable(location / "features", KEY)
@@ -123,19 +126,15 @@ class FeatureStore:
         blocks_moved = self.settings.lookback > 1 and before.periods != spine.periods
         if blocks_moved or before.months != spine.months:
             return spine.periods
-        return spine.around(touched, before=self.settings.horizon, after=self._window_reach())
+        return spine.around(touched, before=self.label_reach, after=self.window_reach)
 
     def _features_of(self, periods: Sequence[int], spine: Spine) -> DataFrame:
         settings = self.settings
-        label_reach = settings.horizon + settings.lookback - 1
-        needed = spine.around(periods, before=self._window_reach(), after=label_reach)
+        needed = spine.around(periods, before=self.window_reach, after=self.label_reach)
         panel = self.sales.panel().where(in_periods(needed)).select(*KEY, *settings.measures)
         compact = compact_features(panel, self.raw_medians.read(), self.vocabulary, spine, settings)
         return expand_features(compact.where(in_periods(periods)), spine, settings)
 
-    def _window_reach(self) -> int:
-        return max(self.settings.windows, default=1) - 1
-
     def _replace_context(self, spine: Spine) -> None:
         start = spine.context_start(self.settings.lookback)
         self.context.replace(self.features.read().where(not_before(start)))

@@ -33,3 +33,9 @@ SELECT train_periods, max_by(year, ix) AS year, max_by(month, ix) AS month,
     count(DISTINCT sku_name) - train_sku_count AS new_sku
 FROM windows GROUP BY train_periods
 """
+
+WINDOW_SIZES = f"""
+WITH {_WINDOWS_CTE}
+SELECT train_periods, role, count(*) AS row_count, count(DISTINCT sku_name) AS sku_count
+FROM windows JOIN raw USING ({KEY}) GROUP BY ALL
+"""

@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from shelfcast import build_session
+from shelfcast import Settings, build_session
+from shelfcast.models.families import FAMILIES
+from shelfcast.models.linear import LeastSquares
 from shelfcast.sources.location import Location
 from tests.awkward_tables import write_awkward_tables
 
@@ -54,3 +56,10 @@ def data_dir(request) -> str:
 def location(spark, tmp_path) -> Location:
     """An empty folder."""
     return Location(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def linear_stack(monkeypatch) -> Settings:
+    """A two-step stack of two linear families, which exercises all the wiring in seconds."""
+    monkeypatch.setitem(FAMILIES, "twin", LeastSquares())
+    return Settings(families=("linear", "twin"), horizon=2, components=2)

@@ -1,12 +1,15 @@
 """Building small tables, and comparing results whatever their row order."""
 
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 
 from shelfcast.sources.small_tables import local_table
+from shelfcast.sources.stored_table import StoredTable
 
 SALES_SCHEMA = "sku_name string, year int, month int, sellin double, sellout double"
 KEY = ["sku_name", "year", "month"]
@@ -66,3 +69,18 @@ def beats_median(labels: pd.Series, predictions: pd.Series) -> bool:
 def rank_correlation(first: pd.Series, second: pd.Series) -> float:
     """Spearman's correlation."""
     return first.rank().corr(second.rank())
+
+
+@contextmanager
+def stopping_at(table: StoredTable, after: bool = False):
+    """Make a job stop just before it adds to the table, or just after."""
+    add = StoredTable.add
+
+    def add_and_stop(self, *args, **options):
+        if self != table or after:
+            add(self, *args, **options)
+        if self == table:
+            raise RuntimeError("stopped")
+
+    with patch.object(StoredTable, "add", add_and_stop):
+        yield
