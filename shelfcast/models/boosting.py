@@ -9,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.functions.sql import quote
 from shelfcast.models.learner import VECTOR, FoldData
 from shelfcast.settings import Settings
 from shelfcast.sources.location import Location
@@ -36,13 +37,30 @@ def until_stalled(errors: Sequence[float], patience: int) -> list[float]:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Boosted trees that predict in the label's own units."""
+    """A ``GBTRegressionModel`` that predicts in the label's own units.
 
-    trees: GBTRegressionModel
+    It is held as a JVM object. The Python wrapper lacks the constructor that takes trees and
+    weights, and copies every parameter on each use, which is slow for a stack of many models.
+    """
+
+    trees: JavaObject
+
+    @classmethod
+    def cut_from(
+        cls, spark: SparkSession, grown: GBTRegressionModel, rounds: int, factor: float
+    ) -> TreeModel:
+        """The first rounds of a model, with its predictions multiplied by the factor."""
+        whole = grown._java_obj
+        weights = whole.treeWeights()[:rounds]
+        for index in range(rounds):
+            weights[index] *= factor
+        kept = _model_class(spark)(grown.uid, whole.trees()[:rounds], weights, whole.numFeatures())
+        return cls(kept.copy(whole.extractParamMap()))
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the prediction to rows that have the input vector."""
-        return self.trees.setPredictionCol(output).transform(rows)
+        scored = self.trees.setPredictionCol(output).transform(rows._jdf)
+        return DataFrame(scored, rows.sparkSession)
 
     def save(self, location: Location) -> None:
         """Write the model in Spark ML's own format."""
@@ -51,7 +69,7 @@ class TreeModel:
     @classmethod
     def load(cls, location: Location) -> TreeModel:
         """The model that ``save`` wrote."""
-        return cls(GBTRegressionModel.load(location.path))
+        return cls(_model_class(location.spark).load(location.path))
 
 
 @dataclass(frozen=True)
@@ -78,14 +96,8 @@ class BoostingRun:
 
     def best_model(self) -> TreeModel:
         """The trees up to the best round, reweighted to undo the division of the labels."""
-        # PySpark does not wrap the constructor that makes a model from trees and weights.
-        assemble = self.data.train.sparkSession._jvm.org.apache.spark.ml.regression.GBTRegressionModel
-        grown, rounds = self.grown._java_obj, self.best_round
-        weights = grown.treeWeights()[:rounds]
-        for index in range(rounds):
-            weights[index] *= self.unit
-        kept = assemble(grown.uid(), grown.trees()[:rounds], weights, grown.numFeatures())
-        return TreeModel(GBTRegressionModel(kept.copy(grown.extractParamMap())))
+        spark = self.data.train.sparkSession
+        return TreeModel.cut_from(spark, self.grown, self.best_round, self.unit)
 
 
 @dataclass(frozen=True)
@@ -141,4 +153,8 @@ class BoostedTrees:
 
 
 def _examples(rows: DataFrame, label: str, unit: float) -> DataFrame:
-    return rows.select(VECTOR, (F.col(label) / unit).alias("label"))
+    return rows.selectExpr(VECTOR, f"{quote(label)} / double('{unit!r}') AS label")
+
+
+def _model_class(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.spark.ml.regression.GBTRegressionModel")

@@ -49,8 +49,8 @@ def with_folds(rows: DataFrame, folds: int, by: Sequence[str] = ()) -> DataFrame
 
 def split_fold(rows: DataFrame, fold: int, label: str) -> tuple[DataFrame, DataFrame]:
     """The labelled rows outside the fold, to train on, and those inside it, to validate on."""
-    labelled = rows.where(F.col(label).isNotNull())
-    return labelled.where(F.col(FOLD) != fold), labelled.where(F.col(FOLD) == fold)
+    labelled = rows.where(f"{quote(label)} IS NOT NULL")
+    return labelled.where(f"{FOLD} != {fold}"), labelled.where(f"{FOLD} = {fold}")
 
 
 def describe_folds(rows: DataFrame) -> DataFrame:

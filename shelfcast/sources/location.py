@@ -74,7 +74,7 @@ class Location:
             stream.close()
 
     def _hadoop_path(self) -> JavaObject:
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     def _file_system(self) -> JavaObject:
         return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())

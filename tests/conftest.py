@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from shelfcast import Settings, build_session
+from shelfcast import build_session
 from shelfcast.models.families import FAMILIES
-from shelfcast.models.linear import LeastSquares
 from shelfcast.sources.location import Location
 from tests.awkward_tables import write_awkward_tables
+from tests.samples import ECHO_WEIGHTS, Echo
 
 
 @pytest.fixture(scope="session")
@@ -59,7 +59,9 @@ def location(spark, tmp_path) -> Location:
 
 
 @pytest.fixture
-def linear_stack(monkeypatch) -> Settings:
-    """A two-step stack of two linear families, which exercises all the wiring in seconds."""
-    monkeypatch.setitem(FAMILIES, "twin", LeastSquares())
-    return Settings(families=("linear", "twin"), horizon=2, components=2)
+def fits(monkeypatch) -> list:
+    """Put ``Echo`` learners in place of the tree families; the list records what they fit."""
+    record = []
+    for family, weight in ECHO_WEIGHTS.items():
+        monkeypatch.setitem(FAMILIES, family, Echo(weight, record))
+    return record

@@ -1,7 +1,10 @@
-"""Small made-up sales tables with known properties."""
+"""Small made-up sales tables with known properties, and a learner with known predictions."""
 
 import math
 import random
+from dataclasses import dataclass
+
+from shelfcast.models.linear import LinearModel
 
 # A repeated key, a zero median (December sell-out), a gap (A in January), a month that no item
 # reports (February), a null measure and a late starter (C).
@@ -30,3 +33,22 @@ def seasonal_sales(items: int = 30, months: int = 24) -> list[tuple]:
             if rng.random() > 0.05:
                 rows.append((f"item{item:02d}", year, month, round(1.2 * sellout), round(sellout)))
     return rows
+
+
+ECHO_WEIGHTS = {"deep": 1.0, "depthwise": 1.1, "absolute": 0.8}
+
+
+@dataclass(frozen=True)
+class Echo:
+    """Predicts a multiple of the last prediction it sees, or else of the label's own measure.
+
+    A whole stack of these fits at once, and what each member must predict is known exactly.
+    """
+
+    weight: float
+    record: list
+
+    def fit(self, data, settings) -> LinearModel:
+        self.record.append(data)
+        source = data.inputs[-1] if "preds" in data.inputs[-1] else data.label.split("_target")[0]
+        return LinearModel({source: self.weight})
