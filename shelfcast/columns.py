@@ -11,11 +11,16 @@ CODE = "sku_coded"
 FOLD = "fold"
 STEP = "time_step"
 BLOCK = "lookback_ix"
+FAMILY = "family"
+MEASURE = "measure"
+LABEL = "label"
+PREDS = "preds"
 FORECAST_ID = "Item_ID"
 FORECAST = "Target"
 
 PERIOD = [YEAR, MONTH]
 KEY = [ITEM, YEAR, MONTH]
+FAMILY_PAIR = ["base_family", "meta_family"]
 
 
 def relative(measure: str) -> str:

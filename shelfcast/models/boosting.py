@@ -6,6 +6,7 @@ grown first, every round is scored in one pass, and the model is cut back to its
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.functions.sql import quote
+from shelfcast.columns import LABEL
 from shelfcast.models.learner import VECTOR, FoldData
 from shelfcast.settings import Settings
 from shelfcast.sources.location import Location
@@ -90,7 +91,7 @@ class BoostingRun:
 
     def train_mse(self) -> list[float]:
         """The mean squared error on the training rows, for the same rounds as ``val_mae``."""
-        rows = _examples(self.data.train, self.data.label, self.unit)
+        rows = _in_units(self.data.train, self.unit)
         errors = self.grown.evaluateEachIteration(rows, "squared")
         return [error * self.unit**2 for error in errors][: len(self.val_mae)]
 
@@ -123,9 +124,8 @@ class BoostedTrees:
     def boost(self, data: FoldData, settings: Settings) -> BoostingRun:
         """Grow trees until the held-out error stalls or ``round_cap`` is reached."""
         # Spark moves by the mere sign of an absolute error, so labels must be of size 1.
-        unit = (data.label_size or 1.0) if self.loss == "absolute" else 1.0
-        train = _examples(data.train, data.label, unit)
-        held_out = _examples(data.held_out, data.label, unit)
+        unit = _stable_unit(data.label_size) if self.loss == "absolute" else 1.0
+        train, held_out = _in_units(data.train, unit), _in_units(data.held_out, unit)
         rounds = min(FIRST_ATTEMPT_ROUNDS, settings.round_cap)
         while True:
             grown = self._regressor(rounds, settings.seed).fit(train)
@@ -140,6 +140,7 @@ class BoostedTrees:
     def _regressor(self, rounds: int, seed: int) -> GBTRegressor:
         return GBTRegressor(
             featuresCol=VECTOR,
+            labelCol=LABEL,
             lossType=self.loss,
             # Spark's gradient of the squared loss is twice the residual.
             stepSize=self.rate / 2 if self.loss == "squared" else self.rate,
@@ -152,8 +153,14 @@ class BoostedTrees:
         )
 
 
-def _examples(rows: DataFrame, label: str, unit: float) -> DataFrame:
-    return rows.selectExpr(VECTOR, f"{quote(label)} / double('{unit!r}') AS label")
+def _stable_unit(size: float) -> float:
+    """The size without its last digits, which depend on the order in which it was summed."""
+    fraction, exponent = math.frexp(size)
+    return math.ldexp(round(fraction, 6), exponent) or 1.0
+
+
+def _in_units(examples: DataFrame, unit: float) -> DataFrame:
+    return examples.selectExpr(VECTOR, f"{LABEL} / double('{unit!r}') AS {LABEL}")
 
 
 def _model_class(spark: SparkSession) -> JavaClass:

@@ -1,45 +1,40 @@
 """Cross-validated training of staged tasks, and scoring with the resulting fold models.
 
-Every fit is a distributed Spark job over all rows outside its fold. The fits of a stage share
-one checkpoint of the rows and run side by side.
+Every fit is a distributed Spark job over all labelled rows outside its fold. The fits of a stage
+run side by side, and their out-of-fold predictions are written before the next stage starts.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import BLOCK, FOLD, KEY, STEP
+from shelfcast.columns import BLOCK, FOLD, KEY, LABEL, PREDS
+from shelfcast.functions.sql import sql
 from shelfcast.functions.values import row_mean
+from shelfcast.models.examples import fold_data
 from shelfcast.models.families import learner_of, load_model
 from shelfcast.models.learner import VECTOR, FoldData, Model, with_input_vector
 from shelfcast.models.linear import LinearModel
 from shelfcast.models.tasks import Stages, Task
-from shelfcast.operators.folds import split_fold, with_folds
-from shelfcast.operators.predictions import FAMILY, LABEL, MEASURE, PREDS
+from shelfcast.operators.folds import with_folds
 from shelfcast.session import map_concurrently
 from shelfcast.settings import Settings
 from shelfcast.sources.location import Location
 from shelfcast.sources.small_tables import collect_bounded, local_table
 from shelfcast.sources.stored_table import StoredTable
-from shelfcast.sources.workspace import checkpoint
-
-# Training partitions are small while they are few, and then grow to a size that caches well.
-SMALL_PARTITION_ROWS = 64_000
-SMALL_PARTITIONS = 256
-LARGE_PARTITION_ROWS = 1_000_000
+from shelfcast.sources.workspace import materialize
 
+TASK_NO = "task_no"
 MAX_TASKS = 100_000
-TASK_COLUMNS = ["level", FAMILY, "base_family", MEASURE]
 
 _MANIFEST = "manifest"
-_MANIFEST_SCHEMA = (
-    "task_no int, family string, measure string, time_step int, inputs array<string>, "
-    "output string, base_family string, model_paths array<string>"
+_TASK_SCHEMA = (
+    f"{TASK_NO} int, level string, path string, family string, measure string, time_step int, "
+    "inputs array<string>, output string, base_family string"
 )
 
 
@@ -94,8 +89,10 @@ class ModelSet:
         listed = collect_bounded(StoredTable(location / _MANIFEST).read(), MAX_TASKS, "tasks")
 
         def load_task(entry: tuple) -> FittedTask:
-            _, *task, paths = entry
-            return FittedTask(Task(*task), [load_model(location / path) for path in paths])
+            _number, _level, _path, *fields = entry
+            task = Task(*fields)
+            folders = [location / task.model_path(fold) for fold in range(settings.folds)]
+            return FittedTask(task, [load_model(folder) for folder in folders])
 
         threads = settings.parallel_fits
         return cls(map_concurrently(location.spark, load_task, sorted(listed), threads))
@@ -109,21 +106,18 @@ class CrossValidation:
     rows: DataFrame
 
     def pairs(self, keep: Sequence[str] = ()) -> DataFrame:
-        """One row per training row and task, with the task's ``label`` and ``preds``."""
+        """One row per training row and task (``task_no``), with its ``label`` and ``preds``."""
         results = [
-            F.struct(
-                F.lit(task.level).alias("level"),
-                F.lit(task.family).alias(FAMILY),
-                F.lit(task.base_family).cast("string").alias("base_family"),
-                F.lit(task.measure).alias(MEASURE),
-                F.lit(task.step).alias(STEP),
-                F.col(task.label).alias(LABEL),
-                F.col(task.output).alias(PREDS),
-            )
-            for task in self.models.tasks
+            sql(f"struct({no} AS {TASK_NO}, {{0}} AS {LABEL}, {{1}} AS {PREDS})", t.label, t.output)
+            for no, t in enumerate(self.models.tasks)
         ]
         return self.rows.select(*KEY, FOLD, *keep, F.inline(F.array(*results)))
 
+    def describe(self, numbered: DataFrame) -> DataFrame:
+        """Add what each ``task_no`` stands for: its level, families, measure, step and inputs."""
+        listing = _task_table(numbered.sparkSession, self.models.tasks)
+        return numbered.join(F.broadcast(listing), TASK_NO)
+
 
 def cross_validate(
     rows: DataFrame, stages: Stages, settings: Settings, location: Location | None = None
@@ -133,89 +127,42 @@ def cross_validate(
     With a ``location``, each model is stored as soon as it is fitted, and one that is already
     there is loaded instead, so a stopped run resumes where it was.
     """
-    rows = training_layout(rows, [task for stage in stages for task in stage], settings.folds)
+    used = {name for stage in stages for task in stage for name in (*task.inputs, task.label)}
+    unused = set(rows.columns).difference(used, KEY, [BLOCK])
+    rows = materialize(with_folds(rows.drop(*unused), settings.folds))
     fitted: list[FittedTask] = []
     for stage in stages:
         fitted_stage = _fit_stage(rows, stage, settings, location)
         for fitted_task in fitted_stage:
             rows = fitted_task.out_of_fold(rows)
-        rows = checkpoint(rows)
+        rows = materialize(rows)
         fitted += fitted_stage
     models = ModelSet(fitted)
     if location is not None:
-        _write_manifest(models.tasks, settings.folds, location)
+        StoredTable(location / _MANIFEST).replace(_task_table(location.spark, models.tasks))
     return CrossValidation(models, rows)
 
 
-def training_layout(rows: DataFrame, tasks: Sequence[Task], folds: int) -> DataFrame:
-    """The tasks' columns and the folds, in partitions and an order that depend on keys alone.
-
-    Spark samples rows by position to place the bins of a tree. A fixed layout therefore makes
-    training repeatable, however the input was split into files.
-    """
-    row_count = rows.count()
-    small = min(math.ceil(row_count / SMALL_PARTITION_ROWS), SMALL_PARTITIONS)
-    partitions = max(small, math.ceil(row_count / LARGE_PARTITION_ROWS), 1)
-    needed = {*KEY, BLOCK, *(name for task in tasks for name in (*task.inputs, task.label))}
-    narrow = rows.select([name for name in rows.columns if name in needed])
-    folded = with_folds(narrow, folds)
-    return checkpoint(folded.repartition(partitions, *KEY).sortWithinPartitions(*KEY))
-
-
-def fold_data(rows: DataFrame, tasks: Sequence[Task], folds: int) -> list[list[FoldData]]:
-    """Per task and fold, what a learner needs. One pass measures the labels of all of them."""
-    labels = sorted({task.label for task in tasks})
-    sums = [
-        F.struct(F.count(name).alias("rows"), F.sum(F.abs(name)).alias("total")).alias(name)
-        for name in labels
-    ]
-    measured = {row[FOLD]: row for row in rows.groupBy(FOLD).agg(*sums).collect()}
-
-    def for_task(task: Task) -> list[FoldData]:
-        vectors = with_input_vector(rows, task.inputs)
-        return [for_fold(task, vectors, fold) for fold in range(folds)]
-
-    def for_fold(task: Task, vectors: DataFrame, fold: int) -> FoldData:
-        outside = [row[task.label] for other, row in measured.items() if other != fold]
-        train_rows = sum(part.rows for part in outside)
-        return FoldData(
-            *split_fold(vectors, fold, task.label),
-            inputs=task.inputs,
-            label=task.label,
-            train_rows=train_rows,
-            held_out_rows=measured[fold][task.label].rows if fold in measured else 0,
-            label_size=math.fsum(part.total or 0.0 for part in outside) / max(train_rows, 1),
-        )
-
-    return [for_task(task) for task in tasks]
-
-
 def _fit_stage(
     rows: DataFrame, stage: Sequence[Task], settings: Settings, location: Location | None
 ) -> list[FittedTask]:
-    def obtain(job: tuple[Task, int, FoldData]) -> Model:
-        task, fold, data = job
-        stored = None if location is None else location / task.model_path(fold)
+    def obtain(job: tuple[int, FoldData]) -> Model:
+        fold, data = job
+        stored = None if location is None else location / data.task.model_path(fold)
         if stored is not None and stored.exists():
             return load_model(stored)
-        learner = learner_of(task.family)
+        learner = learner_of(data.task.family)
         model = learner.fit(data, settings) if data.train_rows else LinearModel({})
         if stored is not None:
             stored.publish(model.save)
         return model
 
-    jobs = [
-        (task, fold, data)
-        for task, per_fold in zip(stage, fold_data(rows, stage, settings.folds))
-        for fold, data in enumerate(per_fold)
-    ]
-    models = iter(map_concurrently(rows.sparkSession, obtain, jobs, settings.parallel_fits))
+    with fold_data(rows, stage, settings.folds) as per_task:
+        jobs = [job for per_fold in per_task for job in enumerate(per_fold)]
+        models = iter(map_concurrently(rows.sparkSession, obtain, jobs, settings.parallel_fits))
     return [FittedTask(task, [next(models) for _ in range(settings.folds)]) for task in stage]
 
 
-def _write_manifest(tasks: Sequence[Task], folds: int, location: Location) -> None:
-    entries = [
-        (number, *astuple(task), [task.model_path(fold) for fold in range(folds)])
-        for number, task in enumerate(tasks)
-    ]
-    StoredTable(location / _MANIFEST).replace(local_table(location.spark, entries, _MANIFEST_SCHEMA))
+def _task_table(spark: SparkSession, tasks: Sequence[Task]) -> DataFrame:
+    entries = [(number, task.level, task.path, *astuple(task)) for number, task in enumerate(tasks)]
+    return local_table(spark, entries, _TASK_SCHEMA)

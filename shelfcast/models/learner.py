@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.values import vector_of
+from shelfcast.models.tasks import Task
 from shelfcast.settings import Settings
 from shelfcast.sources.location import Location
 
@@ -22,15 +23,14 @@ def with_input_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class FoldData:
-    """The labelled rows outside a fold and inside it, with their input vectors.
+    """A task's examples outside a fold and inside it, each an input vector and a ``label``.
 
-    ``label_size`` is the mean absolute label of the training rows.
+    ``label_size`` is the mean absolute label of the training examples.
     """
 
+    task: Task
     train: DataFrame
     held_out: DataFrame
-    inputs: Sequence[str]
-    label: str
     train_rows: int
     held_out_rows: int
     label_size: float

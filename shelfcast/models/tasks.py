@@ -34,10 +34,15 @@ class Task:
         """The column that is learned."""
         return label(self.measure, self.step)
 
-    def model_path(self, fold: int) -> str:
-        """Where a fold's model is stored, relative to the folder of all models."""
+    @property
+    def path(self) -> str:
+        """Where the task's models are stored, relative to the folder of all models."""
         source = "" if self.base_family is None else f"_on_{self.base_family}"
-        return f"{self.level}/{self.family}{source}/{self.measure}/step_{self.step}/fold_{fold}"
+        return f"{self.level}/{self.family}{source}/{self.measure}/step_{self.step}"
+
+    def model_path(self, fold: int) -> str:
+        """Where the model of one fold is stored."""
+        return f"{self.path}/fold_{fold}"
 
 
 Stages = Sequence[Sequence[Task]]

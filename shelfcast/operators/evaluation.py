@@ -11,10 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import BLOCK, ITEM, STEP
+from shelfcast.columns import BLOCK, ITEM, LABEL, PREDS, STEP
 from shelfcast.functions.errors import Criterion, absolute_error
 from shelfcast.functions.values import or_zero
-from shelfcast.operators.predictions import LABEL, PREDS
 
 
 def mean_errors(rows: DataFrame, by: Sequence[str], criteria: Mapping[str, Criterion]) -> DataFrame:
@@ -46,9 +45,9 @@ def with_pooled_error(report: DataFrame, by: Sequence[str], error: str, name: st
     return report.withColumn(name, F.try_divide(total, F.sum("pair_count").over(group)))
 
 
-def block_means(steps: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Average labels and predictions per item, step and block of origins (``lookback_ix``)."""
-    return steps.groupBy(*by, ITEM, BLOCK, STEP).agg(
+def block_means(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Average labels and predictions per group, item and block of origins (``lookback_ix``)."""
+    return rows.groupBy(*by, ITEM, BLOCK).agg(
         F.count("*").cast("int").alias("origin_count"),
         F.avg(LABEL).alias(LABEL),
         F.avg(PREDS).alias(PREDS),
@@ -57,7 +56,7 @@ def block_means(steps: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def pooled_errors(steps: DataFrame, by: Sequence[str], lookback: int) -> DataFrame:
     """One error per group over all steps: of single origins, or of their block means."""
-    pairs = steps if lookback == 1 else block_means(steps, by)
+    pairs = steps if lookback == 1 else block_means(steps, [*by, STEP])
     return mean_absolute_errors(pairs.withColumn("lookback", F.lit(lookback)), [*by, "lookback"])
 
 

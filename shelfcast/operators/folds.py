@@ -47,10 +47,9 @@ def with_folds(rows: DataFrame, folds: int, by: Sequence[str] = ()) -> DataFrame
     return joined.selectExpr(*map(quote, rows.columns), FOLD)
 
 
-def split_fold(rows: DataFrame, fold: int, label: str) -> tuple[DataFrame, DataFrame]:
-    """The labelled rows outside the fold, to train on, and those inside it, to validate on."""
-    labelled = rows.where(f"{quote(label)} IS NOT NULL")
-    return labelled.where(f"{FOLD} != {fold}"), labelled.where(f"{FOLD} = {fold}")
+def split_fold(rows: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
+    """The rows outside the fold, to train on, and those inside it, to validate on."""
+    return rows.where(f"{FOLD} != {fold}"), rows.where(f"{FOLD} = {fold}")
 
 
 def describe_folds(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import ITEM, KEY, PERIOD, STEP, label, prediction
+from shelfcast.columns import (
+    FAMILY,
+    FAMILY_PAIR,
+    ITEM,
+    KEY,
+    LABEL,
+    MEASURE,
+    PERIOD,
+    PREDS,
+    STEP,
+    label,
+    prediction,
+)
 from shelfcast.functions.periods import months_later, not_before, period_number
 from shelfcast.functions.sql import sql
 from shelfcast.functions.values import FINITE, is_finite
@@ -23,12 +35,6 @@ from shelfcast.operators.panel import collapse, item_series
 from shelfcast.operators.spine import Spine
 from shelfcast.settings import Settings
 
-FAMILY = "family"
-MEASURE = "measure"
-FAMILY_PAIR = ["base_family", "meta_family"]
-LABEL = "label"
-PREDS = "preds"
-
 
 def logged(step: int) -> str:
     """The base log's column for a step."""

@@ -9,9 +9,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import BLOCK, FOLD, STEP
+from shelfcast.columns import BLOCK, FAMILY, FOLD, MEASURE
 from shelfcast.functions.errors import Criterion, absolute_error
-from shelfcast.models.crossval import TASK_COLUMNS, CrossValidation, ModelSet, cross_validate
+from shelfcast.models.crossval import TASK_NO, CrossValidation, ModelSet, cross_validate
 from shelfcast.models.ensemble import BLEND, Ensemble
 from shelfcast.models.tasks import stack_stages
 from shelfcast.operators.evaluation import block_means, mean_errors, with_pooled_error
@@ -55,19 +55,19 @@ def train_stack(training: TrainingSet, models: Location | None = None) -> Traine
 def report_errors(
     validation: CrossValidation, location: Location, criterion: Criterion = absolute_error
 ) -> None:
-    """Store each task's error per fold and step, and its error pooled over all steps.
+    """Store each task's error per fold, and per step along with that over all steps.
 
-    Where the rows form lookback blocks, the pooled error is that of the block means.
+    Where the rows form lookback blocks, the errors per step are those of the block means.
     """
     in_blocks = BLOCK in validation.rows.columns
     pairs = validation.pairs([BLOCK] if in_blocks else [])
     criteria = {criterion.__name__: criterion}
-    per_step = [*TASK_COLUMNS, STEP]
-    per_fold = mean_errors(pairs, [*per_step, FOLD], criteria)
-    pooled = block_means(pairs, TASK_COLUMNS) if in_blocks else pairs
+    per_fold = mean_errors(pairs, [TASK_NO, FOLD], criteria)
+    per_task = mean_errors(block_means(pairs, [TASK_NO]) if in_blocks else pairs, [TASK_NO], criteria)
+    per_step, chain = validation.describe(per_task), [FAMILY, "base_family", MEASURE]
     reports = {
-        "fold_errors": with_pooled_error(per_fold, per_step, "mean_error", "step_error"),
-        "pooled_errors": mean_errors(pooled, TASK_COLUMNS, criteria),
+        "fold_errors": validation.describe(per_fold),
+        "step_errors": with_pooled_error(per_step, chain, "mean_error", "pooled_error"),
     }
     replace_tables(location, reports)
 

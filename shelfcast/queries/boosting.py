@@ -8,19 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import FOLD, ITEM, KEY, STEP
+from shelfcast.columns import FAMILY, FAMILY_PAIR, FOLD, ITEM, KEY, LABEL, PREDS, STEP
 from shelfcast.functions.periods import months_later
 from shelfcast.models.crossval import CrossValidation, cross_validate
 from shelfcast.models.tasks import demand_task, horizon_stages, meta_tasks
 from shelfcast.operators.context import distinct_items, request_origin
-from shelfcast.operators.predictions import (
-    FAMILY,
-    FAMILY_PAIR,
-    LABEL,
-    PREDS,
-    final_step_table,
-    forecast_steps,
-)
+from shelfcast.operators.predictions import final_step_table, forecast_steps
 from shelfcast.plans.diagnostics import cold_start_report, learning_curves
 from shelfcast.plans.preparation import TrainingSet, prepare
 from shelfcast.plans.training import MODELS, report_errors
@@ -77,10 +70,9 @@ def fit_chained_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark, "chain")
     chain = _train_chains(training, "deep", [ONE_LAYER.demand], workspace / MODELS)
     report_errors(chain, workspace)
-    earlier = [len(task.inputs) - len(training.state.inputs) for task in chain.models.tasks]
-    chained_inputs = F.get(F.lit(earlier), STEP).alias("chained_inputs")
+    chained_inputs = (F.size("inputs") - len(training.state.inputs)).alias("chained_inputs")
     target = F.col(LABEL).alias("sellin_target")
-    return chain.pairs().select(*KEY, STEP, FOLD, chained_inputs, target, PREDS)
+    return chain.describe(chain.pairs()).select(*KEY, STEP, FOLD, chained_inputs, target, PREDS)
 
 
 def forecast_chained_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +106,7 @@ def stack_meta_layer(spark: SparkSession, data_dir: str) -> DataFrame:
         stage = meta_tasks(base_family, inputs, ONE_LAYER)
         metas = cross_validate(rows, [stage], ONE_LAYER, location / MODELS)
         report_errors(metas, location)
-        return metas.pairs(keep=inputs)
+        return metas.describe(metas.pairs(keep=inputs))
 
     pairs = reduce(DataFrame.unionByName, map_concurrently(spark, train_on, ONE_LAYER.families))
     named = pairs.withColumnsRenamed({FAMILY: "meta_family", LABEL: "sellin_target"})

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.columns import FOLD, KEY, STEP
+from shelfcast.columns import FAMILY, FAMILY_PAIR, FOLD, KEY, MEASURE, PREDS, STEP
 from shelfcast.functions.errors import Criterion, absolute_error, shortfall, squared_error
 from shelfcast.functions.values import is_finite
 from shelfcast.operators.evaluation import (
@@ -17,15 +17,7 @@ from shelfcast.operators.evaluation import (
     with_pooled_error,
 )
 from shelfcast.operators.panel import collapse
-from shelfcast.operators.predictions import (
-    FAMILY,
-    FAMILY_PAIR,
-    MEASURE,
-    PREDS,
-    blend_members,
-    final_demand_log,
-    members_and_blend,
-)
+from shelfcast.operators.predictions import blend_members, final_demand_log, members_and_blend
 from shelfcast.queries.predictions import logged_steps, read_actuals, read_logs
 from shelfcast.queries.presets import QUARTER_LOOKBACK, STANDARD
 from shelfcast.sources.tables import BASE_PREDICTIONS, META_PREDICTIONS, read_table

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import FOLD, FORECAST, FORECAST_ID, ITEM, KEY, PERIOD
+from shelfcast.columns import FAMILY, FOLD, FORECAST, FORECAST_ID, ITEM, KEY, PERIOD, PREDS
 from shelfcast.functions.periods import forecast_id, months_later
 from shelfcast.models.linear import with_out_of_fold_slope
 from shelfcast.operators.context import distinct_items, request_origin
 from shelfcast.operators.folds import with_folds
-from shelfcast.operators.predictions import FAMILY, PREDS, forecast_steps
+from shelfcast.operators.predictions import forecast_steps
 from shelfcast.operators.splits import SPLIT
 from shelfcast.plans.backtest import linear_forecaster, walk_forward
 from shelfcast.plans.linear_baseline import (

@@ -5,11 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import BLOCK, FORECAST, FORECAST_ID, ITEM, KEY, MONTH, STEP, YEAR
+from shelfcast.columns import (
+    BLOCK,
+    FAMILY,
+    FORECAST,
+    FORECAST_ID,
+    ITEM,
+    KEY,
+    LABEL,
+    MEASURE,
+    MONTH,
+    PREDS,
+    STEP,
+    YEAR,
+)
 from shelfcast.functions.periods import forecast_id, months_later
 from shelfcast.operators import context, predictions
 from shelfcast.operators.evaluation import block_means, mean_absolute_errors
-from shelfcast.operators.predictions import FAMILY, LABEL, MEASURE, PREDS, Actuals
+from shelfcast.operators.predictions import Actuals
 from shelfcast.operators.spine import latest_period_rows
 from shelfcast.queries.presets import QUARTER_LOOKBACK, STANDARD
 from shelfcast.sources.forecast_csv import blended_forecast_name, read_forecast, write_forecast
@@ -80,7 +93,8 @@ def blend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels and logged predictions, averaged per item over blocks of three origins."""
-    return block_means(logged_steps(spark, data_dir), [FAMILY, MEASURE])
+    means = block_means(logged_steps(spark, data_dir), [FAMILY, MEASURE, STEP])
+    return means.select(FAMILY, MEASURE, ITEM, BLOCK, STEP, "origin_count", LABEL, PREDS)
 
 
 def forecast_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfcast.columns import ITEM, KEY, MONTH, PERIOD, STEP, YEAR
+from shelfcast.columns import FAMILY, ITEM, KEY, LABEL, MEASURE, MONTH, PERIOD, PREDS, STEP, YEAR
 from shelfcast.functions.periods import (
     in_periods,
     months_later,
@@ -24,16 +24,7 @@ from shelfcast.operators.cleaning import REPORT_ID, invalid_rows, valid_rows
 from shelfcast.operators.context import distinct_items
 from shelfcast.operators.evaluation import mean_absolute_errors
 from shelfcast.operators.features import latest_state
-from shelfcast.operators.predictions import (
-    FAMILY,
-    LABEL,
-    MEASURE,
-    PREDS,
-    average_log,
-    logged,
-    own_measure,
-    unpivot_steps,
-)
+from shelfcast.operators.predictions import average_log, logged, own_measure, unpivot_steps
 from shelfcast.operators.spine import Spine
 from shelfcast.operators.totals import add_totals, totals_of, totals_to_means
 from shelfcast.settings import Settings

@@ -50,5 +50,5 @@ class Echo:
 
     def fit(self, data, settings) -> LinearModel:
         self.record.append(data)
-        source = data.inputs[-1] if "preds" in data.inputs[-1] else data.label.split("_target")[0]
-        return LinearModel({source: self.weight})
+        last = data.task.inputs[-1]
+        return LinearModel({last if "preds" in last else data.task.measure: self.weight})

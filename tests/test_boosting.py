@@ -1,5 +1,6 @@
 """Early stopping, and the held-out accuracy of the tree families and of their stack."""
 
+from contextlib import contextmanager
 from dataclasses import replace
 
 import numpy as np
@@ -9,14 +10,16 @@ from pyspark.ml.regression import GBTRegressionModel
 from shelfcast import Settings
 from shelfcast.models import boosting
 from shelfcast.models.boosting import BoostedTrees, until_stalled
-from shelfcast.models.crossval import cross_validate, fold_data
+from shelfcast.models.crossval import cross_validate
+from shelfcast.models.examples import fold_data
 from shelfcast.models.families import load_model
 from shelfcast.models.tasks import Task
 from shelfcast.operators.features import labelled_panel
 from shelfcast.operators.spine import Spine
 from shelfcast.plans.forecasting import forecast_requests
 from shelfcast.plans.training import train_stack
-from shelfcast.queries import boosting as queries
+from shelfcast.queries import boosting
+from shelfcast.queries.boosting import early_stopping_curve, prepare_history
 from shelfcast.queries.presets import WHOLE_STACK
 from shelfcast.sources.tables import FORECAST_REQUESTS, SALES_HISTORY, read_table
 from tests.helpers import assert_same_rows, beats_median, frame, rank_correlation
@@ -27,15 +30,19 @@ TASK = Task("deep", "sellin", 0, ["sellin", "month"], "preds")
 HASTY = BoostedTrees("squared", rate=0.9, depth=2, bins=32, patience=2)
 
 
+@contextmanager
 def noisy_fold(spark, unit: float = 1.0):
     """A trend that one small tree cannot capture, with enough noise for many trees to overfit."""
     rows = spark.range(90, numPartitions=1).selectExpr(
+        "string(id) AS sku_name",
+        "2020 AS year",
+        "id * 7 % 12 AS month",
         "int(id % 3) AS fold",
         "double(id) AS sellin",
-        "id * 7 % 12 AS month",
         f"(id + 5 * randn(5)) * {unit}D AS sellin_target_0",
     )
-    return fold_data(rows.checkpoint(), [TASK], 3)[0][0]
+    with fold_data(rows, [TASK], 3) as [[first_fold, *_]]:
+        yield first_fold
 
 
 @pytest.mark.parametrize(
@@ -46,25 +53,25 @@ def test_the_curve_ends_after_so_many_rounds_without_a_new_low(errors, kept):
 
 
 def test_boosting_goes_on_until_it_stalls_and_keeps_the_best_round(spark, location, monkeypatch):
-    data = noisy_fold(spark)
-    in_one_go = HASTY.boost(data, Settings(round_cap=18))
-    monkeypatch.setattr(boosting, "FIRST_ATTEMPT_ROUNDS", 2)
-    run = HASTY.boost(data, Settings(round_cap=10_000))
+    with noisy_fold(spark) as data:
+        in_one_go = HASTY.boost(data, Settings(round_cap=18))
+        monkeypatch.setattr(boosting, "FIRST_ATTEMPT_ROUNDS", 2)
+        run = HASTY.boost(data, Settings(round_cap=10_000))
     assert run.val_mae == in_one_go.val_mae
     assert 1 < run.best_round == len(run.val_mae) - HASTY.patience
 
     location.publish(run.best_model().save)
     assert GBTRegressionModel.load(location.path).getNumTrees == run.best_round
     scored = frame(load_model(location).predict(data.held_out, "preds").drop("features"))
-    assert (scored[TASK.label] - scored["preds"]).abs().mean() == pytest.approx(min(run.val_mae))
+    assert (scored["label"] - scored["preds"]).abs().mean() == pytest.approx(min(run.val_mae))
 
 
 def test_absolute_loss_learns_the_same_in_any_unit(spark):
     learner = replace(HASTY, loss="absolute", rate=0.1, depth=1)
     predictions = []
     for unit in (1.0, 4096.0):
-        data = noisy_fold(spark, unit)
-        run = learner.boost(data, Settings(round_cap=4))
+        with noisy_fold(spark, unit) as data:
+            run = learner.boost(data, Settings(round_cap=4))
         assert run.val_mae[-1] < 0.9 * run.val_mae[0]
         scored = run.best_model().predict(data.held_out, "preds")
         predictions.append(frame(scored.select("preds")) / unit)
@@ -79,7 +86,7 @@ def test_training_does_not_depend_on_how_the_input_was_split(spark, medium_dir):
 
 
 def test_learning_curves(spark, small_dir):
-    curves = queries.early_stopping_curve(spark, small_dir).collect()
+    curves = early_stopping_curve(spark, small_dir).collect()
     assert [curve.fold for curve in curves] == [0, 1, 2]
     for curve in curves:
         assert curve.train_rows + curve.val_rows == sum(other.val_rows for other in curves)
@@ -90,7 +97,7 @@ def test_learning_curves(spark, small_dir):
 
 
 def test_every_member_beats_the_median_and_forecasts_follow_recent_sales(spark, small_dir):
-    training = queries.prepare_history(spark, small_dir, WHOLE_STACK)
+    training = prepare_history(spark, small_dir, WHOLE_STACK)
     stack = train_stack(training)
     rows = frame(stack.out_of_fold())
     for member in (*stack.ensemble.members, "blend"):

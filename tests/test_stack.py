@@ -93,15 +93,15 @@ def test_training_blends_nine_members(spark, awkward_dir, fits, training_rows):
     error = (training_rows["blend"] - training_rows["sellin_target"]).abs().mean()
     assert_part_of(result, training_rows.assign(blended_mae=error))
     assert len(fits) == 90
-    assert sum(len(data.inputs) == 1 for data in fits) == 18
-    assert not any("target" in name for data in fits for name in data.inputs)
+    assert sum(len(data.task.inputs) == 1 for data in fits) == 18
+    assert not any("target" in name for data in fits for name in data.task.inputs)
 
 
 def test_with_inventory_meta_learners_see_three_measures(spark, awkward_dir, fits, training_rows):
     result = ensemble.inventory_ensemble(spark, awkward_dir)
     assert_part_of(result.drop("meta_mean", "blend"), training_rows)
     assert len(fits) == 162
-    causes = [name.split("_", 1)[1] for name in fits[-1].inputs]
+    causes = [name.split("_", 1)[1] for name in fits[-1].task.inputs]
     assert causes == ["sellout_preds_3", "onhand_inventory_preds_3", "leftover_inventory_preds_3"]
 
 
@@ -211,8 +211,9 @@ def test_the_backtest_cannot_see_past_its_origin(spark, fits):
     assert_same_rows(*(forecast.rows for forecast in forecasts))
     assert wild.blended_mae == pytest.approx(calm.blended_mae)
     assert wild.Walk_forward_mae > 100 * calm.Walk_forward_mae
-    final_step = fits[-1].train.union(fits[-1].held_out)
-    assert final_step.agg(F.max("month")).first()[0] == 3
+    reported = {(item, month) for item, _, month, _, _ in sales.collect() if month <= 5}
+    labelled = [key for key in reported if (key[0], key[1] + 2) in reported]
+    assert fits[-1].train_rows + fits[-1].held_out_rows == len(labelled)
 
 
 def test_a_stopped_run_resumes_with_the_models_it_lacks(spark, tmp_path, fits, monkeypatch):
@@ -225,7 +226,7 @@ def test_a_stopped_run_resumes_with_the_models_it_lacks(spark, tmp_path, fits, m
     fit = Echo.fit
 
     def fit_first_step_only(self, data, settings):
-        if not data.label.endswith("_0"):
+        if data.task.step > 0:
             raise RuntimeError("stopped")
         return fit(self, data, settings)
 
@@ -260,4 +261,4 @@ def test_the_command_line_trains_and_then_forecasts(spark, awkward_dir, tmp_path
     [published] = tmp_path.glob("forecast_blended_*.csv")
     assert read_forecast(Location(spark, str(published))).count() == 17
     errors = StoredTable(Location(spark, models[1]) / "fold_errors").read()
-    assert errors.where("mean_error > 0 AND step_error > 0").count() == len(fits) == 36
+    assert errors.where("mean_error > 0").count() == len(fits) == 36
