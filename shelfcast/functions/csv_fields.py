@@ -31,4 +31,5 @@ DECIMAL_NUMBER = f"if({{0}} RLIKE r'{_DECIMAL}', try_cast({{0}} AS DOUBLE), null
 
 def whole_number(lowest: int, highest: int) -> str:
     """The template for a number as an integer if it is whole and in the range, else null."""
-    return f"if({{0}} BETWEEN {lowest} AND {highest} AND {{0}} % 1 = 0, try_cast({{0}} AS INT), null)"
+    in_range = f"{{0}} BETWEEN {lowest} AND {highest}"
+    return "if(" + in_range + " AND {0} % 1 = 0, try_cast({0} AS INT), null)"

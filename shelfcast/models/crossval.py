@@ -116,6 +116,7 @@ class CrossValidation:
     def describe(self, numbered: DataFrame) -> DataFrame:
         """Add what each ``task_no`` stands for: its level, families, measure, step and inputs."""
         listing = _task_table(numbered.sparkSession, self.models.tasks)
+        # One row per task, so its size follows from the settings alone.
         return numbered.join(F.broadcast(listing), TASK_NO)
 
 

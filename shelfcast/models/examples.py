@@ -36,8 +36,9 @@ def fold_data(
     try:
         for task in tasks:
             sizes = {row[FOLD]: row[task.label] for row in measured}
-            cached.append(_examples(rows, task, sum(size.rows for size in sizes.values())).persist())
-            per_task.append([_split(cached[-1], task, fold, sizes) for fold in range(folds)])
+            examples = _examples(rows, task, sum(size.rows for size in sizes.values()))
+            cached.append(examples.persist())
+            per_task.append([_split(examples, task, fold, sizes) for fold in range(folds)])
         yield per_task
     finally:
         for examples in cached:

@@ -123,7 +123,9 @@ def _cross_products(
     )
 
 
-def _solve(parts: list[Row], inputs: Sequence[str], labels: Sequence[str]) -> dict[str, LinearModel]:
+def _solve(
+    parts: list[Row], inputs: Sequence[str], labels: Sequence[str]
+) -> dict[str, LinearModel]:
     sums = np.zeros((len(inputs), len(inputs) + len(labels)))
     for part in sorted(parts):
         sums[part["input"]] += part["sums"]

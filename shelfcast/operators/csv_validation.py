@@ -20,23 +20,26 @@ from shelfcast.functions.sql import each, rewrite, sql
 from shelfcast.functions.values import FINITE
 from shelfcast.operators.joins import join_lookup
 from shelfcast.sources.csv_lines import FILE
+from shelfcast.sources.workspace import materialize
 
 VERDICT = "verdict"
 HEADER, EMPTY, ACCEPTED, REJECTED = "header", "empty", "accepted", "rejected"
 
 
-def judge_lines(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Give every line a ``verdict``, its typed keys and measures, and a ``reason`` if rejected.
+def judge_lines(lines: DataFrame, folder: str, measures: Sequence[str]) -> DataFrame:
+    """Give the folder's lines a ``verdict``, typed keys and measures, and a ``reason`` if rejected.
 
-    The verdict is header, empty, accepted or rejected. Only rejected lines keep their text.
+    The verdict is header, empty, accepted or rejected. Only rejected lines keep their text. The
+    result is materialized, so that the lines are parsed once however it is filtered.
     """
+    lines = lines.where(F.col("folder") == folder)
     numeric = [MONTH, YEAR, *measures]
     required = [ITEM, *numeric]
     fields = {name: F.expr(f"get(_fields, _positions[{i}])") for i, name in enumerate(required)}
     verdict = f"""CASE WHEN line_no = 1 THEN '{HEADER}' WHEN raw_text = '' THEN '{EMPTY}'
         WHEN reason IS NULL THEN '{ACCEPTED}' ELSE '{REJECTED}' END"""
     evidence = each(f"if({VERDICT} = '{REJECTED}', {{0}}, null)", ["raw_text", "reason"])
-    return (
+    return materialize(
         join_lookup(lines, _headers(lines, required), FILE)
         .withColumn("_fields", sql(SPLIT_FIELDS, "raw_text"))
         .withColumns(fields)

@@ -6,7 +6,7 @@ are respected without padding it. All of them share one shuffle and one sort by
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ def with_relative_values(rows: DataFrame, medians: DataFrame, measures: Sequence
     """Add each measure's ratio to its period's median; null where that median is 0."""
     # One row per spine period.
     divisors = F.broadcast(medians.select(*PERIOD, struct_of("{0}", measures).alias("_median")))
-    ratios = {relative(measure): sql("try_divide({0}, _median.{0})", measure) for measure in measures}
+    ratios = {relative(m): sql("try_divide({0}, _median.{0})", m) for m in measures}
     divided = rows.join(divisors, PERIOD, "left").withColumns(ratios)
     return rewrite(divided.select(*rows.columns, *ratios), FINITE, ratios)
 
@@ -94,7 +94,11 @@ def series_features(
 
 
 def compact_features(
-    panel: DataFrame, raw_medians: DataFrame, vocabulary: DataFrame, spine: Spine, settings: Settings
+    panel: DataFrame,
+    raw_medians: DataFrame,
+    vocabulary: DataFrame,
+    spine: Spine,
+    settings: Settings,
 ) -> DataFrame:
     """The ``series_features`` with item codes, and masked for unknown items.
 
@@ -119,7 +123,8 @@ def expand_features(compact: DataFrame, spine: Spine, settings: Settings) -> Dat
         CODE,
         *([BLOCK] if settings.lookback > 1 else []),
     ]
-    return compact.withColumns(seasonal_terms(spine.months, SEASON)).selectExpr(*map(quote, columns))
+    expanded = compact.withColumns(seasonal_terms(spine.months, SEASON))
+    return expanded.selectExpr(*map(quote, columns))
 
 
 def compact_sales_features(
@@ -127,7 +132,8 @@ def compact_sales_features(
 ) -> DataFrame:
     """The ``compact_features`` of raw sales."""
     medians = raw_period_medians(sales, spine, settings.measures)
-    return compact_features(collapse(sales, settings.measures), medians, vocabulary, spine, settings)
+    panel = collapse(sales, settings.measures)
+    return compact_features(panel, medians, vocabulary, spine, settings)
 
 
 def build_features(
@@ -138,6 +144,16 @@ def build_features(
     return expand_features(compact, spine, settings)
 
 
+def periods_read_for(periods: Collection[int], spine: Spine, settings: Settings) -> list[int]:
+    """The periods whose sales enter the features and labels of the given ones."""
+    return spine.around(periods, before=settings.window_reach, after=settings.label_reach)
+
+
+def periods_affected_by(periods: Collection[int], spine: Spine, settings: Settings) -> list[int]:
+    """The periods whose features and labels take in the sales of the given ones."""
+    return spine.around(periods, before=settings.label_reach, after=settings.window_reach)
+
+
 def _add_labels(timed: DataFrame, settings: Settings) -> DataFrame:
     lookback = settings.lookback
 

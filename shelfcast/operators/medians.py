@@ -70,7 +70,10 @@ def _medians(rows: DataFrame, by: list[str], columns: Sequence[str], small: bool
     values = rows.select(*by, cells).where(F.col("value").isNotNull())
     sizes = rows.groupBy(by).agg(row_count)
     found = sizes.unionByName(_search(values, [*by, "column"]), allowMissingColumns=True)
-    medians = [sql(f"max(if(column = {i}, median, null)) AS {{0}}", c) for i, c in enumerate(columns)]
+    medians = [
+        sql(f"max(median) FILTER (WHERE `column` = {index}) AS {{0}}", name)
+        for index, name in enumerate(columns)
+    ]
     return found.groupBy(by).agg(F.max("row_count").alias("row_count"), *medians)
 
 

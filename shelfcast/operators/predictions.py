@@ -69,9 +69,9 @@ def average_log(base_log: DataFrame, settings: Settings) -> DataFrame:
 def measures_side_by_side(base_log: DataFrame, settings: Settings) -> DataFrame:
     """One row per item, origin and family, with a prediction column per measure and step."""
     means = [
-        sql(f"avg(if({MEASURE} = {m!r}, {FINITE}, null)) AS {{1}}", logged(step), prediction(m, step))
+        sql(f"avg(if({MEASURE} = {m!r}, {FINITE}, null)) AS {{1}}", logged(h), prediction(m, h))
         for m in settings.measures
-        for step in settings.steps
+        for h in settings.steps
     ]
     return of_measures(base_log, settings.measures).groupBy(*KEY, FAMILY).agg(*means)
 

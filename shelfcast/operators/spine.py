@@ -63,7 +63,8 @@ class Spine:
     def around(self, periods: Collection[int], before: int, after: int) -> list[int]:
         """The given spine periods and those up to so many steps before and after them."""
         indexes = [bisect_left(self.periods, period) for period in periods]
-        return sorted({p for i in indexes for p in self.periods[max(i - before, 0) : i + after + 1]})
+        stretches = [self.periods[max(index - before, 0) : index + after + 1] for index in indexes]
+        return sorted(set().union(*stretches))
 
     def calendar(self) -> Spine:
         """Every month from the first period to the last, reported or not."""

@@ -40,9 +40,8 @@ def forecast_from_csv(
         stored_forecast.replace(_forecast(home, sales, requests, settings))
     forecast = stored_forecast.read()
 
-    published = Location(spark, output_dir) / blended_forecast_name(stored_blended_mae(home))
-    if not published.exists():
-        write_forecast(forecast, published)
+    name = blended_forecast_name(stored_blended_mae(home))
+    write_forecast(forecast, Location(spark, output_dir) / name)
     return forecast
 
 

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from shelfcast.columns import KEY, PERIOD
 from shelfcast.functions.periods import in_periods, not_before
 from shelfcast.operators.cleaning import REPORT_ID, distinct_reports, invalid_rows, prune_sales
-from shelfcast.operators.features import compact_features, expand_features, raw_period_medians
+from shelfcast.operators.features import (
+    compact_features,
+    expand_features,
+    periods_affected_by,
+    periods_read_for,
+    raw_period_medians,
+)
 from shelfcast.operators.spine import Spine
 from shelfcast.operators.totals import add_totals, totals_of, totals_to_means
 from shelfcast.settings import Settings
@@ -84,9 +90,6 @@ class FeatureStore:
         self.history = prune_sales(history, settings.measures)
         self.vocabulary = vocabulary
         self.settings = settings
-        # How many periods a row's labels look ahead, and its rolling medians look back.
-        self.label_reach = settings.horizon + settings.lookback - 1
-        self.window_reach = max(settings.windows, default=1) - 1
         self.sales = PanelStore(location, settings.measures)
         self.raw_medians = StoredTable(location / "raw_medians", PERIOD)
         self.features = StoredTable(location / "features", KEY)
@@ -126,11 +129,11 @@ class FeatureStore:
         blocks_moved = self.settings.lookback > 1 and before.periods != spine.periods
         if blocks_moved or before.months != spine.months:
             return spine.periods
-        return spine.around(touched, before=self.label_reach, after=self.window_reach)
+        return periods_affected_by(touched, spine, self.settings)
 
     def _features_of(self, periods: Sequence[int], spine: Spine) -> DataFrame:
         settings = self.settings
-        needed = spine.around(periods, before=self.window_reach, after=self.label_reach)
+        needed = periods_read_for(periods, spine, settings)
         panel = self.sales.panel().where(in_periods(needed)).select(*KEY, *settings.measures)
         compact = compact_features(panel, self.raw_medians.read(), self.vocabulary, spine, settings)
         return expand_features(compact.where(in_periods(periods)), spine, settings)

@@ -18,7 +18,6 @@ from shelfcast.session import map_concurrently
 from shelfcast.sources.csv_lines import REQUESTS_FOLDER, SALES_FOLDER
 from shelfcast.sources.location import Location
 from shelfcast.sources.stored_table import StoredTable
-from shelfcast.sources.workspace import materialize
 
 
 class CsvIntake:
@@ -49,14 +48,14 @@ class CsvIntake:
         """Judge the lines of whole files and append the results, once for each batch number."""
         if self.has_loaded(batch):
             return
-        own_lines = lines.where(F.col("folder") == self.folder)
-        judged = materialize(judge_lines(own_lines, self.measures))
+        judged = judge_lines(lines, self.folder, self.measures)
         results = {
             self.accepted: accepted_rows(judged),
             self.quarantine: rejected_lines(judged),
             self.files: file_records(judged),
         }
-        map_concurrently(lines.sparkSession, lambda table: table.add(results[table], batch), results)
+        spark = lines.sparkSession
+        map_concurrently(spark, lambda table: table.add(results[table], batch), results)
 
 
 def distinct_requests(accepted: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ It has one model per measure, step and fold, all on month, year and the measures
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from shelfcast.operators.cleaning import distinct_reports, valid_rows
 from shelfcast.operators.context import scoring_rows
 from shelfcast.operators.features import labelled_panel
 from shelfcast.operators.folds import with_folds
-from shelfcast.operators.imputation import Medians, fit_imputation
+from shelfcast.operators.imputation import Imputation, Medians, fit_imputation
 from shelfcast.operators.panel import collapse
 from shelfcast.operators.spine import Spine, latest_period_rows
 from shelfcast.session import map_concurrently
@@ -88,6 +88,13 @@ class LinearBaseline:
         return [(m, step) for m in self.settings.measures for step in self.settings.steps]
 
 
+def filled_panel(sales: DataFrame, spine: Spine, settings: Settings) -> Imputation:
+    """The labelled panel, with every gap filled: by item median, period median, or else 0."""
+    columns = [*settings.measures, *settings.label_columns]
+    imputation = fit_imputation(labelled_panel(sales, spine, settings), columns, spine)
+    return replace(imputation, filled=imputation.filled.fillna(0.0, columns))
+
+
 def fit_baseline(
     sales: DataFrame, settings: Settings, origin: int | None = None
 ) -> tuple[LinearBaseline, DataFrame]:
@@ -96,9 +103,8 @@ def fit_baseline(
     The context is the latest period, and reaches back to ``origin`` if that is earlier.
     """
     spine = Spine.of(sales)
-    columns = [*settings.measures, *settings.label_columns]
-    imputation = fit_imputation(labelled_panel(sales, spine, settings), columns, spine)
-    rows = with_folds(imputation.filled.fillna(0.0, columns), settings.folds)
+    imputation = filled_panel(sales, spine, settings)
+    rows = with_folds(imputation.filled, settings.folds)
     models = fit_fold_models(rows, settings.fixed_inputs, settings.label_columns, settings.folds)
     recent = imputation.unfilled.where(not_before(spine.context_start(1, origin)))
     context = recent.select(*KEY, *settings.measures)

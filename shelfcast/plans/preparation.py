@@ -106,7 +106,8 @@ def filled_features(
     columns = [*settings.measures, *settings.relative_columns, *settings.rolling_columns, SEASON]
     if settings.impute_labels:
         columns += settings.label_columns
-    fitted = fit_imputation(compact_sales_features(sales, vocabulary, spine, settings), columns, spine)
+    compact = compact_sales_features(sales, vocabulary, spine, settings)
+    fitted = fit_imputation(compact, columns, spine)
 
     terms = seasonal_terms(spine.months, SEASON)
     seasons = fitted.unfilled.select(*KEY, SEASON).repartition(ITEM).withColumns(terms)
@@ -115,8 +116,11 @@ def filled_features(
         fitted.medians.items.drop(SEASON).join(seasonal_medians, ITEM),
         fitted.medians.periods.withColumns(terms).drop(SEASON),
     )
-    unfilled, filled = (expand_features(t, spine, settings) for t in (fitted.unfilled, fitted.filled))
-    return Imputation(unfilled, filled, medians)
+    return Imputation(
+        expand_features(fitted.unfilled, spine, settings),
+        expand_features(fitted.filled, spine, settings),
+        medians,
+    )
 
 
 def select_features(filled: DataFrame, settings: Settings) -> list[str]:

@@ -63,8 +63,9 @@ def report_errors(
     pairs = validation.pairs([BLOCK] if in_blocks else [])
     criteria = {criterion.__name__: criterion}
     per_fold = mean_errors(pairs, [TASK_NO, FOLD], criteria)
-    per_task = mean_errors(block_means(pairs, [TASK_NO]) if in_blocks else pairs, [TASK_NO], criteria)
-    per_step, chain = validation.describe(per_task), [FAMILY, "base_family", MEASURE]
+    scored = block_means(pairs, [TASK_NO]) if in_blocks else pairs
+    per_step = validation.describe(mean_errors(scored, [TASK_NO], criteria))
+    chain = [FAMILY, "base_family", MEASURE]
     reports = {
         "fold_errors": validation.describe(per_fold),
         "step_errors": with_pooled_error(per_step, chain, "mean_error", "pooled_error"),

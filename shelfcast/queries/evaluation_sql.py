@@ -28,7 +28,9 @@ WHERE measure = 'sellin' AND time_step = 3 AND preds IS NOT NULL
     AND target_ix IN (SELECT ix FROM spine)
 """
 
-ERRORS_BY_STEP = f"WITH {STEPS_CTE} SELECT family, measure, time_step, {_MAE} FROM steps GROUP BY ALL"
+ERRORS_BY_STEP = f"""
+WITH {STEPS_CTE} SELECT family, measure, time_step, {_MAE} FROM steps GROUP BY ALL
+"""
 
 META_ERRORS_BY_FOLD = f"""
 WITH {_DEMAND_CTE},

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import BLOCK, CODE, KEY
-from shelfcast.functions.periods import not_before
+from shelfcast.functions.periods import in_periods, not_before
 from shelfcast.functions.seasonal import seasonal_terms
 from shelfcast.operators import features
 from shelfcast.operators.cleaning import prune_sales, valid_rows
@@ -30,8 +30,10 @@ def context_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest period's unfilled feature rows, stored for later scoring and read back."""
     sales = read_table(spark, data_dir, SALES_HISTORY)
     spine = Spine.of(sales)
-    panel = features.build_features(sales, read_table(spark, data_dir, ITEM_CODES), spine, STANDARD)
-    context = panel.where(not_before(spine.context_start(STANDARD.lookback)))
+    recent = sales.where(in_periods(features.periods_read_for([spine.latest], spine, STANDARD)))
+    codes = read_table(spark, data_dir, ITEM_CODES)
+    panel = features.build_features(recent, codes, spine, STANDARD)
+    context = panel.where(not_before(spine.latest))
     return StoredTable(new_workspace(spark, "context")).replace(context)
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.cleaning import DataDictionary, prune_sales
+from shelfcast.operators.csv_validation import judge_lines, rejected_lines
 from shelfcast.operators.profiling import audit_columns, correlate
 from shelfcast.plans.ingestion import CsvIntake, distinct_requests
 from shelfcast.queries.presets import STANDARD, WITH_INVENTORY
-from shelfcast.sources.csv_lines import read_lines
+from shelfcast.sources.csv_lines import REQUESTS_FOLDER, SALES_FOLDER, read_lines
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.tables import DATA_DICTIONARY, SALES_HISTORY, read_table
 from shelfcast.sources.workspace import new_workspace
@@ -39,6 +40,16 @@ def ingest_requests_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return StoredTable(workspace / "distinct_requests").replace(requests)
 
 
+def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales and request lines that ingestion would quarantine, for their sender to correct."""
+    lines = read_lines(spark, data_dir)
+    sales, requests = (
+        rejected_lines(judge_lines(lines, folder, measures))
+        for folder, measures in ((SALES_FOLDER, STANDARD.measures), (REQUESTS_FOLDER, ()))
+    )
+    return sales.unionByName(requests)
+
+
 def prune_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales row, cut down to keys and measures, with null for non-finite values."""
     sales = read_table(spark, data_dir, SALES_HISTORY)

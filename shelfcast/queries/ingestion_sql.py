@@ -58,6 +58,12 @@ SELECT sku_name_text AS sku_name, CAST(year AS INTEGER) AS year, CAST(month AS I
 FROM judged WHERE sound AND folder = 'test' GROUP BY ALL
 """
 
+UNSOUND_LINES = f"""
+WITH {JUDGED_LINES_CTE}
+SELECT line_id, folder, file_name, line_no, raw_text
+FROM judged WHERE line_no <> 1 AND raw_text <> '' AND NOT sound
+"""
+
 PRUNED_SALES = f"""
 SELECT sku_name, month, year, {finite("sellin")} AS sellin, {finite("sellout")} AS sellout
 FROM sku_history

@@ -5,18 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import FAMILY, FOLD, FORECAST, FORECAST_ID, ITEM, KEY, PERIOD, PREDS
+from shelfcast.columns import (
+    FAMILY,
+    FOLD,
+    FORECAST,
+    FORECAST_ID,
+    ITEM,
+    KEY,
+    PERIOD,
+    PREDS,
+    prediction,
+)
 from shelfcast.functions.periods import forecast_id, months_later
+from shelfcast.models.crossval import cross_validate
 from shelfcast.models.linear import with_out_of_fold_slope
+from shelfcast.models.tasks import horizon_stages
 from shelfcast.operators.context import distinct_items, request_origin
 from shelfcast.operators.folds import with_folds
 from shelfcast.operators.predictions import forecast_steps
+from shelfcast.operators.spine import Spine
 from shelfcast.operators.splits import SPLIT
 from shelfcast.plans.backtest import linear_forecaster, walk_forward
 from shelfcast.plans.linear_baseline import (
     MODEL_TABLE,
     LinearBaseline,
     complete_case_fit,
+    filled_panel,
     fit_baseline,
     roll_forward,
     stacked_forecast,
@@ -62,6 +76,15 @@ def forecast_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_steps(baseline.forecast(distinct_items(requests), origin), [ITEM], STANDARD)
 
 
+def linear_chained_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold predictions of linear models that also see those of their earlier steps."""
+    sales = read_table(spark, data_dir, SALES_HISTORY)
+    rows = filled_panel(sales, Spine.of(sales), STANDARD).filled
+    stages = horizon_stages("linear", STANDARD.measures, STANDARD.fixed_inputs, STANDARD.horizon)
+    outputs = [prediction(m, step) for m in STANDARD.measures for step in STANDARD.steps]
+    return cross_validate(rows, stages, STANDARD).rows.select(*KEY, FOLD, *outputs)
+
+
 def oof_predict_single(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sell-in as an out-of-fold multiple of each family's logged sell-out prediction."""
     folded = with_folds(logged_meta_table(spark, data_dir), STANDARD.folds, by=[FAMILY])

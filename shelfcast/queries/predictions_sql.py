@@ -39,7 +39,9 @@ FROM newest SEMI JOIN requested USING (sku_name) GROUP BY ALL
 
 ALIGNED_FINAL_STEP = f"""
 WITH {STEPS_CTE},
-wide AS (SELECT family, {KEY}, target_ix, {_SIDE_BY_SIDE} FROM steps WHERE time_step = 3 GROUP BY ALL),
+wide AS (
+    SELECT family, {KEY}, target_ix, {_SIDE_BY_SIDE} FROM steps WHERE time_step = 3 GROUP BY ALL
+),
 actuals AS (SELECT sku_name, ix AS target_ix, sellin, sellout FROM panel)
 SELECT family, sku_name, {moved(4)},
     sellin AS sellin_target, sellin_preds, sellout AS sellout_target, sellout_preds

@@ -83,6 +83,16 @@ class Settings:
         """The label that the final forecast is scored against."""
         return label(self.demand, self.final_step)
 
+    @property
+    def label_reach(self) -> int:
+        """The most periods that a row's labels look ahead."""
+        return self.horizon + self.lookback - 1
+
+    @property
+    def window_reach(self) -> int:
+        """The most periods that a row's rolling medians look back."""
+        return max(self.windows, default=1) - 1
+
     @property
     def label_columns(self) -> list[str]:
         """One label per measure and step."""

@@ -31,11 +31,8 @@ class Location:
 
     def folders_holding(self, file_name: str) -> list[str]:
         """The sorted names of the subfolders that hold a file of this name."""
-        if not self.exists():
-            return []
-        entries = self._file_system().listStatus(self._hadoop_path())
-        names = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
-        return sorted(name for name in names if (self / name / file_name).exists())
+        found = self._file_system().globStatus((self / "*" / file_name)._hadoop_path())
+        return sorted(entry.getPath().getParent().getName() for entry in found or ())
 
     def publish(self, write: Callable[[Location], None]) -> None:
         """Create this path whole or not at all: ``write`` fills a draft, which is then renamed.
@@ -53,6 +50,14 @@ class Location:
         finally:
             files.delete(draft._hadoop_path(), True)
 
+    def new_temporary(self, purpose: str) -> Location:
+        """A new folder inside this one, which is removed when the application ends."""
+        temporary = self / f"{purpose}-{unique_token()}"
+        files, path = temporary._file_system(), temporary._hadoop_path()
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+        return temporary
+
     def write_text(self, text: str) -> None:
         """Publish a short text file."""
 

@@ -28,18 +28,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> Location:
-    """An unused folder inside the shared one."""
-    return Location(spark, shared_folder(spark)) / "shelfcast" / f"{purpose}-{unique_token()}"
+    """An unused folder inside the shared one, for results that outlive the application."""
+    return _own_folder(spark) / f"{purpose}-{unique_token()}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into Parquet, so that each later use reads only its own columns."""
-    path = new_workspace(rows.sparkSession, "stage").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = _own_folder(spark).new_temporary("stage").path
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _own_folder(spark: SparkSession) -> Location:
+    return Location(spark, shared_folder(spark)) / "shelfcast"

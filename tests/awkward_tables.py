@@ -22,6 +22,13 @@ STEADY_ITEMS = ["lamp", "Lamp", "lamp ", " lamp", 'pan 12", lid', "café", "cafe
 PATCHY_ITEMS = ["", "a_1_2020", "two\nlines", "back\\slash\r", "\U0001f3fa", "～", "x" * 500]
 ITEMS = [*STEADY_ITEMS, *PATCHY_ITEMS]
 NEW_ITEMS = ["novelty", "LAMP"]
+INVALID_KEYS = [
+    (None, 5, 2018),
+    ("ghost", None, 2018),
+    ("ghost", 5, None),
+    ("lamp", 0, 2018),
+    ("novelty", 13, 2030),
+]
 
 # From 2019-10 to 2021-06, without any July and without 2020-12.
 PERIODS = [
@@ -100,16 +107,10 @@ def _figure(rng: random.Random, dirt: float = 0.25) -> float | None:
     return round(rng.lognormvariate(4, 1), 1)
 
 
-def _invalid_keys() -> list[tuple]:
-    return [(None, 5, 2018), ("ghost", None, 2018), ("ghost", 5, None), ("lamp", 0, 2018)] + [
-        ("novelty", 13, 2030)
-    ]
-
-
 def _history(rng: random.Random) -> tuple[dict, list[tuple]]:
     channels = [f"{total}_channel_{number}" for total in TOTALS for number in range(1, 10)]
     measures = dict.fromkeys([*TOTALS, "leftover_inventory", *channels], DOUBLE)
-    keys = _invalid_keys() + [("once", 10, 2019)]
+    keys = INVALID_KEYS + [("once", 10, 2019)]
     for year, month in PERIODS:
         present = STEADY_ITEMS + rng.sample(PATCHY_ITEMS, 3) + rng.sample(ITEMS, 2) + [HOT_ITEM] * 6
         keys += [(item, month, year) for item in present]
@@ -134,7 +135,7 @@ def _dictionary() -> tuple[dict, list[tuple]]:
 def _requests(rng: random.Random) -> tuple[dict, list[tuple]]:
     wanted = [*ITEMS[1:], *NEW_ITEMS, HOT_ITEM, "once"]
     rows = [(item, rng.randint(7, 12), 2021) for item in wanted for _ in range(4)]
-    return KEY_TYPES, [*rows, ("Lamp", 7, 2021), *_invalid_keys()]
+    return KEY_TYPES, [*rows, ("Lamp", 7, 2021), *INVALID_KEYS]
 
 
 def _codes() -> tuple[dict, list[tuple]]:
@@ -145,10 +146,10 @@ def _codes() -> tuple[dict, list[tuple]]:
 def _feed(rng: random.Random) -> tuple[dict, list[tuple]]:
     months = [(12, 2020), (5, 2021), (7, 2021), (7, 2021), (8, 2021), (8, 2021)]
     items = [*ITEMS, *NEW_ITEMS * 2, *[HOT_ITEM] * 8]
-    keys = [(rng.choice(items), *rng.choice(months)) for _ in range(150)] + _invalid_keys()
-    start = datetime(2021, 9, 1, tzinfo=timezone.utc)
+    keys = [(rng.choice(items), *rng.choice(months)) for _ in range(150)] + INVALID_KEYS
+    start, hour = datetime(2021, 9, 1, tzinfo=timezone.utc), timedelta(hours=1)
     rows = [
-        (number, start + timedelta(hours=rng.randrange(9000)), *key, _figure(rng), _figure(rng, 0.6))
+        (number, start + hour * rng.randrange(9000), *key, _figure(rng), _figure(rng, 0.6))
         for number, key in enumerate(keys)
     ]
     types = {"report_id": LONG, "sent_at": pa.timestamp("us", "UTC"), **KEY_TYPES}

@@ -3,9 +3,11 @@
 from pathlib import Path
 
 from shelfcast.plans.ingestion import CsvIntake
+from shelfcast.queries import ingestion, ingestion_sql
 from shelfcast.sources.csv_lines import read_lines, stream_text
 from shelfcast.streaming.csv_files import CsvLoader
 from shelfcast.streaming.runtime import run_streams
+from tests.helpers import assert_matches_sql
 
 MEASURES = ("sellin", "sellout")
 HEADER = "sku_name,month,year,sellin,sellout"
@@ -56,6 +58,12 @@ def test_rejected_lines_are_quarantined_with_their_reason(spark, tmp_path, locat
     ]
 
 
+def test_every_line_with_content_is_either_accepted_or_rejected(spark, data_dir):
+    rejected = ingestion.rejected_csv_lines(spark, data_dir)
+    assert rejected.where("reason IS NULL").isEmpty()
+    assert_matches_sql(rejected.drop("reason"), data_dir, ingestion_sql.UNSOUND_LINES)
+
+
 def test_arriving_files_are_loaded_once_across_restarts(spark, tmp_path, location):
     inbox = tmp_path / "inbox"
 

@@ -52,7 +52,9 @@ def test_features_without_variance_explain_nothing(spark, size):
     assert [share for _, share, _ in components.explained_variance()] == [0, 0]
 
 
-def test_the_feature_job_follows_from_its_vocabulary(spark, small_dir, tmp_path, location, monkeypatch):
+def test_the_feature_job_follows_from_its_vocabulary(
+    spark, small_dir, tmp_path, location, monkeypatch
+):
     sales = read_table(spark, small_dir, SALES_HISTORY)
     training = run_preparation(sales, location, Settings())
 

@@ -62,7 +62,8 @@ def run_with_a_stop(spark, awkward_dir, tmp_path):
         pq.write_table(rows[:half], inbox / "early.parquet")
         stream = stream_table(spark, str(inbox.parent), name, files_per_batch=1)
         sinks = job.sinks(stream)
-        with stopping_at(table, after=True), pytest.raises(StreamingQueryException, match="stopped"):
+        stopped = pytest.raises(StreamingQueryException, match="stopped")
+        with stopping_at(table, after=True), stopped:
             run_streams(sinks)
         run_streams(job.sinks(stream))
 
@@ -106,7 +107,8 @@ def test_a_refresh_rewrites_only_the_periods_in_reach(spark, location, lookback)
     refresh((1, "item01", 2021, 5, 9000, 1))
     assert len(Spine.of(store.features.read(after=0))) == 4 + lookback
     refresh((2, "item02", 2020, 6, 5, 5), (3, "newcomer", 2022, 7, 1, 2))
-    assert Spine.of(store.context.read()).periods == Spine.of(store.features.read()).periods[-lookback:]
+    latest = Spine.of(store.features.read()).periods[-lookback:]
+    assert Spine.of(store.context.read()).periods == latest
 
 
 def test_the_streamed_panel_survives_a_stop(awkward_dir, location, run_with_a_stop):
@@ -135,7 +137,9 @@ def test_the_error_tracker_survives_a_stop(spark, awkward_dir, history, location
     assert_matches_sql(job.errors.read(), awkward_dir, updates_sql.ERRORS_BY_REPORTED_MONTH)
 
 
-def test_each_request_is_answered_or_set_aside_once(awkward_dir, history, location, run_with_a_stop):
+def test_each_request_is_answered_or_set_aside_once(
+    awkward_dir, history, location, run_with_a_stop
+):
     job = RequestScoring(location, fit_baseline(history, SETTINGS)[0])
     run_with_a_stop(job, FORECAST_REQUESTS, job.answers)
     answerable = f"coalesce({VALID} AND year = 2021 AND month BETWEEN 7 AND 10, false)"

@@ -112,6 +112,16 @@ def test_out_of_fold_predictions(spark, data_dir):
     assert_same_rows(linear.oof_predict_horizons(spark, data_dir), expected, TOLERANCE)
 
 
+def test_chained_out_of_fold_predictions(spark, data_dir):
+    rows = brute_force(data_dir).rows.copy()
+    for measure, step in TARGETS:
+        inputs = INPUTS + [f"{measure}_preds_{earlier}" for earlier in range(step)]
+        own_fits = fold_fits(rows, inputs, f"{measure}_target_{step}")[rows["fold"]]
+        rows[f"{measure}_preds_{step}"] = (rows[inputs] * own_fits).sum(axis=1)
+    expected = rows.drop(columns=MEASURES + LABELS)
+    assert_same_rows(linear.linear_chained_horizons(spark, data_dir), expected, TOLERANCE)
+
+
 def test_forecasts_of_all_steps(spark, data_dir):
     truth = brute_force(data_dir)
     rows = truth.filler.inputs_at(truth.requests, truth.origin)
@@ -136,7 +146,8 @@ def test_the_stack_applies_its_meta_models(spark, data_dir):
         "meta_preds": meta,
         "Target": (base + 2 * meta) / 3,
     }
-    assert_same_rows(linear.linear_stack_forecast(spark, data_dir), pd.DataFrame(expected), TOLERANCE)
+    result = linear.linear_stack_forecast(spark, data_dir)
+    assert_same_rows(result, pd.DataFrame(expected), TOLERANCE)
 
 
 def test_rolling_forward_to_the_newest_reports(spark, data_dir):
@@ -150,7 +161,8 @@ def test_rolling_forward_to_the_newest_reports(spark, data_dir):
         "new_item": ~rows["sku_name"].isin(truth.panel["sku_name"]),
         "Target": truth.forecast(rows, "sellin", 3),
     }
-    assert_same_rows(linear.roll_forward_forecast(spark, data_dir), pd.DataFrame(expected), TOLERANCE)
+    result = linear.roll_forward_forecast(spark, data_dir)
+    assert_same_rows(result, pd.DataFrame(expected), TOLERANCE)
 
 
 def test_streamed_requests_are_answered_within_the_horizon(spark, data_dir):
@@ -167,7 +179,8 @@ def test_streamed_requests_are_answered_within_the_horizon(spark, data_dir):
             "Target": truth.forecast(rows, "sellin", step),
         }
         expected.append(pd.DataFrame(answers))
-    assert_same_rows(updates.stream_request_scoring(spark, data_dir), pd.concat(expected), TOLERANCE)
+    result = updates.stream_request_scoring(spark, data_dir)
+    assert_same_rows(result, pd.concat(expected), TOLERANCE)
 
 
 def test_backtest(spark, data_dir):

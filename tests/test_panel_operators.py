@@ -34,7 +34,8 @@ def codes(spark, *names):
 
 
 def months(spark, *pairs):
-    return local_table(spark, [("A", *pair) for pair in pairs], "sku_name string, year int, month int")
+    keys = [("A", *pair) for pair in pairs]
+    return local_table(spark, keys, "sku_name string, year int, month int")
 
 
 def test_features_respect_gaps_and_step_over_unreported_months(spark, sales):

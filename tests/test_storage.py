@@ -80,6 +80,15 @@ def test_awkward_names_and_all_digits_survive_the_forecast_file(spark, location)
         assert part.read_text().startswith("Item_ID,Target\n")
 
 
+def test_a_published_forecast_can_be_repeated_but_not_replaced(spark, location):
+    forecast = spark.range(3).selectExpr("string(id) AS Item_ID", "id / 7 AS Target")
+    write_forecast(forecast, location)
+    write_forecast(forecast, location)
+    with pytest.raises(FileExistsError, match="another forecast"):
+        write_forecast(forecast.where("Target > 0"), location)
+    assert read_forecast(location).count() == 3
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
