@@ -18,7 +18,7 @@ from shelfcast.plans.ingestion import CsvIntake
 from shelfcast.plans.preparation import run_preparation
 from shelfcast.plans.training import is_trained, load_ensemble, run_training, stored_blended_mae
 from shelfcast.settings import Settings
-from shelfcast.sources.csv_lines import input_path, read_lines
+from shelfcast.sources.csv_lines import input_fingerprint, read_lines
 from shelfcast.sources.forecast_csv import blended_forecast_name, write_forecast
 from shelfcast.sources.location import Location
 from shelfcast.sources.stored_table import StoredTable
@@ -32,7 +32,7 @@ def forecast_from_csv(
     Returns the forecast with its members, and each item's number of ``history_rows``.
     """
     home = Location(spark, model_dir)
-    _claim(home, {"input": _fingerprint(spark, input_dir), "settings": settings.to_dict()})
+    _claim(home, {"input": input_fingerprint(spark, input_dir), "settings": settings.to_dict()})
 
     stored_forecast = StoredTable(home / "forecast")
     if not stored_forecast.exists():
@@ -68,12 +68,6 @@ def _forecast(
     return forecast.join(history, ITEM, "left").fillna(0, ["history_rows"])
 
 
-def _fingerprint(spark: SparkSession, input_dir: str) -> int | None:
-    """A hash of the input files' paths, sizes and times; their content is not read."""
-    files = spark.read.format("binaryFile").load(input_path(spark, input_dir))
-    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-
-
 def _claim(home: Location, run: dict[str, object]) -> None:
     """Record whose folder this is, so that no run builds on the stages of another."""
     record, text = home / "run.json", json.dumps(run, indent=2)

@@ -19,6 +19,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python line of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Scoring many models in one stage generates methods that the JVM would only interpret.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Checkpoints are released once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Reports may be delivered again at any time, so stream state must not live on the heap.

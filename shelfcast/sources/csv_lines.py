@@ -20,24 +20,28 @@ FILE = ["folder", "file_name"]
 _SPLIT = [*FILE, "split_start"]
 
 
-def input_path(spark: SparkSession, input_dir: str) -> str:
-    """The folder's table of lines if it has one, else the pattern of its CSV files."""
+def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The lines of an input folder: its table of lines, or its ``train`` and ``test`` files."""
     table = table_path(input_dir, CSV_LINES)
-    return table if Location(spark, table).exists() else _csv_pattern(input_dir)
+    if Location(spark, table).exists():
+        return spark.read.parquet(table)
+    return number_lines(_with_source(_csv_files(spark, input_dir, "text")))
 
 
-def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The lines of an input folder: its table of lines, or its ``train`` and ``test`` files."""
-    path = input_path(spark, input_dir)
-    if path == _csv_pattern(input_dir):
-        return number_lines(_with_source(spark.read.text(path)))
-    return spark.read.parquet(path)
+def input_fingerprint(spark: SparkSession, input_dir: str) -> int | None:
+    """A hash of the paths, sizes and times of the files that ``read_lines`` would read."""
+    table = table_path(input_dir, CSV_LINES)
+    if Location(spark, table).exists():
+        files = spark.read.load(table, "binaryFile")
+    else:
+        files = _csv_files(spark, input_dir, "binaryFile")
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def stream_text(spark: SparkSession, input_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """The text of CSV files as they arrive; ``number_lines`` completes each batch."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _with_source(reader.text(_csv_pattern(input_dir)))
+    return _with_source(reader.text(f"{input_dir}/{{{SALES_FOLDER},{REQUESTS_FOLDER}}}/*.csv"))
 
 
 def number_lines(text: DataFrame) -> DataFrame:
@@ -54,8 +58,12 @@ def number_lines(text: DataFrame) -> DataFrame:
     return join_lookup(lines, offsets, _SPLIT).select("line_id", *FILE, line_no, "raw_text")
 
 
-def _csv_pattern(input_dir: str) -> str:
-    return f"{input_dir}/{{{SALES_FOLDER},{REQUESTS_FOLDER}}}/*.csv"
+def _csv_files(spark: SparkSession, input_dir: str, source_format: str) -> DataFrame:
+    folders = [Location(spark, input_dir) / name for name in (SALES_FOLDER, REQUESTS_FOLDER)]
+    paths = [folder.path for folder in folders if folder.exists()]
+    if not paths:
+        raise FileNotFoundError(f"{input_dir} has no folder {SALES_FOLDER} or {REQUESTS_FOLDER}")
+    return spark.read.load(paths, source_format, pathGlobFilter="*.csv")
 
 
 def _with_source(text: DataFrame) -> DataFrame:

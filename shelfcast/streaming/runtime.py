@@ -23,7 +23,7 @@ def without_redeliveries(stream: DataFrame, keys: list[str]) -> DataFrame:
     Copies are thinned out under a salt first, so that a key which floods the stream is spread
     over many tasks and at most ``SALTS`` of its copies meet in one.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % SALTS)
+    salted = stream.withColumn("_salt", (F.rand() * SALTS).cast("int"))
     return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(keys)
 
 
