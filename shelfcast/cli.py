@@ -18,6 +18,7 @@ from shelfcast.plans.training import is_trained, load_ensemble, run_training
 from shelfcast.session import build_session
 from shelfcast.settings import Settings
 from shelfcast.sources.location import Location
+from shelfcast.sources.provenance import claim
 from shelfcast.sources.stored_table import StoredTable
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -33,6 +34,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Prepare the features of a sales table and train the ensemble; resumes after a stop."""
     home = Location(spark, args.models)
+    claim(home, [path for path in (args.sales, args.vocabulary) if path], args.settings)
     dictionary = DataDictionary.from_csv(spark, args.dictionary) if args.dictionary else None
     vocabulary = spark.read.parquet(args.vocabulary) if args.vocabulary else None
     sales = spark.read.parquet(args.sales)

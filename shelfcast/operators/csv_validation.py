@@ -45,7 +45,7 @@ def judge_lines(lines: DataFrame, folder: str, measures: Sequence[str]) -> DataF
         .withColumns(fields)
         .transform(rewrite, UNQUOTE, required)
         .transform(rewrite, UNLESS_NULL_MARK, required)
-        .withColumns({f"_needs_{m}": ~sql(IS_INFINITY_MARK, m) for m in measures})
+        .withColumns({f"_{m}_is_due": ~sql(IS_INFINITY_MARK, m) for m in measures})
         .transform(rewrite, DECIMAL_NUMBER, numeric)
         .transform(rewrite, whole_number(1, 12), [MONTH])
         .transform(rewrite, whole_number(1, 9999), [YEAR])
@@ -90,11 +90,12 @@ def _headers(lines: DataFrame, required: Sequence[str]) -> DataFrame:
 
 
 def _first_fault(measures: Sequence[str]) -> Column:
+    """Why the line is unusable. A number is due wherever a measure's field holds no known mark."""
     faults = {
         "no usable header": F.expr("_positions IS NULL"),
         "broken quoting": F.expr("_fields IS NULL"),
         "wrong number of fields": F.expr("size(_fields) != _width"),
         **{f"unusable {key}": F.isnull(key) for key in (ITEM, YEAR, MONTH)},
-        **{f"unusable {m}": sql("{0} IS NULL AND {1}", m, f"_needs_{m}") for m in measures},
+        **{f"unusable {m}": sql("{0} IS NULL AND {1}", m, f"_{m}_is_due") for m in measures},
     }
     return F.coalesce(*(F.when(found, reason) for reason, found in faults.items()))

@@ -6,8 +6,6 @@ training resumes model by model. A model folder belongs to one input and one set
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +16,10 @@ from shelfcast.plans.ingestion import CsvIntake
 from shelfcast.plans.preparation import run_preparation
 from shelfcast.plans.training import is_trained, load_ensemble, run_training, stored_blended_mae
 from shelfcast.settings import Settings
-from shelfcast.sources.csv_lines import input_fingerprint, read_lines
+from shelfcast.sources.csv_lines import input_paths, read_lines
 from shelfcast.sources.forecast_csv import blended_forecast_name, write_forecast
 from shelfcast.sources.location import Location
+from shelfcast.sources.provenance import claim
 from shelfcast.sources.stored_table import StoredTable
 
 
@@ -32,7 +31,7 @@ def forecast_from_csv(
     Returns the forecast with its members, and each item's number of ``history_rows``.
     """
     home = Location(spark, model_dir)
-    _claim(home, {"input": input_fingerprint(spark, input_dir), "settings": settings.to_dict()})
+    claim(home, input_paths(spark, input_dir), settings)
 
     stored_forecast = StoredTable(home / "forecast")
     if not stored_forecast.exists():
@@ -66,12 +65,3 @@ def _forecast(
     forecast = forecast_items(training.state, ensemble, distinct_items(requests), origin)
     history = sales.groupBy(ITEM).agg(F.count("*").alias("history_rows"))
     return forecast.join(history, ITEM, "left").fillna(0, ["history_rows"])
-
-
-def _claim(home: Location, run: dict[str, object]) -> None:
-    """Record whose folder this is, so that no run builds on the stages of another."""
-    record, text = home / "run.json", json.dumps(run, indent=2)
-    if not record.exists():
-        record.write_text(text)
-    elif record.read_text() != text:
-        raise ValueError(f"{home.path} belongs to a run with other input files or settings")

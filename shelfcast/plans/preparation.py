@@ -58,11 +58,11 @@ class ScoringState:
         columns = self.settings.value_features
         return scoring_rows(self.context, items, origin, self.medians, columns, lookback)
 
-    def save(self, location: Location) -> None:
-        """Store the vocabulary, the medians, the context, the selected names and the settings."""
+    def save(self, location: Location, **further_tables: DataFrame) -> None:
+        """Store the vocabulary, medians, context, selected names and settings, and any more."""
         names = local_table(location.spark, [(name,) for name in self.selected], "feature string")
         tables = dict(zip(_STATE_TABLES, (self.vocabulary, self.context, names)))
-        replace_tables(location, {**tables, **self.medians.tables()})
+        replace_tables(location, {**tables, **self.medians.tables(), **further_tables})
         summary = {"settings": self.settings.to_dict(), "context_start": self.context_start}
         (location / _SUMMARY).write_text(json.dumps(summary, indent=2))
 
@@ -86,8 +86,7 @@ class TrainingSet:
 
     def save(self, location: Location) -> None:
         """Store the training table and the scoring state."""
-        StoredTable(location / "training").replace(self.rows)
-        self.state.save(location)
+        self.state.save(location, training=self.rows)
 
     @classmethod
     def load(cls, location: Location) -> TrainingSet:

@@ -20,22 +20,24 @@ FILE = ["folder", "file_name"]
 _SPLIT = [*FILE, "split_start"]
 
 
-def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The lines of an input folder: its table of lines, or its ``train`` and ``test`` files."""
+def input_paths(spark: SparkSession, input_dir: str) -> list[str]:
+    """An input folder's table of lines if it has one, else its ``train`` and ``test`` folders."""
     table = table_path(input_dir, CSV_LINES)
     if Location(spark, table).exists():
-        return spark.read.parquet(table)
-    return number_lines(_with_source(_csv_files(spark, input_dir, "text")))
+        return [table]
+    folders = [Location(spark, input_dir) / name for name in (SALES_FOLDER, REQUESTS_FOLDER)]
+    paths = [folder.path for folder in folders if folder.exists()]
+    if not paths:
+        raise FileNotFoundError(f"{input_dir} has no folder {SALES_FOLDER} or {REQUESTS_FOLDER}")
+    return paths
 
 
-def input_fingerprint(spark: SparkSession, input_dir: str) -> int | None:
-    """A hash of the paths, sizes and times of the files that ``read_lines`` would read."""
-    table = table_path(input_dir, CSV_LINES)
-    if Location(spark, table).exists():
-        files = spark.read.load(table, "binaryFile")
-    else:
-        files = _csv_files(spark, input_dir, "binaryFile")
-    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The lines at an input folder's ``input_paths``."""
+    paths = input_paths(spark, input_dir)
+    if paths == [table_path(input_dir, CSV_LINES)]:
+        return spark.read.parquet(*paths)
+    return number_lines(_with_source(spark.read.text(paths, pathGlobFilter="*.csv")))
 
 
 def stream_text(spark: SparkSession, input_dir: str, files_per_batch: int = 1000) -> DataFrame:
@@ -48,7 +50,8 @@ def number_lines(text: DataFrame) -> DataFrame:
     """Number the lines of each file from 1, without bringing a file together in one task.
 
     A task reads a split in order and gives its lines consecutive ids. A line's number is its
-    distance from the split's first id plus the size of the file's earlier splits.
+    distance from the split's first id plus the size of the file's earlier splits. The ids are
+    unique within one call only.
     """
     lines = materialize(text.withColumn("line_id", F.monotonically_increasing_id()))
     splits = lines.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.max("line_id").alias("last"))
@@ -58,14 +61,6 @@ def number_lines(text: DataFrame) -> DataFrame:
     return join_lookup(lines, offsets, _SPLIT).select("line_id", *FILE, line_no, "raw_text")
 
 
-def _csv_files(spark: SparkSession, input_dir: str, source_format: str) -> DataFrame:
-    folders = [Location(spark, input_dir) / name for name in (SALES_FOLDER, REQUESTS_FOLDER)]
-    paths = [folder.path for folder in folders if folder.exists()]
-    if not paths:
-        raise FileNotFoundError(f"{input_dir} has no folder {SALES_FOLDER} or {REQUESTS_FOLDER}")
-    return spark.read.load(paths, source_format, pathGlobFilter="*.csv")
-
-
 def _with_source(text: DataFrame) -> DataFrame:
     return text.select(
         F.element_at(F.split("_metadata.file_path", "/"), -2).alias("folder"),

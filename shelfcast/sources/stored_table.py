@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -18,7 +17,7 @@ from shelfcast.session import map_concurrently
 from shelfcast.sources.location import Location, unique_token
 
 # A keyed table is written anew after this many upserts, which keeps reading it cheap.
-MAX_PENDING_UPSERTS = 8
+MAX_PENDING_UPSERTS = 32
 
 _WHOLE, _PART = "whole", "part"
 
@@ -54,8 +53,8 @@ class StoredTable:
         if not self.keys or len(writes) == 1:
             return spark.read.parquet(*(write.path for write in writes))
         base = spark.read.parquet(writes[0].path)
-        changes = [spark.read.schema(base.schema).parquet(write.path) for write in writes[1:]]
-        return self._overlay(base, self._latest_per_key(changes))
+        changes = spark.read.schema(base.schema).parquet(*(write.path for write in writes[1:]))
+        return self._overlay(base, changes if len(writes) == 2 else self._latest_per_key(changes))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the table's whole content, and return them as stored."""
@@ -96,17 +95,11 @@ class StoredTable:
         untouched = base.join(changes, list(self.keys), "left_anti")
         return untouched.select(base.columns).unionByName(changes)
 
-    def _latest_per_key(self, changes: list[DataFrame]) -> DataFrame:
-        if len(changes) == 1:
-            return changes[0]
-        numbered = (rows.withColumn("_order", F.lit(order)) for order, rows in enumerate(changes))
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_order"))
-        return (
-            reduce(DataFrame.unionByName, numbered)
-            .withColumn("_rank", F.row_number().over(newest_first))
-            .where(F.col("_rank") == 1)
-            .drop("_order", "_rank")
-        )
+    def _latest_per_key(self, changes: DataFrame) -> DataFrame:
+        # Folder names start with their padded version, so the greatest path is the newest.
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_metadata.file_path"))
+        ranked = changes.withColumn("_rank", F.row_number().over(newest_first))
+        return ranked.where("_rank = 1").drop("_rank")
 
 
 def replace_tables(location: Location, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -262,3 +262,12 @@ def test_the_command_line_trains_and_then_forecasts(spark, awkward_dir, tmp_path
     assert read_forecast(Location(spark, str(published))).count() == 17
     errors = StoredTable(Location(spark, models[1]) / "fold_errors").read()
     assert errors.where("mean_error > 0").count() == len(fits) == 36
+    with pytest.raises(ValueError, match="other input"):
+        cli.main(["train", "--sales", f"{awkward_dir}/sales_feed.parquet", *models, *settings])
+
+
+def test_the_command_line_stores_a_backtest(spark, awkward_dir, location):
+    sales = ["--sales", f"{awkward_dir}/sku_history.parquet"]
+    cli.main(["backtest", *sales, "--output", location.path, "--forecaster", "linear"])
+    report = StoredTable(location / "backtest").read().collect()
+    assert [row.train_periods for row in report] == [9, 13]

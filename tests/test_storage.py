@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from shelfcast.sources import stored_table
 from shelfcast.sources.forecast_csv import read_forecast, write_forecast
 from shelfcast.sources.small_tables import local_table
-from shelfcast.sources.stored_table import MAX_PENDING_UPSERTS, StoredTable
+from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.workspace import materialize, shared_folder
 from tests.awkward_tables import ITEMS
 
@@ -45,10 +46,11 @@ def test_a_numbered_batch_is_appended_once(spark, location):
     assert table.read(after=0).collect() == [("a", 1)]
 
 
-def test_the_latest_upsert_of_a_key_wins_across_compaction(spark, location):
+def test_the_latest_upsert_of_a_key_wins_across_compaction(spark, location, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_PENDING_UPSERTS", 8)
     table, expected = StoredTable(location, ["name"]), {"kept": -1}
     table.replace(pairs(spark, **expected))
-    for number in range(MAX_PENDING_UPSERTS + 3):
+    for number in range(stored_table.MAX_PENDING_UPSERTS + 3):
         change = {"always": number, f"key{number % 3}": number}
         table.add(pairs(spark, **change))
         expected |= change
