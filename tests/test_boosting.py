@@ -18,7 +18,6 @@ from shelfcast.operators.features import labelled_panel
 from shelfcast.operators.spine import Spine
 from shelfcast.plans.forecasting import forecast_requests
 from shelfcast.plans.training import train_stack
-from shelfcast.queries import boosting
 from shelfcast.queries.boosting import early_stopping_curve, prepare_history
 from shelfcast.queries.presets import WHOLE_STACK
 from shelfcast.sources.tables import FORECAST_REQUESTS, SALES_HISTORY, read_table
