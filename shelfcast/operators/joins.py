@@ -5,12 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.sources.workspace import checkpoint
+from shelfcast.sources.workspace import checkpoint, materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 64
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of the table as JSON text, which tells whether it may be broadcast."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
+def broadcast_if_small(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute and measure one side of a join. Unless it is small, the join will shuffle."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if measured_bytes(rows) <= broadcast_bytes else rows
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: list[str], broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
@@ -20,8 +31,7 @@ def join_lookup(
     spread over ``SALTS`` copies of its lookup row.
     """
     lookup = checkpoint(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
+    if measured_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), keys, "left")
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), SALTS))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -49,12 +50,15 @@ def map_concurrently(
 ) -> list[Result]:
     """Apply ``work`` to each argument from a thread pool, so that their Spark jobs overlap.
 
-    By default each argument has a thread of its own. The jobs keep the caller's job group and
-    tags. Once a failure is noticed, no further work starts.
+    By default each argument has a thread of its own. The jobs keep the caller's job group, tags
+    and scratch scope. Once a failure is noticed, no further work starts.
     """
     pool = ThreadPoolExecutor(threads or max(len(arguments), 1))
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), a) for a in arguments]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), argument)
+            for argument in arguments
+        ]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

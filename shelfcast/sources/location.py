@@ -50,9 +50,9 @@ class Location:
         finally:
             files.delete(draft._hadoop_path(), True)
 
-    def new_temporary(self, purpose: str) -> Location:
-        """A new folder inside this one, which is removed when the application ends."""
-        temporary = self / f"{purpose}-{unique_token()}"
+    def new_temporary(self, purpose: str) -> Temporary:
+        """A new folder inside this one, which is removed when the application ends at the latest."""
+        temporary = Temporary(self.spark, (self / f"{purpose}-{unique_token()}").path)
         files, path = temporary._file_system(), temporary._hadoop_path()
         files.mkdirs(path)
         files.deleteOnExit(path)
@@ -83,3 +83,13 @@ class Location:
 
     def _file_system(self) -> JavaObject:
         return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class Temporary(Location):
+    """A folder that this application made for itself, and may therefore remove."""
+
+    def remove(self) -> None:
+        """Delete the folder with all that it holds."""
+        files, path = self._file_system(), self._hadoop_path()
+        files.delete(path, True)
+        files.cancelDeleteOnExit(path)

@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.location import Location, unique_token
+from shelfcast.sources.location import Location, Temporary, unique_token
 
 SHARED_FOLDER_OPTION = "spark.checkpoint.dir"
 
+_folder_of: WeakKeyDictionary[DataFrame, Temporary] = WeakKeyDictionary()
+_scope: ContextVar[list[Temporary] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach.
@@ -21,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_OPTION} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shelfcast-")
+        folder = Location(spark, tempfile.gettempdir()).new_temporary("shelfcast").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -35,15 +42,72 @@ def new_workspace(spark: SparkSession, purpose: str) -> Location:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into Parquet, so that each later use reads only its own columns."""
     spark = rows.sparkSession
-    path = _own_folder(spark).new_temporary("stage").path
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _scoped(_own_folder(spark).new_temporary("stage"))
+    rows.write.mode("append").parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[stored] = folder
+    return stored
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    written = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+    if written.isDefined():
+        _folder_of[stored] = _scoped(Temporary(rows.sparkSession, written.get()))
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Free a result of ``materialize`` or ``checkpoint``. Any other table is left alone."""
+    folder = _folder_of.pop(stored, None)
+    if folder is not None:
+        folder.remove()
+
+
+def supersede(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize rows that derive from an intermediate result, and then free that result."""
+    successor = materialize(rows)
+    release(stored)
+    return successor
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free, when the block ends, the intermediate results that were made inside it.
+
+    The block receives a function that materializes a table so that it outlives the block.
+    """
+    made: list[Temporary] = []
+    outer = _scope.get()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        with _collecting_into(outer):
+            return materialize(rows)
+
+    try:
+        with _collecting_into(made):
+            yield keep
+    finally:
+        for folder in made:
+            folder.remove()
+
+
+@contextmanager
+def _collecting_into(folders: list[Temporary] | None) -> Iterator[None]:
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+
+
+def _scoped(folder: Temporary) -> Temporary:
+    folders = _scope.get()
+    if folders is not None:
+        folders.append(folder)
+    return folder
 
 
 def _own_folder(spark: SparkSession) -> Location:
