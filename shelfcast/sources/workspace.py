@@ -39,10 +39,15 @@ def new_workspace(spark: SparkSession, purpose: str) -> Location:
     return _own_folder(spark) / f"{purpose}-{unique_token()}"
 
 
+def temporary_workspace(spark: SparkSession, purpose: str) -> Temporary:
+    """A new folder inside the shared one, freed with its scratch scope or the application."""
+    return _scoped(_own_folder(spark).new_temporary(purpose))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into Parquet, so that each later use reads only its own columns."""
     spark = rows.sparkSession
-    folder = _scoped(_own_folder(spark).new_temporary("stage"))
+    folder = temporary_workspace(spark, "stage")
     rows.write.mode("append").parquet(folder.path)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _folder_of[stored] = folder
