@@ -19,8 +19,11 @@ import pyarrow.compute as pc
 from shelfcast.llm.texts import numbers_in
 
 STEM_LETTERS = 5
+# Stems bear so many times the penalty of words, since harmless words share them too.
+STEM_PENALTY_FACTOR = 200
 
 _MAX_LOG_ODDS = 30.0
+_MAX_MOVE = 2.0
 _CORRECTIONS = 8
 
 
@@ -43,7 +46,7 @@ def forward_backward(emissions: np.ndarray, coupling: float, offsets: np.ndarray
     forward = _scan(odds, odds * bonds[:-1], ones)
     backward = _scan(odds[::-1], (odds * bonds[1:])[::-1], ones)[::-1]
     inside = forward * backward / odds
-    before = _shifted(forward, offsets, 1)
+    before = _previous(forward, offsets)
     both = before * bonds[:-1] * backward
     return Posterior(
         inside / (1 + inside), both / (1 + before + backward + both), np.log1p(forward).sum()
@@ -54,9 +57,9 @@ def forward_backward(emissions: np.ndarray, coupling: float, offsets: np.ndarray
 class Tagger:
     """A fitted field.
 
-    A word's emission is the bias plus one weight each for the word, its stem, the word before and
-    the word after. ``weights`` holds these four tables in turn, each starting with an entry for
-    unknown values that stays 0, and then the bias and the coupling.
+    A word's emission is the bias plus a weight for the word and one for its stem. ``weights`` holds
+    these two tables in turn, each starting with an entry for unknown values that stays 0, and
+    then the bias and the coupling.
     """
 
     words: pa.Array
@@ -69,50 +72,46 @@ class Tagger:
     ) -> Tagger:
         """Maximise the likelihood of the tags, less ``penalty`` / 2 times the squared weights.
 
-        A tag is the probability that its word is inside, so certain tags are 0 and 1.
+        A tag is the probability that its word is inside, so certain tags are 0 and 1. The bias
+        bears no penalty, so that it alone says what to make of an unknown word.
         """
         vocabulary = words.unique()
         stems = _stems(vocabulary).unique()
-        blank = cls(vocabulary, stems, np.zeros(3 * (len(vocabulary) + 1) + len(stems) + 3))
+        blank = cls(vocabulary, stems, np.zeros(len(vocabulary) + len(stems) + 4))
         if not tags.any():
             blank.weights[-2] = -_MAX_LOG_ODDS
             return blank
-        features = blank._features(words, offsets)
-        tagged_pairs = tags @ _shifted(tags, offsets, 1)
+        features = blank._features(words)
+        tagged_pairs = tags @ _previous(tags, offsets)
 
         def totals(per_word: np.ndarray, per_pair: float) -> np.ndarray:
             summed = sum(np.bincount(own, per_word, len(blank.weights)) for own in features)
-            summed[blank._table_starts] = 0
+            summed[[0, len(vocabulary) + 1]] = 0
             summed[-2:] = per_word.sum(), per_pair
             return summed
 
         observed = totals(tags, tagged_pairs)
+        start, penalties = blank.weights.copy(), np.full(len(observed), penalty)
+        penalties[len(vocabulary) + 1 : -2] *= STEM_PENALTY_FACTOR
+        start[-2], penalties[-2] = np.log(tags.mean()), 0.0
 
         def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
             posterior = _posterior(weights, features, offsets)
             expected = totals(posterior.inside, posterior.with_previous.sum())
-            value = posterior.log_partition - weights @ observed + penalty / 2 * weights @ weights
-            return value, expected - observed + penalty * weights
+            value = posterior.log_partition + weights @ (penalties * weights / 2 - observed)
+            return value, expected - observed + penalties * weights
 
-        start = blank.weights.copy()
-        start[-2] = np.log(tags.mean())
         return replace(blank, weights=_minimise(loss, start, steps))
 
     def marginals(self, words: pa.Array, offsets: np.ndarray) -> np.ndarray:
         """The probability that each word is inside a span, given its whole sequence."""
-        return _posterior(self.weights, self._features(words, offsets), offsets).inside
+        return _posterior(self.weights, self._features(words), offsets).inside
 
-    @property
-    def _table_starts(self) -> np.ndarray:
-        return np.cumsum([0, len(self.words) + 1, len(self.stems) + 1, len(self.words) + 1])
-
-    def _features(self, words: pa.Array, offsets: np.ndarray) -> list[np.ndarray]:
+    def _features(self, words: pa.Array) -> list[np.ndarray]:
         distinct = words.dictionary_encode()
-        places = distinct.indices.to_numpy()
-        own = numbers_in(distinct.dictionary, self.words)[places]
-        stems = numbers_in(_stems(distinct.dictionary), self.stems)[places]
-        numbers = own, stems, _shifted(own, offsets, 1), _shifted(own, offsets, -1)
-        return [start + own for start, own in zip(self._table_starts, numbers)]
+        own = numbers_in(distinct.dictionary, self.words)
+        stems = numbers_in(_stems(distinct.dictionary), self.stems) + len(self.words) + 1
+        return [places[distinct.indices.to_numpy()] for places in (own, stems)]
 
 
 def _stems(words: pa.Array) -> pa.Array:
@@ -124,12 +123,11 @@ def _posterior(weights: np.ndarray, features: list[np.ndarray], offsets: np.ndar
     return forward_backward(emissions, weights[-1], offsets)
 
 
-def _shifted(values: np.ndarray, offsets: np.ndarray, by: int) -> np.ndarray:
-    """Each element's predecessor (``by`` 1) or successor (-1) in its sequence, else 0."""
-    moved = np.roll(values, by)
-    filled = np.diff(offsets) > 0
-    moved[offsets[:-1][filled] if by == 1 else offsets[1:][filled] - 1] = 0
-    return moved
+def _previous(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each element's predecessor in its sequence, else 0."""
+    moved = np.append(0.0, values)
+    moved[offsets] = 0.0
+    return moved[:-1]
 
 
 def _scan(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -149,11 +147,12 @@ def _scan(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
 def _minimise(
     loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int
 ) -> np.ndarray:
-    """Limited-memory BFGS with a halving line search, for a strictly convex loss."""
+    """Limited-memory BFGS with bounded moves and a halving line search, for a convex loss."""
     value, gradient = loss(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_CORRECTIONS)
     for _ in range(steps):
         move = -_inverse_hessian_times(gradient, history)
+        move /= max(np.abs(move).max() / _MAX_MOVE, 1.0)
         while (trial := loss(point + move))[0] > value + 1e-4 * (gradient @ move):
             move /= 2
         change = trial[1] - gradient

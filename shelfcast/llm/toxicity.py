@@ -27,6 +27,8 @@ THRESHOLD = 0.3
 
 # A cue is a word of whose documents at least this share is toxic.
 CUE_PRECISION = 0.8
+# A toxic document with more distinct words than this says that much less about each of them.
+FULL_EVIDENCE_WORDS = 300
 # How many cues to expect before seeing the data, and the least posterior that is worth a tag.
 EXPECTED_CUES = 30
 MIN_CUE_PROBABILITY = 0.05
@@ -163,9 +165,12 @@ def _cues(labelled: DataFrame) -> pa.Table:
     The evidence is the likelihood ratio of a word's own share of toxic documents against the
     share among all words, and the prior is ``EXPECTED_CUES`` in the whole vocabulary.
     """
-    uses = labelled.select(TOXIC, F.explode(F.array_distinct("words")).alias("word"))
-    tally = F.count_if(TOXIC).alias("in_toxic"), F.count_if(~F.col(TOXIC)).alias("in_clean")
-    counts = materialize(uses.groupBy("word").agg(*tally))
+    distinct = labelled.select(TOXIC, F.array_distinct("words").alias("words"))
+    weight = FULL_EVIDENCE_WORDS / F.greatest(F.size("words"), F.lit(FULL_EVIDENCE_WORDS))
+    weighted = distinct.withColumn("weight", F.when(F.col(TOXIC), weight).otherwise(0.0))
+    uses = weighted.select(TOXIC, "weight", F.explode_outer("words").alias("word"))
+    tally = F.sum("weight").alias("in_toxic"), F.count_if(~F.col(TOXIC)).alias("in_clean")
+    counts = materialize(uses.groupBy("word").agg(*tally)).dropna()
     size, toxic_uses, clean_uses = counts.agg(
         F.count("*"), F.zeroifnull(F.sum("in_toxic")) + 1, F.zeroifnull(F.sum("in_clean")) + 1
     ).first()
