@@ -14,7 +14,8 @@ from shelfcast.plans.backtest import ensemble_forecaster, linear_forecaster, wal
 from shelfcast.plans.end_to_end import forecast_from_csv
 from shelfcast.plans.forecasting import run_forecast
 from shelfcast.plans.preparation import ScoringState, run_preparation
-from shelfcast.plans.training import is_trained, load_ensemble, run_training
+from shelfcast.plans.request_files import score_request_csv
+from shelfcast.plans.training import is_trained, load_ensemble, model_report, run_training
 from shelfcast.session import build_session
 from shelfcast.settings import Settings
 from shelfcast.sources.location import Location
@@ -51,6 +52,19 @@ def forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     run_forecast(state, ensemble, spark.read.parquet(args.requests), Location(spark, args.output))
 
 
+def answer(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish a forecast for each request CSV file, from a stored ensemble."""
+    score_request_csv(spark, args.csv, args.models, args.output)
+
+
+def report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show each stored model's best round and held-out error, and whether the cap stopped it."""
+    model = ["member", "measure", "time_step", "fold"]
+    outcome = ["best_round", "round_cap", "stopped_by_cap", "val_mae", "baseline_mae"]
+    rows = model_report(Location(spark, args.models)).select(*model, *outcome)
+    rows.orderBy(model).show(rows.count(), truncate=False)
+
+
 def backtest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Retrain over expanding windows of a sales table, and store the report."""
     sales = prune_sales(spark.read.parquet(args.sales), args.settings.measures)
@@ -70,6 +84,7 @@ OPTIONS = {
     "input": {"required": True, "help": "folder with the CSV folders train and test"},
     "sales": {"required": True, "help": "Parquet table of sales"},
     "requests": {"required": True, "help": "Parquet table of items and months to forecast"},
+    "csv": {"required": True, "help": "CSV file of requests, or a folder of such files"},
     "models": {"required": True, "help": "folder of the fitted tables and models"},
     "output": {"required": True, "help": "folder for the result"},
     "dictionary": {"help": "CSV data dictionary to check the sales columns against"},
@@ -78,13 +93,15 @@ OPTIONS = {
     "settings": {
         "type": parse_settings,
         "default": Settings(),
-        "help": 'JSON object of settings, such as {"round_cap": 300}',
+        "help": 'JSON object of settings, such as {"trees": {"deep": {"rate": 0.05}}}',
     },
 }
 COMMANDS: dict[Command, tuple[str, ...]] = {
     run: ("input", "models", "output", "settings"),
     train: ("sales", "models", "dictionary", "vocabulary", "settings"),
     forecast: ("requests", "models", "output"),
+    answer: ("csv", "models", "output"),
+    report: ("models",),
     backtest: ("sales", "output", "forecaster", "settings"),
 }
 

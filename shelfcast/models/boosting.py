@@ -7,23 +7,28 @@ grown first, every round is scored in one pass, and the model is cut back to its
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.columns import LABEL
 from shelfcast.models.learner import VECTOR, FoldData
-from shelfcast.settings import Settings
-from shelfcast.sources.location import Location
+from shelfcast.models.trees import Stop, TreeModel
+from shelfcast.settings import Settings, TreeSettings
 
-# Spark cannot add trees to a model. A run that is still improving at its end is repeated with
-# more rounds, so the work stays within a constant factor of the rounds that were needed.
-FIRST_ATTEMPT_ROUNDS = 40
+# Spark cannot add trees to a model. Under a higher cap, a run that is still improving after so
+# many rounds is repeated with more, so the work stays within a constant factor of what is needed.
+FIRST_ATTEMPT_ROUNDS = 100
 ATTEMPT_GROWTH = 3
 
+# A leaf needs this many rows for its median to withstand a few bulk orders.
+MEDIAN_LEAF_ROWS = 10
+# The typical size of a label is the mean of these quantiles of its magnitude.
+_SIZE_QUANTILES = [share / 20 for share in range(1, 20)]
+
 
 def until_stalled(errors: Sequence[float], patience: int) -> list[float]:
     """The errors up to the round that ends ``patience`` rounds without a new lowest one."""
@@ -36,132 +41,110 @@ def until_stalled(errors: Sequence[float], patience: int) -> list[float]:
     return list(errors[: best + patience + 1])
 
 
-@dataclass(frozen=True)
-class TreeModel:
-    """A ``GBTRegressionModel`` that predicts in the label's own units.
-
-    It is held as a JVM object. The Python wrapper lacks the constructor that takes trees and
-    weights, and copies every parameter on each use, which is slow for a stack of many models.
-    """
-
-    trees: JavaObject
-
-    @classmethod
-    def cut_from(
-        cls, spark: SparkSession, grown: GBTRegressionModel, rounds: int, factor: float
-    ) -> TreeModel:
-        """The first rounds of a model, with its predictions multiplied by the factor."""
-        whole = grown._java_obj
-        weights = whole.treeWeights()[:rounds]
-        for index in range(rounds):
-            weights[index] *= factor
-        kept = _model_class(spark)(grown.uid, whole.trees()[:rounds], weights, whole.numFeatures())
-        return cls(kept.copy(whole.extractParamMap()))
-
-    def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the prediction to rows that have the input vector."""
-        scored = self.trees.setPredictionCol(output).transform(rows._jdf)
-        return DataFrame(scored, rows.sparkSession)
-
-    def save(self, location: Location) -> None:
-        """Write the model in Spark ML's own format."""
-        self.trees.save(location.path)
-
-    @classmethod
-    def load(cls, location: Location) -> TreeModel:
-        """The model that ``save`` wrote."""
-        return cls(_model_class(location.spark).load(location.path))
-
-
 @dataclass(frozen=True)
 class BoostingRun:
-    """All trees grown on a fold's data, with labels divided by ``unit``."""
+    """All trees grown on a fold's data, and the held-out error of each round until it stalled."""
 
     data: FoldData
-    grown: GBTRegressionModel
-    unit: float
+    trees: TreeSettings
+    grown: TreeModel
     val_mae: list[float]
 
     @property
     def best_round(self) -> int:
-        """The earliest round, from 1, with the lowest held-out error; the last if none is known."""
-        if not self.val_mae:
-            return self.grown.getNumTrees
-        return self.val_mae.index(min(self.val_mae)) + 1
+        """The earliest round, from 1, with the lowest held-out error; the cap if none is known."""
+        return self.val_mae.index(min(self.val_mae)) + 1 if self.val_mae else self.trees.round_cap
 
     def train_mse(self) -> list[float]:
         """The mean squared error on the training rows, for the same rounds as ``val_mae``."""
-        rows = _in_units(self.data.train, self.unit)
-        errors = self.grown.evaluateEachIteration(rows, "squared")
-        return [error * self.unit**2 for error in errors][: len(self.val_mae)]
+        return self.grown.errors_by_round(self.data.train, "squared")[: len(self.val_mae)]
 
     def best_model(self) -> TreeModel:
-        """The trees up to the best round, reweighted to undo the division of the labels."""
-        spark = self.data.train.sparkSession
-        return TreeModel.cut_from(spark, self.grown, self.best_round, self.unit)
+        """The trees up to the best round, with the record of how their training ended."""
+        stop = Stop(self.trees, self.best_round, min(self.val_mae, default=None))
+        return replace(self.grown.first_rounds(self.best_round), stop=stop)
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A family of boosted regression trees. ``loss`` is squared or absolute.
+    """A family of boosted regression trees.
 
-    As always in Spark, the first tree is fitted to the labels at full weight, and ``rate``
-    applies to the trees that correct it.
+    Under squared loss, the first tree is fitted to the labels at full weight, as always in Spark,
+    and the rate applies to the trees that correct it. That tree's leaves hold means, which a few
+    bulk orders can drag anywhere. Under absolute loss, a tree of medians therefore comes first.
     """
 
-    loss: str
-    rate: float
-    depth: int
-    bins: int
-    patience: int
-    min_leaf_rows: int = 1
-    input_share: float = 1.0
+    trees: TreeSettings
 
     def fit(self, data: FoldData, settings: Settings) -> TreeModel:
         """The model as of its best round."""
         return self.boost(data, settings).best_model()
 
     def boost(self, data: FoldData, settings: Settings) -> BoostingRun:
-        """Grow trees until the held-out error stalls or ``round_cap`` is reached."""
-        # Spark moves by the mere sign of an absolute error, so labels must be of size 1.
-        unit = _stable_unit(data.label_size) if self.loss == "absolute" else 1.0
-        train, held_out = _in_units(data.train, unit), _in_units(data.held_out, unit)
-        rounds = min(FIRST_ATTEMPT_ROUNDS, settings.round_cap)
+        """Grow trees until the held-out error stalls or the cap on the rounds is reached."""
+        cap = self.trees.round_cap or settings.round_cap
+        in_force = replace(self.trees, round_cap=cap)
+        grow = self._grower(data.train, settings.seed)
+        if not data.held_out_rows:
+            return BoostingRun(data, in_force, grow(cap), val_mae=[])
+        rounds = min(FIRST_ATTEMPT_ROUNDS, cap)
         while True:
-            grown = self._regressor(rounds, settings.seed).fit(train)
-            if not data.held_out_rows:
-                return BoostingRun(data, grown, unit, val_mae=[])
-            errors = [error * unit for error in grown.evaluateEachIteration(held_out, "absolute")]
-            run = BoostingRun(data, grown, unit, until_stalled(errors, self.patience))
-            if rounds == settings.round_cap or run.best_round + self.patience <= rounds:
+            grown = grow(rounds)
+            errors = grown.errors_by_round(data.held_out, "absolute")
+            run = BoostingRun(data, in_force, grown, until_stalled(errors, in_force.patience))
+            if rounds == cap or run.best_round + in_force.patience <= rounds:
                 return run
-            rounds = min(rounds * ATTEMPT_GROWTH, settings.round_cap)
-
-    def _regressor(self, rounds: int, seed: int) -> GBTRegressor:
-        return GBTRegressor(
-            featuresCol=VECTOR,
-            labelCol=LABEL,
-            lossType=self.loss,
-            # Spark's gradient of the squared loss is twice the residual.
-            stepSize=self.rate / 2 if self.loss == "squared" else self.rate,
-            maxIter=rounds,
-            maxDepth=self.depth,
-            maxBins=self.bins,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy=str(float(self.input_share)),
-            seed=seed,
-        )
-
-
-def _stable_unit(size: float) -> float:
-    """The size without its last digits, which depend on the order in which it was summed."""
-    fraction, exponent = math.frexp(size)
-    return math.ldexp(round(fraction, 6), exponent) or 1.0
-
-
-def _in_units(examples: DataFrame, unit: float) -> DataFrame:
-    return examples.selectExpr(VECTOR, f"{LABEL} / double('{unit!r}') AS {LABEL}")
-
-
-def _model_class(spark: SparkSession) -> JavaClass:
-    return getattr(spark._jvm, "org.apache.spark.ml.regression.GBTRegressionModel")
+            rounds = min(rounds * ATTEMPT_GROWTH, cap)
+
+    def _grower(self, train: DataFrame, seed: int) -> Callable[[int], TreeModel]:
+        """A function that gives the model of so many rounds."""
+        trees = self.trees
+        if trees.loss == "squared":
+            return lambda rounds: _grow(train, F.col(LABEL), trees, rounds, seed)
+        unit = _typical_size(train)
+        start = _median_tree(train, unit, trees, seed)
+
+        def from_medians(rounds: int) -> TreeModel:
+            if rounds == 1:
+                return start
+            # Spark moves by the mere sign of an error, so residuals are counted in typical labels.
+            # Cutting them off beyond the reach of all steps keeps outliers out of its first tree.
+            reach = F.lit(trees.rate * rounds)
+            residual = (F.col(LABEL) - F.col("start")) / unit
+            bounded = F.greatest(F.least(residual, reach), -reach)
+            steps = _grow(start.predict(train, "start"), bounded, trees, rounds - 1, seed)
+            return start.followed_by(steps, unit)
+
+        return from_medians
+
+
+def _grow(rows: DataFrame, label: Column, trees: TreeSettings, rounds: int, seed: int) -> TreeModel:
+    regressor = GBTRegressor(
+        featuresCol=VECTOR,
+        labelCol=LABEL,
+        lossType=trees.loss,
+        # Spark's gradient of the squared loss is twice the residual.
+        stepSize=trees.rate / 2 if trees.loss == "squared" else trees.rate,
+        maxIter=rounds,
+        maxDepth=trees.depth,
+        maxBins=trees.bins,
+        minInstancesPerNode=trees.min_leaf_rows,
+        featureSubsetStrategy=str(float(trees.input_share)),
+        seed=seed,
+    )
+    return TreeModel.of(rows.sparkSession, regressor.fit(rows.select(VECTOR, label.alias(LABEL))))
+
+
+def _median_tree(train: DataFrame, unit: float, trees: TreeSettings, seed: int) -> TreeModel:
+    """One tree that is split on damped labels, and whose leaves hold their rows' median label."""
+    sturdy = replace(trees, min_leaf_rows=max(trees.min_leaf_rows, MEDIAN_LEAF_ROWS))
+    shape = _grow(train, F.asinh(F.col(LABEL) / unit), sturdy, 1, seed)
+    leaves = shape.predict(train, "leaf").groupBy("leaf").agg(F.percentile_approx(LABEL, 0.5))
+    return shape.with_leaf_values(dict(leaves.collect()))
+
+
+def _typical_size(train: DataFrame) -> float:
+    """The size of an ordinary label other than 0, which the largest twentieth cannot sway."""
+    quantiles = F.percentile_approx(F.nullifzero(F.abs(LABEL)), _SIZE_QUANTILES)
+    sizes = train.agg(quantiles).first()[0]
+    return math.fsum(sizes) / len(sizes) if sizes else 1.0

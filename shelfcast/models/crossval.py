@@ -6,7 +6,7 @@ run side by side, and their out-of-fold predictions are written before the next
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,38 +18,47 @@ from shelfcast.functions.values import row_mean
 from shelfcast.models.examples import fold_data
 from shelfcast.models.families import learner_of, load_model
 from shelfcast.models.learner import VECTOR, FoldData, Model, with_input_vector
-from shelfcast.models.linear import LinearModel
 from shelfcast.models.tasks import Stages, Task
+from shelfcast.models.trees import TreeModel
 from shelfcast.operators.folds import with_folds
 from shelfcast.session import map_concurrently
 from shelfcast.settings import Settings
 from shelfcast.sources.location import Location
 from shelfcast.sources.small_tables import collect_bounded, local_table
-from shelfcast.sources.stored_table import StoredTable
-from shelfcast.sources.workspace import materialize
+from shelfcast.sources.stored_table import StoredTable, replace_tables
+from shelfcast.sources.workspace import scratch_scope, supersede
 
 TASK_NO = "task_no"
 MAX_TASKS = 100_000
 
-_MANIFEST = "manifest"
+_MANIFEST, _STOPS = "manifest", "stops"
 _TASK_SCHEMA = (
-    f"{TASK_NO} int, level string, path string, family string, measure string, time_step int, "
-    "inputs array<string>, output string, base_family string"
+    f"{TASK_NO} int, level string, path string, label_name string, folds array<int>, "
+    "family string, measure string, time_step int, inputs array<string>, output string, "
+    "base_family string, chained_inputs int"
+)
+_STOP_SCHEMA = (
+    f"{TASK_NO} int, {FOLD} int, best_round int, rounds_run int, stopped_by_cap boolean, "
+    "val_mae double, loss string, rate double, depth int, bins int, patience int, "
+    "min_leaf_rows int, input_share double, round_cap int"
 )
 
 
 @dataclass(frozen=True)
 class FittedTask:
-    """A task and its models, one per fold."""
+    """A task and its models, by the fold that each held out.
+
+    A fold that holds all the labels has no model, since none could learn without it.
+    """
 
     task: Task
-    models: Sequence[Model]
+    models: Mapping[int, Model]
 
     def out_of_fold(self, rows: DataFrame) -> DataFrame:
-        """Add the prediction of the model that held out the row's fold; only that one runs."""
+        """Add the prediction of the model that held out the row's fold, or null if there is none."""
 
         def own_fold(names: list[str]) -> Column:
-            cases = " ".join(f"WHEN {fold} THEN {name}" for fold, name in enumerate(names))
+            cases = " ".join(f"WHEN {fold} THEN {name}" for fold, name in zip(self.models, names))
             return F.expr(f"CASE {FOLD} {cases} END")
 
         return self._score(rows, own_fold)
@@ -59,9 +68,9 @@ class FittedTask:
         return self._score(rows, row_mean)
 
     def _score(self, rows: DataFrame, combine: Callable[[list[str]], Column]) -> DataFrame:
-        names = [f"_fold_{fold}" for fold in range(len(self.models))]
+        names = [f"_fold_{fold}" for fold in self.models]
         scored = with_input_vector(rows, self.task.inputs)
-        for model, name in zip(self.models, names):
+        for model, name in zip(self.models.values(), names):
             scored = model.predict(scored, name)
         return scored.withColumn(self.task.output, combine(names)).drop(VECTOR, *names)
 
@@ -89,10 +98,9 @@ class ModelSet:
         listed = collect_bounded(StoredTable(location / _MANIFEST).read(), MAX_TASKS, "tasks")
 
         def load_task(entry: tuple) -> FittedTask:
-            _number, _level, _path, *fields = entry
+            _number, _level, _path, _label, folds, *fields = entry
             task = Task(*fields)
-            folders = [location / task.model_path(fold) for fold in range(settings.folds)]
-            return FittedTask(task, [load_model(folder) for folder in folders])
+            return FittedTask(task, {k: load_model(location / task.model_path(k)) for k in folds})
 
         threads = settings.parallel_fits
         return cls(map_concurrently(location.spark, load_task, sorted(listed), threads))
@@ -115,7 +123,7 @@ class CrossValidation:
 
     def describe(self, numbered: DataFrame) -> DataFrame:
         """Add what each ``task_no`` stands for: its level, families, measure, step and inputs."""
-        listing = _task_table(numbered.sparkSession, self.models.tasks)
+        listing = _task_table(numbered.sparkSession, self.models)
         # One row per task, so its size follows from the settings alone.
         return numbered.join(F.broadcast(listing), TASK_NO)
 
@@ -126,24 +134,36 @@ def cross_validate(
     """Fit every task once per fold, stage by stage. Rows without a task's label are only scored.
 
     With a ``location``, each model is stored as soon as it is fitted, and one that is already
-    there is loaded instead, so a stopped run resumes where it was.
+    there is loaded instead, so a stopped run resumes where it was. A label that no row has is
+    an error.
     """
     used = {name for stage in stages for task in stage for name in (*task.inputs, task.label)}
     unused = set(rows.columns).difference(used, KEY, [BLOCK])
-    rows = materialize(with_folds(rows.drop(*unused), settings.folds))
+    with scratch_scope() as keep:
+        rows = keep(with_folds(rows.drop(*unused), settings.folds))
     fitted: list[FittedTask] = []
     for stage in stages:
         fitted_stage = _fit_stage(rows, stage, settings, location)
+        scored = rows
         for fitted_task in fitted_stage:
-            rows = fitted_task.out_of_fold(rows)
-        rows = materialize(rows)
+            scored = fitted_task.out_of_fold(scored)
+        rows = supersede(rows, scored)
         fitted += fitted_stage
     models = ModelSet(fitted)
     if location is not None:
-        StoredTable(location / _MANIFEST).replace(_task_table(location.spark, models.tasks))
+        spark = location.spark
+        replace_tables(
+            location, {_MANIFEST: _task_table(spark, models), _STOPS: _stop_table(spark, models)}
+        )
     return CrossValidation(models, rows)
 
 
+def stored_stops(location: Location) -> DataFrame:
+    """Per stored tree model: its task and fold, its settings, and how its training ended."""
+    manifest = F.broadcast(StoredTable(location / _MANIFEST).read())
+    return StoredTable(location / _STOPS).read().join(manifest, TASK_NO)
+
+
 def _fit_stage(
     rows: DataFrame, stage: Sequence[Task], settings: Settings, location: Location | None
 ) -> list[FittedTask]:
@@ -152,18 +172,45 @@ def _fit_stage(
         stored = None if location is None else location / data.task.model_path(fold)
         if stored is not None and stored.exists():
             return load_model(stored)
-        learner = learner_of(data.task.family)
-        model = learner.fit(data, settings) if data.train_rows else LinearModel({})
+        model = learner_of(data.task.family, settings).fit(data, settings)
         if stored is not None:
             stored.publish(model.save)
         return model
 
-    with fold_data(rows, stage, settings.folds) as per_task:
-        jobs = [job for per_fold in per_task for job in enumerate(per_fold)]
+    with fold_data(rows, stage, settings) as per_task:
+        trainable = [_trainable(per_fold) for per_fold in per_task]
+        jobs = [job for folds in trainable for job in folds.items()]
         models = iter(map_concurrently(rows.sparkSession, obtain, jobs, settings.parallel_fits))
-    return [FittedTask(task, [next(models) for _ in range(settings.folds)]) for task in stage]
+    return [
+        FittedTask(task, {fold: next(models) for fold in folds})
+        for task, folds in zip(stage, trainable)
+    ]
 
 
-def _task_table(spark: SparkSession, tasks: Sequence[Task]) -> DataFrame:
-    entries = [(number, task.level, task.path, *astuple(task)) for number, task in enumerate(tasks)]
+def _trainable(per_fold: Sequence[FoldData]) -> dict[int, FoldData]:
+    folds = {fold: data for fold, data in enumerate(per_fold) if data.train_rows}
+    if not folds:
+        raise ValueError(f"no row has the label {per_fold[0].task.label}")
+    return folds
+
+
+def _task_table(spark: SparkSession, models: ModelSet) -> DataFrame:
+    entries = [
+        (number, task.level, task.path, task.label, list(fitted.models), *astuple(task))
+        for number, (task, fitted) in enumerate(zip(models.tasks, models.fitted))
+    ]
     return local_table(spark, entries, _TASK_SCHEMA)
+
+
+def _stop_table(spark: SparkSession, models: ModelSet) -> DataFrame:
+    stops = {
+        (number, fold): model.stop
+        for number, fitted in enumerate(models.fitted)
+        for fold, model in fitted.models.items()
+        if isinstance(model, TreeModel)
+    }
+    entries = [
+        (*key, stop.best_round, stop.rounds_run, stop.by_cap, stop.val_mae, *astuple(stop.trees))
+        for key, stop in stops.items()
+    ]
+    return local_table(spark, entries, _STOP_SCHEMA)

@@ -1,4 +1,4 @@
-"""The training examples of a task, cached in the form that its fits read many times."""
+"""The training examples of a stage, laid out and cached once for all its fits."""
 
 from __future__ import annotations
 
@@ -6,69 +6,61 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import FOLD, KEY, LABEL
-from shelfcast.functions.sql import each
+from shelfcast.functions.sql import each, quote
 from shelfcast.models.learner import VECTOR, FoldData, with_input_vector
 from shelfcast.models.tasks import Task
 from shelfcast.operators.folds import split_fold
-
-# Partitions are small while they are few, and then grow to a size that still caches well.
-SMALL_PARTITION_ROWS = 100_000
-SMALL_PARTITIONS = 256
-LARGE_PARTITION_ROWS = 1_000_000
+from shelfcast.settings import Settings
 
 
 @contextmanager
 def fold_data(
-    rows: DataFrame, tasks: Sequence[Task], folds: int
+    rows: DataFrame, tasks: Sequence[Task], settings: Settings
 ) -> Iterator[list[list[FoldData]]]:
-    """Per task and fold, what a learner needs. The examples are cached until the block ends.
+    """Per task and fold, what a learner needs. The rows are cached until the block ends.
 
-    One pass over the rows, which must have their folds, measures the labels of all tasks.
+    The rows must have their folds. One pass over them counts the labels of all tasks.
     """
     labels = sorted({task.label for task in tasks})
-    sums = each("struct(count({0}) AS rows, coalesce(sum(abs({0})), 0) AS total)", labels)
-    measured = rows.groupBy(FOLD).agg(*sums).collect()
-    cached, per_task = [], []
+    columns = sorted({name for task in tasks for name in task.inputs}.union(labels))
+    laid_out = _laid_out(rows, columns, settings.partition_rows).persist()
     try:
-        for task in tasks:
-            sizes = {row[FOLD]: row[task.label] for row in measured}
-            examples = _examples(rows, task, sum(size.rows for size in sizes.values()))
-            cached.append(examples.persist())
-            per_task.append([_split(examples, task, fold, sizes) for fold in range(folds)])
-        yield per_task
+        counts = laid_out.groupBy(FOLD).agg(*each("count({0})", labels)).collect()
+        yield [
+            _by_fold(laid_out, task, {row[FOLD]: row[task.label] for row in counts}, settings.folds)
+            for task in tasks
+        ]
     finally:
-        for examples in cached:
-            examples.unpersist()
+        laid_out.unpersist()
 
 
-def _examples(rows: DataFrame, task: Task, row_count: int) -> DataFrame:
-    """The labelled rows' vectors, in partitions and an order that depend on their keys alone.
+def _laid_out(rows: DataFrame, columns: Sequence[str], partition_rows: int) -> DataFrame:
+    """The columns, in partitions and an order that depend on the rows' keys alone.
 
     Spark samples rows by position to place the bins of a tree. A fixed layout therefore makes
     training repeatable, however the input was split into files.
     """
-    small = min(math.ceil(row_count / SMALL_PARTITION_ROWS), SMALL_PARTITIONS)
-    partitions = max(small, math.ceil(row_count / LARGE_PARTITION_ROWS), 1)
     return (
-        with_input_vector(rows.dropna(subset=task.label), task.inputs)
-        .select(F.xxhash64(*KEY).alias("_order"), FOLD, VECTOR, F.col(task.label).alias(LABEL))
-        .repartition(partitions, "_order")
+        rows.select(F.xxhash64(*KEY).alias("_order"), FOLD, *map(quote, columns))
+        .repartition(max(math.ceil(rows.count() / partition_rows), 1), "_order")
         .sortWithinPartitions("_order")
         .drop("_order")
     )
 
 
-def _split(examples: DataFrame, task: Task, fold: int, sizes: dict[int, Row]) -> FoldData:
-    outside = [size for other, size in sizes.items() if other != fold]
-    train_rows = sum(size.rows for size in outside)
-    return FoldData(
-        task,
-        *split_fold(examples, fold),
-        train_rows=train_rows,
-        held_out_rows=sizes[fold].rows if fold in sizes else 0,
-        label_size=math.fsum(size.total for size in outside) / max(train_rows, 1),
-    )
+def _by_fold(rows: DataFrame, task: Task, sizes: dict[int, int], folds: int) -> list[FoldData]:
+    labelled = with_input_vector(rows.dropna(subset=task.label), task.inputs)
+    examples = labelled.select(FOLD, VECTOR, F.col(task.label).alias(LABEL))
+    return [
+        FoldData(
+            task,
+            *split_fold(examples, fold),
+            train_rows=sum(sizes.values()) - sizes.get(fold, 0),
+            held_out_rows=sizes.get(fold, 0),
+        )
+        for fold in range(folds)
+    ]

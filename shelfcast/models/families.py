@@ -2,29 +2,23 @@
 
 from __future__ import annotations
 
-from shelfcast.models.boosting import BoostedTrees, TreeModel
+from shelfcast.models.boosting import BoostedTrees
 from shelfcast.models.learner import Learner, Model
 from shelfcast.models.linear import MODEL_FILE, LeastSquares, LinearModel
+from shelfcast.models.trees import TreeModel
+from shelfcast.settings import Settings
 from shelfcast.sources.location import Location
 
-# Slow learning with many leaves; depth 7 is the nearest that Spark has to 125 leaves.
-DEEP = BoostedTrees(
-    "squared", rate=0.008, depth=7, bins=63, patience=5, min_leaf_rows=25, input_share=0.85
-)
-# Faster learning with trees of limited depth.
-DEPTHWISE = BoostedTrees("squared", rate=0.02, depth=6, bins=100, patience=10)
-# Aims at the conditional median, so that bulk orders sway it less.
-ABSOLUTE = BoostedTrees("absolute", rate=0.02, depth=6, bins=100, patience=10)
+# The families that need no settings. Those of boosted trees are defined by ``Settings.trees``.
+FAMILIES: dict[str, Learner] = {"linear": LeastSquares()}
 
-TREE_FAMILIES = {"deep": DEEP, "depthwise": DEPTHWISE, "absolute": ABSOLUTE}
-FAMILIES: dict[str, Learner] = {**TREE_FAMILIES, "linear": LeastSquares()}
 
-
-def learner_of(family: str) -> Learner:
+def learner_of(family: str, settings: Settings) -> Learner:
     """The learner of the named family."""
-    if family not in FAMILIES:
-        raise ValueError(f"unknown family {family!r}; choose among {sorted(FAMILIES)}")
-    return FAMILIES[family]
+    known = {**{name: BoostedTrees(trees) for name, trees in settings.trees.items()}, **FAMILIES}
+    if family not in known:
+        raise ValueError(f"unknown family {family!r}; choose among {sorted(known)}")
+    return known[family]
 
 
 def load_model(location: Location) -> Model:

@@ -23,17 +23,13 @@ def with_input_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class FoldData:
-    """A task's examples outside a fold and inside it, each an input vector and a ``label``.
-
-    ``label_size`` is the mean absolute label of the training examples.
-    """
+    """A task's examples outside a fold and inside it, each an input vector and a ``label``."""
 
     task: Task
     train: DataFrame
     held_out: DataFrame
     train_rows: int
     held_out_rows: int
-    label_size: float
 
 
 class Model(Protocol):

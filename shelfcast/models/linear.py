@@ -28,6 +28,11 @@ MODEL_FILE = "linear.json"
 # Directions whose eigenvalue is this small, relative to the largest, carry no information.
 RANK_TOLERANCE = 1e-13
 
+# The ridge penalty on a chained input, as a share of that input's sum of squares. A linear
+# prediction differs from a combination of the other inputs only by the gaps between its fold
+# models. Unpenalized, the next step fits those gaps and goes far astray on the held-out fold.
+CHAIN_PENALTY = 0.1
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -69,13 +74,19 @@ class LeastSquares:
         inputs = data.task.inputs
         values = data.train.select(vector_to_array(VECTOR).alias(VECTOR), LABEL)
         columns = [sql(f"{VECTOR}[{index}] AS {{0}}", name) for index, name in enumerate(inputs)]
-        return fit_least_squares(values.select(*columns, LABEL), inputs, LABEL)
+        rows = values.select(*columns, LABEL)
+        return fit_least_squares(rows, inputs, LABEL, data.task.chained_inputs)
+
 
+def fit_least_squares(
+    rows: DataFrame, inputs: Sequence[str], label: str, chained: int = 0
+) -> LinearModel:
+    """The model of one label, over the rows that have it.
 
-def fit_least_squares(rows: DataFrame, inputs: Sequence[str], label: str) -> LinearModel:
-    """The model of one label, over the rows that have it."""
+    The last ``chained`` inputs, and no others, bear the ``CHAIN_PENALTY``.
+    """
     sums = _cross_products(rows, inputs, [label], by=[]).collect()
-    return _solve(sums, inputs, [label])[label]
+    return _solve(sums, inputs, [label], chained)[label]
 
 
 def fit_fold_models(
@@ -124,12 +135,14 @@ def _cross_products(
 
 
 def _solve(
-    parts: list[Row], inputs: Sequence[str], labels: Sequence[str]
+    parts: list[Row], inputs: Sequence[str], labels: Sequence[str], chained: int = 0
 ) -> dict[str, LinearModel]:
     sums = np.zeros((len(inputs), len(inputs) + len(labels)))
     for part in sorted(parts):
         sums[part["input"]] += part["sums"]
     gram, moments = np.hsplit(sums, [len(inputs)])
+    penalized = np.arange(len(inputs) - chained, len(inputs))
+    gram[penalized, penalized] *= 1 + CHAIN_PENALTY
     solutions = _smallest_solution(gram, moments).T.tolist()
     train_rows = sum(part["rows"] for part in parts if part["input"] == 0)
     return {

@@ -15,7 +15,10 @@ from shelfcast.settings import Settings
 
 @dataclass(frozen=True)
 class Task:
-    """One label, learned by one family once per fold. A meta task names its ``base_family``."""
+    """One label, learned by one family once per fold. A meta task names its ``base_family``.
+
+    The last ``chained_inputs`` of the inputs are the same family's predictions of earlier steps.
+    """
 
     family: str
     measure: str
@@ -23,6 +26,7 @@ class Task:
     inputs: Sequence[str]
     output: str
     base_family: str | None = None
+    chained_inputs: int = 0
 
     @property
     def level(self) -> str:
@@ -68,7 +72,8 @@ def horizon_stages(
 
     def task(measure: str, step: int) -> Task:
         earlier = [prefix + prediction(measure, h) for h in range(step if chained else 0)]
-        return Task(family, measure, step, [*inputs, *earlier], prefix + prediction(measure, step))
+        output = prefix + prediction(measure, step)
+        return Task(family, measure, step, [*inputs, *earlier], output, chained_inputs=len(earlier))
 
     stages = [[task(measure, step) for measure in measures] for step in range(horizon)]
     return stages if chained else [[task for stage in stages for task in stage]]

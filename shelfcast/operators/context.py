@@ -19,6 +19,7 @@ from shelfcast.operators.ranking import with_position
 from shelfcast.operators.spine import MAX_PERIODS
 from shelfcast.settings import Settings
 
+ORIGIN = "origin"
 PLACEHOLDER = "placeholder"
 REQUESTED = "requested"
 
@@ -82,6 +83,21 @@ def extend_context(panel: DataFrame, items: DataFrame, origin: int, lookback: in
     )
 
 
+def context_at_origins(panel: DataFrame, asked: DataFrame, lookback: int) -> DataFrame:
+    """For each distinct item and ``origin``, its rows in that context window, else placeholders."""
+    first, last = F.col(ORIGIN) - lookback + 1, F.col(ORIGIN)
+    in_window = (F.col(ITEM) == F.col("_item")) & period_number().between(first, last)
+    joined = asked.join(panel.withColumnRenamed(ITEM, "_item"), in_window, "left")
+    absent = F.col(YEAR).isNull()
+    periods = F.when(absent, F.sequence(first, last)).otherwise(F.array(period_number()))
+    return (
+        joined.withColumn(PLACEHOLDER, absent)
+        .withColumn("_period", F.explode(periods))
+        .withColumns(period_columns(F.col("_period")))
+        .select(*panel.columns, ORIGIN, PLACEHOLDER)
+    )
+
+
 def scoring_rows(
     panel: DataFrame,
     items: DataFrame,

@@ -19,7 +19,7 @@ from shelfcast.functions.csv_fields import (
 from shelfcast.functions.sql import each, rewrite, sql
 from shelfcast.functions.values import FINITE
 from shelfcast.operators.joins import join_lookup
-from shelfcast.sources.csv_lines import FILE
+from shelfcast.sources.csv_lines import FILE, SKIPPED_FILE
 from shelfcast.sources.workspace import materialize
 
 VERDICT = "verdict"
@@ -92,6 +92,7 @@ def _headers(lines: DataFrame, required: Sequence[str]) -> DataFrame:
 def _first_fault(measures: Sequence[str]) -> Column:
     """Why the line is unusable. A number is due wherever a measure's field holds no known mark."""
     faults = {
+        "not a CSV file": F.expr(SKIPPED_FILE),
         "no usable header": F.expr("_positions IS NULL"),
         "broken quoting": F.expr("_fields IS NULL"),
         "wrong number of fields": F.expr("size(_fields) != _width"),

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import BLOCK, ITEM, LABEL, PREDS, STEP
+from shelfcast.columns import BLOCK, FOLD, ITEM, LABEL, PREDS, STEP
 from shelfcast.functions.errors import Criterion, absolute_error
+from shelfcast.functions.sql import struct_of
 from shelfcast.functions.values import or_zero
+from shelfcast.operators.medians import group_medians
 
 
 def mean_errors(rows: DataFrame, by: Sequence[str], criteria: Mapping[str, Criterion]) -> DataFrame:
@@ -45,19 +47,61 @@ def with_pooled_error(report: DataFrame, by: Sequence[str], error: str, name: st
     return report.withColumn(name, F.try_divide(total, F.sum("pair_count").over(group)))
 
 
-def block_means(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def block_means(rows: DataFrame, by: Sequence[str], *further: Column) -> DataFrame:
     """Average labels and predictions per group, item and block of origins (``lookback_ix``)."""
     return rows.groupBy(*by, ITEM, BLOCK).agg(
         F.count("*").cast("int").alias("origin_count"),
         F.avg(LABEL).alias(LABEL),
         F.avg(PREDS).alias(PREDS),
+        *further,
     )
 
 
 def pooled_errors(steps: DataFrame, by: Sequence[str], lookback: int) -> DataFrame:
-    """One error per group over all steps: of single origins, or of their block means."""
-    pairs = steps if lookback == 1 else block_means(steps, [*by, STEP])
-    return mean_absolute_errors(pairs.withColumn("lookback", F.lit(lookback)), [*by, "lookback"])
+    """Per group, the error over all steps of single origins (``lookback`` 1) and of block means.
+
+    Each block carries its origins' error sum along, so the rows are read once for both.
+    """
+    error = absolute_error(F.col(LABEL), F.col(PREDS))
+    carried = F.count(error).alias("_pairs"), F.sum(error).alias("_errors")
+
+    def pooled(length: int, pairs: Column, errors: Column) -> Column:
+        mae = F.try_divide(errors, pairs).alias("mae")
+        return F.struct(F.lit(length).alias("lookback"), pairs.alias("pair_count"), mae)
+
+    both = F.array(
+        pooled(1, F.sum("_pairs"), F.sum("_errors")), pooled(lookback, F.count(error), F.sum(error))
+    )
+    per_group = block_means(steps, [*by, STEP], *carried).groupBy(*by).agg(both.alias("results"))
+    return per_group.select(*by, F.inline("results"))
+
+
+def median_baselines(rows: DataFrame, labels: Sequence[str], folds: int) -> DataFrame:
+    """Per ``label_name`` and fold, the error of always predicting the other folds' median.
+
+    Returns ``baseline_mae``, and the labelled ``val_rows`` and ``train_rows`` in and outside it.
+    """
+    other_folds = F.explode(F.array_remove(F.lit(list(range(folds))), F.col(FOLD)))
+    medians = group_medians(rows.select(other_folds.alias(FOLD), *labels), FOLD, labels)
+    # One row per fold.
+    guesses = F.broadcast(medians.select(FOLD, struct_of("{0}", labels).alias("_median")))
+    results = [
+        F.struct(
+            F.lit(name).alias("label_name"),
+            F.count(name).alias("val_rows"),
+            F.avg(absolute_error(F.col(name), F.col("_median")[name])).alias("baseline_mae"),
+        )
+        for name in labels
+    ]
+    every_fold = rows.sparkSession.range(folds, numPartitions=1).selectExpr(f"int(id) AS {FOLD}")
+    return (
+        rows.join(guesses, FOLD, "left")
+        .unionByName(every_fold, allowMissingColumns=True)
+        .groupBy(FOLD)
+        .agg(F.array(*results).alias("results"))
+        .select(FOLD, F.inline("results"))
+        .withColumn("train_rows", F.expr("sum(val_rows) OVER (PARTITION BY label_name) - val_rows"))
+    )
 
 
 def score_against_actuals(rows: DataFrame) -> DataFrame:

@@ -47,6 +47,13 @@ def overall_median(
     return _medians(rows, [], [column], rows.count() <= direct_values).first()[column]
 
 
+def group_medians(
+    rows: DataFrame, by: str, columns: Sequence[str], direct_values: int = DIRECT_VALUES
+) -> DataFrame:
+    """Per value of a column that has few, its ``row_count`` and the columns' exact medians."""
+    return _medians(rows, [by], columns, rows.count() * len(columns) <= direct_values)
+
+
 def approximate_period_medians(sales: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Per period and measure, the number of finite values and their median from a sketch."""
     estimates = [

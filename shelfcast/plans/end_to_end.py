@@ -1,7 +1,8 @@
 """One job from CSV folders to the published forecast, which resumes after a stop.
 
 Every stage stores its result in the model folder and is skipped once that result is complete;
-training resumes model by model. A model folder belongs to one input and one set of settings.
+training resumes model by model. A model folder belongs to one set of sales and of settings. New
+requests are answered by the models that it already holds.
 """
 
 from __future__ import annotations
@@ -13,14 +14,15 @@ from shelfcast.columns import ITEM
 from shelfcast.operators.context import distinct_items, request_origin
 from shelfcast.plans.forecasting import forecast_items
 from shelfcast.plans.ingestion import CsvIntake
-from shelfcast.plans.preparation import run_preparation
+from shelfcast.plans.preparation import ScoringState, run_preparation
 from shelfcast.plans.training import is_trained, load_ensemble, run_training, stored_blended_mae
 from shelfcast.settings import Settings
-from shelfcast.sources.csv_lines import input_paths, read_lines
+from shelfcast.sources.csv_lines import REQUESTS_FOLDER, SALES_FOLDER, input_paths, read_lines
 from shelfcast.sources.forecast_csv import blended_forecast_name, write_forecast
 from shelfcast.sources.location import Location
-from shelfcast.sources.provenance import claim
+from shelfcast.sources.provenance import claim, fingerprint
 from shelfcast.sources.stored_table import StoredTable
+from shelfcast.sources.workspace import scratch_scope
 
 
 def forecast_from_csv(
@@ -31,37 +33,47 @@ def forecast_from_csv(
     Returns the forecast with its members, and each item's number of ``history_rows``.
     """
     home = Location(spark, model_dir)
-    claim(home, input_paths(spark, input_dir), settings)
+    claim(home, input_paths(spark, input_dir, [SALES_FOLDER]), settings)
+    requests_id = fingerprint(spark, input_paths(spark, input_dir, [REQUESTS_FOLDER]))
+    answer = home / f"answer-{requests_id}"
 
-    stored_forecast = StoredTable(home / "forecast")
+    stored_forecast = StoredTable(answer / "forecast")
     if not stored_forecast.exists():
-        sales, requests = _ingest(home, input_dir, settings)
-        stored_forecast.replace(_forecast(home, sales, requests, settings))
+        requests = _ingested(CsvIntake.for_requests(answer), input_dir)
+        origin = request_origin(requests)
+        train_from_csv(input_dir, home, settings, origin)
+        stored_forecast.replace(_forecast(home, distinct_items(requests), origin))
     forecast = stored_forecast.read()
 
-    name = blended_forecast_name(stored_blended_mae(home))
+    name = blended_forecast_name(stored_blended_mae(home), requests_id)
     write_forecast(forecast, Location(spark, output_dir) / name)
     return forecast
 
 
-def _ingest(home: Location, input_dir: str, settings: Settings) -> list[DataFrame]:
-    intakes = [CsvIntake.for_sales(home, settings.measures), CsvIntake.for_requests(home)]
-    if not all(intake.has_loaded() for intake in intakes):
-        lines = read_lines(home.spark, input_dir)
-        for intake in intakes:
-            intake.load(lines)
-    return [intake.accepted.read() for intake in intakes]
+def train_from_csv(
+    input_dir: str, home: Location, settings: Settings, origin: int | None = None
+) -> None:
+    """Ingest the sales, and store all that scoring needs unless it is there already.
 
+    The stored context covers the latest periods, and reaches back to an earlier ``origin``.
+    """
+    claim(home, input_paths(home.spark, input_dir, [SALES_FOLDER]), settings)
+    if not is_trained(home):
+        sales = _ingested(CsvIntake.for_sales(home, settings.measures), input_dir)
+        with scratch_scope():
+            run_training(run_preparation(sales, home, settings, origin=origin), home)
 
-def _forecast(
-    home: Location, sales: DataFrame, requests: DataFrame, settings: Settings
-) -> DataFrame:
-    origin = request_origin(requests)
-    training = run_preparation(sales, home, settings, origin=origin)
-    if is_trained(home):
-        ensemble = load_ensemble(home, settings)
-    else:
-        ensemble = run_training(training, home).ensemble
-    forecast = forecast_items(training.state, ensemble, distinct_items(requests), origin)
+
+def _ingested(intake: CsvIntake, input_dir: str) -> DataFrame:
+    if not intake.has_loaded():
+        with scratch_scope():
+            intake.load(read_lines(intake.accepted.location.spark, input_dir, [intake.folder]))
+    return intake.accepted.read()
+
+
+def _forecast(home: Location, items: DataFrame, origin: int) -> DataFrame:
+    state = ScoringState.load(home)
+    forecast = forecast_items(state, load_ensemble(home, state.settings), items, origin)
+    sales = CsvIntake.for_sales(home, state.settings.measures).accepted.read()
     history = sales.groupBy(ITEM).agg(F.count("*").alias("history_rows"))
     return forecast.join(history, ITEM, "left").fillna(0, ["history_rows"])

@@ -11,19 +11,32 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import BLOCK, FAMILY, FOLD, MEASURE
 from shelfcast.functions.errors import Criterion, absolute_error
-from shelfcast.models.crossval import TASK_NO, CrossValidation, ModelSet, cross_validate
+from shelfcast.models.crossval import (
+    TASK_NO,
+    CrossValidation,
+    ModelSet,
+    cross_validate,
+    stored_stops,
+)
 from shelfcast.models.ensemble import BLEND, Ensemble
 from shelfcast.models.tasks import stack_stages
-from shelfcast.operators.evaluation import block_means, mean_errors, with_pooled_error
+from shelfcast.operators.evaluation import (
+    block_means,
+    mean_errors,
+    median_baselines,
+    with_pooled_error,
+)
 from shelfcast.plans.preparation import TrainingSet
 from shelfcast.settings import Settings
 from shelfcast.sources.location import Location
-from shelfcast.sources.stored_table import replace_tables
+from shelfcast.sources.stored_table import StoredTable, replace_tables
 
 log = logging.getLogger(__name__)
 
 MODELS = "models"
 
+_BASELINES = "median_baselines"
+
 # Written after all models and reports, so it also says that the job has finished.
 _SUMMARY = "training.json"
 
@@ -79,6 +92,9 @@ def run_training(
     """Train the stack and store its models and error reports. Stored models are not refitted."""
     stack = train_stack(training, location / MODELS)
     report_errors(stack.validation, location, criterion)
+    settings = training.state.settings
+    baselines = median_baselines(stack.validation.rows, settings.label_columns, settings.folds)
+    StoredTable(location / _BASELINES).replace(baselines)
     if not is_trained(location):
         (location / _SUMMARY).write_text(json.dumps({"blended_mae": stack.ensemble.blended_mae}))
     return stack
@@ -98,3 +114,15 @@ def load_ensemble(location: Location, settings: Settings) -> Ensemble:
     """The ensemble that ``run_training`` stored."""
     blended_mae = stored_blended_mae(location)
     return Ensemble(ModelSet.load(location / MODELS, settings), settings, blended_mae)
+
+
+def model_report(location: Location) -> DataFrame:
+    """One row per tree model that ``run_training`` stored, read without loading any model.
+
+    It names the blend ``member`` that the model serves, its settings and its stop, and sets its
+    held-out error beside that of always predicting the training labels' median.
+    """
+    member = F.concat_ws("_", "level", "base_family", FAMILY)
+    baselines = StoredTable(location / _BASELINES).read()
+    stops = stored_stops(location / MODELS).withColumn("member", member)
+    return stops.join(baselines, ["label_name", FOLD])

@@ -14,12 +14,12 @@ from shelfcast.models.crossval import CrossValidation, cross_validate
 from shelfcast.models.tasks import demand_task, horizon_stages, meta_tasks
 from shelfcast.operators.context import distinct_items, request_origin
 from shelfcast.operators.predictions import final_step_table, forecast_steps
-from shelfcast.plans.diagnostics import cold_start_report, learning_curves
+from shelfcast.plans.diagnostics import cold_start_report, compare_tree_settings, learning_curves
 from shelfcast.plans.preparation import TrainingSet, prepare
 from shelfcast.plans.training import MODELS, report_errors
 from shelfcast.queries.features import lead_targets
 from shelfcast.queries.predictions import logged_meta_table
-from shelfcast.queries.presets import ONE_LAYER, ONE_STEP
+from shelfcast.queries.presets import STANDARD
 from shelfcast.session import map_concurrently
 from shelfcast.settings import Settings
 from shelfcast.sources.location import Location
@@ -27,6 +27,13 @@ from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.tables import FORECAST_REQUESTS, ITEM_CODES, SALES_HISTORY, read_table
 from shelfcast.sources.workspace import new_workspace
 
+# The changes to every family's settings that ``compare_learner_settings`` tries.
+CANDIDATES = {
+    "default": {},
+    "fast": {"rate": 0.1},
+    "coarse": {"rate": 0.1, "depth": 3, "bins": 32, "patience": 3},
+}
+
 
 def prepare_history(
     spark: SparkSession, data_dir: str, settings: Settings, origin: int | None = None
@@ -53,71 +60,77 @@ def gbt_absolute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fold's learning curve and best round; the models are stored as of that round."""
-    training = prepare_history(spark, data_dir, ONE_STEP)
+    training = prepare_history(spark, data_dir, STANDARD)
     return learning_curves(training, "depthwise", new_workspace(spark, "boosting") / MODELS)
 
 
+def compare_learner_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tree family's error under its default, a faster and a coarser setting; also stored."""
+    candidates = {(f, name): CANDIDATES[name] for f in STANDARD.families for name in CANDIDATES}
+    report = compare_tree_settings(prepare_history(spark, data_dir, STANDARD), candidates)
+    return StoredTable(new_workspace(spark, "learner-settings")).replace(report).drop("round_cap")
+
+
 def cold_start_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error on items masked as new products, next to that on known items."""
     predicted = gbt_depthwise(spark, data_dir).select(*KEY, PREDS)
-    actual = lead_targets(spark, data_dir).select(*KEY, F.col(ONE_STEP.demand_label).alias(LABEL))
+    actual = lead_targets(spark, data_dir).select(*KEY, F.col(STANDARD.demand_label).alias(LABEL))
     return cold_start_report(predicted.join(actual, KEY), read_table(spark, data_dir, ITEM_CODES))
 
 
 def fit_chained_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold sell-in at four steps, each of which also sees the earlier predictions."""
-    training = prepare_history(spark, data_dir, ONE_LAYER)
+    training = prepare_history(spark, data_dir, STANDARD)
     workspace = new_workspace(spark, "chain")
-    chain = _train_chains(training, "deep", [ONE_LAYER.demand], workspace / MODELS)
+    chain = _train_chains(training, "deep", [STANDARD.demand], workspace / MODELS)
     report_errors(chain, workspace)
-    chained_inputs = (F.size("inputs") - len(training.state.inputs)).alias("chained_inputs")
     target = F.col(LABEL).alias("sellin_target")
-    return chain.describe(chain.pairs()).select(*KEY, STEP, FOLD, chained_inputs, target, PREDS)
+    return chain.describe(chain.pairs()).select(*KEY, STEP, FOLD, "chained_inputs", target, PREDS)
 
 
 def forecast_chained_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested item's sell-in and sell-out month by month, each step feeding the next."""
     requests = read_table(spark, data_dir, FORECAST_REQUESTS)
     origin = request_origin(requests)
-    training = prepare_history(spark, data_dir, ONE_LAYER, origin)
-    models = _train_chains(training, "deep", ONE_LAYER.measures).models
+    training = prepare_history(spark, data_dir, STANDARD, origin)
+    models = _train_chains(training, "deep", STANDARD.measures).models
     scored = models.forecast(training.state.rows_to_score(distinct_items(requests), origin))
-    return forecast_steps(scored, [ITEM], ONE_LAYER)
+    return forecast_steps(scored, [ITEM], STANDARD)
 
 
 def stack_base_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """One family's final-step predictions and labels of both measures: the stored meta table."""
-    training = prepare_history(spark, data_dir, ONE_LAYER)
+    training = prepare_history(spark, data_dir, STANDARD)
     workspace = new_workspace(spark, "base-layer")
-    chains = _train_chains(training, "depthwise", ONE_LAYER.measures, workspace / MODELS)
-    table = final_step_table(chains.rows, [*KEY, FOLD], ONE_LAYER)
-    dated = table.withColumns(months_later(ONE_LAYER.horizon))
+    chains = _train_chains(training, "depthwise", STANDARD.measures, workspace / MODELS)
+    table = final_step_table(chains.rows, [*KEY, FOLD], STANDARD)
+    dated = table.withColumns(months_later(STANDARD.horizon))
     return StoredTable(workspace / "meta_training").replace(dated)
 
 
 def stack_meta_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold sell-in, learned by each family from the others' logged sell-out predictions."""
     table = logged_meta_table(spark, data_dir)
-    labelled = table.withColumnRenamed("sellin_target", ONE_LAYER.demand_label)
+    labelled = table.withColumnRenamed("sellin_target", STANDARD.demand_label)
     workspace, inputs = new_workspace(spark, "meta-layer"), ["sellout_preds"]
 
     def train_on(base_family: str) -> DataFrame:
         rows, location = labelled.where(F.col(FAMILY) == base_family), workspace / base_family
-        stage = meta_tasks(base_family, inputs, ONE_LAYER)
-        metas = cross_validate(rows, [stage], ONE_LAYER, location / MODELS)
+        stage = meta_tasks(base_family, inputs, STANDARD)
+        metas = cross_validate(rows, [stage], STANDARD, location / MODELS)
         report_errors(metas, location)
         return metas.describe(metas.pairs(keep=inputs))
 
-    pairs = reduce(DataFrame.unionByName, map_concurrently(spark, train_on, ONE_LAYER.families))
+    pairs = reduce(DataFrame.unionByName, map_concurrently(spark, train_on, STANDARD.families))
     named = pairs.withColumnsRenamed({FAMILY: "meta_family", LABEL: "sellin_target"})
     return named.select(*FAMILY_PAIR, *KEY, FOLD, *inputs, "sellin_target", PREDS)
 
 
 def _predict_demand(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
-    training = prepare_history(spark, data_dir, ONE_STEP)
-    task = demand_task(family, training.state.inputs, PREDS, ONE_STEP)
+    training = prepare_history(spark, data_dir, STANDARD)
+    task = demand_task(family, training.state.inputs, PREDS, STANDARD)
     location = new_workspace(spark, "boosting") / MODELS
-    rows = cross_validate(training.rows, [[task]], ONE_STEP, location).rows
+    rows = cross_validate(training.rows, [[task]], STANDARD, location).rows
     return rows.select(*KEY, FOLD, F.col(task.label).alias("sellin_target"), PREDS)
 
 

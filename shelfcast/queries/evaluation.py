@@ -50,9 +50,8 @@ def mae_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mae_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """One error per family and measure over all steps, by single origins and by blocks."""
-    steps, group = logged_steps(spark, data_dir), [FAMILY, MEASURE]
-    by_block = pooled_errors(steps, group, QUARTER_LOOKBACK.lookback)
-    return pooled_errors(steps, group, STANDARD.lookback).unionByName(by_block)
+    steps = logged_steps(spark, data_dir)
+    return pooled_errors(steps, [FAMILY, MEASURE], QUARTER_LOOKBACK.lookback)
 
 
 def mae_blended(spark: SparkSession, data_dir: str) -> DataFrame:

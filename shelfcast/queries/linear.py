@@ -77,7 +77,10 @@ def forecast_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_chained_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Out-of-fold predictions of linear models that also see those of their earlier steps."""
+    """Out-of-fold predictions of linear models that also see those of their earlier steps.
+
+    The chained inputs bear a ridge penalty; see ``models.linear.CHAIN_PENALTY``.
+    """
     sales = read_table(spark, data_dir, SALES_HISTORY)
     rows = filled_panel(sales, Spine.of(sales), STANDARD).filled
     stages = horizon_stages("linear", STANDARD.measures, STANDARD.fixed_inputs, STANDARD.horizon)

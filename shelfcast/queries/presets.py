@@ -1,18 +1,7 @@
-"""The settings that the ready-made queries run with.
-
-Every level of every tree is a Spark job, so the time to train grows with models times boosting
-rounds even on small data. The more models a query fits, the lower its cap on the rounds.
-"""
-
-from dataclasses import replace
+"""The settings that the ready-made queries run with: the defaults, and two variations."""
 
 from shelfcast.settings import Settings
 
 STANDARD = Settings()
 WITH_INVENTORY = Settings(measures=("sellin", "sellout", "onhand_inventory", "leftover_inventory"))
 QUARTER_LOOKBACK = Settings(lookback=3)
-
-# For 3 models, for 12 to 24, and for 90 or more.
-ONE_STEP = replace(STANDARD, round_cap=20)
-ONE_LAYER = replace(STANDARD, round_cap=8)
-WHOLE_STACK = replace(STANDARD, round_cap=3)

@@ -3,13 +3,61 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from shelfcast.columns import MONTH, YEAR, label, relative, rolling
 from shelfcast.functions.seasonal import SEASONAL_COLUMNS
 
 
+@dataclass(frozen=True)
+class TreeSettings:
+    """How one family of boosted trees learns.
+
+    Attributes:
+        loss: ``squared`` aims at the conditional mean, ``absolute`` at the median.
+        rate: Weight of each correcting tree.
+        depth: Most levels of splits in a tree.
+        bins: Most thresholds that are tried for an input.
+        patience: Rounds without a lower held-out error after which training ends.
+        min_leaf_rows: Fewest training rows in a leaf.
+        input_share: Share of the inputs that each split chooses among.
+        round_cap: Most boosting rounds, if not those of ``Settings.round_cap``.
+    """
+
+    loss: str
+    rate: float
+    depth: int
+    bins: int
+    patience: int
+    min_leaf_rows: int = 1
+    input_share: float = 1.0
+    round_cap: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.loss not in ("squared", "absolute"):
+            raise ValueError("loss must be squared or absolute")
+        for name in ("rate", "input_share"):
+            if not 0 < getattr(self, name) <= 1:
+                raise ValueError(f"{name} must be above 0 and at most 1")
+        least = {"depth": 1, "bins": 2, "patience": 1, "min_leaf_rows": 1, "round_cap": 1}
+        for name, bound in least.items():
+            if getattr(self, name) is not None and getattr(self, name) < bound:
+                raise ValueError(f"{name} must be at least {bound}")
+
+
+DEFAULT_TREES = {
+    # Slow learning with many leaves; depth 7 is the nearest that Spark has to 125 leaves.
+    "deep": TreeSettings(
+        "squared", rate=0.008, depth=7, bins=63, patience=5, min_leaf_rows=25, input_share=0.85
+    ),
+    # Faster learning with trees of limited depth.
+    "depthwise": TreeSettings("squared", rate=0.02, depth=6, bins=100, patience=10),
+    # Aims at the conditional median, so that bulk orders do not sway it.
+    "absolute": TreeSettings("absolute", rate=0.02, depth=6, bins=100, patience=10),
+}
+
+
 @dataclass(frozen=True)
 class Settings:
     """What to forecast and how.
@@ -24,9 +72,13 @@ class Settings:
         windows: Lengths of the rolling medians, in periods.
         vocabulary_share: Share of the sales rows from which the vocabulary is fitted.
         components: Number of principal components that each choose a model input.
-        families: Learners of the ensemble, by their names in ``models.families``.
-        round_cap: Most boosting rounds per model.
-        parallel_fits: Number of models that are trained at the same time.
+        families: Learners of the ensemble: names from ``trees``, or ``linear``.
+        trees: The families of boosted trees, by name.
+        round_cap: Most boosting rounds per model. The default is three times the longest
+            patience. The first tree has full weight, so the learning curves are flat by then.
+        parallel_fits: Most models that are trained at the same time.
+        partition_rows: Training rows per partition. Spark samples by partition to place a tree's
+            bins, so this setting, like the seed, is part of what makes training repeatable.
         impute_labels: Whether missing labels are filled like features, or left unused.
         mask_labels: Whether items outside the vocabulary lose their labels too.
         backtest_stride: Number of periods by which each backtest window outgrows the last.
@@ -41,15 +93,17 @@ class Settings:
     vocabulary_share: float = 0.95
     components: int = 15
     families: tuple[str, ...] = ("deep", "depthwise", "absolute")
-    round_cap: int = 100
-    parallel_fits: int = 9
+    trees: Mapping[str, TreeSettings] = field(default_factory=DEFAULT_TREES.copy, hash=False)
+    round_cap: int = 30
+    parallel_fits: int = 18
+    partition_rows: int = 250_000
     impute_labels: bool = True
     mask_labels: bool = False
     backtest_stride: int = 4
 
     def __post_init__(self) -> None:
         counts = "horizon", "lookback", "components", "round_cap", "parallel_fits"
-        for name in (*counts, "backtest_stride"):
+        for name in (*counts, "partition_rows", "backtest_stride"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
         for name in ("measures", "families"):
@@ -129,5 +183,10 @@ class Settings:
 
     @classmethod
     def from_dict(cls, given: Mapping[str, Any]) -> Settings:
-        """Settings from a JSON object; those it leaves out keep their defaults."""
-        return cls(**{name: tuple(v) if isinstance(v, list) else v for name, v in given.items()})
+        """Settings from a JSON object; those it leaves out keep their defaults, in ``trees`` too."""
+        plain = {name: tuple(v) if isinstance(v, list) else v for name, v in given.items()}
+        trees = dict(DEFAULT_TREES)
+        for family, changes in plain.pop("trees", {}).items():
+            defaults = asdict(trees[family]) if family in trees else {}
+            trees[family] = TreeSettings(**defaults | changes)
+        return cls(**plain, trees=trees)

@@ -1,10 +1,14 @@
 """CSV files as a table of numbered lines: line_id, folder, file_name, line_no and raw_text.
 
-Large files are split over tasks like any text input; line numbers are restored afterwards.
+Large files are split over tasks like any text input; line numbers are restored afterwards. A
+file whose name is not that of a CSV file is not parsed, and not passed over in silence either: it
+appears as one line with the number 0 and no text, which validation quarantines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,49 +20,66 @@ from shelfcast.sources.workspace import materialize
 SALES_FOLDER = "train"
 REQUESTS_FOLDER = "test"
 FILE = ["folder", "file_name"]
+FOLDERS = (SALES_FOLDER, REQUESTS_FOLDER)
+SKIPPED_FILE = "line_no = 0 AND raw_text IS NULL"
 
+# In any case, and plain or compressed in a way that Spark can read.
+_CSV_NAME = r"\.(?i:csv)(\.(gz|bz2|deflate|lz4|snappy|zst))?\z"
 _SPLIT = [*FILE, "split_start"]
 
 
-def input_paths(spark: SparkSession, input_dir: str) -> list[str]:
-    """An input folder's table of lines if it has one, else its ``train`` and ``test`` folders."""
+def input_paths(spark: SparkSession, input_dir: str, folders: Sequence[str] = FOLDERS) -> list[str]:
+    """An input folder's table of lines if it has one, else those of the subfolders that exist."""
     table = table_path(input_dir, CSV_LINES)
     if Location(spark, table).exists():
         return [table]
-    folders = [Location(spark, input_dir) / name for name in (SALES_FOLDER, REQUESTS_FOLDER)]
-    paths = [folder.path for folder in folders if folder.exists()]
+    wanted = [Location(spark, input_dir) / name for name in folders]
+    paths = [folder.path for folder in wanted if folder.exists()]
     if not paths:
-        raise FileNotFoundError(f"{input_dir} has no folder {SALES_FOLDER} or {REQUESTS_FOLDER}")
+        raise FileNotFoundError(f"{input_dir} has no folder {' or '.join(folders)}")
     return paths
 
 
-def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+def read_lines(spark: SparkSession, input_dir: str, folders: Sequence[str] = FOLDERS) -> DataFrame:
     """The lines at an input folder's ``input_paths``."""
-    paths = input_paths(spark, input_dir)
+    paths = input_paths(spark, input_dir, folders)
     if paths == [table_path(input_dir, CSV_LINES)]:
         return spark.read.parquet(*paths)
-    return number_lines(_with_source(spark.read.text(paths, pathGlobFilter="*.csv")))
+    return read_files(spark, paths)
+
+
+def read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of these files, and of the files in these folders."""
+    return number_lines(_with_source(spark.read.text(paths)))
 
 
 def stream_text(spark: SparkSession, input_dir: str, files_per_batch: int = 1000) -> DataFrame:
-    """The text of CSV files as they arrive; ``number_lines`` completes each batch."""
+    """The text of files as they arrive; ``number_lines`` completes each batch."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _with_source(reader.text(f"{input_dir}/{{{SALES_FOLDER},{REQUESTS_FOLDER}}}/*.csv"))
+    return _with_source(reader.text(f"{input_dir}/{{{','.join(FOLDERS)}}}/*"))
 
 
 def number_lines(text: DataFrame) -> DataFrame:
     """Number the lines of each file from 1, without bringing a file together in one task.
 
-    A task reads a split in order and gives its lines consecutive ids. A line's number is its
-    distance from the split's first id plus the size of the file's earlier splits. The ids are
-    unique within one call only.
+    A task reads a split in order and gives its lines consecutive places. A line's number is its
+    distance from the split's first place plus the size of the file's earlier splits. Its id is
+    that number added to a 63-bit hash of the file, so it does not depend on batch or task.
     """
-    lines = materialize(text.withColumn("line_id", F.monotonically_increasing_id()))
-    splits = lines.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.max("line_id").alias("last"))
+    is_csv = F.col("file_name").rlike(_CSV_NAME)
+    placed = {"place": F.monotonically_increasing_id(), "raw_text": F.when(is_csv, text.raw_text)}
+    lines = materialize(text.withColumns(placed))
+    splits = lines.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.max("place").alias("last"))
     lines_so_far = F.sum("size").over(Window.partitionBy(FILE).orderBy("split_start"))
     offsets = splits.select(*_SPLIT, (lines_so_far - F.col("last")).alias("offset"))
-    line_no = (F.col("line_id") + F.col("offset")).alias("line_no")
-    return join_lookup(lines, offsets, _SPLIT).select("line_id", *FILE, line_no, "raw_text")
+    number = F.col("place") + F.col("offset")
+    line_no = F.when(is_csv, number).otherwise(0)
+    line_id = F.shiftright(F.xxhash64(*FILE), 1) + line_no
+    return (
+        join_lookup(lines, offsets, _SPLIT)
+        .where(is_csv | (number == 1))
+        .select(line_id.alias("line_id"), *FILE, line_no.alias("line_no"), "raw_text")
+    )
 
 
 def _with_source(text: DataFrame) -> DataFrame:

@@ -5,20 +5,24 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.settings import Settings
 from shelfcast.sources.location import Location
 
 
-def claim(folder: Location, input_paths: Sequence[str], settings: Settings) -> None:
-    """Record the run's input and settings in the folder; an error if it records others.
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A hash of the paths, sizes and times of the files there. Their content is not read."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    combined = F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return files.agg(F.format_string("%016x", combined)).first()[0]
+
 
-    The input is known by a hash of its files' paths, sizes and times. Their content is not read.
-    """
-    files = folder.spark.read.load(list(input_paths), "binaryFile", recursiveFileLookup=True)
-    [fingerprint] = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    run = json.dumps({"input": fingerprint, "settings": settings.to_dict()}, indent=2)
+def claim(folder: Location, input_paths: Sequence[str], settings: Settings) -> None:
+    """Record the run's input and settings in the folder; an error if it records others."""
+    known_by = {"input": fingerprint(folder.spark, input_paths), "settings": settings.to_dict()}
+    run = json.dumps(known_by, indent=2)
     record = folder / "run.json"
     if not record.exists():
         record.write_text(run)
