@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import BLOCK, CODE, ITEM, MONTH, PERIOD, YEAR, label, relative, rolling
@@ -81,6 +81,12 @@ def latest_state(panel: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def within_reach_of_latest(panel: DataFrame, settings: Settings) -> DataFrame:
+    """The rows that the rolling medians of each item's latest calendar month take in."""
+    age = F.max(period_number()).over(Window.partitionBy(ITEM)) - period_number()
+    return panel.withColumn("_age", age).where(F.col("_age") <= settings.window_reach).drop("_age")
+
+
 def series_features(
     panel: DataFrame, raw_medians: DataFrame, spine: Spine, settings: Settings
 ) -> DataFrame:

@@ -3,17 +3,20 @@
 New reports first go to a journal, which keeps each ``report_id`` once. A derived table's version
 is the number of journal batches that it reflects. A stopped run therefore leaves every table
 whole, and the next run applies exactly the batches that are still missing.
+
+Journal, panel and features are stored by period, so a feed opens only the periods in its reach.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import KEY, PERIOD
-from shelfcast.functions.periods import in_periods, not_before
+from shelfcast.functions.periods import in_periods
 from shelfcast.operators.cleaning import REPORT_ID, distinct_reports, invalid_rows, prune_sales
 from shelfcast.operators.features import (
     compact_features,
@@ -34,8 +37,8 @@ class PanelStore:
 
     def __init__(self, location: Location, measures: Sequence[str]) -> None:
         self.measures = measures
-        self.totals = StoredTable(location / "panel", KEY)
-        self.journal = StoredTable(location / "journal")
+        self.totals = StoredTable(location / "panel", KEY, by_period=True)
+        self.journal = StoredTable(location / "journal", by_period=True)
         self.quarantine = StoredTable(location / "invalid_reports", [REPORT_ID])
 
     def start(self, history: DataFrame) -> None:
@@ -48,12 +51,14 @@ class PanelStore:
         self.quarantine.add(invalid_rows(feed).dropDuplicates([REPORT_ID]))
         fresh = distinct_reports(feed)
         if self.journal.exists():
-            fresh = fresh.join(self.journal.read(), REPORT_ID, "left_anti")
+            # A report is delivered again unchanged, so its first delivery has the same period.
+            merged = self.journal.read(periods=Spine.of(feed).periods)
+            fresh = fresh.join(merged, REPORT_ID, "left_anti")
         self.journal.add(fresh)
 
         reports = self.reports_missing_from(self.totals)
         added = self._totals_of(reports, "feed_rows", "history_rows")
-        same_periods = self.totals.read().where(in_periods(Spine.of(reports).periods))
+        same_periods = self.totals.read(periods=Spine.of(reports).periods)
         before = same_periods.join(added, KEY, "left_semi")
         self.totals.add(add_totals(before, added), self.batches())
 
@@ -65,11 +70,11 @@ class PanelStore:
         """The journal's reports that a derived table does not reflect yet."""
         return self.journal.read(after=table.version() - 1)
 
-    def panel(self) -> DataFrame:
+    def panel(self, periods: Sequence[int] | None = None) -> DataFrame:
         """The means of all reports per key, their number, and what the feed did to the key."""
         history_rows, feed_rows = F.col("history_rows"), F.col("feed_rows")
         action = F.when(history_rows == 0, "inserted").when(feed_rows > 0, "updated")
-        return totals_to_means(self.totals.read(), self.measures).select(
+        return totals_to_means(self.totals.read(periods=periods), self.measures).select(
             *KEY,
             *self.measures,
             (history_rows + feed_rows).alias("source_rows"),
@@ -92,7 +97,7 @@ class FeatureStore:
         self.settings = settings
         self.sales = PanelStore(location, settings.measures)
         self.raw_medians = StoredTable(location / "raw_medians", PERIOD)
-        self.features = StoredTable(location / "features", KEY)
+        self.features = StoredTable(location / "features", KEY, by_period=True)
         self.context = StoredTable(location / "context")
 
     def start(self) -> None:
@@ -111,7 +116,7 @@ class FeatureStore:
         measures, version = self.settings.measures, self.sales.batches()
         touched = Spine.of(self.sales.reports_missing_from(self.features)).periods
 
-        reports = prune_sales(self.sales.journal.read(), measures)
+        reports = prune_sales(self.sales.journal.read(periods=touched), measures)
         raw = self.history.unionByName(reports).where(in_periods(touched))
         self.raw_medians.add(raw_period_medians(raw, Spine.of(raw), measures), version)
 
@@ -125,7 +130,7 @@ class FeatureStore:
         A new month of the year can rescale the seasonal terms, and a new period can move the
         lookback blocks; either affects all periods.
         """
-        before = Spine.of(self.features.read())
+        before = replace(spine, periods=tuple(self.features.periods()))
         blocks_moved = self.settings.lookback > 1 and before.periods != spine.periods
         if blocks_moved or before.months != spine.months:
             return spine.periods
@@ -134,10 +139,10 @@ class FeatureStore:
     def _features_of(self, periods: Sequence[int], spine: Spine) -> DataFrame:
         settings = self.settings
         needed = periods_read_for(periods, spine, settings)
-        panel = self.sales.panel().where(in_periods(needed)).select(*KEY, *settings.measures)
+        panel = self.sales.panel(needed).select(*KEY, *settings.measures)
         compact = compact_features(panel, self.raw_medians.read(), self.vocabulary, spine, settings)
         return expand_features(compact.where(in_periods(periods)), spine, settings)
 
     def _replace_context(self, spine: Spine) -> None:
         start = spine.context_start(self.settings.lookback)
-        self.context.replace(self.features.read().where(not_before(start)))
+        self.context.replace(self.features.read(periods=range(start, spine.latest + 1)))

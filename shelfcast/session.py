@@ -24,11 +24,6 @@ SESSION_OPTIONS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Checkpoints are released once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Reports may be delivered again at any time, so stream state must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

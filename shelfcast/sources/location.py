@@ -34,6 +34,11 @@ class Location:
         found = self._file_system().globStatus((self / "*" / file_name)._hadoop_path())
         return sorted(entry.getPath().getParent().getName() for entry in found or ())
 
+    def names(self) -> list[str]:
+        """The sorted names of what lies in this folder."""
+        entries = self._file_system().listStatus(self._hadoop_path())
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def publish(self, write: Callable[[Location], None]) -> None:
         """Create this path whole or not at all: ``write`` fills a draft, which is then renamed.
 

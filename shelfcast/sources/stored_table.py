@@ -6,13 +6,16 @@ folder complete. Nothing is overwritten or removed, so readers are never disturb
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shelfcast.functions.periods import in_periods, period_number
 from shelfcast.session import map_concurrently
 from shelfcast.sources.location import Location, unique_token
 
@@ -20,6 +23,8 @@ from shelfcast.sources.location import Location, unique_token
 MAX_PENDING_UPSERTS = 32
 
 _WHOLE, _PART = "whole", "part"
+_PERIOD_FOLDER = "period"
+_SCHEMA_FILE = "_schema.json"
 
 
 class _Write(NamedTuple):
@@ -30,10 +35,15 @@ class _Write(NamedTuple):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in a folder. With ``keys``, later rows replace earlier rows of the same key."""
+    """A table in a folder. With ``keys``, later rows replace earlier rows of the same key.
+
+    A table ``by_period`` has a real year and month in every row. Each of its writes has a
+    subfolder per period, so that reading some periods opens no file of the others.
+    """
 
     location: Location
     keys: Sequence[str] = ()
+    by_period: bool = False
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -44,16 +54,19 @@ class StoredTable:
         writes = self._current_writes()
         return writes[-1].version if writes else -1
 
-    def read(self, after: int = -1) -> DataFrame:
-        """The table's rows, or only those written since the version ``after``."""
+    def periods(self) -> list[int]:
+        """The period numbers in a table ``by_period``, from its folder names alone."""
+        return sorted({p for write in self._current_writes() for p in self._period_folders(write)})
+
+    def read(self, after: int = -1, periods: Collection[int] | None = None) -> DataFrame:
+        """The table's rows; if asked, only those since the version ``after``, or of some periods."""
         writes = [write for write in self._current_writes() if write.version > after]
         if not writes:
             raise FileNotFoundError(f"no complete table at {self.location.path}")
-        spark = self.location.spark
         if not self.keys or len(writes) == 1:
-            return spark.read.parquet(*(write.path for write in writes))
-        base = spark.read.parquet(writes[0].path)
-        changes = spark.read.schema(base.schema).parquet(*(write.path for write in writes[1:]))
+            return self._scan(writes, periods)
+        base = self._scan(writes[:1], periods)
+        changes = self._scan(writes[1:], periods, base.schema)
         return self._overlay(base, changes if len(writes) == 2 else self._latest_per_key(changes))
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -77,9 +90,40 @@ class StoredTable:
             self._write(rows, _PART, version)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
-        path = (self.location / f"{version:09d}-{kind}-{unique_token()}").path
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        return self.location.spark.read.schema(rows.schema).parquet(path)
+        folder = self.location / f"{version:09d}-{kind}-{unique_token()}"
+        writer = rows.write
+        if self.by_period:
+            # Without rows there would be no file to learn the columns from.
+            (folder / _SCHEMA_FILE).write_text(rows.schema.json())
+            dated = rows.withColumn(_PERIOD_FOLDER, period_number())
+            writer = dated.hint("rebalance", _PERIOD_FOLDER).write.partitionBy(_PERIOD_FOLDER)
+        marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        marking.mode("append").parquet(folder.path)
+        return self._scan([_Write(version, kind, folder.path)], None, rows.schema)
+
+    def _scan(
+        self,
+        writes: Sequence[_Write],
+        periods: Collection[int] | None,
+        schema: StructType | None = None,
+    ) -> DataFrame:
+        spark, paths = self.location.spark, [write.path for write in writes]
+        if self.by_period and schema is None:
+            stored = (Location(spark, paths[0]) / _SCHEMA_FILE).read_text()
+            schema = StructType.fromJson(json.loads(stored))
+        if self.by_period and periods is not None:
+            folders = [self._period_folders(write) for write in writes]
+            paths = [own[period] for own in folders for period in own.keys() & periods]
+        rows = spark.read.load(paths, "parquet", schema, recursiveFileLookup=self.by_period)
+        return rows if periods is None else rows.where(in_periods(periods))
+
+    def _period_folders(self, write: _Write) -> dict[int, str]:
+        prefix = f"{_PERIOD_FOLDER}="
+        return {
+            int(name.removeprefix(prefix)): f"{write.path}/{name}"
+            for name in Location(self.location.spark, write.path).names()
+            if name.startswith(prefix)
+        }
 
     def _current_writes(self) -> list[_Write]:
         """The completed writes from the last whole one on, oldest first."""

@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.plans.ingestion import CsvIntake
 from shelfcast.session import map_concurrently
 from shelfcast.sources.csv_lines import number_lines
 from shelfcast.sources.location import Location
-from shelfcast.streaming.runtime import each_batch
+from shelfcast.streaming.runtime import Sink, each_batch
 
 
 class CsvLoader:
@@ -22,7 +21,7 @@ class CsvLoader:
         self.sales = CsvIntake.for_sales(location, measures)
         self.requests = CsvIntake.for_requests(location)
 
-    def sinks(self, files: DataFrame) -> list[DataStreamWriter]:
+    def sinks(self, files: DataFrame) -> list[Sink]:
         """The job on ``stream_text`` or on a stream of numbered lines, for ``run_streams``."""
         return [each_batch(files, self.checkpoints / "files", self._load)]
 

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.columns import FAMILY, ITEM, KEY, LABEL, MEASURE, MONTH, PERIOD, PREDS, STEP, YEAR
 from shelfcast.functions.periods import (
@@ -23,7 +22,8 @@ from shelfcast.functions.periods import (
 from shelfcast.operators.cleaning import REPORT_ID, invalid_rows, valid_rows
 from shelfcast.operators.context import distinct_items
 from shelfcast.operators.evaluation import mean_absolute_errors
-from shelfcast.operators.features import latest_state
+from shelfcast.operators.features import latest_state, within_reach_of_latest
+from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.predictions import average_log, logged, own_measure, unpivot_steps
 from shelfcast.operators.spine import Spine
 from shelfcast.operators.totals import add_totals, totals_of, totals_to_means
@@ -31,7 +31,7 @@ from shelfcast.settings import Settings
 from shelfcast.sources.location import Location
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.workspace import checkpoint
-from shelfcast.streaming.runtime import each_batch, without_redeliveries
+from shelfcast.streaming.runtime import Sink, each_batch, without_redeliveries
 
 
 def first_deliveries(reports: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ class PanelUpsert:
         self.panel = StoredTable(location / "panel", KEY)
         self.quarantine = StoredTable(location / "invalid_reports", [REPORT_ID])
 
-    def sinks(self, reports: DataFrame) -> list[DataStreamWriter]:
+    def sinks(self, reports: DataFrame) -> list[Sink]:
         """The job on a stream of reports, for ``run_streams``."""
         further = F.count("*").alias("report_count"), F.max("sent_at").alias("last_sent_at")
         totals = totals_of(first_deliveries(reports), self.measures, *further)
@@ -73,12 +73,17 @@ class NewItemWatch:
         self.known_items = StoredTable(location / "known_items")
         self.new_items = StoredTable(location / "new_items", [ITEM])
 
-    def sinks(self, reports: DataFrame) -> list[DataStreamWriter]:
-        """The job on a stream of reports, for ``run_streams``. The history is read only once."""
+    def sinks(self, reports: DataFrame) -> list[Sink]:
+        """The job on a stream of reports, for ``run_streams``.
+
+        The history is read only once, and the reports of its items never reach the state store.
+        """
         self.known_items.add(distinct_items(self.history), version=0)
+        known = self.known_items.read().withColumn("_known", F.lit(True))
+        unknown = join_lookup(reports, known, [ITEM]).where("_known IS NULL").drop("_known")
         first_period = period_columns(F.min(period_number()))
         sightings = (
-            first_deliveries(reports)
+            first_deliveries(unknown)
             .groupBy(ITEM)
             .agg(
                 F.min("sent_at").alias("first_sent_at"),
@@ -90,7 +95,7 @@ class NewItemWatch:
         return [each_batch(sightings, self.checkpoints / "new_items", self._upsert)]
 
     def _upsert(self, sightings: DataFrame, _batch: int) -> None:
-        self.new_items.add(checkpoint(sightings).join(self.known_items.read(), ITEM, "left_anti"))
+        self.new_items.add(sightings)
 
 
 class ContextRefresh:
@@ -104,9 +109,14 @@ class ContextRefresh:
         self.report_totals = StoredTable(location / "report_totals", KEY)
         self.context = StoredTable(location / "context", [ITEM])
 
-    def sinks(self, reports: DataFrame) -> list[DataStreamWriter]:
-        """The job on a stream of reports, for ``run_streams``. The history is read only once."""
-        self.history_totals.add(totals_of(self.history, self.settings.measures), version=0)
+    def sinks(self, reports: DataFrame) -> list[Sink]:
+        """The job on a stream of reports, for ``run_streams``.
+
+        The history is read only once. An item's latest month can only move forward, so just the
+        months that its longest window covers are kept for the batches.
+        """
+        panel = totals_of(self.history, self.settings.measures)
+        self.history_totals.add(within_reach_of_latest(panel, self.settings), version=0)
         self.context.add(self._context_of(self.history_totals.read()), version=0)
         totals = totals_of(first_deliveries(reports), self.settings.measures)
         return [each_batch(totals, self.checkpoints / "context", self._upsert)]
@@ -137,10 +147,10 @@ class ForecastErrorTracker:
         self.base_log = base_log
         self.history = history
         self.settings = settings
-        self.actuals = StoredTable(location / "actuals", KEY)
+        self.actuals = StoredTable(location / "actuals", KEY, by_period=True)
         self.errors = StoredTable(location / "errors", self.GROUP)
 
-    def sinks(self, reports: DataFrame) -> list[DataStreamWriter]:
+    def sinks(self, reports: DataFrame) -> list[Sink]:
         """The job on a stream of reports, for ``run_streams``."""
         closed = Spine.of(self.history).periods
         recent = reports.where(not_before(closed[-1] + 1)) if closed else reports
@@ -159,7 +169,7 @@ class ForecastErrorTracker:
         pairs = (
             unpivot_steps(wide, [*KEY, FAMILY, MEASURE], {PREDS: [logged(h) for h in steps]})
             .withColumns(months_later(F.col(STEP) + 1))
-            .join(self.actuals.read().where(in_periods(periods)), KEY)
+            .join(self.actuals.read(periods=periods), KEY)
             .withColumn(LABEL, own_measure({m: m for m in self.settings.measures}))
         )
         self.errors.add(mean_absolute_errors(pairs, self.GROUP).where(F.col("pair_count") > 0))

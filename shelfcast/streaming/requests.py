@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.columns import FORECAST, FORECAST_ID, ITEM, KEY, STEP, prediction
 from shelfcast.functions.periods import forecast_id, period_number
@@ -15,7 +14,7 @@ from shelfcast.plans.linear_baseline import LinearBaseline
 from shelfcast.sources.location import Location
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.workspace import checkpoint
-from shelfcast.streaming.runtime import each_batch, without_redeliveries
+from shelfcast.streaming.runtime import Sink, each_batch, without_redeliveries
 
 
 class RequestScoring:
@@ -28,7 +27,7 @@ class RequestScoring:
         self.answers = StoredTable(location / "answers")
         self.set_aside = StoredTable(location / "unanswerable_requests")
 
-    def sinks(self, requests: DataFrame) -> list[DataStreamWriter]:
+    def sinks(self, requests: DataFrame) -> list[Sink]:
         """The job on a stream of requests, for ``run_streams``."""
         step = period_number() - self.origin - 1
         too_far = F.when(~step.between(0, self.baseline.settings.final_step), "outside the horizon")

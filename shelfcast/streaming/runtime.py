@@ -6,39 +6,72 @@ it. No job uses a watermark: a report counts however late it comes, and only onc
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.sources.location import Location
+from shelfcast.sources.workspace import scratch_scope
 
-SALTS = 64
+# The ids of all reports stay in the state store, so it must not live on the heap.
+STATE_STORE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+class Sink(NamedTuple):
+    """A stream's writer that has not been started, and the session that it belongs to."""
+
+    spark: SparkSession
+    writer: DataStreamWriter
 
 
 def without_redeliveries(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """The first row of each key.
+    """The first row of each key. The state store keeps one row per key."""
+    return thin_copies(stream, keys).dropDuplicates(keys)
+
 
-    Copies are thinned out under a salt first, so that a key which floods the stream is spread
-    over many tasks and at most ``SALTS`` of its copies meet in one.
+def thin_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key from each Arrow batch, without any shuffle or state.
+
+    A key that floods the input is so reduced ten-thousandfold by the tasks that read it.
     """
-    salted = stream.withColumn("_salt", (F.rand() * SALTS).cast("int"))
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(keys)
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(groups["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(firsts, rows.schema)
 
 
 def each_batch(
     stream: DataFrame, checkpoint: Location, handle: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
+) -> Sink:
     """A sink that hands over each batch's new or changed rows, and the batch's number.
 
-    After a stop the last batch comes again, so ``handle`` must be safe to repeat.
+    After a stop the last batch comes again, so ``handle`` must be safe to repeat. Whatever
+    intermediate results it makes are freed when the batch ends.
     """
+
+    def handle_and_clean_up(rows: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            handle(rows, batch)
+
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint.path)
-    return writer.foreachBatch(handle)
+    return Sink(stream.sparkSession, writer.foreachBatch(handle_and_clean_up))
 
 
-def run_streams(writers: Sequence[DataStreamWriter], interval: str | None = None) -> None:
+def run_streams(sinks: Sequence[Sink], interval: str | None = None) -> None:
     """Run a job's sinks until they have caught up, or for good with an interval like "5 minutes".
 
     If one of them fails, the others are stopped and its error is raised.
@@ -46,10 +79,24 @@ def run_streams(writers: Sequence[DataStreamWriter], interval: str | None = None
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     running = []
     try:
-        for writer in writers:
-            running.append(writer.trigger(**trigger).start())
+        for sink in sinks:
+            with _state_store_defaults(sink.spark):
+                running.append(sink.writer.trigger(**trigger).start())
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in running:
             query.stop()
+
+
+@contextmanager
+def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend a session the ``STATE_STORE_OPTIONS`` that it has not set itself."""
+    unset = [name for name in STATE_STORE_OPTIONS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_STORE_OPTIONS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
