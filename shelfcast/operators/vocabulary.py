@@ -8,34 +8,60 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CODE, ITEM, KEY
 from shelfcast.functions.sql import rewrite
-from shelfcast.functions.values import finite
 from shelfcast.operators.ranking import with_position
 from shelfcast.settings import Settings
 
 KNOWN = "known"
 
 _DRAWS = 1 << 30
+# The drawn copies of a row are written out by one task for every so many.
+_COPIES_PER_TASK = 100_000
 
 
 def sample_sales(sales: DataFrame, settings: Settings) -> DataFrame:
-    """Draw ``vocabulary_share`` of the rows by a seeded hash of their keys and measures.
+    """Draw ``vocabulary_share`` of the rows; only their keys and measures are returned.
 
-    The draw depends on neither order nor partitioning, so a retried task repeats it.
+    Every row has the same chance. Of a row's copies, that share is drawn, rounded up or down by a
+    seeded hash of their content. The draw so depends on neither order nor partitioning.
     """
-    content = [*KEY, *(finite(measure) for measure in settings.measures)]
-    draw = F.pmod(F.xxhash64(F.lit(settings.seed), *content), _DRAWS)
-    return sales.where(draw < settings.vocabulary_share * _DRAWS)
+    content = [*KEY, *settings.measures]
+    # Grouping alone would not tell 0.0 from -0.0.
+    groups = sales.groupBy(*content, _content_hash(settings).alias("_hash")).agg(
+        F.first(F.struct(*content)).alias("_row"), F.count("*").alias("_copies")
+    )
+    drawn = groups.select("_row", _drawn_copies(settings).alias("_drawn")).where("_drawn > 0")
+    first = F.explode(F.sequence(F.lit(1), "_drawn", F.lit(_COPIES_PER_TASK)))
+    last = F.least("_drawn", F.col("_first") + _COPIES_PER_TASK - 1)
+    partitions = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = drawn.withColumn("_first", first).repartition(partitions, "_row", "_first")
+    return spread.withColumn("_copy", F.explode(F.sequence("_first", last))).select("_row.*")
+
+
+def sampled_keys(sales: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
+    """The distinct values of some key columns in ``sample_sales``, without nulls.
+
+    Most rows are drawn even without copies, and those are merged before the shuffle.
+    """
+    alone = sales.select(*keys, _content_hash(settings).alias("_hash"), F.lit(1).alias("_copies"))
+    undecided = F.when(_drawn_copies(settings) == 0, F.col("_hash")).alias("_hash")
+    groups = alone.groupBy(*keys, undecided).agg(F.count("*").alias("_copies"))
+    drawn = groups.where(F.isnull("_hash") | (_drawn_copies(settings) > 0))
+    return drawn.select(*keys).dropna().distinct()
 
 
 def fit_vocabulary(sales: DataFrame, settings: Settings) -> DataFrame:
-    """Number the items of the row sample from 0, in the order of their names."""
-    names = sample_sales(sales, settings).select(ITEM).dropna().distinct()
-    return with_position(names, [ITEM], CODE)
+    """Number the items of the row sample."""
+    return number_items(sampled_keys(sales, [ITEM], settings))
+
+
+def number_items(items: DataFrame) -> DataFrame:
+    """The vocabulary of distinct items, with codes from 0 in the order of their names."""
+    return with_position(items, [ITEM], CODE)
 
 
 def unknown_code(vocabulary: DataFrame) -> DataFrame:
@@ -63,3 +89,13 @@ def decode(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def mask_unknown(encoded: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn the columns to null for items outside the vocabulary."""
     return rewrite(encoded, f"if({KNOWN}, {{0}}, null)", columns)
+
+
+def _content_hash(settings: Settings) -> Column:
+    """A seeded hash of the row's keys and measures, as text so that nulls keep their places."""
+    return F.xxhash64(F.lit(settings.seed), F.struct(*KEY, *settings.measures).cast("string"))
+
+
+def _drawn_copies(settings: Settings) -> Column:
+    rounding = F.pmod("_hash", _DRAWS) / _DRAWS
+    return F.floor(F.col("_copies") * settings.vocabulary_share + rounding)

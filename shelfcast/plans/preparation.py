@@ -97,7 +97,12 @@ class TrainingSet:
 def filled_features(
     sales: DataFrame, vocabulary: DataFrame, spine: Spine, settings: Settings
 ) -> Imputation:
-    """Build the feature panel and fill its gaps, those of the labels only if so set.
+    """Build the feature panel of raw sales and fill its gaps."""
+    return fill_features(compact_sales_features(sales, vocabulary, spine, settings), spine, settings)
+
+
+def fill_features(compact: DataFrame, spine: Spine, settings: Settings) -> Imputation:
+    """Fill the gaps of ``compact_features``, those of the labels only if so set.
 
     An item has the seasonal terms in all its rows or in none, and they are equal within a period.
     So only the month that they follow from is filled, which halves the width of the work.
@@ -105,7 +110,6 @@ def filled_features(
     columns = [*settings.measures, *settings.relative_columns, *settings.rolling_columns, SEASON]
     if settings.impute_labels:
         columns += settings.label_columns
-    compact = compact_sales_features(sales, vocabulary, spine, settings)
     fitted = fit_imputation(compact, columns, spine)
 
     terms = seasonal_terms(spine.months, SEASON)
@@ -142,7 +146,19 @@ def prepare(
     spine = Spine.of(sales)
     if vocabulary is None:
         vocabulary = fit_vocabulary(sales, settings)
-    imputation = filled_features(sales, vocabulary, spine, settings)
+    compact = compact_sales_features(sales, vocabulary, spine, settings)
+    return prepare_features(compact, vocabulary, spine, settings, origin)
+
+
+def prepare_features(
+    compact: DataFrame,
+    vocabulary: DataFrame,
+    spine: Spine,
+    settings: Settings,
+    origin: int | None = None,
+) -> TrainingSet:
+    """The steps of ``prepare`` that follow once the ``compact_features`` are built."""
+    imputation = fill_features(compact, spine, settings)
     start = spine.context_start(settings.lookback, origin)
     context = imputation.unfilled.where(not_before(start))
     selected = select_features(imputation.filled, settings)
