@@ -5,11 +5,14 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from shelfcast.models.linear import CHAIN_PENALTY
 from shelfcast.sources.small_tables import local_table
 from shelfcast.sources.stored_table import StoredTable
+from shelfcast.sources.workspace import shared_folder
 
 SALES_SCHEMA = "sku_name string, year int, month int, sellin double, sellout double"
 KEY = ["sku_name", "year", "month"]
@@ -61,6 +64,18 @@ def assert_matches_sql(result, data_dir: str, statement: str) -> None:
     assert [c.null_count for c in actual.columns] == [c.null_count for c in expected.columns]
 
 
+def ridge_fit(inputs: pd.DataFrame, labels: pd.Series, chained: int = 0) -> np.ndarray:
+    """NumPy's fit, with a further row for each chained input that pulls it towards 0."""
+    penalties = np.diag(np.sqrt(CHAIN_PENALTY * (inputs**2).sum()))[inputs.shape[1] - chained :]
+    return np.linalg.lstsq(np.vstack([inputs, penalties]), np.append(labels, [0] * chained))[0]
+
+
+def intermediate_folders(spark) -> set[Path]:
+    """The materialized tables and the checkpoints that lie in the shared folder."""
+    shared = Path(shared_folder(spark))
+    return {*shared.glob("shelfcast/stage-*"), *shared.glob("*/rdd-*")}
+
+
 def beats_median(labels: pd.Series, predictions: pd.Series) -> bool:
     """Whether the predictions err less than always predicting the median label."""
     return (labels - predictions).abs().mean() < (labels - labels.median()).abs().mean()

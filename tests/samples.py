@@ -35,7 +35,7 @@ def seasonal_sales(items: int = 30, months: int = 24) -> list[tuple]:
     return rows
 
 
-ECHO_WEIGHTS = {"deep": 1.0, "depthwise": 1.1, "absolute": 0.8}
+ECHO_WEIGHTS = {"deep": 0.9, "depthwise": 1.1, "absolute": 0.8}
 
 
 @dataclass(frozen=True)

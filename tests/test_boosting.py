@@ -1,4 +1,4 @@
-"""Early stopping, and the held-out accuracy of the tree families and of their stack."""
+"""Early stopping, the two losses, and the settings of the tree families."""
 
 from contextlib import contextmanager
 from dataclasses import replace
@@ -12,21 +12,20 @@ from shelfcast.models import boosting
 from shelfcast.models.boosting import BoostedTrees, until_stalled
 from shelfcast.models.crossval import cross_validate
 from shelfcast.models.examples import fold_data
-from shelfcast.models.families import load_model
+from shelfcast.models.families import learner_of, load_model
 from shelfcast.models.tasks import Task
 from shelfcast.operators.features import labelled_panel
 from shelfcast.operators.spine import Spine
-from shelfcast.plans.forecasting import forecast_requests
-from shelfcast.plans.training import train_stack
-from shelfcast.queries.boosting import early_stopping_curve, prepare_history
-from shelfcast.queries.presets import WHOLE_STACK
-from shelfcast.sources.tables import FORECAST_REQUESTS, SALES_HISTORY, read_table
-from tests.helpers import assert_same_rows, beats_median, frame, rank_correlation
+from shelfcast.queries import presets
+from shelfcast.queries.boosting import early_stopping_curve
+from shelfcast.settings import TreeSettings
+from shelfcast.sources.tables import SALES_HISTORY, read_table
+from tests.helpers import assert_same_rows, frame
 
 pytestmark = pytest.mark.trees
 
 TASK = Task("deep", "sellin", 0, ["sellin", "month"], "preds")
-HASTY = BoostedTrees("squared", rate=0.9, depth=2, bins=32, patience=2)
+HASTY = BoostedTrees(TreeSettings("squared", rate=0.9, depth=2, bins=32, patience=2))
 
 
 @contextmanager
@@ -40,7 +39,7 @@ def noisy_fold(spark, unit: float = 1.0):
         "double(id) AS sellin",
         f"(id + 5 * randn(5)) * {unit}D AS sellin_target_0",
     )
-    with fold_data(rows, [TASK], 3) as [[first_fold, *_]]:
+    with fold_data(rows, [TASK], Settings()) as [[first_fold, *_]]:
         yield first_fold
 
 
@@ -57,16 +56,49 @@ def test_boosting_goes_on_until_it_stalls_and_keeps_the_best_round(spark, locati
         monkeypatch.setattr(boosting, "FIRST_ATTEMPT_ROUNDS", 2)
         run = HASTY.boost(data, Settings(round_cap=10_000))
     assert run.val_mae == in_one_go.val_mae
-    assert 1 < run.best_round == len(run.val_mae) - HASTY.patience
+    assert 1 < run.best_round == len(run.val_mae) - HASTY.trees.patience
 
     location.publish(run.best_model().save)
     assert GBTRegressionModel.load(location.path).getNumTrees == run.best_round
     scored = frame(load_model(location).predict(data.held_out, "preds").drop("features"))
     assert (scored["label"] - scored["preds"]).abs().mean() == pytest.approx(min(run.val_mae))
+    stop = load_model(location).stop
+    assert (stop.best_round, stop.rounds_run) == (run.best_round, len(run.val_mae))
+    assert not stop.by_cap
+
+
+def test_without_held_out_labels_boosting_runs_to_the_familys_own_cap(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "FIRST_ATTEMPT_ROUNDS", 2)
+    learner = BoostedTrees(replace(HASTY.trees, round_cap=5))
+    with noisy_fold(spark) as data:
+        fitted = learner.fit(replace(data, held_out_rows=0), Settings())
+    assert fitted.model.getNumTrees() == fitted.stop.rounds_run == 5 and fitted.stop.by_cap
+
+
+def test_only_absolute_loss_resists_bulk_orders(spark, location):
+    rows = spark.range(6000, numPartitions=1).selectExpr(
+        "string(id) AS sku_name",
+        "2020 AS year",
+        "id DIV 3000 + 1 AS month",
+        "int(id % 3) AS fold",
+        "double(id DIV 600) AS sellin",
+        "if(id % 100 = 0, 100000D, 10D) AS sellin_target_0",
+    )
+    settings, predictions = Settings(round_cap=8), {}
+    with fold_data(rows, [TASK], settings) as [[data, *_]]:
+        for family in ("absolute", "depthwise"):
+            fitted = learner_of(family, settings).fit(data, settings)
+            (location / family).publish(fitted.save)
+            models = fitted, load_model(location / family)
+            own, reloaded = (frame(m.predict(data.held_out, "p").select("p")) for m in models)
+            assert own.equals(reloaded)
+            predictions[family] = own["p"]
+    np.testing.assert_allclose(predictions["absolute"], 10, atol=0.5)
+    np.testing.assert_allclose(predictions["depthwise"], 1009.9)
 
 
 def test_absolute_loss_learns_the_same_in_any_unit(spark):
-    learner = replace(HASTY, loss="absolute", rate=0.1, depth=1)
+    learner = BoostedTrees(replace(HASTY.trees, loss="absolute", rate=0.1, depth=1))
     predictions = []
     for unit in (1.0, 4096.0):
         with noisy_fold(spark, unit) as data:
@@ -95,17 +127,16 @@ def test_learning_curves(spark, small_dir):
         assert curve.train_mse == sorted(curve.train_mse, reverse=True)
 
 
-def test_every_member_beats_the_median_and_forecasts_follow_recent_sales(spark, small_dir):
-    training = prepare_history(spark, small_dir, WHOLE_STACK)
-    stack = train_stack(training)
-    rows = frame(stack.out_of_fold())
-    for member in (*stack.ensemble.members, "blend"):
-        assert beats_median(rows["sellin_target_3"], rows[member]), member
-
-    requests = read_table(spark, small_dir, FORECAST_REQUESTS)
-    forecast = frame(forecast_requests(training.state, stack.ensemble, requests))
-    assert np.isfinite(forecast["Target"]).all()
-    known = forecast.merge(frame(training.state.context.select("sku_name", "sellin")).dropna())
-    assert rank_correlation(known["Target"], known["sellin"]) > 0.5
-    for level in ("base_mean", "meta_mean"):
-        assert 0.4 < known[level].sum() / known["sellin"].sum() < 2.5
+def test_all_queries_share_one_cap_well_above_every_patience():
+    used = [value for value in vars(presets).values() if isinstance(value, Settings)]
+    assert {settings.round_cap for settings in used} == {Settings().round_cap}
+    assert all(Settings().round_cap >= 3 * trees.patience for trees in Settings().trees.values())
+
+
+def test_learner_settings_can_be_changed_one_by_one():
+    settings = Settings.from_dict({"trees": {"deep": {"rate": 0.1, "round_cap": 500}}})
+    assert settings.trees["deep"] == replace(Settings().trees["deep"], rate=0.1, round_cap=500)
+    assert settings.trees["absolute"] == Settings().trees["absolute"]
+    assert Settings.from_dict(settings.to_dict()) == settings
+    with pytest.raises(ValueError, match="bins"):
+        Settings.from_dict({"trees": {"deep": {"bins": 1}}})

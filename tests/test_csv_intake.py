@@ -1,13 +1,16 @@
 """Reading real CSV files. The damaged lines are made up for the tests."""
 
+import gzip
 from pathlib import Path
 
+import pytest
+
 from shelfcast.plans.ingestion import CsvIntake
 from shelfcast.queries import ingestion, ingestion_sql
 from shelfcast.sources.csv_lines import read_lines, stream_text
 from shelfcast.streaming.csv_files import CsvLoader
 from shelfcast.streaming.runtime import run_streams
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, intermediate_folders
 
 MEASURES = ("sellin", "sellout")
 HEADER = "sku_name,month,year,sellin,sellout"
@@ -87,3 +90,33 @@ def test_arriving_files_are_loaded_once_across_restarts(spark, tmp_path, locatio
         ("train", "1.csv", 1, 1, 0),
         ("train", "2.csv", 1, 0, 1),
     ]
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_every_file_is_read_or_recorded_as_skipped(spark, tmp_path, location, streamed):
+    inbox = tmp_path / "inbox"
+    for name in ("a.csv", "B.CSV", "c.csv.bak"):
+        write_csv(inbox / "train" / name, [HEADER, f"{name},1,2020,1,1"])
+    (inbox / "train" / "d.csv.gz").write_bytes(gzip.compress(f"{HEADER}\nd,1,2020,1,1".encode()))
+    job = CsvLoader(location, MEASURES)
+
+    if streamed:
+        run_streams(job.sinks(stream_text(spark, str(inbox))))
+    else:
+        job.sales.load(read_lines(spark, str(inbox)))
+
+    assert {row.sku_name for row in job.sales.accepted.read().collect()} == {"a.csv", "B.CSV", "d"}
+    skipped = job.sales.quarantine.read().select("file_name", "reason").collect()
+    assert skipped == [("c.csv.bak", "not a CSV file")]
+
+
+def test_batches_leave_nothing_staged_and_repeat_no_line_id(spark, tmp_path, location):
+    for number in range(5):
+        write_csv(tmp_path / "inbox" / "train" / f"{number}.csv", [HEADER, "a,1,2020,1,1"])
+    job, before = CsvLoader(location, MEASURES), intermediate_folders(spark)
+
+    run_streams(job.sinks(stream_text(spark, str(tmp_path / "inbox"), files_per_batch=1)))
+
+    assert job.sales.accepted.version() == 4
+    assert intermediate_folders(spark) <= before
+    assert job.sales.accepted.read().select("line_id").distinct().count() == 5

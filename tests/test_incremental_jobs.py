@@ -29,13 +29,15 @@ from shelfcast.streaming.reports import (
     ForecastErrorTracker,
     NewItemWatch,
     PanelUpsert,
+    first_deliveries,
 )
 from shelfcast.streaming.requests import RequestScoring
-from shelfcast.streaming.runtime import run_streams
+from shelfcast.streaming.runtime import run_streams, thin_copies
 from tests.helpers import (
     SALES_SCHEMA,
     assert_matches_sql,
     assert_same_rows,
+    period,
     run_sql,
     sales_table,
     stopping_at,
@@ -111,10 +113,45 @@ def test_a_refresh_rewrites_only_the_periods_in_reach(spark, location, lookback)
     assert Spine.of(store.context.read()).periods == latest
 
 
+def test_a_feed_opens_only_the_periods_in_its_reach(spark, location):
+    settings = Settings(windows=(2, 3), horizon=2)
+    history = sales_table(spark, seasonal_sales(items=4, months=24))
+    store = FeatureStore(location, history, fit_vocabulary(history, settings), settings)
+    store.start()
+    schema, fed = f"report_id bigint, {SALES_SCHEMA}", period(2021, 11)
+    store.refresh(local_table(spark, [(1, "item01", 2020, 2, 7, 7)], schema))
+    # The files out of reach are deliberately corrupted, so that opening one would fail.
+    files = Path(location.path).glob("*/*/period=*/*.parquet")
+    far = [file for file in files if abs(int(file.parent.name.split("=")[1]) - fed) > 4]
+    assert {file.parents[2].name for file in far} == {"panel", "journal", "features"}
+    for file in far:
+        file.write_text("corrupted")
+
+    store.refresh(local_table(spark, [(2, "newcomer", 2021, 11, 5, 6)], schema))
+
+    assert store.features.read(periods=[fed]).where("sku_name = 'newcomer'").count() == 1
+
+
+def test_the_state_store_holds_one_row_per_report(spark, awkward_dir, tmp_path):
+    reports = first_deliveries(stream_table(spark, awkward_dir, SALES_FEED))
+    writer = reports.writeStream.format("noop").option("checkpointLocation", str(tmp_path))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    distinct = run_sql(awkward_dir, f"SELECT DISTINCT report_id FROM sales_feed WHERE {VALID}")
+    assert [store.numRowsTotal for store in query.lastProgress.stateOperators] == [len(distinct)]
+
+
+def test_a_flooding_key_is_thinned_before_any_shuffle(spark):
+    flood = spark.range(200_000, numPartitions=4).selectExpr("if(id % 100 = 0, id, -1) AS key")
+    counts = dict(thin_copies(flood, ["key"]).groupBy("key").count().collect())
+    assert len(counts) == 2001 and counts[-1] == 20
+
+
 def test_the_streamed_panel_survives_a_stop(awkward_dir, location, run_with_a_stop):
     job = PanelUpsert(location, SETTINGS.measures)
     run_with_a_stop(job, SALES_FEED, job.panel)
     assert_matches_sql(job.panel.read(), awkward_dir, updates_sql.FEED_PANEL)
+    assert "RocksDB" in Path(job.checkpoints.path, "panel", "offsets", "0").read_text()
     assert job.quarantine.read().count() == 5
 
 
@@ -128,6 +165,7 @@ def test_the_streamed_context_survives_a_stop(awkward_dir, history, location, ru
     job = ContextRefresh(location, history, SETTINGS)
     run_with_a_stop(job, SALES_FEED, job.report_totals)
     assert_matches_sql(job.context.read(), awkward_dir, updates_sql.LATEST_ITEM_STATES)
+    assert job.history_totals.read().groupBy("sku_name").count().where("count > 9").isEmpty()
 
 
 def test_the_error_tracker_survives_a_stop(spark, awkward_dir, history, location, run_with_a_stop):

@@ -10,7 +10,7 @@ from shelfcast.models.linear import fit_least_squares
 from shelfcast.queries import features_sql, linear, updates, updates_sql, validation_sql
 from shelfcast.queries.common_sql import LABELS, VALID
 from shelfcast.sources.small_tables import local_table
-from tests.helpers import KEY, assert_same_rows, frame, run_sql
+from tests.helpers import KEY, assert_same_rows, beats_median, frame, ridge_fit, run_sql
 
 MEASURES = ["sellin", "sellout"]
 INPUTS = ["month", "year", *MEASURES]
@@ -116,12 +116,25 @@ def test_chained_out_of_fold_predictions(spark, data_dir):
     rows = brute_force(data_dir).rows.copy()
     for measure, step in TARGETS:
         inputs = INPUTS + [f"{measure}_preds_{earlier}" for earlier in range(step)]
-        own_fits = fold_fits(rows, inputs, f"{measure}_target_{step}")[rows["fold"]]
-        rows[f"{measure}_preds_{step}"] = (rows[inputs] * own_fits).sum(axis=1)
+        outside = [rows[rows["fold"] != fold] for fold in range(3)]
+        fits = np.array([ridge_fit(t[inputs], t[f"{measure}_target_{step}"], step) for t in outside])
+        rows[f"{measure}_preds_{step}"] = (rows[inputs] * fits[rows["fold"]]).sum(axis=1)
     expected = rows.drop(columns=MEASURES + LABELS)
     assert_same_rows(linear.linear_chained_horizons(spark, data_dir), expected, TOLERANCE)
 
 
+@pytest.mark.parametrize("folder", ["medium_dir", "large_dir"])
+def test_every_chained_step_is_about_as_good_as_the_direct_one(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    chained = frame(linear.linear_chained_horizons(spark, data_dir))
+    rows = brute_force(data_dir).rows.merge(chained, on=KEY, suffixes=("_direct", ""))
+    for measure, step in TARGETS:
+        labels, name = rows[f"{measure}_target_{step}"], f"{measure}_preds_{step}"
+        assert beats_median(labels, rows[name])
+        own, direct = ((labels - rows[column]).abs().mean() for column in (name, f"{name}_direct"))
+        assert own < 1.02 * direct
+
+
 def test_forecasts_of_all_steps(spark, data_dir):
     truth = brute_force(data_dir)
     rows = truth.filler.inputs_at(truth.requests, truth.origin)

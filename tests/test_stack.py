@@ -10,18 +10,29 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import Settings, cli
+from shelfcast.functions.periods import not_after
 from shelfcast.models.crossval import cross_validate
 from shelfcast.models.tasks import horizon_stages
 from shelfcast.operators.features import labelled_panel
+from shelfcast.operators.panel import collapse
 from shelfcast.operators.spine import Spine
-from shelfcast.plans.backtest import ensemble_forecaster, walk_forward
+from shelfcast.plans.backtest import ensemble_forecaster, linear_forecaster, walk_forward
 from shelfcast.plans.end_to_end import forecast_from_csv
 from shelfcast.queries import boosting, ensemble, features_sql, imputation_sql, linear_sql
+from shelfcast.queries.presets import WITH_INVENTORY
 from shelfcast.queries.validation_sql import PERIOD_FOLDS, WINDOW_ITEM_COUNTS
 from shelfcast.sources.forecast_csv import read_forecast
 from shelfcast.sources.location import Location
 from shelfcast.sources.stored_table import StoredTable
-from tests.helpers import KEY, assert_same_rows, frame, run_sql, sales_table
+from tests.helpers import (
+    KEY,
+    assert_same_rows,
+    frame,
+    intermediate_folders,
+    ridge_fit,
+    run_sql,
+    sales_table,
+)
 from tests.samples import ECHO_WEIGHTS, Echo, seasonal_sales
 
 SMALL_STACK = Settings(horizon=2, folds=2, components=2)
@@ -65,7 +76,9 @@ def test_rows_are_scored_by_models_that_never_saw_their_fold(spark, chained):
     sales, settings = sales_table(spark, seasonal_sales()), Settings(horizon=2)
     panel = labelled_panel(sales, Spine.of(sales), settings)
     stages = horizon_stages("linear", ["sellin"], ["month", "sellout"], 2, chained)
+    before = intermediate_folders(spark)
     validation = cross_validate(panel, stages, settings)
+    assert len(intermediate_folders(spark) - before) == 1
 
     rows = frame(validation.rows)
     forecast = frame(validation.models.forecast(panel))
@@ -74,18 +87,22 @@ def test_rows_are_scored_by_models_that_never_saw_their_fold(spark, chained):
         label, output, fits = f"sellin_target_{step}", f"sellin_preds_{step}", []
         for fold, held_out in rows.groupby("fold"):
             train = rows[rows["fold"] != fold].dropna(subset=label)
-            fits.append(np.linalg.lstsq(train[inputs], train[label])[0])
+            fits.append(ridge_fit(train[inputs], train[label], chained=len(inputs) - 2))
             np.testing.assert_allclose(held_out[output], held_out[inputs] @ fits[-1], rtol=1e-6)
         mean_fit = np.mean(fits, axis=0)
         np.testing.assert_allclose(forecast[output], forecast[inputs] @ mean_fit, rtol=1e-6)
 
 
-def test_a_fold_with_nothing_to_learn_from_predicts_zero(spark):
-    sales, settings = sales_table(spark, seasonal_sales(items=3, months=2)), Settings(round_cap=2)
-    panel = labelled_panel(sales, Spine.of(sales), settings)
+def test_a_fold_with_nothing_to_learn_from_has_no_say_in_the_forecast(spark):
+    sales = sales_table(spark, [(item, 2020, month, 90, 5) for item in "abc" for month in (1, 2)])
+    panel, settings = labelled_panel(sales, Spine.of(sales), Settings()), Settings(round_cap=2)
     stages = horizon_stages("depthwise", ["sellin"], ["sellout"], 1)
-    rows = frame(cross_validate(panel, stages, settings).rows)
-    assert ((rows["sellin_preds_0"] == 0) == (rows["month"] == 1)).all()
+    validation = cross_validate(panel, stages, settings)
+    rows = frame(validation.rows)
+    assert (rows["sellin_preds_0"].isna() == (rows["month"] == 1)).all()
+    assert set(frame(validation.models.forecast(panel))["sellin_preds_0"]) == {90}
+    with pytest.raises(ValueError, match="no row has the label sellin_target_0"):
+        cross_validate(panel.where("month = 2"), stages, settings)
 
 
 def test_training_blends_nine_members(spark, awkward_dir, fits, training_rows):
@@ -97,9 +114,15 @@ def test_training_blends_nine_members(spark, awkward_dir, fits, training_rows):
     assert not any("target" in name for data in fits for name in data.task.inputs)
 
 
-def test_with_inventory_meta_learners_see_three_measures(spark, awkward_dir, fits, training_rows):
-    result = ensemble.inventory_ensemble(spark, awkward_dir)
-    assert_part_of(result.drop("meta_mean", "blend"), training_rows)
+def test_with_inventory_meta_learners_see_three_measures(
+    spark, awkward_dir, fits, training_rows, monkeypatch
+):
+    training = boosting.prepare_history(spark, awkward_dir, WITH_INVENTORY)
+    prepared = {(spark, awkward_dir, WITH_INVENTORY): training}
+    monkeypatch.setattr(ensemble, "prepare_history", lambda *arguments: prepared[arguments])
+    leftovers = frame(training.rows.select(*KEY, "leftover_inventory"))
+    expected = echoed_members(training_rows.merge(leftovers), cause="leftover_inventory")
+    assert_part_of(ensemble.inventory_ensemble(spark, awkward_dir), expected)
     assert len(fits) == 162
     causes = [name.split("_", 1)[1] for name in fits[-1].task.inputs]
     assert causes == ["sellout_preds_3", "onhand_inventory_preds_3", "leftover_inventory_preds_3"]
@@ -155,9 +178,14 @@ def test_cold_start_errors_count_only_real_labels(spark, awkward_dir, fits, trai
 
 
 def test_a_chain_is_reported_step_by_step(spark, awkward_dir, fits, training_rows):
-    rows = training_rows.assign(preds=training_rows["sellin"])
+    rows, weight = training_rows, ECHO_WEIGHTS["deep"]
     expected = pd.concat(
-        rows.assign(time_step=h, chained_inputs=h, sellin_target=rows[f"sellin_target_{h}"])
+        rows.assign(
+            time_step=h,
+            chained_inputs=h,
+            sellin_target=rows[f"sellin_target_{h}"],
+            preds=rows["sellin"] * weight ** (h + 1),
+        )
         for h in range(4)
     )
     assert_part_of(boosting.fit_chained_horizons(spark, awkward_dir), expected)
@@ -166,6 +194,8 @@ def test_a_chain_is_reported_step_by_step(spark, awkward_dir, fits, training_row
 def test_chained_forecasts_are_dated_month_by_month(spark, awkward_dir, fits, scoring_rows):
     rows = scoring_rows.rename(columns={"sellin": "sellin_preds", "sellout": "sellout_preds"})
     expected = pd.concat(rows.assign(time_step=h, month=7 + h) for h in range(4))
+    for name in ("sellin_preds", "sellout_preds"):
+        expected[name] *= ECHO_WEIGHTS["deep"] ** (expected["time_step"] + 1)
     assert_part_of(boosting.forecast_chained_horizons(spark, awkward_dir), expected)
 
 
@@ -202,13 +232,14 @@ def test_the_backtest_cannot_see_past_its_origin(spark, fits):
     sales, forecasts = sales_table(spark, seasonal_sales(items=5, months=8)), []
 
     def recording(*arguments):
-        forecasts.append(ensemble_forecaster(*arguments))
-        return forecasts[-1]
+        forecast = ensemble_forecaster(*arguments)
+        forecasts.append(frame(forecast.rows))
+        return forecast
 
     boom = {m: F.expr(f"if(month > 5, {m} * 1000, {m})") for m in SMALL_STACK.measures}
     tables = sales, sales.withColumns(boom)
     calm, wild = (walk_forward(table, recording, SMALL_STACK).first() for table in tables)
-    assert_same_rows(*(forecast.rows for forecast in forecasts))
+    assert_same_rows(*forecasts)
     assert wild.blended_mae == pytest.approx(calm.blended_mae)
     assert wild.Walk_forward_mae > 100 * calm.Walk_forward_mae
     reported = {(item, month) for item, _, month, _, _ in sales.collect() if month <= 5}
@@ -216,6 +247,21 @@ def test_the_backtest_cannot_see_past_its_origin(spark, fits):
     assert fits[-1].train_rows + fits[-1].held_out_rows == len(labelled)
 
 
+def test_backtest_splits_share_one_collapsed_panel_and_leave_nothing_behind(spark, awkward_dir):
+    before, held = intermediate_folders(spark), []
+
+    def watching(past, items, origin, settings):
+        held.append(intermediate_folders(spark) - before)
+        assert not any("sku_history" in file for t in (past.panel, items) for file in t.inputFiles())
+        assert_same_rows(past.panel, collapse(sales.where(not_after(origin)), settings.measures))
+        return linear_forecaster(past, items, origin, settings)
+
+    sales = spark.read.parquet(f"{awkward_dir}/sku_history.parquet")
+    report = walk_forward(sales, watching, Settings(), parallel_splits=1)
+    assert report.count() == 2 and held[0] == held[1] and len(held[0]) == 1
+    assert len(intermediate_folders(spark) - before) == 1
+
+
 def test_a_stopped_run_resumes_with_the_models_it_lacks(spark, tmp_path, fits, monkeypatch):
     sales = pd.DataFrame(seasonal_sales(items=4, months=12), columns=[*KEY, "sellin", "sellout"])
     requests = pd.DataFrame({"sku_name": ["item01", "unheard of"], "month": 1, "year": 2021})
@@ -246,11 +292,59 @@ def test_a_stopped_run_resumes_with_the_models_it_lacks(spark, tmp_path, fits, m
     written = read_forecast(Location(spark, str(published)))
     assert_same_rows(written, forecast.select("Item_ID", "Target"))
 
-    requests.to_csv(tmp_path / "in" / "test" / "more.csv", index=False)
-    with pytest.raises(ValueError, match="other input"):
+    requests.assign(sku_name="item02").to_csv(tmp_path / "in" / "test" / "more.csv", index=False)
+    assert forecast_from_csv(spark, *folders, SMALL_STACK).count() == 3
+    assert len(fits) == 36 and len(list(Path(folders[1]).iterdir())) == 2
+
+    faster = Settings.from_dict({**SMALL_STACK.to_dict(), "trees": {"deep": {"rate": 0.5}}})
+    with pytest.raises(ValueError, match="other input files or settings"):
+        forecast_from_csv(spark, *folders, faster)
+    sales.to_csv(tmp_path / "in" / "train" / "more.csv", index=False)
+    with pytest.raises(ValueError, match="other input files or settings"):
         forecast_from_csv(spark, *folders, SMALL_STACK)
 
 
+def test_each_request_file_is_answered_from_its_own_origin(spark, tmp_path, fits, monkeypatch):
+    sales = pd.DataFrame(seasonal_sales(items=4, months=12), columns=[*KEY, "sellin", "sellout"])
+    files = {
+        "train/sales.csv": sales.to_csv(index=False),
+        "test/a.csv": "sku_name,month,year\nitem01,3,2021\nitem01,1,2021\nnew,2,2021\nbad,13,2020",
+        "test/b c.csv": "year,month,sku_name\n2021,1,item01",
+        "test/late.csv": "sku_name,month,year\nitem01,6,2021",
+        "test/past.csv": "sku_name,month,year\nitem01,12,2020",
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(content)
+    workspace = Location(spark, str(tmp_path / "work"))
+    monkeypatch.setattr(ensemble, "new_workspace", lambda *_: workspace)
+
+    answers = frame(ensemble.score_request_files(spark, str(tmp_path)))
+
+    answers = answers.sort_values(["file_name", "sku_name"])
+    assert list(answers.drop(columns=["sku_name", "Target"]).itertuples(index=False)) == [
+        ("a.csv", "item01_4_2021", False),
+        ("a.csv", "new_4_2021", True),
+        ("b c.csv", "item01_4_2021", False),
+        ("late.csv", "item01_9_2021", True),
+        ("past.csv", "item01_3_2021", True),
+    ]
+    own = sales.query("sku_name == 'item01'")[["sellin", "sellout"]]
+    latest, usual = echoed_members(pd.DataFrame([own.iloc[-1], own.median()]))["Target"]
+    np.testing.assert_allclose(answers["Target"].iloc[[0, 2, 3, 4]], [latest] * 2 + [usual] * 2)
+    assert len(list(tmp_path.glob("work/output/forecast_blended_*.csv"))) == 4
+    rejected = StoredTable(workspace / "output" / "rejected_lines").read().first()
+    assert (rejected.file_name, rejected.line_no, rejected.reason) == ("a.csv", 5, "unusable month")
+
+    (tmp_path / "train" / "sales.csv").write_text("")
+    folders = ["--models", (workspace / "model").path, "--output", str(tmp_path / "again")]
+    cli.main(["answer", "--csv", str(tmp_path / "test" / "a.csv"), *folders])
+    [published] = tmp_path.glob("again/forecast_blended_*_for_a.csv.csv")
+    expected = answers.query("file_name == 'a.csv'")[["Item_ID", "Target"]]
+    assert_same_rows(read_forecast(Location(spark, str(published))), expected)
+    assert len(fits) == 90
+
+
 def test_the_command_line_trains_and_then_forecasts(spark, awkward_dir, tmp_path, fits):
     models = ["--models", str(tmp_path / "model")]
     settings = ["--settings", json.dumps(SMALL_STACK.to_dict())]
