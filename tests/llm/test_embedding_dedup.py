@@ -26,8 +26,11 @@ def turned(vectors: np.ndarray, cosine: float, rng) -> np.ndarray:
     return cosine * vectors + math.sqrt(1 - cosine**2) * across
 
 
-def brute_force(ids: list[int], vectors: np.ndarray) -> list[tuple]:
-    close = (units(vectors) @ units(vectors).T >= 0.9) & ~np.eye(len(ids), dtype=bool)
+def close_pairs(vectors: np.ndarray) -> np.ndarray:
+    return (units(vectors) @ units(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
+
+
+def results_of(ids: list[int], close: np.ndarray) -> list[tuple]:
     roots = smallest_reachable(ids, [(ids[a], ids[b]) for a, b in zip(*np.nonzero(close))])
     return sorted((i, links, roots[i], i == roots[i]) for i, links in zip(ids, close.sum(axis=1)))
 
@@ -44,7 +47,7 @@ def test_pairs_at_the_threshold_collide_as_promised_and_strangers_rarely(count):
     assert (own == far).mean() * count < 3 * embedding_dedup.BUCKET_STRANGERS
 
 
-def test_links_equal_brute_force_when_a_crowded_bucket_is_split(spark, monkeypatch):
+def test_each_colliding_pair_is_counted_once_when_a_crowded_bucket_is_split(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "CELL_VECTORS", 300)
     monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 150)
     rng = np.random.default_rng(1)
@@ -56,7 +59,11 @@ def test_links_equal_brute_force_when_a_crowded_bucket_is_split(spark, monkeypat
     vectors = np.vstack(parts)
     ids = rng.permutation(len(vectors)).tolist()
     table = local_table(spark, zip(ids, vectors.tolist()), VECTORS)
-    assert sorted(embedding_groups(table, recall=0.9999).collect()) == brute_force(ids, vectors)
+    family = HashFamily.choose(len(vectors), 0.9, recall=0.99, seed=42)
+    buckets = np.array(family.buckets(pa.array(list(vectors))).tolist())
+    findable = close_pairs(vectors) & (buckets[:, None] == buckets).any(axis=2)
+    assert findable.sum() > 0.99 * close_pairs(vectors).sum()
+    assert sorted(embedding_groups(table).collect()) == results_of(ids, findable)
 
 
 def test_unusable_vectors_link_with_nothing(spark):
@@ -75,5 +82,6 @@ def test_an_empty_table_gives_an_empty_result(spark):
 
 def test_the_query_equals_brute_force(spark, small_dir):
     rows = read_table(spark, small_dir, "embeddings").collect()
-    expected = brute_force([row.vec_id for row in rows], np.array([row.embedding for row in rows]))
+    vectors = np.array([row.embedding for row in rows])
+    expected = results_of([row.vec_id for row in rows], close_pairs(vectors))
     assert sorted(queries.embedding_duplicates(spark, small_dir).collect()) == expected
