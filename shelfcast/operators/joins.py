@@ -16,10 +16,15 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
-def broadcast_if_small(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table that has been computed is at most ``BROADCAST_BYTES`` large."""
+    return measured_bytes(rows) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute and measure one side of a join. Unless it is small, the join will shuffle."""
     rows = materialize(rows)
-    return F.broadcast(rows) if measured_bytes(rows) <= broadcast_bytes else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def join_lookup(
