@@ -14,7 +14,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import join_lookup
+from shelfcast.llm.hot_groups import join_by_key
 from shelfcast.sources.workspace import materialize
 
 # Common public suffixes of more than one label. Callers can pass a complete list instead.
@@ -59,17 +59,17 @@ def host_reputation(
     levels = []
     for depth in range(1, len(_LEVELS)):
         strength = prior_strength(nodes, _LEVELS[depth])
-        levels.append((nodes, _LEVELS[depth], strength))
+        levels.append((nodes, _LEVELS[depth - 1], _LEVELS[depth], strength))
         nodes = materialize(_pooled(nodes, _LEVELS[depth:], strength))
 
     posterior = nodes.withColumn("bad_rate", (F.col("y") + 0.5) / (F.col("n") + 1))
-    for nodes, parent, strength in reversed(levels):
+    for nodes, own, parent, strength in reversed(levels):
         priors = posterior.select(parent, F.col("bad_rate").alias("prior"))
         weight = strength + F.col("n")
         mean = (strength * F.col("prior") + F.col("y")) / weight
         deviation = F.sqrt(mean * (1 - mean) / (weight + 1))
         bound = F.greatest(mean - NormalDist().inv_cdf(confidence) * deviation, F.lit(0.0))
-        posterior = join_lookup(nodes, priors, [parent]).withColumns(
+        posterior = join_by_key(nodes, priors, parent, spread_by=own).withColumns(
             {"bad_rate": mean, "bad_rate_bound": bound}
         )
     labelled = F.col("n").cast("bigint").alias("labelled")

@@ -1,4 +1,4 @@
-"""Keeping large groups of copies, and crowded hash cells, from landing in one task."""
+"""Keeping frequent keys, large groups of copies and crowded hash cells from landing in one task."""
 
 from __future__ import annotations
 
@@ -8,16 +8,39 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import NODE
-from shelfcast.operators.joins import broadcast_if_small
+from shelfcast.operators.joins import broadcast_if_small, fits_broadcast
+from shelfcast.sources.workspace import materialize
 
 COPIES = "copies"
 SALTS = "salts"
 SIDE = "side"
 CROSSWISE = "crosswise"
 
+# A key is hot if it has more than one in so many rows, so there are fewer such keys than that.
+MAX_HOT_KEYS = 2048
+
 _SALT_COUNT = 4096
 
 
+def join_by_key(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
+    """Left-join a lookup with one row per key, which may be about as large as the rows.
+
+    A small lookup is broadcast. Otherwise the keys are counted, and only the hot ones are salted,
+    by the column ``spread_by``. Null counts as a key.
+    """
+    lookup = materialize(lookup)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, "left")
+    counts = materialize(rows.groupBy(F.xxhash64(key).alias("hot_hash")).count())
+    total = counts.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    hot = F.broadcast(counts.where(F.col("count") > total / MAX_HOT_KEYS).drop("count"))
+    left, right = (t.join(hot, F.xxhash64(key) == F.col("hot_hash"), "left") for t in (rows, lookup))
+    last_salt = F.when(F.col("hot_hash").isNull(), 0).otherwise(_SALT_COUNT - 1)
+    salted = left.select(*rows.columns, F.least(_salt(spread_by), last_salt).alias("salt"))
+    copies = right.select(*lookup.columns, F.explode(F.sequence(F.lit(0), last_salt)).alias("salt"))
+    return salted.join(copies, [key, "salt"], "left").drop("salt")
+
+
 def copy_classes(rows: DataFrame, id_column: str, key: str, *aggregates: Column) -> DataFrame:
     """One row per key: its smallest id as ``node``, its ``copies``, and the ``salts`` in use."""
     return rows.groupBy(key).agg(
@@ -62,5 +85,5 @@ def in_tiles(entries: DataFrame, cell: Sequence[str], blocks: Column) -> Grouped
     return tiles.repartition(partitions, *tile).groupBy(*tile)
 
 
-def _salt(id_column: str) -> Column:
-    return F.pmod(F.hash(id_column), _SALT_COUNT)
+def _salt(column: Column | str) -> Column:
+    return F.pmod(F.hash(column), _SALT_COUNT)

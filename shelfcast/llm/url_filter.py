@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.host_reputation import COMPOUND_SUFFIXES, host_reputation
-from shelfcast.operators.joins import join_lookup
+from shelfcast.llm.hot_groups import join_by_key
 
 ALLOW, BLOCK = "allow", "block"
 # Rules become one expression, which is meant for a hand-kept list.
@@ -62,7 +62,9 @@ def judge_urls(
     )
     labelled = outcomes.select(url_host(url).alias("host"), "bad")
     reputation = host_reputation(parsed, labelled, confidence, compound_suffixes)
-    rated = join_lookup(parsed, reputation.select("host", "bad_rate", "bad_rate_bound"), ["host"])
+    rates = reputation.select("host", "bad_rate", "bad_rate_bound")
+    # A row's text form spreads even the many rows that one URL, or the null one, may have.
+    rated = join_by_key(parsed, rates, "host", spread_by=F.col("page").cast("string"))
     rule = _longest_rule(rules)
     by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, BLOCK).otherwise(ALLOW)
     added = {

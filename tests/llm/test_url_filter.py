@@ -21,7 +21,7 @@ def outcomes(counts: dict[str, tuple[int, int]], prefix: str = "") -> list[tuple
     return [(prefix + host, page < bad) for host, (bad, n) in counts.items() for page in range(n)]
 
 
-def test_the_longest_rule_decides_and_else_the_reputation(spark):
+def test_the_longest_rule_decides_and_else_the_reputation(spark, either_join):
     expected = {
         "http://Example.COM/en/a?x=/b#c": ("example.com", "/en/a", "example.com/en/", BLOCK),
         "https://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", ALLOW),
