@@ -29,7 +29,7 @@ def sample_sales(sales: DataFrame, settings: Settings) -> DataFrame:
     Every row has the same chance. Of a row's copies, that share is drawn, rounded up or down by a
     seeded hash of their content. The draw so depends on neither order nor partitioning.
     """
-    content = [*KEY, *settings.measures]
+    content = [name for name in sales.columns if name in (*KEY, *settings.measures)]
     # Grouping alone would not tell 0.0 from -0.0.
     groups = sales.groupBy(*content, _content_hash(settings).alias("_hash")).agg(
         F.first(F.struct(*content)).alias("_row"), F.count("*").alias("_copies")
