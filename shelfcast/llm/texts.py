@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +18,7 @@ TEXT = "text"
 
 # Tasks work on this much text at a time, or on one whole text if that is longer.
 SLICE_BYTES = 1 << 20
-MEMO_BYTES = 96 << 20
-_MEMO_ENTRY_BYTES = 160
+MEMO_BYTES = 32 << 20
 
 TextWorker = Callable[[pa.Array], pa.Array]
 
@@ -147,17 +146,21 @@ def numbers_in(strings: pa.Array, vocabulary: pa.Array) -> np.ndarray:
 class Memo:
     """Applies a costly function once per distinct string, remembering up to ``MEMO_BYTES``."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], kind: pa.DataType) -> None:
-        self._compute, self._kind = compute, kind
-        self._known: dict[str, object] = {}
-        self._size = 0
+    def __init__(self, compute: TextWorker) -> None:
+        self._compute = compute
+        self._keys = pa.array([], pa.string())
+        self._values = compute(self._keys)
 
     def __call__(self, strings: pa.Array) -> pa.Array:
-        if self._size > MEMO_BYTES:
-            self._known, self._size = {}, 0
-        known, encoded = self._known, strings.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [string for string in distinct if string not in known]
-        known.update(zip(new, self._compute(new), strict=True))
-        self._size += 2 * sum(map(len, new)) + _MEMO_ENTRY_BYTES * len(new)
-        return pa.array([known[string] for string in distinct], self._kind).take(encoded.indices)
+        if self._keys.nbytes + self._values.nbytes > MEMO_BYTES:
+            self._keys, self._values = self._keys[:0], self._values[:0]
+        encoded, known = strings.dictionary_encode(), len(self._keys)
+        # Looking the many known strings up among the few current ones keeps the hash table small.
+        numbers = numbers_in(self._keys, encoded.dictionary)
+        places = np.full(len(encoded.dictionary), -1)
+        places[numbers[numbers > 0] - 1] = np.flatnonzero(numbers)
+        new = encoded.dictionary.filter(places < 0)
+        places[places < 0] = known + np.arange(len(new))
+        self._keys = pa.concat_arrays([self._keys, new])
+        self._values = pa.concat_arrays([self._values, self._compute(new)])
+        return self._values.take(places).take(encoded.indices)

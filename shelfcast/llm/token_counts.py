@@ -147,13 +147,14 @@ def _text_counter(merges: MergeTable, specials: list[str]) -> TextWorker:
             return split_latin(chunk)
         return [pre_token for pre_token, _ in split_any(chunk)]
 
-    def count_chunks(chunks: list[str]) -> list[int]:
-        split = pa.array([pre_tokens(chunk) for chunk in chunks], pa.list_(pa.string()))
+    def count_chunks(chunks: pa.Array) -> pa.Array:
+        strings = chunks.to_numpy(zero_copy_only=False)
+        split = pa.array([pre_tokens(chunk) for chunk in strings], pa.list_(pa.string()))
         distinct = split.values.dictionary_encode()
         counts = merges.count(*flat_bytes(distinct.dictionary))
-        return sums(counts[distinct.indices.to_numpy()], split.offsets.to_numpy()).tolist()
+        return pa.array(sums(counts[distinct.indices.to_numpy()], split.offsets.to_numpy()))
 
-    tokens_in = Memo(count_chunks, pa.int64())
+    tokens_in = Memo(count_chunks)
 
     def count_texts(texts: pa.Array) -> pa.Array:
         data, text_starts = flat_bytes(texts)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -52,7 +54,8 @@ _WORDWISE_SPLITTERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Normalising such a word only lower-cases it, and it is one pre-token.
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -92,8 +95,9 @@ class DocumentEncoder:
                 tokenizer = Tokenizer.from_str(self.definition.value)
                 encode_texts = (_ByWord if self.wordwise else _ByText)(tokenizer)
             for run in text_slices(batch[TEXT]):
-                ids, offsets = encode_texts(batch[TEXT][run])
-                ended = np.insert(ids, offsets[1:], self.end_id)
+                lists = encode_texts(batch[TEXT][run])
+                ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+                ended = np.insert(ids, offsets[1:], self.end_id).astype(ID_TYPE, copy=False)
                 yield batch[run], ended, offsets + np.arange(len(offsets))
 
 
@@ -108,41 +112,53 @@ def _is_wordwise(definition: dict) -> bool:
 
 
 class _ByText:
+    """Runs all steps of the tokenizer on every text."""
+
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
+        self._encode = tokenizer.encode
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode
-        ids = [np.array(encode(t, add_special_tokens=False).ids, ID_TYPE) for t in texts.tolist()]
-        return np.concatenate(ids), offsets_of([len(own) for own in ids])
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        strings = texts.to_numpy(zero_copy_only=False)
+        return _id_lists(self._encode(text, add_special_tokens=False).ids for text in strings)
 
 
 class _ByWord:
     """Cuts at white space and between a letter and a comma or full stop; no token spans those."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer, self._model = tokenizer, tokenizer.model
-        self._ids_of = Memo(lambda words: map(self._word_ids, words), pa.large_binary())
+        self._encode_any, self._tokenize = _ByText(tokenizer), tokenizer.model.tokenize
+        self._ids_of = Memo(self._encode_words)
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: pa.Array) -> pa.Array:
         data, text_starts = flat_bytes(texts)
-        kept = non_spaces(data)
+        kept, letters = non_spaces(data), ascii_letters(data)
+        # From U+00C0 to U+00FF, all but the signs for multiplication and division are letters.
+        letters[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
         punctuation = (data == ord(",")) | (data == ord("."))
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = ~kept[:-1] | (ascii_letters(data[:-1]) & punctuation[1:])
+        cut[1:-1] = ~(kept[:-1] & kept[1:]) | (letters[:-1] & punctuation[1:])
         cut[text_starts] = True
-        starts = np.flatnonzero(cut[:-1] & kept)
-        ends = np.flatnonzero(kept & (cut[1:] | np.append(~kept[1:], True))) + 1
-        words = from_flat_bytes(data[kept], offsets_of(ends - starts), pa.string())
-        id_bytes, word_offsets = flat_bytes(self._ids_of(words))
-        offsets = word_offsets[np.searchsorted(starts, text_starts)] // ID_TYPE.itemsize
-        return id_bytes.view(np.uint32).astype(ID_TYPE, copy=False), offsets
-
-    def _word_ids(self, word: str) -> bytes:
-        if _LATIN_WORD.fullmatch(word):
-            # Normalising such a word only lower-cases it, and it is one pre-token.
-            symbols = word.lower().encode().decode("latin-1").translate(BYTE_SYMBOLS)
-            ids = [token.id for token in self._model.tokenize(symbols)]
-        else:
-            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        return array("I", ids).tobytes()
+        starts, ends = np.flatnonzero(kept & cut[:-1]), np.flatnonzero(kept & cut[1:]) + 1
+        ids = self._ids_of(from_flat_bytes(data[kept], offsets_of(ends - starts), pa.string()))
+        text_offsets = ids.offsets.take(np.searchsorted(starts, text_starts))
+        return pa.LargeListArray.from_arrays(text_offsets, ids.values)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        latin = pc.match_substring_regex(words, _LATIN_WORD).to_numpy(zero_copy_only=False)
+        parts = self._encode_any(words.filter(~latin)), self._encode_latin(words.filter(latin))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(latin, kind="stable")))
+
+    def _encode_latin(self, words: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(pc.utf8_lower(words))
+        symbols = codecs.charmap_decode(data.tobytes(), "strict", BYTE_SYMBOLS)[0]
+        pre_tokens = (symbols[start:end] for start, end in pairwise(offsets.tolist()))
+        return _id_lists([token.id for token in own] for own in map(self._tokenize, pre_tokens))
+
+
+def _id_lists(lists: Iterable[list[int]]) -> pa.Array:
+    ids: list[int] = []
+    offsets = [0]
+    for own in lists:
+        ids += own
+        offsets.append(len(ids))
+    return pa.LargeListArray.from_arrays(offsets, pa.array(ids, pa.uint32()))
