@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -94,4 +96,9 @@ def named_entities(names: Sequence[str], kind: str = "name") -> Identifier:
 
 def find_identifiers(text: Column, identifiers: Sequence[Identifier] = IDENTIFIERS) -> Column:
     """All mentions in a text that is not null, by kind and then by start."""
-    return F.concat(*(identifier.mentions(text) for identifier in identifiers))
+    found = F.concat(*(identifier.mentions(text) for identifier in identifiers))
+    if not set(identifiers) <= set(IDENTIFIERS):
+        return found
+    # Searching for single bytes is far cheaper than for any pattern, and clears most texts.
+    possible = reduce(or_, (text.contains(character) for character in "@0123456789"))
+    return F.when(possible, found).otherwise(F.array())

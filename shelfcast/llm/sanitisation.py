@@ -15,18 +15,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.hot_groups import join_by_key
 from shelfcast.llm.identifiers import IDENTIFIERS, WORD_CHARACTER, Identifier, find_identifiers
 from shelfcast.llm.spans import chunks, excerpt, let, matches, replaced, with_reach
 from shelfcast.llm.texts import DOC_ID, TEXT, text_or_empty
-from shelfcast.operators.joins import broadcast_if_small, join_lookup
+from shelfcast.operators.joins import broadcast_if_small, fits_broadcast
 from shelfcast.sources.workspace import materialize, scratch_scope
 
 PII = "pii"
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
+# A term is common if it has more than one in so many of all uses, which bounds their number.
+MAX_COMMON_TERMS = 2_000_000
 
-_WORD = f"{WORD_CHARACTER}++"
-_BETWEEN_WORDS = f"[^{WORD_CHARACTER[1:]}++"
+_WORD = f"{WORD_CHARACTER}+"
+_BETWEEN_WORDS = f"[^{WORD_CHARACTER[1:]}+"
 _STEM_MARK = "*"
 _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 
@@ -62,14 +65,11 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     equal contexts count once. An empty table gives an empty result.
     """
     key = F.struct(DOC_ID, F.xxhash64(TEXT).alias("text_hash")).alias("key")
-    words = F.posexplode(F.regexp_extract_all(text_or_empty(), F.lit(_WORD), 0))
-    uses = docs.select(key, TEXT).select("key", words.alias("place", "word"))
     with scratch_scope() as keep:
-        disclosing = disclosing_terms(docs, policy).select("term", "replacement")
-        judged = join_lookup(uses.withColumn("term", F.lower("word")), disclosing, ["term"])
-        found = judged.where(F.col("replacement").isNotNull()).groupBy("key")
+        found = _disclosing_uses(docs.select(key, TEXT), policy).groupBy("key")
         hits = keep(found.agg(F.collect_set(F.struct("place", "replacement")).alias("hits")))
-    rows = docs.select(key, F.struct("*").alias("row")).join(broadcast_if_small(hits), "key", "left")
+    keyed = docs.select(key, F.struct("*").alias("row"))
+    rows = keyed.join(F.broadcast(hits) if fits_broadcast(hits) else hits, "key", "left")
     spans = let(text_or_empty(f"row.{TEXT}"), lambda text: _spans(text, F.col("hits"), policy))
     return rows.select(F.col("row").withField(PII, spans).alias("row")).select("row.*")
 
@@ -99,13 +99,45 @@ def sanitise(
 
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each lower-case ``term`` that must go, its highest ``disclosure`` and its ``replacement``."""
+    return _exceeding_terms(docs, _document_frequencies(docs, policy), policy)
+
+
+def _disclosing_uses(docs: DataFrame, policy: Policy) -> DataFrame:
+    """The ``key`` of the row, the ``place`` among its words and the ``replacement`` of each use.
+
+    The common terms are judged where they stand, so only uses of rare ones can enter a shuffle.
+    """
+    frequencies = materialize(_document_frequencies(docs, policy))
+    terms = _exceeding_terms(docs, frequencies, policy)
+    disclosing = broadcast_if_small(terms.select(F.xxhash64("term").alias("hash"), "replacement"))
+    all_uses = frequencies.agg(F.zeroifnull(F.sum("frequency"))).first()[0]
+    common = (
+        frequencies.where(F.col("frequency") > all_uses / MAX_COMMON_TERMS)
+        .join(disclosing, "hash", "left")
+        .select("hash", F.struct("replacement").alias("common"))
+    )
+    words = F.posexplode(F.regexp_extract_all(text_or_empty(), F.lit(_WORD), 0))
+    is_rare, settled = F.col("common").isNull(), F.col("common.replacement")
+    return (
+        docs.select("key", words.alias("place", "word"))
+        .withColumn("hash", F.xxhash64(F.lower("word")))
+        .join(F.broadcast(common), "hash", "left")
+        .where(is_rare | settled.isNotNull())
+        .withColumn("hash", F.when(is_rare, F.col("hash")).otherwise(F.xxhash64("key", "place")))
+        .join(disclosing.toDF("hash", "if_rare"), "hash", "left")
+        .select("key", "place", F.coalesce(settled, "if_rare").alias("replacement"))
+        .where(F.col("replacement").isNotNull())
+    )
+
+
+def _exceeding_terms(docs: DataFrame, frequencies: DataFrame, policy: Policy) -> DataFrame:
     total = docs.count()
     joint, frequency, mentions = F.col("joint"), F.col("frequency"), F.col("entity_docs")
     information = F.log(total / mentions)
     disclosure = F.try_divide(F.log(joint / frequency) + information, information)
     exceeding = materialize(
         _co_occurrences(docs, policy)
-        .join(_document_frequencies(docs, policy), F.xxhash64("term") == F.col("term_hash"))
+        .join(frequencies, F.xxhash64("term") == F.col("hash"))
         .where((disclosure >= policy.max_disclosure) & (joint > policy.min_confidence * frequency))
         .groupBy("term")
         .agg(F.max(disclosure).alias("disclosure"))
@@ -114,7 +146,7 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     unsafe_stems = exceeding.where(is_stem).selectExpr("term AS stem", "true AS unsafe")
     terms = exceeding.where(~is_stem).withColumn("stem", _stem(F.col("term"), policy))
     replacement = F.coalesce(F.when(F.col("unsafe").isNull(), F.col("stem")), F.lit(REMOVED))
-    return join_lookup(terms, unsafe_stems, ["stem"]).select(
+    return join_by_key(terms, unsafe_stems, "stem", spread_by="term").select(
         "term", "disclosure", replacement.alias("replacement")
     )
 
@@ -136,7 +168,7 @@ def _terms_and_stems(words: Column, policy: Policy) -> Column:
 def _document_frequencies(docs: DataFrame, policy: Policy) -> DataFrame:
     words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0)
     terms = docs.select(F.explode(_terms_and_stems(words, policy)).alias("term"))
-    return terms.groupBy(F.xxhash64("term").alias("term_hash")).agg(F.count("*").alias("frequency"))
+    return terms.groupBy(F.xxhash64("term").alias("hash")).agg(F.count("*").alias("frequency"))
 
 
 def _co_occurrences(docs: DataFrame, policy: Policy) -> DataFrame:
@@ -160,7 +192,7 @@ def _co_occurrences(docs: DataFrame, policy: Policy) -> DataFrame:
     )
     per_row = beside.groupBy("entity", "term", "row").agg(F.min("context_hash").alias("context"))
     pairs = per_row.groupBy("entity", "term").agg(F.count_distinct("context").alias("joint"))
-    sized = join_lookup(pairs, entities, ["entity"])
+    sized = join_by_key(pairs, entities, "entity", spread_by="term")
     return sized.groupBy("term", "joint").agg(F.min("entity_docs").alias("entity_docs"))
 
 

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm import queries
+from shelfcast.llm import queries, sanitisation
 from shelfcast.llm.identifiers import IDENTIFIERS, find_identifiers, named_entities
 from shelfcast.llm.sanitisation import Policy, disclosing_terms, find_personal_data, sanitise
 from shelfcast.sources.tables import read_table
@@ -89,7 +89,8 @@ def test_disclosure_is_the_share_of_the_entitys_information(spark, rows):
     }
 
 
-def test_sanitising_rewrites_only_what_discloses(spark, rows):
+def test_sanitising_rewrites_only_what_discloses(spark, rows, either_join, monkeypatch):
+    monkeypatch.setattr(sanitisation, "MAX_COMMON_TERMS", 150)
     overlapping = (200, "+4222222222222 Dr. Vex, dr. vex")
     odd = [*enumerate(ODD_TEXTS, start=100), (None, "post Zyxmont"), overlapping, overlapping]
     more_of_ann = [(300 + n, f"{common(n)} Zyxmont ann@post.example") for n in range(12)]
