@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.llm.decontamination import drop_contaminated
-from shelfcast.llm.queries import BENCHMARK, DOCUMENTS, LABELS, packing_plan, trained_tagger
+from shelfcast.llm.queries import BENCHMARK, DOCUMENTS, LABELS, packing_plan, toxicity_model
 from shelfcast.llm.sanitisation import sanitise
 from shelfcast.llm.simhash import drop_near_duplicates
 from shelfcast.llm.toxicity import drop_toxic
@@ -20,8 +20,8 @@ from shelfcast.sources.workspace import release, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a tagger trained on ``labels`` rejects. Null and empty texts stay."""
-    return drop_toxic(docs, trained_tagger(docs, read_table(spark, sf_dir, LABELS)))
+    """Drop the documents that a model trained on ``labels`` rejects. Null and empty texts stay."""
+    return drop_toxic(docs, toxicity_model(docs, read_table(spark, sf_dir, LABELS)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

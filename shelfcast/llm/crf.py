@@ -8,14 +8,13 @@ of a batch follow from a parallel scan, however long its texts are.
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from shelfcast.llm.optimiser import minimise
 from shelfcast.llm.texts import numbers_in
 
 STEM_LETTERS = 5
@@ -23,8 +22,6 @@ STEM_LETTERS = 5
 STEM_PENALTY_FACTOR = 200
 
 _MAX_LOG_ODDS = 30.0
-_MAX_MOVE = 2.0
-_CORRECTIONS = 8
 
 
 @dataclass(frozen=True)
@@ -101,7 +98,7 @@ class Tagger:
             value = posterior.log_partition + weights @ (penalties * weights / 2 - observed)
             return value, expected - observed + penalties * weights
 
-        return replace(blank, weights=_minimise(loss, start, steps))
+        return replace(blank, weights=minimise(loss, start, steps))
 
     def marginals(self, words: pa.Array, offsets: np.ndarray) -> np.ndarray:
         """The probability that each word is inside a span, given its whole sequence."""
@@ -142,38 +139,3 @@ def _scan(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     before = values[1:-1:2]
     values[2::2] = (a[2::2] + b[2::2] * before) / (1 + c[2::2] * before)
     return values
-
-
-def _minimise(
-    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int
-) -> np.ndarray:
-    """Limited-memory BFGS with bounded moves and a halving line search, for a convex loss."""
-    value, gradient = loss(point)
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_CORRECTIONS)
-    for _ in range(steps):
-        move = -_inverse_hessian_times(gradient, history)
-        move /= max(np.abs(move).max() / _MAX_MOVE, 1.0)
-        while (trial := loss(point + move))[0] > value + 1e-4 * (gradient @ move):
-            move /= 2
-        change = trial[1] - gradient
-        if value - trial[0] <= 1e-6 * abs(value) or move @ change <= 0:
-            break
-        history.append((move, change))
-        point, (value, gradient) = point + move, trial
-    return point
-
-
-def _inverse_hessian_times(
-    gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]
-) -> np.ndarray:
-    if not history:
-        return gradient / max(np.linalg.norm(gradient), 1.0)
-    result, factors = gradient.copy(), []
-    for move, change in reversed(history):
-        factors.append(move @ result / (move @ change))
-        result -= factors[-1] * change
-    move, change = history[-1]
-    result *= move @ change / (change @ change)
-    for move, change in history:
-        result += (factors.pop() - change @ result / (move @ change)) * move
-    return result

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.crf import Tagger
 from shelfcast.llm.decontamination import OVERLAP, find_benchmark_overlap
 from shelfcast.llm.embedding_dedup import embedding_groups
 from shelfcast.llm.identifiers import IDENTIFIERS
@@ -18,7 +17,7 @@ from shelfcast.llm.texts import DOC_ID, TEXT
 from shelfcast.llm.token_counts import count_tokens
 from shelfcast.llm.token_files import read_token_files, write_token_files
 from shelfcast.llm.tokenization import ID_TYPE, DocumentEncoder, tokenizer_path
-from shelfcast.llm.toxicity import THRESHOLD, fit_tagger, score_toxicity, tags_from_labels
+from shelfcast.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_on_labels
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.workspace import temporary_workspace
 
@@ -40,15 +39,15 @@ def is_held_out() -> Column:
     return F.crc32(F.col(DOC_ID).cast("string")) % 4 == 2
 
 
-def trained_tagger(docs: DataFrame, labels: DataFrame) -> Tagger:
-    """The toxicity tagger that the labels outside the held-out quarter give."""
-    return fit_tagger(tags_from_labels(docs, labels.where(~is_held_out())))
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The model that the labels outside the held-out quarter give."""
+    return train_on_labels(docs, labels.where(~is_held_out()))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score, whether that rejects it, and its offending spans."""
     docs = _documents(spark, data_dir)
-    scored = score_toxicity(docs, trained_tagger(docs, read_table(spark, data_dir, LABELS)))
+    scored = score_toxicity(docs, toxicity_model(docs, read_table(spark, data_dir, LABELS)))
     return scored.select(
         DOC_ID,
         is_held_out().alias("held_out"),

@@ -1,13 +1,13 @@
 """Toxicity: a conditional random field tags toxic spans, and its marginals score the documents.
 
 The field learns from sequences of tagged words. Where only whole documents are labelled,
-``tags_from_labels`` derives such tags from the words that set the toxic documents apart. Training
+``train_on_labels`` derives such tags from the words that set the toxic documents apart. Training
 reads bounded samples; scoring reads every word of every document and shuffles nothing.
 """
 
 from __future__ import annotations
 
-import math
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -17,21 +17,32 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.crf import Tagger
+from shelfcast.llm.crf import STEM_LETTERS, Tagger
+from shelfcast.llm.optimiser import minimise
 from shelfcast.llm.ragged import lists_by_owner, offsets_of, owners_of, struct_of
-from shelfcast.llm.texts import DOC_ID, TEXT, Words, numbers_in, text_function, unpunctuated
-from shelfcast.sources.workspace import materialize
+from shelfcast.llm.texts import (
+    DOC_ID,
+    TEXT,
+    Words,
+    non_spaces,
+    numbers_in,
+    text_function,
+    unpunctuated,
+)
+from shelfcast.sources.workspace import materialize, scratch_scope
 
 TOXIC = "toxic"
 THRESHOLD = 0.3
 
 # A cue is a word of whose documents at least this share is toxic.
-CUE_PRECISION = 0.8
+CUE_PRECISION = 0.65
 # A toxic document with more distinct words than this says that much less about each of them.
 FULL_EVIDENCE_WORDS = 300
 # How many cues to expect before seeing the data, and the least posterior that is worth a tag.
 EXPECTED_CUES = 30
 MIN_CUE_PROBABILITY = 0.05
+# The prior odds of a word that shares its stem with a likely cue.
+RELATIVE_ODDS = 0.03
 MAX_CUES = 100_000
 SEQUENCE_WORDS = 24
 
@@ -40,33 +51,41 @@ _SIGNATURE_SEEDS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB1
 _RESULT_SCHEMA = "score double, spans array<struct<start: int, end: int, score: double>>"
 
 
-def tags_from_labels(docs: DataFrame, labels: DataFrame, max_documents: int = 40_000) -> DataFrame:
-    """Sequences of ``words`` with ``tags``, from documents whose ``toxic`` label is 0 or 1.
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A tagger, and how far to trust what it tags.
+
+    A document's score is its highest marginal, so length alone never makes it toxic. ``trust``
+    holds the weights of a logistic factor on that, from the sum of its marginals and its length:
+    where the labels say so, one doubtful word in a long text counts for little.
+    """
+
+    tagger: Tagger
+    trust: np.ndarray | None = None
+
+    def scores(self, marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The score of each document between the offsets."""
+        peaks, evidence = _pooled(marginals, offsets)
+        return peaks if self.trust is None else (peaks * _logistic(evidence @ self.trust)).round(9)
+
+
+def train_on_labels(docs: DataFrame, labels: DataFrame, max_documents: int = 40_000) -> ToxicityModel:
+    """Learn from the documents whose ``toxic`` label is 0 or 1.
 
     In a toxic document a word's tag is the probability that it is a cue; in a clean one all tags
     are 0. Toxic documents without a cue say nothing about their words and are left out. Copies
     count once, so that a much-copied document cannot turn its ordinary words into cues. Labels
-    without an id or a value are ignored, and of conflicting ones the toxic one holds.
+    without an id or a value are ignored, and of conflicting ones the toxic one holds. Without any
+    cue, the model scores everything as clean.
 
     Args:
         max_documents: The most labelled documents to learn from, chosen by a hash of their ids.
     """
-    known = labels.select(DOC_ID, (F.col(TOXIC).cast("int") > 0).alias(TOXIC)).dropna()
-    distinct = known.groupBy(DOC_ID).agg(F.max(TOXIC).alias(TOXIC))
-    chosen = distinct.orderBy(F.xxhash64(DOC_ID)).limit(max_documents)
-    sample = materialize(
-        docs.select(DOC_ID, TEXT)
-        .join(F.broadcast(materialize(chosen)), DOC_ID)
-        .select(DOC_ID, TOXIC, _words_and_signatures().alias("parsed"))
-        .select(DOC_ID, TOXIC, "parsed.*")
-    )
-    originals = sample.join(F.broadcast(materialize(_original_ids(sample))), DOC_ID, "left_semi")
-    tagged = originals.select(TOXIC, "words", _cue_tags(_cues(originals)).alias("tags"))
-    informative = F.when(~F.col(TOXIC) | (F.array_max("tags") > 0), F.nullifzero(F.size("words")))
-    firsts = F.explode(F.sequence(F.lit(1), informative, F.lit(SEQUENCE_WORDS)))
-    return tagged.withColumn("first", firsts).select(
-        *(F.slice(name, F.col("first"), SEQUENCE_WORDS).alias(name) for name in ("words", "tags"))
-    )
+    with scratch_scope():
+        sample = _labelled_sample(docs, labels, max_documents)
+        originals = sample.join(F.broadcast(materialize(_original_ids(sample))), DOC_ID, "left_semi")
+        tagger = fit_tagger(_tagged_sequences(originals))
+        return ToxicityModel(tagger, _fit_trust(originals, tagger))
 
 
 def fit_tagger(
@@ -91,35 +110,32 @@ def fit_tagger(
     return Tagger.fit(words.flatten().fill_null(""), offsets, flat_tags, penalty, steps)
 
 
-def toxicity(tagger: Tagger, threshold: float = THRESHOLD) -> Column:
+def toxicity(model: ToxicityModel, threshold: float = THRESHOLD) -> Column:
     """A struct of the ``score`` and the offending ``spans`` of the column ``text``.
 
-    The score is the highest marginal of any word, so length alone never makes a text toxic. A
-    span is a run of words whose marginals reach the threshold, with its ``start`` and exclusive
-    ``end`` in code points and its own ``score``. A null text, or one without words, scores 0.
+    A span is a run of words whose marginals reach the threshold, with its ``start`` and exclusive
+    ``end`` in code points and its highest marginal as ``score``. A null text, or one without
+    words, scores 0. Each row is scored on its own, so repeated rows and empty tables need no care.
     """
-    return text_function(lambda: partial(_score, tagger, threshold), _RESULT_SCHEMA)
+    return text_function(lambda: partial(_score, model, threshold), _RESULT_SCHEMA)
 
 
-def score_toxicity(docs: DataFrame, tagger: Tagger, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add the fields of ``toxicity`` to every row, replacing columns of those names."""
-    result = toxicity(tagger, threshold)
+    result = toxicity(model, threshold)
     return docs.withColumns({"score": result["score"], "spans": result["spans"]})
 
 
-def drop_toxic(docs: DataFrame, tagger: Tagger, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below the threshold, with all their columns."""
-    return docs.where(toxicity(tagger, threshold)["score"] < threshold)
+    return docs.where(toxicity(model, threshold)["score"] < threshold)
 
 
-def _score(tagger: Tagger, threshold: float, texts: pa.Array) -> pa.Array:
+def _score(model: ToxicityModel, threshold: float, texts: pa.Array) -> pa.Array:
     words = Words.of(texts, unpunctuated)
     # Rounding hides the last digits, which depend on a text's place in its batch.
-    marginals = tagger.marginals(pc.utf8_lower(words.strings), words.offsets).round(9)
-    owners = owners_of(words.offsets)
-    scores = np.zeros(len(texts))
-    np.maximum.at(scores, owners, marginals)
-
+    marginals = model.tagger.marginals(pc.utf8_lower(words.strings), words.offsets).round(9)
+    scores, owners = model.scores(marginals, words.offsets), owners_of(words.offsets)
     offending = np.flatnonzero(marginals >= threshold)
     opens = np.flatnonzero(np.diff(offending + owners[offending], prepend=-2) > 1)
     first = offending[opens]
@@ -129,6 +145,66 @@ def _score(tagger: Tagger, threshold: float, texts: pa.Array) -> pa.Array:
     return struct_of(score=scores, spans=lists_by_owner(spans, owners[first], len(texts)))
 
 
+def _pooled(marginals: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per document its highest marginal; and 1, its log expected toxic words and its log length."""
+    owners, lengths = owners_of(offsets), np.diff(offsets)
+    peaks, masses = np.zeros(len(lengths)), np.zeros(len(lengths))
+    np.maximum.at(peaks, owners, marginals)
+    # Squaring keeps the tiny marginals of many harmless words from adding up.
+    np.add.at(masses, owners, marginals**2)
+    return peaks, np.column_stack([np.ones(len(lengths)), np.log1p(masses), np.log1p(lengths)])
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def _fit_trust(labelled: DataFrame, tagger: Tagger) -> np.ndarray | None:
+    """Logistic regression over the documents with a tagged word; none if these are all toxic."""
+
+    def pool(texts: pa.Array) -> pa.Array:
+        words = Words.of(texts, non_spaces)
+        peaks, evidence = _pooled(tagger.marginals(words.strings, words.offsets), words.offsets)
+        return pa.array(list(evidence), mask=peaks < THRESHOLD, type=pa.list_(pa.float64()))
+
+    texts = labelled.select(TOXIC, F.array_join("words", " ").alias(TEXT))
+    pooled = texts.select(TOXIC, text_function(lambda: pool, "array<double>").alias("evidence"))
+    tagged = pooled.toArrow().drop_null()
+    toxic, evidence = tagged[TOXIC].to_numpy(), np.array(tagged["evidence"].to_pylist())
+    if toxic.all():
+        return None
+
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        log_odds, slopes = evidence @ weights, np.append(0.0, weights[1:])
+        value = np.logaddexp(0, log_odds).sum() - log_odds @ toxic + slopes @ slopes / 2
+        return value, (_logistic(log_odds) - toxic) @ evidence + slopes
+
+    return minimise(loss, np.zeros(evidence.shape[1]), steps=200)
+
+
+def _labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
+    known = labels.select(DOC_ID, (F.col(TOXIC).cast("int") > 0).alias(TOXIC)).dropna()
+    distinct = known.groupBy(DOC_ID).agg(F.max(TOXIC).alias(TOXIC))
+    chosen = distinct.orderBy(F.xxhash64(DOC_ID)).limit(max_documents)
+    return materialize(
+        docs.select(DOC_ID, TEXT)
+        .join(F.broadcast(materialize(chosen)), DOC_ID)
+        .groupBy(DOC_ID, TOXIC)
+        .agg(F.min(TEXT).alias(TEXT))
+        .select(DOC_ID, TOXIC, _words_and_signatures().alias("parsed"))
+        .select(DOC_ID, TOXIC, "parsed.*")
+    )
+
+
+def _tagged_sequences(labelled: DataFrame) -> DataFrame:
+    tagged = labelled.select(TOXIC, "words", _cue_tags(_cues(labelled)).alias("tags"))
+    informative = F.when(~F.col(TOXIC) | (F.array_max("tags") > 0), F.nullifzero(F.size("words")))
+    firsts = F.explode(F.sequence(F.lit(1), informative, F.lit(SEQUENCE_WORDS)))
+    return tagged.withColumn("first", firsts).select(
+        *(F.slice(name, F.col("first"), SEQUENCE_WORDS).alias(name) for name in ("words", "tags"))
+    )
+
+
 def _words_and_signatures() -> Column:
     def parse(texts: pa.Array) -> pa.Array:
         words = Words.of(texts, unpunctuated)
@@ -163,7 +239,8 @@ def _cues(labelled: DataFrame) -> pa.Table:
     """Each likely cue ``word`` with its posterior ``probability``.
 
     The evidence is the likelihood ratio of a word's own share of toxic documents against the
-    share among all words, and the prior is ``EXPECTED_CUES`` in the whole vocabulary.
+    share among all words. The prior is ``EXPECTED_CUES`` in the whole vocabulary, and higher for
+    the relatives of a cue.
     """
     distinct = labelled.select(TOXIC, F.array_distinct("words").alias("words"))
     weight = FULL_EVIDENCE_WORDS / F.greatest(F.size("words"), F.lit(FULL_EVIDENCE_WORDS))
@@ -180,23 +257,26 @@ def _cues(labelled: DataFrame) -> pa.Table:
     evidence = in_toxic * F.log(share / base) + F.zeroifnull(
         in_clean * F.log((1 - share) / (1 - base))
     )
-    prior = math.log(min(EXPECTED_CUES / (size + 1), 0.01))
-    likely = (
-        counts.where(share >= max(CUE_PRECISION, base))
-        .select("word", (1 / (1 + F.exp(-evidence - prior))).alias("probability"))
-        .where(F.col("probability") >= MIN_CUE_PROBABILITY)
-    )
-    return likely.orderBy(F.desc("probability"), "word").limit(MAX_CUES).toArrow()
+    candidates = counts.where(share >= max(CUE_PRECISION, base))
+
+    def likely(prior_odds: Column, least: float) -> pa.Table:
+        probability = (1 / (1 + F.exp(-evidence) / prior_odds)).alias("probability")
+        found = candidates.select("word", probability).where(F.col("probability") >= least)
+        return found.orderBy(F.desc("probability"), "word").limit(MAX_CUES).toArrow()
+
+    usual_odds = F.lit(min(EXPECTED_CUES / (size + 1), 0.01))
+    stems = {word[:STEM_LETTERS] for word in likely(usual_odds, 0.5)["word"].to_pylist()}
+    is_relative = F.substring("word", 1, STEM_LETTERS).isin(sorted(stems))
+    return likely(F.when(is_relative, RELATIVE_ODDS).otherwise(usual_odds), MIN_CUE_PROBABILITY)
 
 
 def _cue_tags(cues: pa.Table) -> Column:
     vocabulary = cues["word"].combine_chunks()
     probabilities = np.append(0.0, cues["probability"].to_numpy())
 
-    def tag(words: pa.Array, toxic: pa.Array) -> pa.Array:
-        owners = pc.list_parent_indices(words).to_numpy()
+    def tag(words: pa.Array) -> pa.Array:
         tags = probabilities[numbers_in(words.flatten(), vocabulary)]
-        tags *= toxic.to_numpy(zero_copy_only=False)[owners]
-        return lists_by_owner(pa.array(tags), owners, len(words))
+        return lists_by_owner(pa.array(tags), pc.list_parent_indices(words).to_numpy(), len(words))
 
-    return F.arrow_udf(tag, "array<double>")("words", TOXIC)
+    if_toxic = F.arrow_udf(tag, "array<double>")(F.when(F.col(TOXIC), F.col("words")))
+    return F.when(F.col(TOXIC), if_toxic).otherwise(F.array_repeat(F.lit(0.0), F.size("words")))

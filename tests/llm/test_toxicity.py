@@ -10,7 +10,7 @@ import pytest
 from shelfcast.llm import queries
 from shelfcast.llm.crf import Tagger, forward_backward
 from shelfcast.llm.ragged import offsets_of
-from shelfcast.llm.toxicity import drop_toxic, fit_tagger, score_toxicity, tags_from_labels
+from shelfcast.llm.toxicity import drop_toxic, score_toxicity, train_on_labels
 from shelfcast.sources.small_tables import local_table
 from shelfcast.sources.tables import read_table
 from tests.helpers import frame
@@ -21,7 +21,7 @@ LABELS = "doc_id bigint, toxic int"
 
 
 @pytest.fixture(scope="module")
-def tagger(spark):
+def model(spark):
     """Trained on a corpus in which one toxic document, about a walrus, has many near copies."""
     rows = [(n, f"{prose(20, n)} {INSULTS[n % 3]} {prose(9, -n)}", 1) for n in range(60)]
     rows += [(n, prose(30, n), 0) for n in range(60, 400)]
@@ -29,7 +29,7 @@ def tagger(spark):
     rows += [(500, None, 1), (501, "", 0), (502, "unlabelled", None), (None, "nameless", 1)]
     labels = local_table(spark, [(n, label) for n, _, label in rows] * 2, LABELS)
     docs = with_clashing_columns(documents(spark, [row[:2] for row in rows]), "toxic", "words")
-    return fit_tagger(tags_from_labels(docs, labels))
+    return train_on_labels(docs, labels)
 
 
 @pytest.mark.parametrize("coupling", [-2.0, 0.0, 1.5])
@@ -60,39 +60,40 @@ def test_marginals_stay_finite_on_a_very_long_and_extreme_chain():
 
 def test_a_phrase_is_tagged_only_where_its_words_stand_together():
     rng, words, tags = random.Random(1), [], []
-    for number in range(300):
-        middle = rng.choice([["get", "lost"], ["get", prose(1, number)], [prose(1, number), "lost"]])
-        words += [*prose(4, number).split(), *middle, *prose(4, -number).split()]
-        tags += [0] * 4 + [middle == ["get", "lost"]] * 2 + [0] * 4
+    for _ in range(300):
+        own = rng.choices(["get", "lost", *prose(3, rng.randrange(999)).split()], k=10)
+        pairs = [set(pair) <= {"get", "lost"} for pair in zip(own, own[1:])]
+        words += own
+        tags += [first or second for first, second in zip([*pairs, False], [False, *pairs])]
     fitted = Tagger.fit(pa.array(words), offsets_of([10] * 300), np.array(tags, float), 0.05, 80)
     probe = "we get home lost or get lost now".split()
     tagged = fitted.marginals(pa.array(probe), offsets_of([len(probe)])) > 0.5
     assert list(np.flatnonzero(tagged)) == [5, 6]
 
 
-def test_spans_give_the_offending_words_in_code_points(spark, tagger):
+def test_spans_give_the_offending_words_in_code_points(spark, model):
     texts = ["🙂 héé, “NITWIT” kobo DÜNCE", "numbskull", f"{prose(200_000, 1)} nitwit."]
     docs = with_clashing_columns(documents(spark, enumerate(texts), 1), "score", "spans")
-    rows = sorted(score_toxicity(docs, tagger).collect())
+    rows = sorted(score_toxicity(docs, model).collect())
     found = [[row.text[span.start : span.end] for span in row.spans] for row in rows]
     assert found == [["NITWIT", "DÜNCE"], ["numbskull"], ["nitwit"]]
     assert all(row.score == max(span.score for span in row.spans) > 0.5 for row in rows)
 
 
-def test_clean_texts_stay_however_long_or_odd(spark, tagger):
+def test_clean_texts_stay_however_long_or_odd(spark, model):
     clean = [*enumerate([*ODD_TEXTS, prose(200_000, 2), "walrus"]), (3, "word"), (None, "word")]
     docs = with_clashing_columns(documents(spark, [*clean, (99, "a nitwit")]), "score")
-    kept = drop_toxic(docs, tagger).collect()
+    kept = drop_toxic(docs, model).collect()
     assert sorted(kept, key=lambda row: str(row[0])) == sorted(
         [(*row, "mine") for row in clean], key=lambda row: str(row[0])
     )
-    wordless = score_toxicity(documents(spark, enumerate(ODD_TEXTS[:3])), tagger).collect()
+    wordless = score_toxicity(documents(spark, enumerate(ODD_TEXTS[:3])), model).collect()
     assert [(row.score, row.spans) for row in wordless] == [(0.0, [])] * 3
 
 
 def test_without_labels_nothing_is_toxic(spark):
     nothing = documents(spark, [])
-    blank = fit_tagger(tags_from_labels(nothing, local_table(spark, [], LABELS)))
+    blank = train_on_labels(nothing, local_table(spark, [], LABELS))
     assert score_toxicity(documents(spark, [(1, "nitwit")]), blank).first().score == 0
     assert score_toxicity(nothing, blank).collect() == []
 
@@ -102,9 +103,9 @@ def test_held_out_accuracy(spark, large_dir, monkeypatch):
 
     def recording(docs, labels):
         seen.extend(row.doc_id for row in labels.collect())
-        return tags_from_labels(docs, labels)
+        return train_on_labels(docs, labels)
 
-    monkeypatch.setattr(queries, "tags_from_labels", recording)
+    monkeypatch.setattr(queries, "train_on_labels", recording)
     scores = frame(queries.toxicity_scores(spark, large_dir))
     held_out = scores[scores["held_out"]].merge(frame(read_table(spark, large_dir, "labels")))
     assert seen and not held_out["doc_id"].isin(seen).any()
