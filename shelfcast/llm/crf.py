@@ -135,7 +135,7 @@ def _scan(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     scale = 1 / (1 + c2 * a1)
     values = np.empty(len(a))
     values[0] = a[0]
-    values[1::2] = _scan((a2 + b2 * a1) * scale, (a2 * c1 + b2 * b1) * scale, (c1 + c2 * b1) * scale)
+    values[1::2] = _scan(*(x * scale for x in (a2 + b2 * a1, a2 * c1 + b2 * b1, c1 + c2 * b1)))
     before = values[1:-1:2]
     values[2::2] = (a[2::2] + b[2::2] * before) / (1 + c[2::2] * before)
     return values

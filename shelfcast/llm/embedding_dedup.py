@@ -1,7 +1,7 @@
 """Near-duplicate embeddings, by Euclidean p-stable hashing (Datar et al., 2004).
 
-On unit vectors, a cosine of ``t`` is a distance of ``sqrt(2 - 2t)``. A vector's bucket in a table is
-a tuple of quantised Gaussian projections, which close vectors are likely to share. Vectors that
+On unit vectors, a cosine of ``t`` is a distance of ``sqrt(2 - 2t)``. A vector's bucket in a table
+is a tuple of quantised Gaussian projections, which close vectors are likely to share. Vectors that
 share a bucket are compared exactly. A pair counts in the first table in which it meets, so links
 are counted where they are found and never listed; only a spanning forest leaves each task.
 """
@@ -86,7 +86,7 @@ class HashFamily:
 
 
 def collision_chance(distance: float, width: float) -> float:
-    """The probability that one quantised Gaussian projection agrees on two points this far apart."""
+    """The probability that one quantised projection agrees on two points this far apart."""
     ratio = width / distance
     tail = math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
     return math.erf(ratio / math.sqrt(2)) - tail

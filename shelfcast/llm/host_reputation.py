@@ -112,7 +112,7 @@ def _pooled(nodes: DataFrame, ancestors: Sequence[str], strength: float) -> Data
 
 
 def _ancestors(host: Column, compound_suffixes: Sequence[str]) -> dict[str, Column]:
-    """A host's domain and suffix, without user, port and final dot. An address is its own domain."""
+    """Domain and suffix, without user, port and final dot. An IP address is its own domain."""
     name = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:[0-9]*)?\z", "")
     is_address = name.rlike(r"(\]|(\A|\.)[0-9]*)\z")
     labels = F.lit(1)

@@ -34,7 +34,8 @@ def join_by_key(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column
     counts = materialize(rows.groupBy(F.xxhash64(key).alias("hot_hash")).count())
     total = counts.agg(F.zeroifnull(F.sum("count"))).first()[0]
     hot = F.broadcast(counts.where(F.col("count") > total / MAX_HOT_KEYS).drop("count"))
-    left, right = (t.join(hot, F.xxhash64(key) == F.col("hot_hash"), "left") for t in (rows, lookup))
+    is_hot = F.xxhash64(key) == F.col("hot_hash")
+    left, right = (side.join(hot, is_hot, "left") for side in (rows, lookup))
     last_salt = F.when(F.col("hot_hash").isNull(), 0).otherwise(_SALT_COUNT - 1)
     salted = left.select(*rows.columns, F.least(_salt(spread_by), last_salt).alias("salt"))
     copies = right.select(*lookup.columns, F.explode(F.sequence(F.lit(0), last_salt)).alias("salt"))

@@ -109,7 +109,7 @@ class WindowScale:
 
     size: int
     stride: int
-    least_shared: float
+    least_shared: int
     multipliers: np.ndarray
     keys: np.ndarray
     templates: np.ndarray
@@ -121,7 +121,7 @@ class WindowScale:
         stride = math.ceil(reach / 2)
         size = reach + stride - 1
         smallest = min(len(np.unique(own)) for own in shingles.values())
-        shared = containment * smallest
+        shared = min(n for n in range(1, smallest + 1) if n / smallest >= containment)
         bands = bands_needed(shared / (size + smallest - shared), recall)
         random = np.random.default_rng(_SEED)
         multipliers = random.integers(1 << 32, size=bands * BAND_ROWS, dtype=np.uint32) | 1
@@ -136,12 +136,12 @@ class WindowScale:
         A window that reaches past the end of its text repeats the last position.
         """
         known_before = offsets_of(known)
-        texts = np.flatnonzero(np.diff(known_before[offsets]) >= self.least_shared - 1e-9)
+        texts = np.flatnonzero(np.diff(known_before[offsets]) >= self.least_shared)
         counts = -(-np.diff(offsets)[texts] // self.stride)
         owners = np.repeat(texts, counts)
         starts = offsets[owners] + self.stride * ranges(np.zeros_like(counts), counts)
         ends = np.minimum(starts + self.size, offsets[owners + 1])
-        worthy = np.flatnonzero(known_before[ends] - known_before[starts] >= self.least_shared - 1e-9)
+        worthy = np.flatnonzero(known_before[ends] - known_before[starts] >= self.least_shared)
         batch = max(_HASHES_AT_ONCE // (self.size * len(self.multipliers)), 1)
         for first in range(0, len(worthy), batch):
             own = worthy[first : first + batch, None]
@@ -170,7 +170,7 @@ class Catalogue:
 
     @classmethod
     def of(cls, templates: Sequence[Template], containment: float, recall: float) -> Catalogue:
-        """Shingle the templates, and index them in groups whose lengths differ less than twofold."""
+        """Shingle the templates, and index them in groups of lengths within a factor of two."""
         if not (0 < containment <= 1 and 0 < recall < 1):
             raise ValueError("containment and recall must lie between 0 and 1")
         if not 0 < sum(len(template.text) for template in templates) <= MAX_TEMPLATE_CHARS:
@@ -216,7 +216,8 @@ class Catalogue:
         for scale in self.scales:
             for positions in scale.windows(words.offsets, known):
                 for window, template in scale.retrieve(codes[positions]):
-                    shingles, wanted = codes[positions[window]].tolist(), self.shingle_sets[template]
+                    shingles = codes[positions[window]].tolist()
+                    wanted = self.shingle_sets[template]
                     shared = len(wanted.intersection(shingles))
                     if shared / len(wanted) >= self.containment:
                         hits = positions[window][[shingle in wanted for shingle in shingles]]

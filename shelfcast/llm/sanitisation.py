@@ -2,8 +2,8 @@
 
 Direct identifiers are the protected entities. Masking them is not enough where the words that
 remain give them away. A term ``t`` discloses the share ``PMI(c; t) / IC(c)`` of the information in
-an entity ``c``, where ``PMI = log p(c | t) / p(c)`` and ``IC = -log p(c)``; at 1 it names the entity
-as surely as the identifier does. The probabilities are document frequencies over the whole corpus.
+an entity ``c``, where ``PMI = log p(c | t) / p(c)`` and ``IC = -log p(c)``; at 1 it names the
+entity as surely as the identifier does. Probabilities are document frequencies in the whole corpus.
 A disclosing term is generalised to its first letters, or removed if those disclose too much too.
 """
 
@@ -88,7 +88,8 @@ def sanitise(
         doc = F.col("doc").withField(TEXT, text)
         if length_column is None:
             return doc
-        return doc.withField(length_column, F.length(text).cast(docs.schema[length_column].dataType))
+        length = F.length(text).cast(docs.schema[length_column].dataType)
+        return doc.withField(length_column, length)
 
     def rewritten(spans: Column) -> Column:
         text = let(_by_start(spans), lambda ordered: replaced(text_or_empty(), ordered))

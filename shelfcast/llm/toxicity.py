@@ -69,7 +69,9 @@ class ToxicityModel:
         return peaks if self.trust is None else (peaks * _logistic(evidence @ self.trust)).round(9)
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame, max_documents: int = 40_000) -> ToxicityModel:
+def train_on_labels(
+    docs: DataFrame, labels: DataFrame, max_documents: int = 40_000
+) -> ToxicityModel:
     """Learn from the documents whose ``toxic`` label is 0 or 1.
 
     In a toxic document a word's tag is the probability that it is a cue; in a clean one all tags
@@ -83,7 +85,8 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, max_documents: int = 40_
     """
     with scratch_scope():
         sample = _labelled_sample(docs, labels, max_documents)
-        originals = sample.join(F.broadcast(materialize(_original_ids(sample))), DOC_ID, "left_semi")
+        original_ids = F.broadcast(materialize(_original_ids(sample)))
+        originals = sample.join(original_ids, DOC_ID, "left_semi")
         tagger = fit_tagger(_tagged_sequences(originals))
         return ToxicityModel(tagger, _fit_trust(originals, tagger))
 
@@ -120,7 +123,9 @@ def toxicity(model: ToxicityModel, threshold: float = THRESHOLD) -> Column:
     return text_function(lambda: partial(_score, model, threshold), _RESULT_SCHEMA)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add the fields of ``toxicity`` to every row, replacing columns of those names."""
     result = toxicity(model, threshold)
     return docs.withColumns({"score": result["score"], "spans": result["spans"]})

@@ -15,7 +15,8 @@ ODD_TEXTS = [
     "Two WORDS",
     "It's 12.5%, isn't it?  They'll   say:\n\n 'NO'... a,b.c",
     "Ünïcödé ÀB İstanbul ΟΔΟΣ straße 日本語のテキスト 🙂🙂 “quoted”",
-    "e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}a\xa0b\x85c\N{LINE SEPARATOR} d\x1ce\x00",
+    "e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}a",
+    "a\xa0b\x85c\N{LINE SEPARATOR} d\x1ce\x00",
     "a  <|endoftext|> b<|endoftext|><|endoftext|>, <|ENDOFTEXT|> <|startoftext|>.",
     "a" * 1001 + " " + "ab" * 500 + " " * 300 + "!" * 257,
 ]

@@ -1,4 +1,4 @@
-"""The pipeline, stage by stage. Insults, addresses and benchmark items are made up for the tests."""
+"""The pipeline, stage by stage. Insults, addresses and items are made up for the tests."""
 
 import pytest
 from pyspark.sql import functions as F

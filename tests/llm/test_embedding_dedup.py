@@ -73,7 +73,8 @@ def test_unusable_vectors_link_with_nothing(spark):
     table = with_clashing_columns(local_table(spark, rows, VECTORS), "digest", "kept", "salt")
     expected = [(1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False), (None, 0, None, True)]
     expected += [(n, 0, n, True) for n in (3, 4, *range(10, 10 + len(unusable)))]
-    assert sorted(map(tuple, embedding_groups(table).collect()), key=str) == sorted(expected, key=str)
+    found = embedding_groups(table).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
 def test_an_empty_table_gives_an_empty_result(spark):

@@ -51,7 +51,7 @@ def test_edited_notices_match_just_if_their_containment_suffices():
 def test_rows_get_their_licenses_and_the_most_restrictive_category(spark):
     mit = "Released under the MIT License."
     both = f"All rights reserved. {prose(200_000, 1)} {mit} {prose(40, 2)} {mit}"
-    rows = [*enumerate([*ODD_TEXTS, "All rights", "reserved"]), (50, both), (None, mit), (None, mit)]
+    rows = [*enumerate([*ODD_TEXTS, "All rights", "reserved"]), (50, both), *[(None, mit)] * 2]
     docs = with_clashing_columns(documents(spark, rows, 1), "notices", "category")
     found = scan_licenses(docs).collect()
     assert len(found) == len(rows)
@@ -60,7 +60,8 @@ def test_rows_get_their_licenses_and_the_most_restrictive_category(spark):
         None: (1, ["MIT"], "permissive"),
     }
     for row in found:
-        assert (len(row.notices), row.licenses, row.category) == expected.get(row.doc_id, (0, [], None))
+        summary = len(row.notices), row.licenses, row.category
+        assert summary == expected.get(row.doc_id, (0, [], None))
     assert scan_licenses(documents(spark, [])).collect() == []
 
 

@@ -109,7 +109,8 @@ def test_counting_takes_empty_tables_but_no_other_kind_of_tokenizer(spark):
 
 
 def test_the_queries_agree_with_the_library(spark, small_dir):
-    docs = dict(sorted(read_table(spark, small_dir, "documents").select("doc_id", "text").collect()))
+    table = read_table(spark, small_dir, "documents")
+    docs = dict(sorted(table.select("doc_id", "text").collect()))
     ids = [own + [1] for own in library_ids(TRAINING_TOKENIZER, docs.values())]
     starts = accumulate(map(len, ids), initial=0)
     assert sorted(queries.token_file_index(spark, small_dir).collect()) == [

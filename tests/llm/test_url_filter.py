@@ -24,7 +24,7 @@ def outcomes(counts: dict[str, tuple[int, int]], prefix: str = "") -> list[tuple
 def test_the_longest_rule_decides_and_else_the_reputation(spark, either_join):
     expected = {
         "http://Example.COM/en/a?x=/b#c": ("example.com", "/en/a", "example.com/en/", BLOCK),
-        "https://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", ALLOW),
+        "http://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", ALLOW),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", ALLOW),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", ALLOW),
         "http://junk.com/": ("junk.com", "/", "com/", ALLOW),
