@@ -55,7 +55,7 @@ class FittedTask:
     models: Mapping[int, Model]
 
     def out_of_fold(self, rows: DataFrame) -> DataFrame:
-        """Add the prediction of the model that held out the row's fold, or null if there is none."""
+        """Add the prediction of the model that held out the row's fold; null without one."""
 
         def own_fold(names: list[str]) -> Column:
             cases = " ".join(f"WHEN {fold} THEN {name}" for fold, name in zip(self.models, names))

@@ -18,7 +18,7 @@ _STOP_FILE = "stop.json"
 
 @dataclass(frozen=True)
 class Stop:
-    """How a model's training ended: the settings in force, its best round and that round's error."""
+    """How a model's training ended: the settings in force, and its best round and error."""
 
     trees: TreeSettings
     best_round: int

@@ -98,7 +98,8 @@ def filled_features(
     sales: DataFrame, vocabulary: DataFrame, spine: Spine, settings: Settings
 ) -> Imputation:
     """Build the feature panel of raw sales and fill its gaps."""
-    return fill_features(compact_sales_features(sales, vocabulary, spine, settings), spine, settings)
+    compact = compact_sales_features(sales, vocabulary, spine, settings)
+    return fill_features(compact, spine, settings)
 
 
 def fill_features(compact: DataFrame, spine: Spine, settings: Settings) -> Imputation:

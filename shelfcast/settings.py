@@ -183,7 +183,7 @@ class Settings:
 
     @classmethod
     def from_dict(cls, given: Mapping[str, Any]) -> Settings:
-        """Settings from a JSON object; those it leaves out keep their defaults, in ``trees`` too."""
+        """Settings from a JSON object; what it leaves out keeps its default, in ``trees`` too."""
         plain = {name: tuple(v) if isinstance(v, list) else v for name, v in given.items()}
         trees = dict(DEFAULT_TREES)
         for family, changes in plain.pop("trees", {}).items():

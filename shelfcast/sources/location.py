@@ -56,7 +56,7 @@ class Location:
             files.delete(draft._hadoop_path(), True)
 
     def new_temporary(self, purpose: str) -> Temporary:
-        """A new folder inside this one, which is removed when the application ends at the latest."""
+        """A new folder inside this one, removed when the application ends at the latest."""
         temporary = Temporary(self.spark, (self / f"{purpose}-{unique_token()}").path)
         files, path = temporary._file_system(), temporary._hadoop_path()
         files.mkdirs(path)

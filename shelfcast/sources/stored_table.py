@@ -59,7 +59,7 @@ class StoredTable:
         return sorted({p for write in self._current_writes() for p in self._period_folders(write)})
 
     def read(self, after: int = -1, periods: Collection[int] | None = None) -> DataFrame:
-        """The table's rows; if asked, only those since the version ``after``, or of some periods."""
+        """The table's rows, or only those since the version ``after`` or of some periods."""
         writes = [write for write in self._current_writes() if write.version > after]
         if not writes:
             raise FileNotFoundError(f"no complete table at {self.location.path}")

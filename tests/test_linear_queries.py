@@ -117,7 +117,8 @@ def test_chained_out_of_fold_predictions(spark, data_dir):
     for measure, step in TARGETS:
         inputs = INPUTS + [f"{measure}_preds_{earlier}" for earlier in range(step)]
         outside = [rows[rows["fold"] != fold] for fold in range(3)]
-        fits = np.array([ridge_fit(t[inputs], t[f"{measure}_target_{step}"], step) for t in outside])
+        label = f"{measure}_target_{step}"
+        fits = np.array([ridge_fit(train[inputs], train[label], step) for train in outside])
         rows[f"{measure}_preds_{step}"] = (rows[inputs] * fits[rows["fold"]]).sum(axis=1)
     expected = rows.drop(columns=MEASURES + LABELS)
     assert_same_rows(linear.linear_chained_horizons(spark, data_dir), expected, TOLERANCE)

@@ -252,7 +252,7 @@ def test_backtest_splits_share_one_collapsed_panel_and_leave_nothing_behind(spar
 
     def watching(past, items, origin, settings):
         held.append(intermediate_folders(spark) - before)
-        assert not any("sku_history" in file for t in (past.panel, items) for file in t.inputFiles())
+        assert "sku_history" not in str(past.panel.inputFiles() + items.inputFiles())
         assert_same_rows(past.panel, collapse(sales.where(not_after(origin)), settings.measures))
         return linear_forecaster(past, items, origin, settings)
 
