@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.ragged import bounded_runs, offsets_of
@@ -19,7 +20,9 @@ TEXT = "text"
 # Tasks work on this much text at a time, or on one whole text if that is longer.
 SLICE_BYTES = 1 << 20
 MEMO_BYTES = 32 << 20
+BATCH_BYTES_OPTION, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
+Result = TypeVar("Result")
 TextWorker = Callable[[pa.Array], pa.Array]
 
 
@@ -28,19 +31,49 @@ def text_or_empty(column: str = TEXT) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have the session send Python ``BATCH_BYTES`` at a time, unless it sets a limit of its own.
+
+    By default a batch holds ten thousand texts, and JVM and worker both keep copies of it.
+    """
+    if spark.conf.get(BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(BATCH_BYTES_OPTION, BATCH_BYTES)
+
+
 def text_function(new_worker: Callable[[], TextWorker], schema: str, column: str = TEXT) -> Column:
     """A column with one value per text. Each task makes one worker and feeds it bounded slices."""
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = None
         for texts in batches:
             work = work or new_worker()
             for run in text_slices(texts):
                 yield work(texts[run])
 
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return returning_memory(results(batches))
+
+    limit_batch_bytes(SparkSession.active())
     return F.arrow_udf(apply, schema)(text_or_empty(column))
 
 
+def returning_memory(results: Iterator[Result]) -> Iterator[Result]:
+    """Produce a task's results, and then give the memory that this took back to the system.
+
+    Python workers outlive their tasks, and Arrow's own allocator keeps what they have freed. So
+    the task uses the system's allocator, which NumPy shares and which can be trimmed.
+    """
+    usual_pool = pa.default_memory_pool()
+    usual_pool.release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield from results
+    finally:
+        pa.set_memory_pool(usual_pool)
+        for pool in (usual_pool, pa.system_memory_pool()):
+            pool.release_unused()
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts, each of about ``SLICE_BYTES``."""
     return bounded_runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES)

@@ -25,7 +25,9 @@ from shelfcast.llm.texts import (
     ascii_letters,
     flat_bytes,
     from_flat_bytes,
+    limit_batch_bytes,
     non_spaces,
+    returning_memory,
     text_slices,
 )
 
@@ -33,6 +35,8 @@ from shelfcast.llm.texts import (
 ID_TYPE = np.dtype("<u4")
 MAX_DEFINITION_BYTES = 64 << 20
 
+EncodedRows = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
+
 # Byte-level vocabularies write printable bytes as themselves, and the others from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_SYMBOLS = "".join(
@@ -81,14 +85,16 @@ class DocumentEncoder:
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, end_id: int) -> DocumentEncoder:
         """The encoder for a local JSON file. Executors need no copy of the file."""
+        limit_batch_bytes(spark)
         definition = read_definition(path) | {"truncation": None, "padding": None}
         shared = spark.sparkContext.broadcast(json.dumps(definition))
         return cls(shared, _is_wordwise(definition), end_id)
 
-    def encode(
-        self, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[EncodedRows]:
         """For bounded slices of a task's rows: the rows, all their ids, and each row's offset."""
+        return returning_memory(self._encoded_slices(batches))
+
+    def _encoded_slices(self, batches: Iterator[pa.RecordBatch]) -> Iterator[EncodedRows]:
         encode_texts = None
         for batch in batches:
             if encode_texts is None:
@@ -126,8 +132,7 @@ class _ByWord:
     """Cuts at white space and between a letter and a comma or full stop; no token spans those."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._encode_any, self._tokenize = _ByText(tokenizer), tokenizer.model.tokenize
-        self._ids_of = Memo(self._encode_words)
+        self._ids_of = Memo(_WordEncoder(tokenizer))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, text_starts = flat_bytes(texts)
@@ -143,7 +148,14 @@ class _ByWord:
         text_offsets = ids.offsets.take(np.searchsorted(starts, text_starts))
         return pa.LargeListArray.from_arrays(text_offsets, ids.values)
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
+
+class _WordEncoder:
+    """Encodes single words. Plain Latin ones go straight to the tokenizer's model."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._encode_any, self._tokenize = _ByText(tokenizer), tokenizer.model.tokenize
+
+    def __call__(self, words: pa.Array) -> pa.Array:
         latin = pc.match_substring_regex(words, _LATIN_WORD).to_numpy(zero_copy_only=False)
         parts = self._encode_any(words.filter(~latin)), self._encode_latin(words.filter(latin))
         return pa.concat_arrays(parts).take(np.argsort(np.argsort(latin, kind="stable")))

@@ -172,8 +172,7 @@ def _fit_trust(labelled: DataFrame, tagger: Tagger) -> np.ndarray | None:
         peaks, evidence = _pooled(tagger.marginals(words.strings, words.offsets), words.offsets)
         return pa.array(list(evidence), mask=peaks < THRESHOLD, type=pa.list_(pa.float64()))
 
-    texts = labelled.select(TOXIC, F.array_join("words", " ").alias(TEXT))
-    pooled = texts.select(TOXIC, text_function(lambda: pool, "array<double>").alias("evidence"))
+    pooled = labelled.select(TOXIC, text_function(lambda: pool, "array<double>").alias("evidence"))
     tagged = pooled.toArrow().drop_null()
     toxic, evidence = tagged[TOXIC].to_numpy(), np.array(tagged["evidence"].to_pylist())
     if toxic.all():
@@ -202,6 +201,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) ->
 
 
 def _tagged_sequences(labelled: DataFrame) -> DataFrame:
+    labelled = labelled.withColumn("words", F.array_remove(F.split(TEXT, " "), ""))
     tagged = labelled.select(TOXIC, "words", _cue_tags(_cues(labelled)).alias("tags"))
     informative = F.when(~F.col(TOXIC) | (F.array_max("tags") > 0), F.nullifzero(F.size("words")))
     firsts = F.explode(F.sequence(F.lit(1), informative, F.lit(SEQUENCE_WORDS)))
@@ -211,6 +211,8 @@ def _tagged_sequences(labelled: DataFrame) -> DataFrame:
 
 
 def _words_and_signatures() -> Column:
+    """The ``text`` as its lower-case words between single spaces, and its ``signatures``."""
+
     def parse(texts: pa.Array) -> pa.Array:
         words = Words.of(texts, unpunctuated)
         strings, owners = pc.utf8_lower(words.strings), owners_of(words.offsets)
@@ -225,11 +227,11 @@ def _words_and_signatures() -> Column:
         for own, seed in zip(signatures, _SIGNATURE_SEEDS):
             np.maximum.at(own, owners, trigrams * seed)
         return struct_of(
-            words=lists_by_owner(strings, owners, len(texts)),
+            text=pc.binary_join(lists_by_owner(strings, owners, len(texts)), " "),
             signatures=pa.array(list(signatures.view(np.int64).T)),
         )
 
-    return text_function(lambda: parse, "words array<string>, signatures array<bigint>")
+    return text_function(lambda: parse, "text string, signatures array<bigint>")
 
 
 def _original_ids(sample: DataFrame) -> DataFrame:

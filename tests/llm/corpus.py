@@ -1,4 +1,4 @@
-"""Small corpora and plain reference computations. All texts are made up for the tests."""
+"""Small corpora and brute-force computations. All texts are made up for the tests."""
 
 import random
 from itertools import combinations

@@ -5,9 +5,11 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfcast.llm import frame_of_reference, queries, texts
@@ -101,6 +103,16 @@ def test_counts_equal_the_librarys(spark):
     ]
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def batch_sizes(batch: pa.Array) -> pa.Array:
+        return pa.repeat(batch.nbytes, len(batch))
+
+    texts.limit_batch_bytes(spark)
+    long = spark.range(200, numPartitions=1).selectExpr("repeat(string(id % 10), 100000) AS text")
+    sizes = long.select(F.arrow_udf(batch_sizes, "bigint")("text")).collect()
+    assert max(size for [size] in sizes) < 1.1 * texts.BATCH_BYTES
+
+
 def test_counting_takes_empty_tables_but_no_other_kind_of_tokenizer(spark):
     nothing = documents(spark, [])
     assert count_tokens(nothing, tokenizer_path(COUNTING_TOKENIZER)).collect() == []
