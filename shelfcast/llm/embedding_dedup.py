@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,8 @@ MIN_PROJECTIONS = 7
 # Buckets are handled in cells of this mean size, and a larger cell is cut into blocks.
 CELL_VECTORS = 2048
 BLOCK_VECTORS = 4096
+# One shuffle holds a vector at most so many times; more tables take more passes.
+TABLES_PER_PASS = 24
 
 _STRIPE_VECTORS = 256
 _PAIRS_AT_ONCE = 1 << 18
@@ -67,23 +70,24 @@ class HashFamily:
         missed = 1 - collision_chance(reach, width) ** projections
         return cls(math.ceil(math.log(1 - recall, missed)), projections, width, seed)
 
-    def buckets(self, vectors: pa.Array) -> pa.Array:
-        """Each vector's bucket in every table. Vectors of each length have their own family."""
+    def buckets(self, vectors: pa.Array, tables: range) -> pa.Array:
+        """Each vector's buckets in these tables. Vectors of each length have their own family."""
         lengths = vectors.value_lengths().to_numpy()
-        buckets = np.empty((len(vectors), self.tables), np.int32)
+        buckets = np.empty((len(vectors), len(tables)), np.int64)
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
             units = _unit_vectors(vectors.take(rows))
-            random = np.random.default_rng([self.seed, length])
-            for table in range(self.tables):
-                directions = random.standard_normal((length, self.projections))
-                shifts = random.random(self.projections)
-                mixers = random.integers(1 << 62, size=self.projections) * 2 + 1
-                steps = np.floor(units @ directions / self.width + shifts).astype(np.int64)
-                buckets[rows, table] = (steps @ mixers) >> 32
-        offsets = pa.array(np.arange(len(vectors) + 1) * self.tables, pa.int32())
+            buckets[rows] = np.column_stack([self.bucket(units, table) for table in tables])
+        offsets = pa.array(np.arange(len(vectors) + 1) * len(tables), pa.int32())
         return pa.ListArray.from_arrays(offsets, buckets.ravel())
 
+    def bucket(self, units: np.ndarray, table: int) -> np.ndarray:
+        """The bucket in one table of each row of a matrix of unit vectors."""
+        random = np.random.default_rng([self.seed, units.shape[1], table])
+        directions = random.standard_normal((units.shape[1], self.projections))
+        steps = np.floor(units @ directions / self.width + random.random(self.projections))
+        return steps.astype(np.int64) @ (random.integers(1 << 62, size=self.projections) * 2 + 1)
+
 
 def collision_chance(distance: float, width: float) -> float:
     """The probability that one quantised projection agrees on two points this far apart."""
@@ -107,11 +111,16 @@ def embedding_groups(
     rows = vectors.select(F.col(VEC_ID).cast("bigint"), EMBEDDING).withColumn("digest", _digest())
     distinct = copy_classes(rows.dropna(), VEC_ID, "digest", F.first(EMBEDDING).alias(EMBEDDING))
     classes = materialize(distinct.withColumn("class_no", F.monotonically_increasing_id()))
-    family = HashFamily.choose(count := classes.count(), threshold, recall, seed)
-    found = materialize(_search(classes, family, math.ceil(count / CELL_VECTORS) or 1, threshold))
+    count = classes.count()
+    family, cells = HashFamily.choose(count, threshold, recall, seed), count // CELL_VECTORS + 1
+    tables = range(family.tables)
+    passes = (tables[first:][:TABLES_PER_PASS] for first in tables[::TABLES_PER_PASS])
+    searches = [materialize(_search(classes, family, own, cells, threshold)) for own in passes]
+    found = reduce(DataFrame.union, searches)
 
     degrees = found.groupBy("class_no").agg(F.sum("links").alias("links"))
-    linked = classes.join(degrees, "class_no", "left").join(connected_components(found), NODE, "left")
+    roots = connected_components(found)
+    linked = classes.join(degrees, "class_no", "left").join(roots, NODE, "left")
     results = linked.select(
         "digest",
         SALTS,
@@ -135,32 +144,40 @@ def _digest() -> Column:
     return F.when(usable, F.struct(*halves))
 
 
-def _search(classes: DataFrame, family: HashFamily, cells: int, threshold: float) -> DataFrame:
+def _search(
+    classes: DataFrame, family: HashFamily, tables: range, cells: int, threshold: float
+) -> DataFrame:
     def buckets(vectors: pa.Array) -> pa.Array:
-        return family.buckets(vectors)
+        return family.buckets(vectors, tables)
 
     carried = "class_no", NODE, COPIES, EMBEDDING
-    hashed = classes.select(*carried, F.arrow_udf(buckets, "array<int>")(EMBEDDING).alias("all"))
-    entries = hashed.select("*", F.posexplode_outer("all").alias("table", "bucket")).select(
+    hashed = classes.select(*carried, F.arrow_udf(buckets, "array<bigint>")(EMBEDDING).alias("all"))
+    entries = hashed.select("*", F.posexplode_outer("all").alias("place", "bucket")).select(
         *carried,
-        "table",
-        "bucket",
-        F.slice("all", 1, F.col("table")).alias("earlier"),
-        F.pmod("bucket", cells).alias("cell"),
+        (F.col("place") + tables.start).alias("table"),
+        F.pmod(F.hash("bucket"), cells).alias("cell"),
         F.size(EMBEDDING).alias("length"),
     )
     tiles = in_tiles(entries, ["table", "length", "cell"], F.count("*") / BLOCK_VECTORS)
     schema = f"class_no bigint, links bigint, {NODE} bigint, {ROOT} bigint"
-    return tiles.applyInArrow(lambda tile: _link_tile(tile, threshold), schema)
+    return tiles.applyInArrow(lambda tile: _link_tile(tile, family, threshold), schema)
+
 
+def _link_tile(tile: pa.Table, family: HashFamily, threshold: float) -> pa.Table:
+    """Per vector with links that no earlier table has: their number, and a root of their forest.
 
-def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """Per vector with links that no earlier table has: their number, and a root of their forest."""
-    size, copies = len(tile), tile[COPIES].to_numpy()
-    earlier = tile["earlier"].combine_chunks().flatten().to_numpy().reshape(size, -1).T.copy()
+    Buckets are computed anew here, which costs less than shuffling them along.
+    """
+    size, copies, table = len(tile), tile[COPIES].to_numpy(), tile["table"][0].as_py()
+    units = _unit_vectors(tile[EMBEDDING].combine_chunks())
     links, forest = np.zeros(size), Forest(size)
-    for left, right in _batched(_close_pairs(tile, threshold)):
-        for buckets in earlier:
+    for left, right in _batched(_close_pairs(tile, units, family.bucket(units, table), threshold)):
+        involved = np.flatnonzero(np.bincount(np.append(left, right), minlength=size))
+        buckets = np.zeros(size, np.int64)
+        for earlier in range(table):
+            if not len(left):
+                break
+            buckets[involved] = family.bucket(units[involved], earlier)
             new = buckets[left] != buckets[right]
             left, right = left[new], right[new]
         links += np.bincount(left, copies[right], size) + np.bincount(right, copies[left], size)
@@ -174,11 +191,11 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table(columns).filter(links > 0)
 
 
-def _close_pairs(tile: pa.Table, threshold: float) -> Iterator[np.ndarray]:
+def _close_pairs(
+    tile: pa.Table, units: np.ndarray, buckets: np.ndarray, threshold: float
+) -> Iterator[np.ndarray]:
     """The tile's pairs of rows that share a bucket and reach the threshold, each once."""
-    units = _unit_vectors(tile[EMBEDDING].combine_chunks())
-    buckets, sides = tile["bucket"].to_numpy(), tile[SIDE].to_numpy()
-    crosswise = tile[CROSSWISE][0].as_py()
+    sides, crosswise = tile[SIDE].to_numpy(), tile[CROSSWISE][0].as_py()
     order = np.argsort(buckets, kind="stable")
     _, firsts, sizes = np.unique(buckets[order], return_index=True, return_counts=True)
     for first, size in zip(firsts[sizes > 1], sizes[sizes > 1]):

@@ -40,7 +40,7 @@ def test_pairs_at_the_threshold_collide_as_promised_and_strangers_rarely(count):
     rng, family = np.random.default_rng(0), HashFamily.choose(count, 0.9, recall=0.99, seed=1)
     first, strangers = (units(rng.normal(size=(4000, 64))) for _ in range(2))
     own, near, far = (
-        np.array(family.buckets(pa.array(list(vectors))).tolist())
+        np.array(family.buckets(pa.array(list(vectors)), range(family.tables)).tolist())
         for vectors in (first, turned(first, 0.9, rng), strangers)
     )
     assert (own == near).any(axis=1).mean() > 0.98
@@ -50,6 +50,7 @@ def test_pairs_at_the_threshold_collide_as_promised_and_strangers_rarely(count):
 def test_each_colliding_pair_is_counted_once_when_a_crowded_bucket_is_split(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "CELL_VECTORS", 300)
     monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 150)
+    monkeypatch.setattr(embedding_dedup, "TABLES_PER_PASS", 12)
     rng = np.random.default_rng(1)
     seeds = units(rng.normal(size=(80, 24)))
     close = turned(seeds, 0.901, rng)
@@ -60,7 +61,7 @@ def test_each_colliding_pair_is_counted_once_when_a_crowded_bucket_is_split(spar
     ids = rng.permutation(len(vectors)).tolist()
     table = local_table(spark, zip(ids, vectors.tolist()), VECTORS)
     family = HashFamily.choose(len(vectors), 0.9, recall=0.99, seed=42)
-    buckets = np.array(family.buckets(pa.array(list(vectors))).tolist())
+    buckets = np.array(family.buckets(pa.array(list(vectors)), range(family.tables)).tolist())
     findable = close_pairs(vectors) & (buckets[:, None] == buckets).any(axis=2)
     assert findable.sum() > 0.99 * close_pairs(vectors).sum()
     assert sorted(embedding_groups(table).collect()) == results_of(ids, findable)
