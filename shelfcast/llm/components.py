@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.sources.workspace import materialize, supersede
+from shelfcast.llm.hot_groups import NODE, join_by_key
+from shelfcast.sources.workspace import materialize, release, scratch_scope
 
-NODE = "node"
 ROOT = "root"
 LINK_SCHEMA = f"{NODE} bigint, {ROOT} bigint"
 
@@ -49,14 +49,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     oriented = links.select(F.greatest(NODE, ROOT).alias(NODE), F.least(NODE, ROOT).alias(ROOT))
     stars = materialize(_contracted(oriented.where(F.col(NODE) != F.col(ROOT))))
     while not _are_disjoint(stars):
-        # The leaves of a large star share this join key; adaptive execution splits it.
-        above = stars.groupBy(F.col(NODE).alias("inner")).agg(F.min(ROOT).alias("above"))
-        joined = stars.join(above, F.col(ROOT) == F.col("inner"), "left")
-        shortened = joined.select(NODE, F.coalesce("above", ROOT).alias(ROOT))
-        stars = supersede(stars, _contracted(shortened))
+        with scratch_scope() as keep:
+            shorter = keep(_contracted(_shortened(stars)))
+        release(stars)
+        stars = shorter
     return stars
 
 
+def _shortened(stars: DataFrame) -> DataFrame:
+    """The links, each pointing at its root's smallest root if there is one."""
+    above = stars.groupBy(NODE).agg(F.min(ROOT)).toDF(ROOT, "above")
+    # Few leaves are roots too, so this lookup can mostly be broadcast.
+    inner = above.join(stars.select(ROOT).distinct(), ROOT)
+    joined = join_by_key(stars, inner, ROOT, spread_by=NODE)
+    return joined.select(NODE, F.coalesce("above", ROOT).alias(ROOT))
+
+
 def _are_disjoint(stars: DataFrame) -> bool:
     """Whether no leaf has several roots or is a root itself."""
     ends = stars.select(F.posexplode(F.array(ROOT, NODE)).alias("is_leaf", "end"))

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfcast.llm.components import NODE
 from shelfcast.operators.joins import broadcast_if_small, fits_broadcast
 from shelfcast.sources.workspace import materialize
 
+NODE = "node"
 COPIES = "copies"
 SALTS = "salts"
 SIDE = "side"

@@ -5,9 +5,10 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shelfcast.llm import components, pigeonhole, queries
+from shelfcast.llm import components, hot_groups, pigeonhole, queries
 from shelfcast.llm.components import LINK_SCHEMA, connected_components
 from shelfcast.llm.pigeonhole import SearchPlan, allocate_thresholds, group_correlated_bits
 from shelfcast.llm.simhash import drop_near_duplicates, fingerprint_groups, simhash
@@ -104,6 +105,18 @@ def test_components_of_long_paths_and_a_large_star_across_many_tasks(spark, monk
     assert sorted(found) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
 
+def test_the_leaves_of_one_star_are_spread_when_nothing_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(hot_groups, "fits_broadcast", lambda rows: False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    links = [(1, 0), *((leaf, 1) for leaf in range(2, 4001))]
+    shortened = components._shortened(local_table(session, links, LINK_SCHEMA))
+    rows = shortened.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in rows) == [(leaf, 0) for leaf in range(1, 4001)]
+    assert np.bincount([row.task for row in rows]).max() < len(links) / 4
+
+
 def test_one_document_of_each_group_stays(spark):
     long, other = prose(4000, 1), prose(300, 2)
     rows = [(5, long), (3, f"{long} appended"), (9, long.upper()), (7, other), (7, other)]
