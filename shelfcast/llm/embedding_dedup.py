@@ -4,6 +4,9 @@ On unit vectors, a cosine of ``t`` is a distance of ``sqrt(2 - 2t)``. A vector's
 is a tuple of quantised Gaussian projections, which close vectors are likely to share. Vectors that
 share a bucket are compared exactly. A pair counts in the first table in which it meets, so links
 are counted where they are found and never listed; only a spanning forest leaves each task.
+
+The tables are layered (Bahmani et al., 2012). Many of them share their first projections, a route.
+A vector is shuffled once per route, and the task that receives it builds all those tables.
 """
 
 from __future__ import annotations
@@ -38,11 +41,17 @@ RELATIVE_WIDTH = 4.0
 # A bucket takes so many projections that a vector meets about this many unrelated ones in it.
 BUCKET_STRANGERS = 256
 MIN_PROJECTIONS = 7
+# The same for the projections of a route alone.
+ROUTE_STRANGERS = 8192
+MIN_ROUTE_PROJECTIONS = 2
+# Routes cost a shuffle each, so they get this share of the misses that the recall allows.
+ROUTE_MISSES = 0.9
 # Buckets are handled in cells of this mean size, and a larger cell is cut into blocks.
 CELL_VECTORS = 2048
-BLOCK_VECTORS = 4096
-# One shuffle holds a vector at most so many times; more tables take more passes.
-TABLES_PER_PASS = 24
+BLOCK_VECTORS = 16_384
+BLOCK_COMPONENTS = 1 << 23
+# One shuffle holds a vector at most so many times; more routes take more passes.
+ROUTES_PER_PASS = 24
 
 _STRIPE_VECTORS = 256
 _PAIRS_AT_ONCE = 1 << 18
@@ -55,20 +64,7 @@ class HashFamily:
     tables: int
     projections: int
     width: float
-    seed: int
-
-    @classmethod
-    def choose(cls, count: int, threshold: float, recall: float, seed: int) -> HashFamily:
-        """For ``count`` vectors, a family that finds a pair at the threshold with this chance."""
-        if not (0 < threshold < 1 and 0 < recall < 1):
-            raise ValueError("threshold and recall must lie between 0 and 1")
-        reach = math.sqrt(2 - 2 * threshold)
-        width = RELATIVE_WIDTH * reach
-        unrelated = collision_chance(math.sqrt(2), width)
-        enough = math.log(BUCKET_STRANGERS / max(count, 1), unrelated)
-        projections = max(math.ceil(enough), MIN_PROJECTIONS)
-        missed = 1 - collision_chance(reach, width) ** projections
-        return cls(math.ceil(math.log(1 - recall, missed)), projections, width, seed)
+    seed: tuple[int, int]
 
     def buckets(self, vectors: pa.Array, tables: range) -> pa.Array:
         """Each vector's buckets in these tables. Vectors of each length have their own family."""
@@ -83,12 +79,42 @@ class HashFamily:
 
     def bucket(self, units: np.ndarray, table: int) -> np.ndarray:
         """The bucket in one table of each row of a matrix of unit vectors."""
-        random = np.random.default_rng([self.seed, units.shape[1], table])
+        random = np.random.default_rng([*self.seed, units.shape[1], table])
         directions = random.standard_normal((units.shape[1], self.projections))
         steps = np.floor(units @ directions / self.width + random.random(self.projections))
         return steps.astype(np.int64) @ (random.integers(1 << 62, size=self.projections) * 2 + 1)
 
 
+@dataclass(frozen=True)
+class LayeredTables:
+    """One hash table for each table of ``routes`` combined with each of ``local``."""
+
+    routes: HashFamily
+    local: HashFamily
+
+    @classmethod
+    def choose(cls, count: int, threshold: float, recall: float, seed: int) -> LayeredTables:
+        """For ``count`` vectors, tables that find a pair at the threshold with this chance."""
+        if not (0 < threshold < 1 and 0 < recall < 1):
+            raise ValueError("threshold and recall must lie between 0 and 1")
+        reach = math.sqrt(2 - 2 * threshold)
+        width = RELATIVE_WIDTH * reach
+        near, unrelated = collision_chance(reach, width), collision_chance(math.sqrt(2), width)
+
+        def projections_for(strangers: int) -> int:
+            return math.ceil(math.log(strangers / max(count, 1), unrelated))
+
+        def family(layer: int, projections: int, misses: float) -> HashFamily:
+            tables = math.ceil(math.log(misses, 1 - near**projections))
+            return HashFamily(tables, projections, width, (seed, layer))
+
+        routing = max(projections_for(ROUTE_STRANGERS), MIN_ROUTE_PROJECTIONS)
+        in_all = max(projections_for(BUCKET_STRANGERS), MIN_PROJECTIONS, routing + 1)
+        routes = family(0, routing, ROUTE_MISSES * (1 - recall))
+        routed = 1 - (1 - near**routing) ** routes.tables
+        return cls(routes, family(1, in_all - routing, 1 - recall / routed))
+
+
 def collision_chance(distance: float, width: float) -> float:
     """The probability that one quantised projection agrees on two points this far apart."""
     ratio = width / distance
@@ -112,10 +138,10 @@ def embedding_groups(
     distinct = copy_classes(rows.dropna(), VEC_ID, "digest", F.first(EMBEDDING).alias(EMBEDDING))
     classes = materialize(distinct.withColumn("class_no", F.monotonically_increasing_id()))
     count = classes.count()
-    family, cells = HashFamily.choose(count, threshold, recall, seed), count // CELL_VECTORS + 1
-    tables = range(family.tables)
-    passes = (tables[first:][:TABLES_PER_PASS] for first in tables[::TABLES_PER_PASS])
-    searches = [materialize(_search(classes, family, own, cells, threshold)) for own in passes]
+    tables, cells = LayeredTables.choose(count, threshold, recall, seed), count // CELL_VECTORS + 1
+    routes = range(tables.routes.tables)
+    passes = (routes[first:][:ROUTES_PER_PASS] for first in routes[::ROUTES_PER_PASS])
+    searches = [materialize(_search(classes, tables, own, cells, threshold)) for own in passes]
     found = reduce(DataFrame.union, searches)
 
     degrees = found.groupBy("class_no").agg(F.sum("links").alias("links"))
@@ -145,43 +171,42 @@ def _digest() -> Column:
 
 
 def _search(
-    classes: DataFrame, family: HashFamily, tables: range, cells: int, threshold: float
+    classes: DataFrame, tables: LayeredTables, routes: range, cells: int, threshold: float
 ) -> DataFrame:
     def buckets(vectors: pa.Array) -> pa.Array:
-        return family.buckets(vectors, tables)
+        return tables.routes.buckets(vectors, routes)
 
     carried = "class_no", NODE, COPIES, EMBEDDING
     hashed = classes.select(*carried, F.arrow_udf(buckets, "array<bigint>")(EMBEDDING).alias("all"))
     entries = hashed.select("*", F.posexplode_outer("all").alias("place", "bucket")).select(
         *carried,
-        (F.col("place") + tables.start).alias("table"),
+        (F.col("place") + routes.start).alias("route"),
         F.pmod(F.hash("bucket"), cells).alias("cell"),
         F.size(EMBEDDING).alias("length"),
     )
-    tiles = in_tiles(entries, ["table", "length", "cell"], F.count("*") / BLOCK_VECTORS)
+    blocks = F.greatest(F.count("*") / BLOCK_VECTORS, F.sum("length") / BLOCK_COMPONENTS)
+    tiles = in_tiles(entries, ["route", "length", "cell"], blocks)
     schema = f"class_no bigint, links bigint, {NODE} bigint, {ROOT} bigint"
-    return tiles.applyInArrow(lambda tile: _link_tile(tile, family, threshold), schema)
+    return tiles.applyInArrow(lambda tile: _link_tile(tile, tables, threshold), schema)
 
 
-def _link_tile(tile: pa.Table, family: HashFamily, threshold: float) -> pa.Table:
-    """Per vector with links that no earlier table has: their number, and a root of their forest.
+def _link_tile(tile: pa.Table, tables: LayeredTables, threshold: float) -> pa.Table:
+    """Per vector with links that no earlier route has: their number, and a root of their forest.
 
     Buckets are computed anew here, which costs less than shuffling them along.
     """
-    size, copies, table = len(tile), tile[COPIES].to_numpy(), tile["table"][0].as_py()
+    size, copies, route = len(tile), tile[COPIES].to_numpy(), tile["route"][0].as_py()
     units = _unit_vectors(tile[EMBEDDING].combine_chunks())
+    *settled, routed = (tables.routes.bucket(units, own) for own in range(route + 1))
+    if tile[CROSSWISE][0].as_py():
+        settled.insert(0, tile[SIDE].to_numpy())
     links, forest = np.zeros(size), Forest(size)
-    for left, right in _batched(_close_pairs(tile, units, family.bucket(units, table), threshold)):
-        involved = np.flatnonzero(np.bincount(np.append(left, right), minlength=size))
-        buckets = np.zeros(size, np.int64)
-        for earlier in range(table):
-            if not len(left):
-                break
-            buckets[involved] = family.bucket(units[involved], earlier)
-            new = buckets[left] != buckets[right]
-            left, right = left[new], right[new]
-        links += np.bincount(left, copies[right], size) + np.bincount(right, copies[left], size)
-        forest.link(left, right)
+    for table in range(tables.local.tables):
+        local = tables.local.bucket(units, table)
+        for left, right in _batched(_close_pairs(units, routed + local, settled, threshold)):
+            links += np.bincount(left, copies[right], size) + np.bincount(right, copies[left], size)
+            forest.link(left, right)
+        settled.append(local)
     columns = {
         "class_no": tile["class_no"],
         "links": links.astype(np.int64),
@@ -192,22 +217,34 @@ def _link_tile(tile: pa.Table, family: HashFamily, threshold: float) -> pa.Table
 
 
 def _close_pairs(
-    tile: pa.Table, units: np.ndarray, buckets: np.ndarray, threshold: float
+    units: np.ndarray, buckets: np.ndarray, settled: list[np.ndarray], threshold: float
 ) -> Iterator[np.ndarray]:
-    """The tile's pairs of rows that share a bucket and reach the threshold, each once."""
-    sides, crosswise = tile[SIDE].to_numpy(), tile[CROSSWISE][0].as_py()
-    order = np.argsort(buckets, kind="stable")
+    """The pairs of rows that share a bucket and reach the threshold, each once.
+
+    Rows that agree in one of the ``settled`` keys are paired elsewhere. A bucket is sorted by the
+    first of these, so that a dense cluster is mostly skipped before any cosine is computed.
+    """
+    runs, *further = settled or [np.arange(len(units))]
+    order = np.lexsort((runs, buckets))
     _, firsts, sizes = np.unique(buckets[order], return_index=True, return_counts=True)
     for first, size in zip(firsts[sizes > 1], sizes[sizes > 1]):
-        rows = others = order[first : first + size]
-        if crosswise:
-            rows, others = rows[sides[rows]], rows[~sides[rows]]
-        candidates = units[others].T
-        for start in range(0, len(rows), _STRIPE_VECTORS):
-            stripe = rows[start : start + _STRIPE_VECTORS]
-            down, across = np.nonzero(units[stripe] @ candidates >= threshold)
-            pairs = np.array([stripe[down], others[across]])
-            yield pairs if crosswise else pairs[:, pairs[0] < pairs[1]]
+        rows = order[first : first + size]
+        members, own_runs = units[rows], runs[rows]
+        for start in range(0, size, _STRIPE_VECTORS):
+            stripe = slice(start, start + _STRIPE_VECTORS)
+            later = slice(own_runs.searchsorted(own_runs[start], "right"), size)
+            close = members[stripe] @ members[later].T >= threshold
+            close &= own_runs[stripe, None] < own_runs[later]
+            left, right = rows[stripe], rows[later]
+            for keys in further:
+                linking = close.any(axis=1)
+                left, close = left[linking], close[linking]
+                if not len(left):
+                    break
+                close &= keys[left, None] != keys[right]
+            if close.any():
+                down, across = np.nonzero(close)
+                yield np.array([left[down], right[across]])
 
 
 def _batched(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:

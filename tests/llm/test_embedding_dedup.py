@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from shelfcast.llm import embedding_dedup, queries
-from shelfcast.llm.embedding_dedup import HashFamily, embedding_groups
+from shelfcast.llm.embedding_dedup import HashFamily, LayeredTables, embedding_groups
 from shelfcast.sources.small_tables import local_table
 from shelfcast.sources.tables import read_table
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
@@ -30,6 +30,10 @@ def close_pairs(vectors: np.ndarray) -> np.ndarray:
     return (units(vectors) @ units(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
 
 
+def buckets(family: HashFamily, vectors: np.ndarray) -> np.ndarray:
+    return np.array(family.buckets(pa.array(list(vectors)), range(family.tables)).tolist())
+
+
 def results_of(ids: list[int], close: np.ndarray) -> list[tuple]:
     roots = smallest_reachable(ids, [(ids[a], ids[b]) for a, b in zip(*np.nonzero(close))])
     return sorted((i, links, roots[i], i == roots[i]) for i, links in zip(ids, close.sum(axis=1)))
@@ -37,20 +41,20 @@ def results_of(ids: list[int], close: np.ndarray) -> list[tuple]:
 
 @pytest.mark.parametrize("count", [1_000, 10_000_000])
 def test_pairs_at_the_threshold_collide_as_promised_and_strangers_rarely(count):
-    rng, family = np.random.default_rng(0), HashFamily.choose(count, 0.9, recall=0.99, seed=1)
+    rng, tables = np.random.default_rng(0), LayeredTables.choose(count, 0.9, recall=0.99, seed=1)
     first, strangers = (units(rng.normal(size=(4000, 64))) for _ in range(2))
-    own, near, far = (
-        np.array(family.buckets(pa.array(list(vectors)), range(family.tables)).tolist())
-        for vectors in (first, turned(first, 0.9, rng), strangers)
-    )
-    assert (own == near).any(axis=1).mean() > 0.98
-    assert (own == far).mean() * count < 3 * embedding_dedup.BUCKET_STRANGERS
+    partners, layers = turned(first, 0.9, rng), (tables.routes, tables.local)
+    met = [(buckets(own, first) == buckets(own, partners)).any(axis=1) for own in layers]
+    routed, local = ((buckets(own, first) == buckets(own, strangers)).mean() for own in layers)
+    assert np.all(met, axis=0).mean() > 0.98
+    assert routed * count < 3 * embedding_dedup.ROUTE_STRANGERS
+    assert routed * local * count < 3 * embedding_dedup.BUCKET_STRANGERS
 
 
 def test_each_colliding_pair_is_counted_once_when_a_crowded_bucket_is_split(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "CELL_VECTORS", 300)
     monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 150)
-    monkeypatch.setattr(embedding_dedup, "TABLES_PER_PASS", 12)
+    monkeypatch.setattr(embedding_dedup, "ROUTES_PER_PASS", 3)
     rng = np.random.default_rng(1)
     seeds = units(rng.normal(size=(80, 24)))
     close = turned(seeds, 0.901, rng)
@@ -60,9 +64,10 @@ def test_each_colliding_pair_is_counted_once_when_a_crowded_bucket_is_split(spar
     vectors = np.vstack(parts)
     ids = rng.permutation(len(vectors)).tolist()
     table = local_table(spark, zip(ids, vectors.tolist()), VECTORS)
-    family = HashFamily.choose(len(vectors), 0.9, recall=0.99, seed=42)
-    buckets = np.array(family.buckets(pa.array(list(vectors)), range(family.tables)).tolist())
-    findable = close_pairs(vectors) & (buckets[:, None] == buckets).any(axis=2)
+    tables = LayeredTables.choose(len(vectors), 0.9, recall=0.99, seed=42)
+    findable = close_pairs(vectors)
+    for own in (buckets(tables.routes, vectors), buckets(tables.local, vectors)):
+        findable &= (own[:, None] == own).any(axis=2)
     assert findable.sum() > 0.99 * close_pairs(vectors).sum()
     assert sorted(embedding_groups(table).collect()) == results_of(ids, findable)
 
