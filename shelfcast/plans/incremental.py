@@ -31,6 +31,11 @@ from shelfcast.settings import Settings
 from shelfcast.sources.location import Location
 from shelfcast.sources.stored_table import StoredTable
 
+# The journal is written anew after this many batches, so that a period lies in few files.
+JOURNAL_BATCHES = 32
+
+_BATCH = "journal_batch"
+
 
 class PanelStore:
     """The monthly panel of a history and of all reports merged since, kept as sums and counts."""
@@ -54,7 +59,7 @@ class PanelStore:
             # A report is delivered again unchanged, so its first delivery has the same period.
             merged = self.journal.read(periods=Spine.of(feed).periods)
             fresh = fresh.join(merged, REPORT_ID, "left_anti")
-        self.journal.add(fresh)
+        self._record(fresh)
 
         reports = self.reports_missing_from(self.totals)
         added = self._totals_of(reports, "feed_rows", "history_rows")
@@ -68,7 +73,8 @@ class PanelStore:
 
     def reports_missing_from(self, table: StoredTable) -> DataFrame:
         """The journal's reports that a derived table does not reflect yet."""
-        return self.journal.read(after=table.version() - 1)
+        reflected = table.version()
+        return self.journal.read(after=reflected - 1).where(F.col(_BATCH) >= reflected).drop(_BATCH)
 
     def panel(self, periods: Sequence[int] | None = None) -> DataFrame:
         """The means of all reports per key, their number, and what the feed did to the key."""
@@ -81,6 +87,15 @@ class PanelStore:
             action.otherwise("kept").alias("merge_action"),
         )
 
+    def _record(self, reports: DataFrame) -> None:
+        batch = self.batches()
+        numbered = reports.withColumn(_BATCH, F.lit(batch))
+        if batch and batch % JOURNAL_BATCHES == 0:
+            earlier = self.journal.read()
+            self.journal.replace(earlier.unionByName(numbered, allowMissingColumns=True))
+        else:
+            self.journal.add(numbered)
+
     def _totals_of(self, rows: DataFrame, counted: str, other: str) -> DataFrame:
         counts = F.count("*").alias(counted), F.lit(0).cast("long").alias(other)
         return totals_of(rows, self.measures, *counts)

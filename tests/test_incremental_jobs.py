@@ -10,6 +10,7 @@ from shelfcast import Settings
 from shelfcast.operators.features import build_features
 from shelfcast.operators.spine import Spine
 from shelfcast.operators.vocabulary import fit_vocabulary
+from shelfcast.plans import incremental
 from shelfcast.plans.incremental import FeatureStore, PanelStore
 from shelfcast.plans.linear_baseline import fit_baseline
 from shelfcast.queries import updates_sql
@@ -90,6 +91,24 @@ def test_a_merge_in_overlapping_pieces_survives_a_stop(spark, awkward_dir, histo
     assert store.quarantine.read().count() == 5
 
 
+def test_a_compacted_journal_still_counts_each_report_once(spark, location, monkeypatch):
+    monkeypatch.setattr(incremental, "JOURNAL_BATCHES", 2)
+    store = PanelStore(location, SETTINGS.measures)
+    store.start(sales_table(spark, [("mop", 2021, 1, 0, 0)]))
+
+    def merge(*ids: int) -> None:
+        reports = [(number, "mop", 2021, 1, number, 0) for number in ids]
+        store.merge(local_table(spark, reports, f"report_id bigint, {SALES_SCHEMA}"))
+
+    merge(4)
+    with stopping_at(store.totals), pytest.raises(RuntimeError, match="stopped"):
+        merge(40)
+    merge(4, 400)
+    assert len(store.journal.read().inputFiles()) == 1
+    merge(40, 400)
+    assert store.panel().select("sellin", "source_rows").collect() == [(111, 4)]
+
+
 @pytest.mark.parametrize("lookback", [1, 3])
 def test_a_refresh_rewrites_only_the_periods_in_reach(spark, location, lookback):
     settings = Settings(windows=(2, 3), horizon=2, lookback=lookback)
