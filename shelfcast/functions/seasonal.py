@@ -22,14 +22,14 @@ WAVES = ("sin", "cos")
 SEASONAL_COLUMNS = [*CYCLES, *(f"{name}_{wave}" for name in (*CYCLES, MONTH) for wave in WAVES)]
 
 
-def cyclic_terms(name: str, expression: str, full_turn: float) -> dict[str, Column]:
-    """Sine and cosine of an SQL expression on a circle of ``full_turn`` units; null if that is 0.
+def cyclic_terms(name: str, expression: str, full_turn: float) -> dict[str, str]:
+    """SQL for sine and cosine of an expression on a circle of ``full_turn`` units; null if 0.
 
     They keep 12 decimals, so that the sine of a full turn is 0 and not rounding noise.
     """
     angle = f"try_divide(2 * pi() * ({expression}), {full_turn})"
     # Adding 0 turns a negative zero into a plain one.
-    return {f"{name}_{wave}": F.expr(f"rint({wave}({angle}) * 1e12) / 1e12 + 0D") for wave in WAVES}
+    return {f"{name}_{wave}": f"rint({wave}({angle}) * 1e12) / 1e12 + 0D" for wave in WAVES}
 
 
 def seasonal_terms(observed_months: Collection[int], source: str = MONTH) -> dict[str, Column]:
@@ -37,9 +37,23 @@ def seasonal_terms(observed_months: Collection[int], source: str = MONTH) -> dic
 
     A full turn of each term is the largest value it takes in the observed months.
     """
-    residues = {name: f"{quote(source)} % {length}" for name, length in CYCLES.items()}
-    terms = {name: F.expr(residue) for name, residue in residues.items()}
+    return {name: F.expr(term) for name, term in _terms(observed_months, quote(source)).items()}
+
+
+def seasonal_medians(observed_months: Collection[int], source: str) -> dict[str, Column]:
+    """The median of each of the ``seasonal_terms`` over an array of months; null without any."""
+    middle = "(get(s, shiftright(size(s) - 1, 1)) + get(s, shiftright(size(s), 1))) / 2D"
+
+    def median(term: str) -> Column:
+        ordered = f"sort_array(transform({quote(source)}, m -> double({term})))"
+        return F.expr(f"transform(array({ordered}), s -> {middle})[0]")
+
+    return {name: median(term) for name, term in _terms(observed_months, "m").items()}
+
+
+def _terms(observed_months: Collection[int], month_sql: str) -> dict[str, str]:
+    terms = {name: f"{month_sql} % {length}" for name, length in CYCLES.items()}
     for name, length in CYCLES.items():
         largest = max((month % length for month in observed_months), default=0)
-        terms |= cyclic_terms(name, residues[name], largest)
-    return terms | cyclic_terms(MONTH, quote(source), max(observed_months, default=0))
+        terms |= cyclic_terms(name, terms[name], largest)
+    return terms | cyclic_terms(MONTH, month_sql, max(observed_months, default=0))

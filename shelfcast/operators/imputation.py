@@ -66,13 +66,18 @@ def item_medians(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _one_row_per_item(_with_item_medians(panel, columns))
 
 
-def fit_imputation(panel: DataFrame, columns: Sequence[str], spine: Spine) -> Imputation:
+def fit_imputation(
+    panel: DataFrame, columns: Sequence[str], spine: Spine, listed: Sequence[str] = ()
+) -> Imputation:
     """Fit item medians, then period medians of the item-filled values, and fill the panel.
 
     The panel is computed once, with the item medians beside each row. They come from the
     partitioning by item that its labels needed anyway, so the wide rows are never shuffled.
+
+    Args:
+        listed: Columns for which the table of items holds all values in place of their median.
     """
-    staged = materialize(_with_item_medians(panel, columns))
+    staged = materialize(_with_item_medians(panel, columns, listed))
     item_filled = rewrite(staged, "coalesce({0}, _of_item.{0})", columns)
     periods = checkpoint(
         period_medians(item_filled, columns, spine).withColumnRenamed("row_count", "item_count")
@@ -82,23 +87,32 @@ def fit_imputation(panel: DataFrame, columns: Sequence[str], spine: Spine) -> Im
     return Imputation(
         unfilled=staged.selectExpr(own_columns),
         filled=rewrite(joined, "coalesce({0}, _of_period.{0})", columns).selectExpr(own_columns),
-        medians=Medians(_one_row_per_item(staged), periods),
+        medians=Medians(_one_row_per_item(staged, listed), periods),
     )
 
 
-def _with_item_medians(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _with_item_medians(
+    panel: DataFrame, columns: Sequence[str], listed: Sequence[str] = ()
+) -> DataFrame:
     item, period = f"OVER (PARTITION BY {ITEM})", f"{YEAR} * 12L + {MONTH}"
+    is_first = f"{period} = min({period}) {item}"
+    values = f"CASE WHEN {is_first} THEN collect_list({{0}}) {item} END"
     return panel.withColumns(
         {
             "_of_item": struct_of(f"median({{0}}) {item}", columns),
             "_period_count": F.expr(f"count(*) {item}"),
-            "_is_first": F.expr(f"{period} = min({period}) {item}"),
+            "_is_first": F.expr(is_first),
+            **{f"_all_{name}": sql(values, name) for name in listed},
         }
     )
 
 
-def _one_row_per_item(rows: DataFrame) -> DataFrame:
-    return rows.where("_is_first").selectExpr(ITEM, "_period_count AS period_count", "_of_item.*")
+def _one_row_per_item(rows: DataFrame, listed: Sequence[str] = ()) -> DataFrame:
+    firsts = rows.where("_is_first")
+    for name in listed:
+        values = F.col(f"_all_{name}")
+        firsts = firsts.withColumn("_of_item", F.col("_of_item").withField(name, values))
+    return firsts.selectExpr(ITEM, "_period_count AS period_count", "_of_item.*")
 
 
 def _join_period_medians(rows: DataFrame, periods: DataFrame, columns: Sequence[str]) -> DataFrame:

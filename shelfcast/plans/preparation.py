@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 
 from shelfcast.columns import ITEM, KEY
 from shelfcast.functions.periods import not_before, year_and_month
-from shelfcast.functions.seasonal import SEASONAL_COLUMNS, seasonal_terms
+from shelfcast.functions.seasonal import seasonal_medians, seasonal_terms
 from shelfcast.operators.cleaning import DataDictionary, invalid_rows, prune_sales
 from shelfcast.operators.context import scoring_rows
 from shelfcast.operators.features import SEASON, compact_sales_features, expand_features
-from shelfcast.operators.imputation import Imputation, Medians, fit_imputation, item_medians
+from shelfcast.operators.imputation import Imputation, Medians, fit_imputation
 from shelfcast.operators.selection import Components
 from shelfcast.operators.spine import Spine
 from shelfcast.operators.vocabulary import fit_vocabulary
@@ -111,14 +111,10 @@ def fill_features(compact: DataFrame, spine: Spine, settings: Settings) -> Imput
     columns = [*settings.measures, *settings.relative_columns, *settings.rolling_columns, SEASON]
     if settings.impute_labels:
         columns += settings.label_columns
-    fitted = fit_imputation(compact, columns, spine)
-
-    terms = seasonal_terms(spine.months, SEASON)
-    seasons = fitted.unfilled.select(*KEY, SEASON).repartition(ITEM).withColumns(terms)
-    seasonal_medians = item_medians(seasons, SEASONAL_COLUMNS).drop("period_count")
+    fitted = fit_imputation(compact, columns, spine, listed=[SEASON])
     medians = Medians(
-        fitted.medians.items.drop(SEASON).join(seasonal_medians, ITEM),
-        fitted.medians.periods.withColumns(terms).drop(SEASON),
+        fitted.medians.items.withColumns(seasonal_medians(spine.months, SEASON)).drop(SEASON),
+        fitted.medians.periods.withColumns(seasonal_terms(spine.months, SEASON)).drop(SEASON),
     )
     return Imputation(
         expand_features(fitted.unfilled, spine, settings),

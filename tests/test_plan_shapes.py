@@ -4,7 +4,15 @@ import re
 
 import pytest
 
+from shelfcast import Settings
+from shelfcast.functions.seasonal import SEASONAL_COLUMNS
+from shelfcast.operators.imputation import item_medians
+from shelfcast.operators.spine import Spine
+from shelfcast.operators.vocabulary import fit_vocabulary
+from shelfcast.plans.preparation import filled_features
 from shelfcast.queries import evaluation, features, imputation, panel, predictions, validation
+from shelfcast.sources.tables import SALES_HISTORY, read_table
+from tests.helpers import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +51,15 @@ def test_features_shuffle_the_panel_once_and_read_five_columns(plan_of):
     assert "inventory" not in plan
 
 
+def test_the_seasonal_medians_of_items_are_exact_without_a_further_shuffle(spark, awkward_dir):
+    sales, settings = read_table(spark, awkward_dir, SALES_HISTORY), Settings()
+    some_items = fit_vocabulary(sales, settings).where("hash(sku_name) % 3 <> 0")
+    fitted = filled_features(sales, some_items, Spine.of(sales), settings)
+    expected = item_medians(fitted.unfilled, SEASONAL_COLUMNS)
+    assert_same_rows(fitted.medians.items.select(expected.columns), expected)
+    assert "Exchange" not in fitted.medians.items._jdf.queryExecution().executedPlan().toString()
+
+
 def test_padding_needs_no_shuffle_beyond_that_by_item(plan_of):
     assert plan_of(features.padded_calendar_features).count("Exchange") == 2
 
