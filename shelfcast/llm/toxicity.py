@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.crf import STEM_LETTERS, Tagger
@@ -43,6 +43,8 @@ EXPECTED_CUES = 30
 MIN_CUE_PROBABILITY = 0.05
 # The prior odds of a word that shares its stem with a likely cue.
 RELATIVE_ODDS = 0.03
+# The prior odds of a word if the other words of its stem, taken together, are surely a cue.
+FAMILY_ODDS = 0.3
 MAX_CUES = 100_000
 SEQUENCE_WORDS = 24
 
@@ -247,7 +249,8 @@ def _cues(labelled: DataFrame) -> pa.Table:
 
     The evidence is the likelihood ratio of a word's own share of toxic documents against the
     share among all words. The prior is ``EXPECTED_CUES`` in the whole vocabulary, and higher for
-    the relatives of a cue.
+    the relatives of a cue. The other words of a stem also pool their counts, so that a much
+    inflected insult is learned even if each of its forms is seen only once.
     """
     distinct = labelled.select(TOXIC, F.array_distinct("words").alias("words"))
     weight = FULL_EVIDENCE_WORDS / F.greatest(F.size("words"), F.lit(FULL_EVIDENCE_WORDS))
@@ -259,22 +262,28 @@ def _cues(labelled: DataFrame) -> pa.Table:
         F.count("*"), F.zeroifnull(F.sum("in_toxic")) + 1, F.zeroifnull(F.sum("in_clean")) + 1
     ).first()
     base = toxic_uses / (toxic_uses + clean_uses)
-    in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
-    share = in_toxic / (in_toxic + in_clean)
-    evidence = in_toxic * F.log(share / base) + F.zeroifnull(
-        in_clean * F.log((1 - share) / (1 - base))
-    )
-    candidates = counts.where(share >= max(CUE_PRECISION, base))
+    usual_odds = F.lit(min(EXPECTED_CUES / (size + 1), 0.01))
+
+    def posterior(in_toxic: Column, in_clean: Column, prior_odds: Column) -> Column:
+        share = F.try_divide(in_toxic, in_toxic + in_clean)
+        evidence = in_toxic * F.log(share / base) + F.zeroifnull(
+            in_clean * F.log((1 - share) / (1 - base))
+        )
+        return F.when(share >= max(CUE_PRECISION, base), 1 / (1 + F.exp(-evidence) / prior_odds))
+
+    own = F.col("in_toxic"), F.col("in_clean")
+    stemmed = counts.withColumn("stem", F.substring("word", 1, STEM_LETTERS))
+    others = (F.sum(count).over(Window.partitionBy("stem")) - count for count in own)
+    related = stemmed.withColumn("family_odds", FAMILY_ODDS * posterior(*others, usual_odds))
 
-    def likely(prior_odds: Column, least: float) -> pa.Table:
-        probability = (1 / (1 + F.exp(-evidence) / prior_odds)).alias("probability")
-        found = candidates.select("word", probability).where(F.col("probability") >= least)
+    def likely(words: DataFrame, prior_odds: Column, least: float) -> pa.Table:
+        rated = words.select("word", posterior(*own, prior_odds).alias("probability"))
+        found = rated.where(F.col("probability") >= least)
         return found.orderBy(F.desc("probability"), "word").limit(MAX_CUES).toArrow()
 
-    usual_odds = F.lit(min(EXPECTED_CUES / (size + 1), 0.01))
-    stems = {word[:STEM_LETTERS] for word in likely(usual_odds, 0.5)["word"].to_pylist()}
-    is_relative = F.substring("word", 1, STEM_LETTERS).isin(sorted(stems))
-    return likely(F.when(is_relative, RELATIVE_ODDS).otherwise(usual_odds), MIN_CUE_PROBABILITY)
+    stems = {word[:STEM_LETTERS] for word in likely(stemmed, usual_odds, 0.5)["word"].to_pylist()}
+    odds = F.when(F.col("stem").isin(sorted(stems)), RELATIVE_ODDS).otherwise(usual_odds)
+    return likely(related, F.greatest(odds, "family_odds"), MIN_CUE_PROBABILITY)
 
 
 def _cue_tags(cues: pa.Table) -> Column:

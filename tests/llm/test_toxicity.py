@@ -91,6 +91,17 @@ def test_clean_texts_stay_however_long_or_odd(spark, model):
     assert [(row.score, row.spans) for row in wordless] == [(0.0, [])] * 3
 
 
+def test_an_insult_is_learned_although_each_of_its_forms_is_seen_once(spark):
+    forms = [" ".join(f"blockhead{n}{end}" for end in "abcdefgh") for n in range(4)]
+    rows = [(n, f"{prose(30, n, 9000)} {forms[n]}", 1) for n in range(4)]
+    rows += [(n, f"{prose(30, n, 9000)} nitwit", 1) for n in range(4, 40)]
+    rows += [(n, prose(30, n, 9000), 0) for n in range(40, 300)]
+    labels = local_table(spark, [(n, label) for n, _, label in rows], LABELS)
+    trained = train_on_labels(documents(spark, [row[:2] for row in rows]), labels)
+    unseen = [(1, f"{prose(30, 901)} blockhead0a, blockhead3h"), (2, prose(30, 901))]
+    assert [row.doc_id for row in drop_toxic(documents(spark, unseen), trained).collect()] == [2]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     nothing = documents(spark, [])
     blank = train_on_labels(nothing, local_table(spark, [], LABELS))
@@ -98,16 +109,17 @@ def test_without_labels_nothing_is_toxic(spark):
     assert score_toxicity(nothing, blank).collect() == []
 
 
-def test_held_out_accuracy(spark, large_dir, monkeypatch):
-    seen = []
+@pytest.mark.parametrize("size", ["medium_dir", "large_dir"])
+def test_held_out_accuracy(spark, size, request, monkeypatch):
+    folder, seen = request.getfixturevalue(size), []
 
     def recording(docs, labels):
         seen.extend(row.doc_id for row in labels.collect())
         return train_on_labels(docs, labels)
 
     monkeypatch.setattr(queries, "train_on_labels", recording)
-    scores = frame(queries.toxicity_scores(spark, large_dir))
-    held_out = scores[scores["held_out"]].merge(frame(read_table(spark, large_dir, "labels")))
+    scores = frame(queries.toxicity_scores(spark, folder))
+    held_out = scores[scores["held_out"]].merge(frame(read_table(spark, folder, "labels")))
     assert seen and not held_out["doc_id"].isin(seen).any()
     assert scores["score"].between(0, 1).all()
     flagged = held_out.groupby("toxic")["predicted"].mean()
