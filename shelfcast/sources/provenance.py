@@ -19,9 +19,10 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     return files.agg(F.format_string("%016x", combined)).first()[0]
 
 
-def claim(folder: Location, input_paths: Sequence[str], settings: Settings) -> None:
+def claim(folder: Location, input_paths: Sequence[str], settings: Settings | None = None) -> None:
     """Record the run's input and settings in the folder; an error if it records others."""
-    known_by = {"input": fingerprint(folder.spark, input_paths), "settings": settings.to_dict()}
+    chosen = settings and settings.to_dict()
+    known_by = {"input": fingerprint(folder.spark, input_paths), "settings": chosen}
     run = json.dumps(known_by, indent=2)
     record = folder / "run.json"
     if not record.exists():
