@@ -25,6 +25,9 @@ from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.ranking import with_position
 from shelfcast.sources.workspace import materialize, release, scratch_scope
 
+# A partition with more than this multiple of the mean number of pieces is dealt anew.
+OVERFULL = 3
+
 _PIECE_SCHEMA = f"{DOC_ID} bigint, piece int, start bigint, length bigint, ids binary"
 _PLAN_SCHEMA = (
     "_row bigint, tie_break bigint, length bigint, partition bigint, bin bigint, offset bigint, "
@@ -69,7 +72,8 @@ def pack_pieces(
     are carried along, unless an added one replaces them. The certificate is added too: the
     ``partition``, its ``partition_sequences``, and the ``partition_bound`` that no packing of it
     can beat. Equal lengths are ordered by a hash of ``doc_id`` and ``piece``, so the result does
-    not depend on the order of the input. An empty table gives an empty result.
+    not depend on the order of the input, unless a repeated or null id overfills its partition; that
+    partition's pieces are spread over all. An empty table gives an empty result.
 
     Args:
         partition_pieces: Mean number of pieces that one task packs together.
@@ -82,13 +86,7 @@ def pack_pieces(
     ).first()
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces have no length from 1 to {capacity}")
-    tie_break = F.xxhash64(DOC_ID, "piece")
-    dealt = pieces.select(
-        "_row",
-        tie_break.alias("tie_break"),
-        F.col("length").cast("bigint"),
-        F.pmod(tie_break, max(math.ceil(count / partition_pieces), 1)).alias("partition"),
-    )
+    dealt = _dealt(pieces, count, partition_pieces)
     packed = dealt.groupBy("partition").applyInPandas(lambda p: _pack(p, capacity), _PLAN_SCHEMA)
     plan = _close_gaps(materialize(packed), capacity, exchanges)
     placed = plan.withColumn("sequence_id", F.shiftleft("partition", 32) + F.col("bin"))
@@ -107,6 +105,22 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def _dealt(pieces: DataFrame, count: int, partition_pieces: int) -> DataFrame:
+    partitions = max(math.ceil(count / partition_pieces), 1)
+    tie_break = F.xxhash64(DOC_ID, "piece")
+    by_id = pieces.select(
+        "_row",
+        tie_break.alias("tie_break"),
+        F.col("length").cast("bigint"),
+        F.pmod(tie_break, partitions).alias("partition"),
+    )
+    sizes = by_id.groupBy("partition").count()
+    overfull = broadcast_if_small(sizes.where(F.col("count") > OVERFULL * partition_pieces))
+    by_row = F.when(F.col("count").isNotNull(), F.pmod(F.xxhash64("_row"), partitions))
+    dealt = by_id.join(overfull, "partition", "left")
+    return dealt.withColumn("partition", F.coalesce(by_row, "partition")).select(by_id.columns)
+
+
 def _close_gaps(plan: DataFrame, capacity: int, exchanges: int) -> DataFrame:
     has_gap = F.col("partition_sequences") > F.col("partition_bound")
     opens_sequence = F.col("offset") == 0
