@@ -49,8 +49,8 @@ def write_token_files(
     """Encode every document and write the stream to a folder that holds none yet.
 
     A null or empty text gives only the end id. Rows that repeat a ``doc_id`` are all written, in
-    the order of their texts, and rows without one come first. Other columns are ignored, and an
-    empty table gives an empty stream.
+    the order of their texts' hashes and by as many tasks as their number calls for. Rows without an
+    id come first. Other columns are ignored, and an empty table gives an empty stream.
 
     Args:
         percentile: Share of a block's ids, in percent, that its bit width must suffice for.
@@ -75,8 +75,11 @@ def write_token_files(
             written += len(ids)
 
     rows = docs.select(F.col(DOC_ID).cast("bigint"), text_or_empty().alias(TEXT))
-    ranged = rows.repartitionByRange(shards, DOC_ID) if shards else rows.repartitionByRange(DOC_ID)
-    ordered = ranged.sortWithinPartitions(DOC_ID, TEXT).withColumn("shard", F.spark_partition_id())
+    rows = rows.withColumns({"text_hash": F.xxhash64(TEXT), "origin": F.spark_partition_id()})
+    order = DOC_ID, "text_hash", "origin"
+    ranged = rows.repartitionByRange(shards, *order) if shards else rows.repartitionByRange(*order)
+    shard = F.spark_partition_id().alias("shard")
+    ordered = ranged.sortWithinPartitions(*order).select(DOC_ID, TEXT, shard)
     segments = ordered.mapInArrow(to_segments, _SEGMENT_SCHEMA)
     segments.write.options(**_CONTAINER_OPTIONS).parquet(f"{folder}/segments")
     _write_shard_starts(docs.sparkSession, folder)

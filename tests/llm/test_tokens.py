@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh64_digest
 
 from shelfcast.llm import frame_of_reference, queries, texts
 from shelfcast.llm.queries import COUNTING_TOKENIZER, TRAINING_TOKENIZER
@@ -26,6 +27,12 @@ def library_ids(name: str, all_texts) -> list[list[int]]:
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in all_texts]
 
 
+def stream_order(row: tuple) -> tuple:
+    doc_id, text = row
+    text_hash = int.from_bytes(xxh64_digest((text or "").encode(), 42), "big", signed=True)
+    return doc_id is not None, doc_id or 0, text_hash
+
+
 def as_bytes(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
@@ -71,6 +78,7 @@ def test_token_files_hold_the_documents_in_id_order(spark, tmp_path, monkeypatch
     monkeypatch.setattr(texts, "MEMO_BYTES", 50_000)
     numbered = enumerate([*ODD_TEXTS, *jumbled_texts(600), prose(60_000, 1)], start=-20)
     rows = [(None, "no id"), (-30, "one"), (-30, "one"), (-30, "other"), *numbered]
+    rows.sort(key=stream_order)
     ids = [own + [1] for own in library_ids(name, [text for _, text in rows])]
     shuffled = documents(spark, random.Random(1).sample(rows, len(rows)))
     encoder = DocumentEncoder.from_file(spark, tokenizer_path(name), end_id=1)
@@ -85,6 +93,15 @@ def test_token_files_hold_the_documents_in_id_order(spark, tmp_path, monkeypatch
     assert len(excerpts) > 1 and b"".join(row.ids for row in excerpts) == as_bytes(stream[700:9000])
 
 
+def test_a_much_repeated_row_is_written_by_several_tasks(spark, tmp_path):
+    encoder = DocumentEncoder.from_file(spark, tokenizer_path(TRAINING_TOKENIZER), end_id=1)
+    docs = spark.range(900, numPartitions=6).selectExpr("7L AS doc_id", "'word' AS text")
+    write_token_files(docs, encoder, str(tmp_path), shards=3)
+    starts = [row.start for row in read_token_files(spark, str(tmp_path)).collect()]
+    assert sorted(starts) == list(range(0, 1800, 2))
+    assert spark.read.parquet(f"{tmp_path}/segments").select("shard").distinct().count() == 3
+
+
 def test_an_empty_table_gives_an_empty_stream(spark, tmp_path):
     encoder = DocumentEncoder.from_file(spark, tokenizer_path(TRAINING_TOKENIZER), end_id=1)
     write_token_files(documents(spark, []), encoder, str(tmp_path))
