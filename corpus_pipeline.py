@@ -4,18 +4,34 @@ Toxic documents go, one of each group of near duplicates stays, documents that r
 go, personal data is masked, and what is left is packed. Every stage takes a session, the documents
 that the stage before it kept, and the folder of the other tables. The operators that the stages
 call define what becomes of null, empty and repeated rows; further columns pass through unchanged.
+
+As a script, it stores every stage and the sequences, and resumes after a stop.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.llm.decontamination import drop_contaminated
-from shelfcast.llm.queries import BENCHMARK, DOCUMENTS, LABELS, packing_plan, toxicity_model
+from shelfcast.llm.queries import (
+    BENCHMARK,
+    DOCUMENTS,
+    LABELS,
+    packing_plan,
+    toxicity_model,
+    training_sequences,
+)
 from shelfcast.llm.sanitisation import sanitise
 from shelfcast.llm.simhash import drop_near_duplicates
 from shelfcast.llm.toxicity import drop_toxic
-from shelfcast.sources.tables import read_table
+from shelfcast.session import build_session
+from shelfcast.sources.location import Location
+from shelfcast.sources.provenance import claim
+from shelfcast.sources.stored_table import StoredTable
+from shelfcast.sources.tables import read_table, table_path
 from shelfcast.sources.workspace import release, scratch_scope
 
 
@@ -65,3 +81,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Store what each cleaning stage keeps, and then the ``sequences`` with their token ids.
+
+    Each table lies in the output folder under its name, and counts only once it is complete. A
+    stopped run resumes with the first missing one. A folder made from other input is refused.
+    """
+    home = Location(spark, output)
+    claim(home, [table_path(sf_dir, name) for name in (DOCUMENTS, LABELS, BENCHMARK)])
+    steps = [*STAGES[:-1], ("sequences", lambda _spark, docs, _dir: training_sequences(docs))]
+    rows, stored = read_table(spark, sf_dir, DOCUMENTS), {}
+    for name, step in steps:
+        table = StoredTable(home / name)
+        if not table.exists():
+            with scratch_scope():
+                table.add(step(spark, rows, sf_dir))
+        rows = stored[name] = table.read()
+    return stored
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Publish the corpus, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--input", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the stages and the sequences")
+    args = parser.parse_args(argv)
+    for name, rows in publish(build_session(), args.input, args.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

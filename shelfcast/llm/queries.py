@@ -9,7 +9,7 @@ from shelfcast.llm.decontamination import OVERLAP, find_benchmark_overlap
 from shelfcast.llm.embedding_dedup import embedding_groups
 from shelfcast.llm.identifiers import IDENTIFIERS
 from shelfcast.llm.license_scan import scan_licenses
-from shelfcast.llm.packing import cut_pieces, pack_pieces
+from shelfcast.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from shelfcast.llm.pigeonhole import FINGERPRINT
 from shelfcast.llm.sanitisation import PII, TERM_KIND, find_personal_data
 from shelfcast.llm.simhash import near_duplicate_groups
@@ -107,10 +107,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of the documents goes in the training sequences, with its checksum."""
-    path = tokenizer_path(TRAINING_TOKENIZER)
-    encoder = DocumentEncoder.from_file(docs.sparkSession, path, SEQUENCE_END_ID)
-    pieces = cut_pieces(docs, encoder, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = _pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences that ``packing_plan`` describes, with their token ids."""
+    return assemble_sequences(pack_pieces(_pieces(docs), SEQUENCE_TOKENS))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +149,12 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, DOCUMENTS).select(DOC_ID, TEXT)
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    path = tokenizer_path(TRAINING_TOKENIZER)
+    encoder = DocumentEncoder.from_file(docs.sparkSession, path, SEQUENCE_END_ID)
+    return cut_pieces(docs, encoder, SEQUENCE_TOKENS)
+
+
 def _listed(spans: Column, *fields: str) -> Column:
     """The spans as one string: their fields joined by colons, and the spans by commas."""
     described = F.transform(spans, lambda s: F.concat_ws(":", *(s[field] for field in fields)))

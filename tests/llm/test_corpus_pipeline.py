@@ -1,10 +1,16 @@
 """The pipeline, stage by stage. Insults, addresses and items are made up for the tests."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from shelfcast.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, TRAINING_TOKENIZER
+from shelfcast.llm.tokenization import ID_TYPE, tokenizer_path
 from shelfcast.sources.small_tables import local_table
+from shelfcast.sources.stored_table import StoredTable
+from tests.helpers import stopping_at
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
 CLEAN = [(n, prose(60, n, vocabulary=40)) for n in range(200)]
@@ -72,3 +78,19 @@ def test_each_stage_removes_just_what_it_is_for(run):
 def test_an_empty_corpus_passes_all_stages(run):
     handed, pieces = run([])
     assert len(handed) == 5 and pieces == []
+
+
+def test_publishing_resumes_and_stores_every_kept_token(spark, small_dir, medium_dir, location):
+    with stopping_at(StoredTable(location / "decontamination")), pytest.raises(RuntimeError):
+        corpus_pipeline.publish(spark, small_dir, location.path)
+    stored = corpus_pipeline.publish(spark, small_dir, location.path)
+
+    assert [StoredTable(location / name).version() for name in stored] == [0] * 5
+    encode = Tokenizer.from_file(tokenizer_path(TRAINING_TOKENIZER)).encode
+    kept = [encode(row.text or "", add_special_tokens=False).ids for row in stored["pii"].collect()]
+    sequences = [np.frombuffer(row.ids, ID_TYPE) for row in stored["sequences"].collect()]
+    expected = [token for ids in kept for token in (*ids, SEQUENCE_END_ID)]
+    assert sorted(np.concatenate(sequences).tolist()) == sorted(expected)
+    assert max(map(len, sequences)) <= SEQUENCE_TOKENS
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.main(["--input", medium_dir, "--output", location.path])
