@@ -3,7 +3,8 @@
 Direct identifiers are the protected entities. Masking them is not enough where the words that
 remain give them away. A term ``t`` discloses the share ``PMI(c; t) / IC(c)`` of the information in
 an entity ``c``, where ``PMI = log p(c | t) / p(c)`` and ``IC = -log p(c)``; at 1 it names the
-entity as surely as the identifier does. Probabilities are document frequencies in the whole corpus.
+entity as surely as the identifier does. Probabilities are document frequencies in the whole corpus,
+where documents with equal texts are one document in every count.
 A disclosing term is generalised to its first letters, or removed if those disclose too much too.
 """
 
@@ -62,7 +63,7 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     disclosing terms follow as kind ``term``, in any document, unless they start in an identifier.
 
     Null and empty texts have no spans. Repeated rows get equal spans and add no evidence, since
-    equal contexts count once. An empty table gives an empty result.
+    equal texts count once. An empty table gives an empty result.
     """
     key = F.struct(DOC_ID, F.xxhash64(TEXT).alias("text_hash")).alias("key")
     with scratch_scope() as keep:
@@ -100,7 +101,18 @@ def sanitise(
 
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each lower-case ``term`` that must go, its highest ``disclosure`` and its ``replacement``."""
-    return _exceeding_terms(docs, _document_frequencies(docs, policy), policy)
+    texts = _distinct_texts(docs)
+    return _exceeding_terms(texts, _document_frequencies(texts, policy), policy)
+
+
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each ``text`` once, with its ``text_hash``. Only texts that have copies are grouped."""
+    hashed = docs.select(F.xxhash64(TEXT).alias("text_hash"), DOC_ID, TEXT)
+    copied = hashed.groupBy("text_hash").count().where(F.col("count") > 1)
+    marked = join_by_key(hashed, copied, "text_hash", spread_by=DOC_ID)
+    is_single = F.col("count").isNull()
+    single, copies = (marked.where(c).select("text_hash", TEXT) for c in (is_single, ~is_single))
+    return single.unionByName(materialize(copies.distinct()))
 
 
 def _disclosing_uses(docs: DataFrame, policy: Policy) -> DataFrame:
@@ -108,8 +120,9 @@ def _disclosing_uses(docs: DataFrame, policy: Policy) -> DataFrame:
 
     The common terms are judged where they stand, so only uses of rare ones can enter a shuffle.
     """
-    frequencies = materialize(_document_frequencies(docs, policy))
-    terms = _exceeding_terms(docs, frequencies, policy)
+    texts = _distinct_texts(docs.select(f"key.{DOC_ID}", TEXT))
+    frequencies = materialize(_document_frequencies(texts, policy))
+    terms = _exceeding_terms(texts, frequencies, policy)
     disclosing = broadcast_if_small(terms.select(F.xxhash64("term").alias("hash"), "replacement"))
     all_uses = frequencies.agg(F.zeroifnull(F.sum("frequency"))).first()[0]
     common = (
@@ -131,13 +144,13 @@ def _disclosing_uses(docs: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def _exceeding_terms(docs: DataFrame, frequencies: DataFrame, policy: Policy) -> DataFrame:
-    total = docs.count()
+def _exceeding_terms(texts: DataFrame, frequencies: DataFrame, policy: Policy) -> DataFrame:
+    total = texts.count()
     joint, frequency, mentions = F.col("joint"), F.col("frequency"), F.col("entity_docs")
     information = F.log(total / mentions)
     disclosure = F.try_divide(F.log(joint / frequency) + information, information)
     exceeding = materialize(
-        _co_occurrences(docs, policy)
+        _co_occurrences(texts, policy)
         .join(frequencies, F.xxhash64("term") == F.col("hash"))
         .where((disclosure >= policy.max_disclosure) & (joint > policy.min_confidence * frequency))
         .groupBy("term")
@@ -166,38 +179,32 @@ def _terms_and_stems(words: Column, policy: Policy) -> Column:
     return let(F.array_distinct(words), with_stems)
 
 
-def _document_frequencies(docs: DataFrame, policy: Policy) -> DataFrame:
+def _document_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
     words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0)
-    terms = docs.select(F.explode(_terms_and_stems(words, policy)).alias("term"))
+    terms = texts.select(F.explode(_terms_and_stems(words, policy)).alias("term"))
     return terms.groupBy(F.xxhash64("term").alias("hash")).agg(F.count("*").alias("frequency"))
 
 
-def _co_occurrences(docs: DataFrame, policy: Policy) -> DataFrame:
+def _co_occurrences(texts: DataFrame, policy: Policy) -> DataFrame:
     """Per ``term`` and ``joint`` count, the ``entity_docs`` of the rarest entity with that count.
 
-    The joint count is the number of documents with the term near the entity, where documents
-    that have it in the same context count once.
+    The joint count is the number of texts with the term near the entity. A passage that several
+    texts share counts for each, as it does in the frequencies that the count is compared with.
     """
-    contexts = materialize(_mention_contexts(docs, policy))
-    entities = contexts.groupBy("entity").agg(F.count_distinct("row").alias("entity_docs"))
+    contexts = materialize(_mention_contexts(texts, policy))
+    entities = contexts.groupBy("entity").agg(F.count_distinct("text_hash").alias("entity_docs"))
     # The first and last piece of a context are empty, or words that its edges have cut.
     words = let(
         F.split(F.lower("context"), _BETWEEN_WORDS),
         lambda pieces: F.slice(pieces, 2, F.greatest(F.size(pieces) - 2, F.lit(0))),
     )
-    beside = contexts.select(
-        "entity",
-        "row",
-        F.xxhash64("context").alias("context_hash"),
-        F.explode(_terms_and_stems(words, policy)).alias("term"),
-    )
-    per_row = beside.groupBy("entity", "term", "row").agg(F.min("context_hash").alias("context"))
-    pairs = per_row.groupBy("entity", "term").agg(F.count_distinct("context").alias("joint"))
+    beside = contexts.withColumn("term", F.explode(_terms_and_stems(words, policy)))
+    pairs = beside.groupBy("entity", "term").agg(F.count_distinct("text_hash").alias("joint"))
     sized = join_by_key(pairs, entities, "entity", spread_by="term")
     return sized.groupBy("term", "joint").agg(F.min("entity_docs").alias("entity_docs"))
 
 
-def _mention_contexts(docs: DataFrame, policy: Policy) -> DataFrame:
+def _mention_contexts(texts: DataFrame, policy: Policy) -> DataFrame:
     margin = policy.context_chars + 1
     padding = F.lit(" " * margin)
 
@@ -216,8 +223,7 @@ def _mention_contexts(docs: DataFrame, policy: Policy) -> DataFrame:
         mentions = find_identifiers(text, policy.identifiers)
         return let(mentions, lambda found: in_context(text, found))
 
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), TEXT)
-    return numbered.select("row", F.inline(let(text_or_empty(), of_text)))
+    return texts.select("text_hash", F.inline(let(text_or_empty(), of_text)))
 
 
 def _spans(text: Column, hits: Column, policy: Policy) -> Column:

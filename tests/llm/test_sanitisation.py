@@ -111,6 +111,28 @@ def test_sanitising_rewrites_only_what_discloses(spark, rows, either_join, monke
     assert sorted(map(tuple, result.collect()), key=str) == sorted(wanted, key=str)
 
 
+def masked_terms(spark, texts) -> list[list[str]]:
+    found = sorted(find_personal_data(documents(spark, enumerate(texts))).collect())
+    return [[text[s.start : s.end] for s in spans if s.kind == "term"] for _, text, spans in found]
+
+
+@pytest.mark.parametrize("copies", [1, 2, 1000])
+def test_copied_documents_and_signatures_keep_their_terms(spark, copies):
+    letters = [f"{common(1)} Zyxmont ann@post.example {common(2)}"] * copies
+    signed = [f"{common(n)} {common(3)} Quorvik bea@post.example" for n in range(copies)]
+    others = [f"{common(n)} post example" for n in range(50)]
+    expected = [["Zyxmont"]] * copies + [["Quorvik"]] * copies + [[]] * len(others)
+    assert masked_terms(spark, letters + signed + others) == expected
+
+
+def test_copies_change_no_disclosure(spark, rows, either_join):
+    copied = rows + [rows[0], rows[8], rows[20]] * 30
+    found = disclosing_terms(documents(spark, copied)).select("term", "disclosure")
+    town = math.log((8 / 9) / (8 / 99)) / -math.log(8 / 99)
+    expected = {"zyxmont": town, "gardener": 1, "ann": 1, "qux": 1}
+    assert dict(found.collect()) == pytest.approx(expected)
+
+
 def test_an_empty_table_has_no_spans(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
 
