@@ -4,7 +4,9 @@ Direct identifiers are the protected entities. Masking them is not enough where
 remain give them away. A term ``t`` discloses the share ``PMI(c; t) / IC(c)`` of the information in
 an entity ``c``, where ``PMI = log p(c | t) / p(c)`` and ``IC = -log p(c)``; at 1 it names the
 entity as surely as the identifier does. Probabilities are document frequencies in the whole corpus,
-where documents with equal texts are one document in every count.
+where documents with equal texts are one document in every count. A term and an entity co-occur at
+any distance if they share several documents. If they share just one, they must stand near each
+other, since chance puts rare words into any document.
 A disclosing term is generalised to its first letters, or removed if those disclose too much too.
 """
 
@@ -44,7 +46,8 @@ class Policy:
         max_disclosure: A term that discloses this share of an entity's information is sanitised.
         min_confidence: It must also predict the entity in more than this share of its documents.
             In a huge corpus a single coincidence would otherwise count as a disclosure.
-        context_chars: A term co-occurs with an entity if it lies within so many characters of it.
+        context_chars: A term that shares just one document with an entity co-occurs with it if it
+            lies within so many characters of it.
         stem_letters: How many first letters a generalised term keeps.
     """
 
@@ -179,31 +182,69 @@ def _terms_and_stems(words: Column, policy: Policy) -> Column:
     return let(F.array_distinct(words), with_stems)
 
 
-def _document_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
+def _terms_of_text(policy: Policy) -> Column:
     words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0)
-    terms = texts.select(F.explode(_terms_and_stems(words, policy)).alias("term"))
+    return _terms_and_stems(words, policy)
+
+
+def _document_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
+    terms = texts.select(F.explode(_terms_of_text(policy)).alias("term"))
     return terms.groupBy(F.xxhash64("term").alias("hash")).agg(F.count("*").alias("frequency"))
 
 
 def _co_occurrences(texts: DataFrame, policy: Policy) -> DataFrame:
     """Per ``term`` and ``joint`` count, the ``entity_docs`` of the rarest entity with that count.
 
-    The joint count is the number of texts with the term near the entity. A passage that several
+    The joint count is the number of texts in which term and entity co-occur. A passage that several
     texts share counts for each, as it does in the frequencies that the count is compared with.
     """
     contexts = materialize(_mention_contexts(texts, policy))
-    entities = contexts.groupBy("entity").agg(F.count_distinct("text_hash").alias("entity_docs"))
+    mentions = contexts.select("entity", "text_hash").distinct()
+    entities = mentions.groupBy("entity").agg(
+        F.count("*").alias("entity_docs"), F.bit_xor("text_hash").alias("texts_hash")
+    )
     # The first and last piece of a context are empty, or words that its edges have cut.
     words = let(
         F.split(F.lower("context"), _BETWEEN_WORDS),
         lambda pieces: F.slice(pieces, 2, F.greatest(F.size(pieces) - 2, F.lit(0))),
     )
-    beside = contexts.withColumn("term", F.explode(_terms_and_stems(words, policy)))
-    pairs = beside.groupBy("entity", "term").agg(F.count_distinct("text_hash").alias("joint"))
-    sized = join_by_key(pairs, entities, "entity", spread_by="term")
+    beside = contexts.select("entity", F.explode(_terms_and_stems(words, policy)).alias("term"))
+    pairs = (
+        _recurring_pairs(texts, mentions, entities, policy)
+        .unionByName(beside.withColumn("joint", F.lit(1)))
+        .groupBy("entity", "term")
+        .agg(F.max("joint").alias("joint"))
+    )
+    sized = join_by_key(pairs, entities.drop("texts_hash"), "entity", spread_by="term")
     return sized.groupBy("term", "joint").agg(F.min("entity_docs").alias("entity_docs"))
 
 
+def _recurring_pairs(
+    texts: DataFrame, mentions: DataFrame, entities: DataFrame, policy: Policy
+) -> DataFrame:
+    """The ``joint`` count of each ``entity`` and ``term`` that share several texts.
+
+    Entities of the very same texts have the same counts, so one of them stands for all. A quoted
+    list of addresses is thus paired with its words once, not once per address.
+    """
+    alike = entities.where(F.col("entity_docs") > 1).groupBy("texts_hash", "entity_docs")
+    chosen = alike.agg(F.min("entity").alias("entity")).selectExpr("entity", "true AS chosen")
+    per_text = (
+        join_by_key(mentions, chosen, "entity", spread_by="text_hash")
+        .where("chosen")
+        .groupBy("text_hash")
+        .agg(F.collect_list("entity").alias("entities"))
+    )
+    return (
+        texts.join(broadcast_if_small(per_text), "text_hash")
+        .select("entities", F.explode(_terms_of_text(policy)).alias("term"))
+        .select(F.explode("entities").alias("entity"), "term")
+        .groupBy("entity", "term")
+        .agg(F.count("*").alias("joint"))
+        .where(F.col("joint") > 1)
+    )
+
+
 def _mention_contexts(texts: DataFrame, policy: Policy) -> DataFrame:
     margin = policy.context_chars + 1
     padding = F.lit(" " * margin)

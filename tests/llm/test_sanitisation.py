@@ -133,6 +133,16 @@ def test_copies_change_no_disclosure(spark, rows, either_join):
     assert dict(found.collect()) == pytest.approx(expected)
 
 
+def test_distant_terms_disclose_if_several_texts_have_them_with_the_entity(spark, either_join):
+    ending = f"{common(0)} ann@post.example 10.0.0.7"
+    letters = [f"Dear Zyxmont,\n{common(n)} {ending}" for n in range(1, 4)]
+    copied_chance = [f"Quorvik {common(4)} bea@post.example"] * 2
+    near_and_far = [f"{common(5)} Wexlund cy@post.example", f"Wexlund {common(6)} cy@post.example"]
+    others = [f"Dear {common(n)} post example" for n in range(50)]
+    expected = [["Zyxmont"]] * 3 + [[]] * 2 + [["Wexlund"]] * 2 + [[]] * len(others)
+    assert masked_terms(spark, letters + copied_chance + near_and_far + others) == expected
+
+
 def test_an_empty_table_has_no_spans(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
 
