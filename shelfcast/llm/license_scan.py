@@ -9,8 +9,9 @@ few shingles of any template cannot match and are not signed. Nothing is shuffle
 
 from __future__ import annotations
 
+import heapq
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -57,7 +58,8 @@ def scan_licenses(
     shingles, whatever its case, punctuation and line breaks; it is found with probability
     ``recall`` or more. It has a ``license``, a ``category``, a ``start`` and exclusive ``end`` in
     code points, and its ``containment``. Of templates that match the same passage, the one with
-    the most shingles in it is reported, then the more complete, then the earlier listed.
+    the most shingles in a stretch, less the foreign ones between them, is reported, then the more
+    complete, then the earlier listed.
     ``licenses`` lists the notices' distinct licenses, and ``category`` is their most restrictive.
 
     A null or empty text, like any without a notice, has empty lists and a null category. Each
@@ -83,7 +85,7 @@ def bands_needed(similarity: float, recall: float) -> int:
 class _Match(NamedTuple):
     """A verified template and the words that it spans. The best match sorts first."""
 
-    minus_shared: int
+    minus_fit: int
     minus_containment: float
     template: int
     length: int
@@ -163,7 +165,7 @@ class Catalogue:
 
     templates: pa.Table
     vocabulary: pa.Array
-    shingle_sets: Sequence[frozenset[int]]
+    shingle_counts: Sequence[Counter[int]]
     all_shingles: np.ndarray
     scales: Sequence[WindowScale]
     containment: float
@@ -188,7 +190,7 @@ class Catalogue:
         return cls(
             table.drop_columns("text").combine_chunks(),
             vocabulary,
-            [frozenset(own.tolist()) for own in sequences],
+            [Counter(own.tolist()) for own in sequences],
             np.unique(codes[codes != 0]),
             [WindowScale.of(group, containment, recall) for group in groups.values()],
             containment,
@@ -197,7 +199,8 @@ class Catalogue:
     def scan(self, texts: pa.Array) -> pa.Array:
         """The notices of each text, by start."""
         words = Words.of(texts, unpunctuated)
-        found = sorted(_best_per_passage(self._matches(words)), key=lambda match: match.first)
+        codes = _shingles(words, self.vocabulary)
+        found = sorted(self._best_per_passage(words, codes), key=lambda match: match.first)
         first = np.array([match.first for match in found], np.int64)
         starts, ends = words.spans(first, np.array([match.last for match in found], np.int64))
         templates = self.templates.take(pa.array([match.template for match in found], pa.int64()))
@@ -210,19 +213,38 @@ class Catalogue:
         )
         return lists_by_owner(notices, words.text_of(first), len(texts))
 
-    def _matches(self, words: Words) -> Iterator[_Match]:
-        codes = _shingles(words, self.vocabulary)
+    def _best_per_passage(self, words: Words, codes: np.ndarray) -> Iterator[_Match]:
+        """The matches from the best on, each judged without the words that better ones cover."""
+        free, waiting = codes.copy(), sorted(set(self._matches(words, codes)))
+        while waiting:
+            match = heapq.heappop(waiting)
+            shingles = free[match.first : match.last - SHINGLE_WORDS + 2].tolist()
+            remainder = self._verified(match.template, shingles, match.first)
+            if remainder == match:
+                free[match.first : match.last + 1] = 0
+                yield match
+            elif remainder:
+                heapq.heappush(waiting, remainder)
+
+    def _matches(self, words: Words, codes: np.ndarray) -> Iterator[_Match]:
         known = numbers_in(pa.array(codes), pa.array(self.all_shingles)) > 0
         for scale in self.scales:
             for positions in scale.windows(words.offsets, known):
                 for window, template in scale.retrieve(codes[positions]):
-                    shingles = codes[positions[window]].tolist()
-                    wanted = self.shingle_sets[template]
-                    shared = len(wanted.intersection(shingles))
-                    if shared / len(wanted) >= self.containment:
-                        hits = positions[window][[shingle in wanted for shingle in shingles]]
-                        length = int(hits[-1] - hits[0]) + SHINGLE_WORDS
-                        yield _Match(-shared, -shared / len(wanted), template, length, int(hits[0]))
+                    own = positions[window]
+                    if match := self._verified(template, codes[own].tolist(), int(own[0])):
+                        yield match
+
+    def _verified(self, template: int, shingles: list[int], origin: int) -> _Match | None:
+        """The template's match, if any, in the shingles that follow from word ``origin`` on."""
+        wanted = self.shingle_counts[template]
+        containment = len(wanted.keys() & shingles) / len(wanted)
+        if containment < self.containment:
+            return None
+        held = wanted & Counter(shingles)
+        size, start = _shortest_passage(shingles, held)
+        fit = _best_stretch(shingles[start : start + size], held)
+        return _Match(-fit, -containment, template, size + SHINGLE_WORDS - 1, origin + start)
 
 
 def _shingles(words: Words, vocabulary: pa.Array) -> np.ndarray:
@@ -258,11 +280,30 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(31)
 
 
-def _best_per_passage(matches: Iterator[_Match]) -> Iterator[_Match]:
-    """From the best on, the matches of which better ones cover at most half."""
-    taken: set[int] = set()
-    for match in sorted(set(matches)):
-        own = range(match.first, match.last + 1)
-        if 2 * len(taken.intersection(own)) <= match.length:
-            taken.update(own)
-            yield match
+def _shortest_passage(shingles: list[int], held: Counter[int]) -> tuple[int, int]:
+    """Size and start of the shortest run of shingles with all that a window holds of a template.
+
+    Notices share phrases, so from first to last shared shingle one would run into its neighbour.
+    """
+    lacking = held.copy()
+    hits = [at for at, shingle in enumerate(shingles) if shingle in held]
+    missing, left, passages = lacking.total(), 0, []
+    for at in hits:
+        missing -= lacking[shingles[at]] > 0
+        lacking[shingles[at]] -= 1
+        while lacking[shingles[hits[left]]] < 0:
+            lacking[shingles[hits[left]]] += 1
+            left += 1
+        if not missing:
+            passages.append((at - hits[left] + 1, hits[left]))
+    return min(passages)
+
+
+def _best_stretch(shingles: list[int], held: Counter[int]) -> int:
+    """By how many a template's shingles outnumber the others, in the run where they do so most."""
+    unused, lead, best = held.copy(), 0, 0
+    for shingle in shingles:
+        lead = lead + 1 if unused[shingle] > 0 else max(lead - 1, 0)
+        unused[shingle] -= 1
+        best = max(best, lead)
+    return best

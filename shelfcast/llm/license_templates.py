@@ -1,4 +1,7 @@
-"""The license notices that are searched for by default: standard headers and short statements."""
+"""The license notices that are searched for by default: standard headers and short statements.
+
+A long notice is listed whole, and also by its opening, which is often quoted alone.
+"""
 
 from __future__ import annotations
 
@@ -29,49 +32,115 @@ _BSD_ENDORSEMENT = (
     "to endorse or promote products derived from this software without specific prior written "
     "permission."
 )
+_BSD_DISCLAIMER = (
+    'This software is provided by the copyright holders and contributors "as is" and any express '
+    "or implied warranties, including, but not limited to, the implied warranties of "
+    "merchantability and fitness for a particular purpose are disclaimed. In no event shall the "
+    "copyright holder or contributors be liable for any direct, indirect, incidental, special, "
+    "exemplary, or consequential damages (including, but not limited to, procurement of "
+    "substitute goods or services; loss of use, data, or profits; or business interruption) "
+    "however caused and on any theory of liability, whether in contract, strict liability, or "
+    "tort (including negligence or otherwise) arising in any way out of the use of this "
+    "software, even if advised of the possibility of such damage."
+)
+
+
+def _notice(opening: str, *endings: str) -> tuple[str, ...]:
+    return (opening, *(f"{opening} {ending}" for ending in endings))
+
+
+def _statements(*names: str) -> tuple[str, ...]:
+    leads = ("Licensed under", "Released under", "Distributed under", "Available under", "Terms of")
+    return tuple(f"{lead} {name}." for name in names for lead in leads)
 
 
 def _gnu(name: str, version: str) -> tuple[str, ...]:
-    return (
-        f"Licensed under the GNU {name}, version {version}.",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        f"of the GNU {name} as published by the Free Software Foundation, either version "
-        f"{version} of the License, or (at your option) any later version.",
-    )
+    def notice(work: str) -> tuple[str, ...]:
+        disclaimer = (
+            f"This {work} is distributed in the hope that it will be useful, but without any "
+            "warranty; without even the implied warranty of merchantability or fitness for a "
+            f"particular purpose. See the GNU {name} for more details. You should have received "
+            f"a copy of the GNU {name} along with this {work}. If not,"
+        )
+        return _notice(
+            f"This {work} is free software: you can redistribute it and/or modify it under the "
+            f"terms of the GNU {name} as published by the Free Software Foundation, either version "
+            f"{version} of the License, or (at your option) any later version.",
+            f"{disclaimer} see https://www.gnu.org/licenses.",
+            f"{disclaimer} write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth "
+            "Floor, Boston, MA 02110-1301 USA.",
+        )
+
+    return _statements(f"the GNU {name}, version {version}") + notice("program") + notice("library")
 
 
 def _creative_commons(code: str, name: str) -> tuple[str, ...]:
-    return (
-        f"Licensed under CC {code} 4.0.",
-        f"Licensed under a Creative Commons {name} 4.0 International License.",
-    )
+    return _statements(f"CC {code} 4.0", f"a Creative Commons {name} 4.0 International License")
 
 
 _WORDINGS = {
     ("CC0-1.0", "public-domain"): ("CC0 1.0 Universal Public Domain Dedication.",),
-    ("Unlicense", "public-domain"): (
+    ("Unlicense", "public-domain"): _notice(
         "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this "
+        "software, either in source code form or as a compiled binary, for any purpose, "
+        "commercial or non-commercial, and by any means. In jurisdictions that recognize "
+        "copyright laws, the author or authors of this software dedicate any and all copyright "
+        "interest in the software to the public domain. We make this dedication for the benefit "
+        "of the public at large and to the detriment of our heirs and successors. We intend this "
+        "dedication to be an overt act of relinquishment in perpetuity of all present and future "
+        'rights to this software under copyright law. The software is provided "as is", without '
+        "warranty of any kind, express or implied, including but not limited to the warranties "
+        "of merchantability, fitness for a particular purpose and noninfringement. In no event "
+        "shall the authors be liable for any claim, damages or other liability, whether in an "
+        "action of contract, tort or otherwise, arising from, out of or in connection with the "
+        "software or the use or other dealings in the software. For more information, please "
+        "refer to https://unlicense.org.",
     ),
-    ("Apache-2.0", "permissive"): (
-        "Licensed under the Apache License, Version 2.0.",
+    ("Apache-2.0", "permissive"): _statements(
+        "the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"
+    )
+    + _notice(
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
         "file except in compliance with the License. You may obtain a copy of the License at",
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed "
+        'to in writing, software distributed under the License is distributed on an "as is" '
+        "basis, without warranties or conditions of any kind, either express or implied. See the "
+        "License for the specific language governing permissions and limitations under the "
+        "License.",
     ),
-    ("BSD-2-Clause", "permissive"): (_BSD_CONDITIONS,),
-    ("BSD-3-Clause", "permissive"): (f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT}",),
+    ("BSD-2-Clause", "permissive"): _statements("the BSD 2-Clause License")
+    + _notice(_BSD_CONDITIONS, _BSD_DISCLAIMER),
+    ("BSD-3-Clause", "permissive"): _statements("the BSD 3-Clause License")
+    + _notice(f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT}", _BSD_DISCLAIMER),
     ("CC-BY-4.0", "permissive"): _creative_commons("BY", "Attribution"),
-    ("ISC", "permissive"): (
+    ("ISC", "permissive"): _statements("the ISC License")
+    + _notice(
         "Permission to use, copy, modify, and/or distribute this software for any purpose with "
         "or without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies.",
+        'The software is provided "as is" and the author disclaims all warranties with regard to '
+        "this software including all implied warranties of merchantability and fitness. In no "
+        "event shall the author be liable for any special, direct, indirect, or consequential "
+        "damages or any damages whatsoever resulting from loss of use, data or profits, whether "
+        "in an action of contract, negligence or other tortious action, arising out of or in "
+        "connection with the use or performance of this software.",
     ),
-    ("MIT", "permissive"): (
-        "Licensed under the MIT License.",
-        "Released under the MIT License.",
+    ("MIT", "permissive"): _statements("the MIT License")
+    + _notice(
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction, including without limitation the rights to use, copy, modify, "
         "merge, publish, distribute, sublicense, and/or sell copies of the Software",
+        "and to permit persons to whom the Software is furnished to do so, subject to the "
+        "following conditions: The above copyright notice and this permission notice shall be "
+        "included in all copies or substantial portions of the Software. The Software is "
+        'provided "as is", without warranty of any kind, express or implied, including but not '
+        "limited to the warranties of merchantability, fitness for a particular purpose and "
+        "noninfringement. In no event shall the authors or copyright holders be liable for any "
+        "claim, damages or other liability, whether in an action of contract, tort or otherwise, "
+        "arising from, out of or in connection with the Software or the use or other dealings in "
+        "the Software.",
     ),
     ("AGPL-3.0", "copyleft"): _gnu("Affero General Public License", "3"),
     ("CC-BY-SA-4.0", "copyleft"): _creative_commons("BY-SA", "Attribution-ShareAlike"),
@@ -79,8 +148,11 @@ _WORDINGS = {
     ("GPL-3.0", "copyleft"): _gnu("General Public License", "3"),
     ("LGPL-2.1", "copyleft"): _gnu("Lesser General Public License", "2.1"),
     ("LGPL-3.0", "copyleft"): _gnu("Lesser General Public License", "3"),
-    ("MPL-2.0", "copyleft"): (
+    ("MPL-2.0", "copyleft"): _statements("the Mozilla Public License 2.0")
+    + _notice(
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at "
+        "https://mozilla.org/MPL/2.0.",
     ),
     ("CC-BY-NC-4.0", "non-commercial"): _creative_commons("BY-NC", "Attribution-NonCommercial"),
     ("CC-BY-NC-SA-4.0", "non-commercial"): _creative_commons(

@@ -31,6 +31,39 @@ def test_every_template_is_found_at_any_place_and_told_from_its_relatives():
         assert text[found["start"] : found["end"]] == wording.rstrip(".")
 
 
+@pytest.mark.parametrize(
+    ("license", "ending"),
+    [
+        ("MIT", "other dealings in the Software."),
+        ("Apache-2.0", "limitations under the License."),
+        ("BSD-2-Clause", "possibility of such damage."),
+        ("BSD-3-Clause", "possibility of such damage."),
+        ("ISC", "performance of this software."),
+        ("GPL-2.0", "02110-1301 USA."),
+        ("GPL-3.0", "www.gnu.org/licenses."),
+    ],
+)
+def test_whole_notices_are_spanned_to_their_end_and_no_further(license, ending):
+    whole, *_ = [t for t in TEMPLATES if t.license == license and t.text.endswith(ending)]
+    longest = {t.license: t for t in sorted(TEMPLATES, key=lambda t: len(t.text))}.values()
+    pairs = [pair for other in longest for pair in ((whole, other), (other, whole))]
+    texts = [f"{prose(5 * n, n)} {a.text}\n\n{b.text}" for n, (a, b) in enumerate(pairs)]
+    for pair, text, found in zip(pairs, texts, notices(texts)):
+        spanned = [(n["license"], text[n["start"] : n["end"]]) for n in found]
+        assert spanned == [(t.license, t.text.rstrip(".")) for t in pair]
+
+
+def test_common_one_line_wordings_are_found():
+    lines = {
+        "Distributed under the MIT License.": ["MIT"],
+        "Available under the terms of the MIT license.": ["MIT"],
+        "Released under the BSD 3-Clause License.": ["BSD-3-Clause"],
+        "Licensed under the Apache 2.0 license.": ["Apache-2.0"],
+        "Distributed under the same license.": [],
+    }
+    assert [[n["license"] for n in own] for own in notices(list(lines))] == list(lines.values())
+
+
 def test_edited_notices_match_just_if_their_containment_suffices():
     def shingles(words: list[str]) -> set:
         return set(zip(words, words[1:], words[2:]))
