@@ -1,8 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
-They filter (toxicity, URLs, benchmark leaks, licenses), deduplicate (SimHash, embeddings),
-sanitise personal data, and turn texts into tokens (counts, token files, packed sequences).
-Nothing else in the library depends on this package.
+They filter (toxicity, URLs, benchmark leaks, licenses), deduplicate (SimHash, embeddings, lines),
+sanitise personal data, turn texts into tokens (counts, token files, packed sequences), and audit
+the result (Merkle manifest, source divergence). Nothing else in the library depends on them.
 """
 
 import sys

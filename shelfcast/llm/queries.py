@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.decontamination import OVERLAP, find_benchmark_overlap
+from shelfcast.llm.divergence import GROUP, TERM, TermMatrix
 from shelfcast.llm.embedding_dedup import embedding_groups
 from shelfcast.llm.identifiers import IDENTIFIERS
 from shelfcast.llm.license_scan import scan_licenses
+from shelfcast.llm.line_dedup import DROPPED_LINES, N_LINES, remove_repeated_lines
 from shelfcast.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from shelfcast.llm.pigeonhole import FINGERPRINT
 from shelfcast.llm.sanitisation import PII, TERM_KIND, find_personal_data
@@ -32,6 +34,7 @@ FILE_END_ID = 1
 SEQUENCE_END_ID = 0
 SEQUENCE_TOKENS = 2048
 TOKEN_LIMIT = 1024
+BOILERPLATE_DOCUMENTS = 10
 
 
 def is_held_out() -> Column:
@@ -145,6 +148,29 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document loses as boilerplate, and the digest of the text it keeps."""
+    docs = _documents(spark, data_dir)
+    return remove_repeated_lines(docs, BOILERPLATE_DOCUMENTS, keep_first=False).select(
+        DOC_ID,
+        N_LINES,
+        F.size(DROPPED_LINES).cast("bigint").alias("n_dropped"),
+        F.sha2(F.coalesce(TEXT, F.lit("")), 256).alias("kept_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source's divergence from the others of its language, and the terms it favours most."""
+    matrix = TermMatrix.of(read_table(spark, data_dir, DOCUMENTS))
+
+    def part(name: str, rows: DataFrame, item: str) -> DataFrame:
+        named = F.lit(name).alias("part"), F.col(item).alias("item")
+        return rows.select(*GROUP, *named, "value", "rank")
+
+    pairs = part("pair", matrix.divergences(), "other")
+    return pairs.unionByName(part("term", matrix.distinctive_terms(), TERM))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, DOCUMENTS).select(DOC_ID, TEXT)
 

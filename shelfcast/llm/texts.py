@@ -9,7 +9,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.ragged import bounded_runs, offsets_of
@@ -24,6 +24,7 @@ BATCH_BYTES_OPTION, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch",
 
 Result = TypeVar("Result")
 TextWorker = Callable[[pa.Array], pa.Array]
+Batches = Iterator[pa.RecordBatch]
 
 
 def text_or_empty(column: str = TEXT) -> Column:
@@ -57,6 +58,17 @@ def text_function(new_worker: Callable[[], TextWorker], schema: str, column: str
     return F.arrow_udf(apply, schema)(text_or_empty(column))
 
 
+def map_text_slices(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """The rows that each task's ``work`` makes of its bounded slices. No ``text`` may be null."""
+
+    def apply(batches: Batches) -> Batches:
+        slices = (batch[run] for batch in batches for run in text_slices(batch[TEXT]))
+        return returning_memory(work(slices))
+
+    limit_batch_bytes(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
+
+
 def returning_memory(results: Iterator[Result]) -> Iterator[Result]:
     """Produce a task's results, and then give the memory that this took back to the system.
 
@@ -109,6 +121,11 @@ def non_spaces(data: np.ndarray) -> np.ndarray:
     return ~ascii_spaces(data)
 
 
+def letters(data: np.ndarray) -> np.ndarray:
+    """Words consist of ASCII letters and of everything beyond ASCII."""
+    return ascii_letters(data) | (data >= 0x80)
+
+
 def alphanumerics(data: np.ndarray) -> np.ndarray:
     """Words consist of ASCII letters and digits and of everything beyond ASCII."""
     return ascii_letters(data) | ((data >= ord("0")) & (data <= ord("9"))) | (data >= 0x80)
