@@ -74,13 +74,12 @@ def remove_repeated_lines(
     split = joined.withColumn("lines", F.split(text_or_empty(f"doc.{TEXT}"), "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), DROPPED_LINES)
     cut = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
-    result = (
-        F.col("doc")
-        .withField(TEXT, F.coalesce(cut, f"doc.{TEXT}"))
-        .withField(N_LINES, F.size("lines").cast("bigint"))
-        .withField(DROPPED_LINES, F.coalesce(DROPPED_LINES, F.array()))
-    )
-    return split.select(F.inline(F.array(result)))
+    columns = {name: F.col("doc")[name] for name in docs.columns} | {
+        TEXT: F.coalesce(cut, f"doc.{TEXT}"),
+        N_LINES: F.size("lines").cast("bigint"),
+        DROPPED_LINES: F.coalesce(DROPPED_LINES, F.array()),
+    }
+    return split.select(*(column.alias(name) for name, column in columns.items()))
 
 
 @dataclass(frozen=True)
