@@ -15,7 +15,13 @@ from shelfcast.plans.end_to_end import forecast_from_csv
 from shelfcast.plans.forecasting import run_forecast
 from shelfcast.plans.preparation import ScoringState, run_preparation
 from shelfcast.plans.request_files import score_request_csv
-from shelfcast.plans.training import is_trained, load_ensemble, model_report, run_training
+from shelfcast.plans.training import (
+    export_leaves,
+    is_trained,
+    load_ensemble,
+    model_report,
+    run_training,
+)
 from shelfcast.session import build_session
 from shelfcast.settings import Settings
 from shelfcast.sources.location import Location
@@ -65,6 +71,11 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     rows.orderBy(model).show(rows.count(), truncate=False)
 
 
+def leaves(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export every leaf of a stored ensemble, with its conditions and value, as a Parquet table."""
+    export_leaves(Location(spark, args.models), Location(spark, args.output) / "leaves")
+
+
 def backtest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Retrain over expanding windows of a sales table, and store the report."""
     sales = prune_sales(spark.read.parquet(args.sales), args.settings.measures)
@@ -102,6 +113,7 @@ COMMANDS: dict[Command, tuple[str, ...]] = {
     forecast: ("requests", "models", "output"),
     answer: ("csv", "models", "output"),
     report: ("models",),
+    leaves: ("models", "output"),
     backtest: ("sales", "output", "forecaster", "settings"),
 }
 

@@ -31,9 +31,14 @@ def or_zero(name: str) -> Column:
     return sql(OR_ZERO, name)
 
 
+def input_array(names: Sequence[str]) -> Column:
+    """The columns as one array of doubles, with 0 for null."""
+    return array_of(OR_ZERO, names)
+
+
 def vector_of(names: Sequence[str]) -> Column:
     """The columns as one Spark ML vector, with 0 for null."""
-    return array_to_vector(array_of(OR_ZERO, names))
+    return array_to_vector(input_array(names))
 
 
 def weighted_sum(weights: Mapping[str, float]) -> Column:

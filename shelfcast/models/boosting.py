@@ -1,150 +1,145 @@
-"""Spark ML's gradient-boosted trees, stopped early by the held-out mean absolute error.
+"""Gradient boosting of many models at once, each stopped early by its held-out absolute error.
 
-Spark's own early stopping has no patience and watches the training loss. Here the trees are
-grown first, every round is scored in one pass, and the model is cut back to its best round.
+All models of a stage advance together. For every level of their current trees, one Spark job sums
+the residuals by model, node, input and bin. The number of passes over the rows therefore depends on
+the rounds and the depth, but not on the number of families, measures and folds.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+import numpy as np
 from pyspark.sql import functions as F
 
-from shelfcast.columns import LABEL
-from shelfcast.models.learner import VECTOR, FoldData
-from shelfcast.models.trees import Stop, TreeModel
-from shelfcast.settings import Settings, TreeSettings
+from shelfcast.models import summaries
+from shelfcast.models.bins import BinnedInput, BinnedRows
+from shelfcast.models.blocks import Blocks
+from shelfcast.models.growth import Grower, Passes, Result, with_median_leaves
+from shelfcast.models.learner import FoldData
+from shelfcast.models.trees import Tree, TreeModel
+from shelfcast.settings import Settings
 
-# Spark cannot add trees to a model. Under a higher cap, a run that is still improving after so
-# many rounds is repeated with more, so the work stays within a constant factor of what is needed.
-FIRST_ATTEMPT_ROUNDS = 100
-ATTEMPT_GROWTH = 3
+# The starting tree has full weight, so its leaves need this many rows to withstand bulk orders.
+START_LEAF_ROWS = 10
 
-# A leaf needs this many rows for its median to withstand a few bulk orders.
-MEDIAN_LEAF_ROWS = 10
-# The typical size of a label is the mean of these quantiles of its magnitude.
-_SIZE_QUANTILES = [share / 20 for share in range(1, 20)]
 
+def untrained_model(data: FoldData, settings: Settings) -> TreeModel:
+    """The model of a tree family before its first tree."""
+    task, trees = data.task, settings.trees[data.task.family]
+    in_force = replace(trees, round_cap=trees.round_cap or settings.round_cap)
+    return TreeModel(data.model_path, task.inputs, in_force, data.train_rows, data.held_out_rows)
 
-def until_stalled(errors: Sequence[float], patience: int) -> list[float]:
-    """The errors up to the round that ends ``patience`` rounds without a new lowest one."""
-    best = 0
-    for index, error in enumerate(errors):
-        if error < errors[best]:
-            best = index
-        if index - best == patience:
-            break
-    return list(errors[: best + patience + 1])
 
+def binned_inputs(model: TreeModel) -> list[BinnedInput]:
+    """What the model needs binned."""
+    return [BinnedInput(name, model.settings.bins) for name in model.inputs]
 
-@dataclass(frozen=True)
-class BoostingRun:
-    """All trees grown on a fold's data, and the held-out error of each round until it stalled."""
 
-    data: FoldData
-    trees: TreeSettings
-    grown: TreeModel
-    val_mae: list[float]
+def boost(
+    binned: BinnedRows,
+    fits: Sequence[tuple[FoldData, TreeModel]],
+    settings: Settings,
+    on_round: Callable[[TreeModel], None],
+    pause_after: float = math.inf,
+) -> list[TreeModel]:
+    """Carry each model on until it has ended, or has run ``pause_after`` rounds.
 
-    @property
-    def best_round(self) -> int:
-        """The earliest round, from 1, with the lowest held-out error; the cap if none is known."""
-        return self.val_mae.index(min(self.val_mae)) + 1 if self.val_mae else self.trees.round_cap
-
-    def train_mse(self) -> list[float]:
-        """The mean squared error on the training rows, for the same rounds as ``val_mae``."""
-        return self.grown.errors_by_round(self.data.train, "squared")[: len(self.val_mae)]
-
-    def best_model(self) -> TreeModel:
-        """The trees up to the best round, with the record of how their training ended."""
-        stop = Stop(self.trees, self.best_round, min(self.val_mae, default=None))
-        return replace(self.grown.first_rounds(self.best_round), stop=stop)
-
-
-@dataclass(frozen=True)
-class BoostedTrees:
-    """A family of boosted regression trees.
-
-    Under squared loss, the first tree is fitted to the labels at full weight, as always in Spark,
-    and the rate applies to the trees that correct it. That tree's leaves hold means, which a few
-    bulk orders can drag anywhere. Under absolute loss, a tree of medians therefore comes first.
+    A model may be untrained or paused. It goes on from its trees' predictions, and ends up the
+    same however often it was paused. ``on_round`` gets each model after each of its rounds.
+    """
+    labels = sorted({data.task.label for data, _ in fits})
+    places = {binned_input: place for place, binned_input in enumerate(binned.edges)}
+    views = [
+        ([places[own] for own in binned_inputs(model)], labels.index(data.task.label), data.fold)
+        for data, model in fits
+    ]
+    so_far = [model.column() if model.trees else F.lit(0.0) for _, model in fits]
+    with Blocks(binned.rows, labels, views, so_far, settings.partition_rows) as blocks:
+        sizes = blocks.summarize(dict.fromkeys(range(len(fits)), [summaries.label_sizes()]))
+        runs = [
+            _Run(model, binned, *sizes[number][0], settings.seed)
+            for number, (_, model) in enumerate(fits)
+        ]
+        active = range(len(runs))
+        while active:
+            grown = _together(blocks, {n: runs[n].next_tree(on_round, pause_after) for n in active})
+            active = {number: tree for number, tree in grown.items() if tree is not None}
+            blocks.add(active)
+    return [run.model for run in runs]
+
+
+def _together(blocks: Blocks, work: Mapping[int, Passes[Result]]) -> dict[int, Result]:
+    """Run every model's work to its end, with one job for the next pass of them all."""
+    results, answers = {}, dict.fromkeys(work)
+    while answers:
+        wanted = {}
+        for number, answer in answers.items():
+            try:
+                wanted[number] = work[number].send(answer)
+            except StopIteration as end:
+                results[number] = end.value
+        answers = blocks.summarize(wanted) if wanted else {}
+    return results
+
+
+class _Run:
+    """One model in training.
+
+    Its starting tree is fitted to the labels at full weight. Under squared loss its leaves hold
+    means. Under absolute loss it is split on the labels' square roots, which damps bulk orders, and
+    its leaves hold medians. Later trees are split on the residuals, or on their signs.
     """
 
-    trees: TreeSettings
-
-    def fit(self, data: FoldData, settings: Settings) -> TreeModel:
-        """The model as of its best round."""
-        return self.boost(data, settings).best_model()
-
-    def boost(self, data: FoldData, settings: Settings) -> BoostingRun:
-        """Grow trees until the held-out error stalls or the cap on the rounds is reached."""
-        cap = self.trees.round_cap or settings.round_cap
-        in_force = replace(self.trees, round_cap=cap)
-        grow = self._grower(data.train, settings.seed)
-        if not data.held_out_rows:
-            return BoostingRun(data, in_force, grow(cap), val_mae=[])
-        rounds = min(FIRST_ATTEMPT_ROUNDS, cap)
-        while True:
-            grown = grow(rounds)
-            errors = grown.errors_by_round(data.held_out, "absolute")
-            run = BoostingRun(data, in_force, grown, until_stalled(errors, in_force.patience))
-            if rounds == cap or run.best_round + in_force.patience <= rounds:
-                return run
-            rounds = min(rounds * ATTEMPT_GROWTH, cap)
-
-    def _grower(self, train: DataFrame, seed: int) -> Callable[[int], TreeModel]:
-        """A function that gives the model of so many rounds."""
-        trees = self.trees
-        if trees.loss == "squared":
-            return lambda rounds: _grow(train, F.col(LABEL), trees, rounds, seed)
-        unit = _typical_size(train)
-        start = _median_tree(train, unit, trees, seed)
-
-        def from_medians(rounds: int) -> TreeModel:
-            if rounds == 1:
-                return start
-            # Spark moves by the mere sign of an error, so residuals are counted in typical labels.
-            # Cutting them off beyond the reach of all steps keeps outliers out of its first tree.
-            reach = F.lit(trees.rate * rounds)
-            residual = (F.col(LABEL) - F.col("start")) / unit
-            bounded = F.greatest(F.least(residual, reach), -reach)
-            steps = _grow(start.predict(train, "start"), bounded, trees, rounds - 1, seed)
-            return start.followed_by(steps, unit)
-
-        return from_medians
-
-
-def _grow(rows: DataFrame, label: Column, trees: TreeSettings, rounds: int, seed: int) -> TreeModel:
-    regressor = GBTRegressor(
-        featuresCol=VECTOR,
-        labelCol=LABEL,
-        lossType=trees.loss,
-        # Spark's gradient of the squared loss is twice the residual.
-        stepSize=trees.rate / 2 if trees.loss == "squared" else trees.rate,
-        maxIter=rounds,
-        maxDepth=trees.depth,
-        maxBins=trees.bins,
-        minInstancesPerNode=trees.min_leaf_rows,
-        featureSubsetStrategy=str(float(trees.input_share)),
-        seed=seed,
-    )
-    return TreeModel.of(rows.sparkSession, regressor.fit(rows.select(VECTOR, label.alias(LABEL))))
-
-
-def _median_tree(train: DataFrame, unit: float, trees: TreeSettings, seed: int) -> TreeModel:
-    """One tree that is split on damped labels, and whose leaves hold their rows' median label."""
-    sturdy = replace(trees, min_leaf_rows=max(trees.min_leaf_rows, MEDIAN_LEAF_ROWS))
-    shape = _grow(train, F.asinh(F.col(LABEL) / unit), sturdy, 1, seed)
-    leaves = shape.predict(train, "leaf").groupBy("leaf").agg(F.percentile_approx(LABEL, 0.5))
-    return shape.with_leaf_values(dict(leaves.collect()))
-
-
-def _typical_size(train: DataFrame) -> float:
-    """The size of an ordinary label other than 0, which the largest twentieth cannot sway."""
-    quantiles = F.percentile_approx(F.nullifzero(F.abs(LABEL)), _SIZE_QUANTILES)
-    sizes = train.agg(quantiles).first()[0]
-    return math.fsum(sizes) / len(sizes) if sizes else 1.0
+    def __init__(
+        self, model: TreeModel, binned: BinnedRows, total: float, largest: float, seed: int
+    ) -> None:
+        self.model, self._seed = model, seed
+        edges = [np.append(binned.edges[own], np.inf) for own in binned_inputs(model)]
+        self._edges, self._starts = np.concatenate(edges), np.cumsum([0, *map(len, edges)])
+        # Boosting does not raise the labels' sum of squares, which bounds any sum of residuals.
+        rows = model.train_rows + model.held_out_rows
+        self._unit = summaries.unit_for(math.prod(map(math.sqrt, (rows, total, largest))))
+
+    def next_tree(
+        self, on_round: Callable[[TreeModel], None], pause_after: float
+    ) -> Passes[Tree | None]:
+        """Score the latest round, and grow another tree unless that ends or pauses the model."""
+        grower = self._grower()
+        if len(self.model.trees) > self.model.rounds_run + 1:
+            root, errors = yield [grower.root_histogram(), summaries.errors(self._unit)]
+            self._record(*errors.tolist())
+            on_round(self.model)
+        else:
+            [root] = yield [grower.root_histogram()]
+        if self.model.has_ended or self.model.rounds_run >= pause_after:
+            return None
+        tree = yield from grower.grow(root)
+        if self.model.settings.loss == "absolute":
+            tree = yield from with_median_leaves(tree, self._unit)
+        if self.model.trees:
+            tree = tree._replace(value=self.model.settings.rate * tree.value)
+        self.model = replace(self.model, trees=[*self.model.trees, self._unbinned(tree)])
+        return tree
+
+    def _grower(self) -> Grower:
+        trees, number = self.model.settings, len(self.model.trees)
+        power = 1.0 if trees.loss == "squared" else 0.0 if number else 0.5
+        if not number:
+            least = max(trees.min_leaf_rows, START_LEAF_ROWS)
+            trees = replace(trees, min_leaf_rows=least, l1=0.0, l2=0.0)
+        random = np.random.default_rng([self._seed, number])
+        return Grower(trees, self._starts, power, self._unit, random)
+
+    def _record(self, squared: float, absolute: float) -> None:
+        model = self.model
+        train_mse = [*model.train_mse, squared / model.train_rows]
+        val_mae = [*model.val_mae, absolute / model.held_out_rows] if model.held_out_rows else []
+        self.model = replace(model, train_mse=train_mse, val_mae=val_mae)
+
+    def _unbinned(self, tree: Tree) -> Tree:
+        """The tree with the edges of the bins as thresholds. The very last edge is infinite."""
+        places = np.minimum(self._starts[tree.input] + tree.threshold, len(self._edges) - 1)
+        return tree._replace(threshold=self._edges[places.astype(int)])

@@ -1,25 +1,24 @@
 """Cross-validated training of staged tasks, and scoring with the resulting fold models.
 
-Every fit is a distributed Spark job over all labelled rows outside its fold. The fits of a stage
-run side by side, and their out-of-fold predictions are written before the next stage starts.
+Every model learns from all labelled rows outside its fold. The models of a stage are trained side
+by side, and their out-of-fold predictions are written before the next stage starts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import BLOCK, FOLD, KEY, LABEL, PREDS
 from shelfcast.functions.sql import sql
-from shelfcast.functions.values import row_mean
-from shelfcast.models.examples import fold_data
-from shelfcast.models.families import learner_of, load_model
-from shelfcast.models.learner import VECTOR, FoldData, Model, with_input_vector
+from shelfcast.models.bins import BINS, BinnedRows
+from shelfcast.models.families import fit_models, load_model
+from shelfcast.models.learner import Model, fold_data
 from shelfcast.models.tasks import Stages, Task
-from shelfcast.models.trees import TreeModel
+from shelfcast.models.trees import NODES_FILE, TreeModel
 from shelfcast.operators.folds import with_folds
 from shelfcast.session import map_concurrently
 from shelfcast.settings import Settings
@@ -38,9 +37,10 @@ _TASK_SCHEMA = (
     "base_family string, chained_inputs int"
 )
 _STOP_SCHEMA = (
-    f"{TASK_NO} int, {FOLD} int, best_round int, rounds_run int, stopped_by_cap boolean, "
-    "val_mae double, loss string, rate double, depth int, bins int, patience int, "
-    "min_leaf_rows int, input_share double, round_cap int"
+    f"{TASK_NO} int, {FOLD} int, model string, best_round int, rounds_run int, "
+    "stopped_by_cap boolean, val_mae double, val_curve array<double>, loss string, rate double, "
+    "depth int, bins int, patience int, min_leaf_rows int, input_share double, round_cap int, "
+    "max_leaves int, l1 double, l2 double"
 )
 
 
@@ -54,25 +54,14 @@ class FittedTask:
     task: Task
     models: Mapping[int, Model]
 
-    def out_of_fold(self, rows: DataFrame) -> DataFrame:
-        """Add the prediction of the model that held out the row's fold; null without one."""
-
-        def own_fold(names: list[str]) -> Column:
-            cases = " ".join(f"WHEN {fold} THEN {name}" for fold, name in zip(self.models, names))
-            return F.expr(f"CASE {FOLD} {cases} END")
-
-        return self._score(rows, own_fold)
+    def out_of_fold(self) -> Column:
+        """The prediction of the model that held out the row's fold; null without one."""
+        own = (F.when(F.col(FOLD) == fold, model.column()) for fold, model in self.models.items())
+        return F.coalesce(*own)
 
-    def forecast(self, rows: DataFrame) -> DataFrame:
-        """Add the mean prediction of all fold models."""
-        return self._score(rows, row_mean)
-
-    def _score(self, rows: DataFrame, combine: Callable[[list[str]], Column]) -> DataFrame:
-        names = [f"_fold_{fold}" for fold in self.models]
-        scored = with_input_vector(rows, self.task.inputs)
-        for model, name in zip(self.models.values(), names):
-            scored = model.predict(scored, name)
-        return scored.withColumn(self.task.output, combine(names)).drop(VECTOR, *names)
+    def forecast(self) -> Column:
+        """The mean prediction of all fold models."""
+        return sum(model.column() for model in self.models.values()) / len(self.models)
 
 
 @dataclass(frozen=True)
@@ -86,11 +75,34 @@ class ModelSet:
         """The tasks, in the order in which they are scored."""
         return [fitted.task for fitted in self.fitted]
 
+    def out_of_fold(self, rows: DataFrame) -> DataFrame:
+        """Add every task's out-of-fold prediction to rows that have their folds."""
+        return self._scored(rows, FittedTask.out_of_fold)
+
     def forecast(self, rows: DataFrame) -> DataFrame:
         """Add every task's forecast, without any shuffle."""
+        return self._scored(rows, FittedTask.forecast)
+
+    def _scored(self, rows: DataFrame, prediction: Callable[[FittedTask], Column]) -> DataFrame:
+        """Tasks that do not need each other share a projection, and so one Python worker."""
+        pending: dict[str, Column] = {}
+        for fitted in self.fitted:
+            if pending.keys() & fitted.task.inputs:
+                rows, pending = rows.withColumns(pending), {}
+            pending[fitted.task.output] = prediction(fitted)
+        return rows.withColumns(pending)
+
+    def save(self, location: Location) -> None:
+        """Store all models in a new folder, as ``cross_validate`` does while it trains them."""
         for fitted in self.fitted:
-            rows = fitted.forecast(rows)
-        return rows
+            for fold, model in fitted.models.items():
+                (location / fitted.task.model_path(fold)).publish(model.save)
+        self.save_manifest(location)
+
+    def save_manifest(self, location: Location) -> None:
+        """Store the list of the tasks, and how the training of each tree model ended."""
+        tasks, stops = _task_table(location.spark, self), _stop_table(location.spark, self)
+        replace_tables(location, {_MANIFEST: tasks, _STOPS: stops})
 
     @classmethod
     def load(cls, location: Location, settings: Settings) -> ModelSet:
@@ -133,29 +145,35 @@ def cross_validate(
 ) -> CrossValidation:
     """Fit every task once per fold, stage by stage. Rows without a task's label are only scored.
 
-    With a ``location``, each model is stored as soon as it is fitted, and one that is already
-    there is loaded instead, so a stopped run resumes where it was. A label that no row has is
-    an error.
+    With a ``location``, the models are stored as they are trained, and a stopped or paused run
+    resumes from what is there. Inputs are binned once, so a chained stage bins only its new ones.
+    A label that no row has is an error.
     """
-    used = {name for stage in stages for task in stage for name in (*task.inputs, task.label)}
-    unused = set(rows.columns).difference(used, KEY, [BLOCK])
-    with scratch_scope() as keep:
-        rows = keep(with_folds(rows.drop(*unused), settings.folds))
-    fitted: list[FittedTask] = []
+    binned, fitted = BinnedRows(_with_folds(rows, stages, settings)), []
     for stage in stages:
-        fitted_stage = _fit_stage(rows, stage, settings, location)
-        scored = rows
-        for fitted_task in fitted_stage:
-            scored = fitted_task.out_of_fold(scored)
-        rows = supersede(rows, scored)
+        fits = fold_data(binned.rows, stage, settings.folds)
+        binned, by_path = fit_models(binned, fits, settings, location)
+        fitted_stage = [
+            FittedTask(task, {d.fold: by_path[d.model_path] for d in fits if d.task is task})
+            for task in stage
+        ]
+        scored = ModelSet(fitted_stage).out_of_fold(binned.rows)
+        binned = replace(binned, rows=supersede(fits[0].rows, scored))
         fitted += fitted_stage
     models = ModelSet(fitted)
     if location is not None:
-        spark = location.spark
-        replace_tables(
-            location, {_MANIFEST: _task_table(spark, models), _STOPS: _stop_table(spark, models)}
-        )
-    return CrossValidation(models, rows)
+        models.save_manifest(location)
+    return CrossValidation(models, binned.rows.drop(BINS))
+
+
+def train_and_pause(
+    rows: DataFrame, stage: Sequence[Task], settings: Settings, location: Location, rounds: int
+) -> None:
+    """Train a first stage for at most so many rounds, and store it for ``cross_validate``."""
+    with scratch_scope():
+        rows = _with_folds(rows, [stage], settings)
+        fits = fold_data(rows, stage, settings.folds)
+        fit_models(BinnedRows(rows), fits, settings, location, pause_after=rounds)
 
 
 def stored_stops(location: Location) -> DataFrame:
@@ -164,34 +182,19 @@ def stored_stops(location: Location) -> DataFrame:
     return StoredTable(location / _STOPS).read().join(manifest, TASK_NO)
 
 
-def _fit_stage(
-    rows: DataFrame, stage: Sequence[Task], settings: Settings, location: Location | None
-) -> list[FittedTask]:
-    def obtain(job: tuple[int, FoldData]) -> Model:
-        fold, data = job
-        stored = None if location is None else location / data.task.model_path(fold)
-        if stored is not None and stored.exists():
-            return load_model(stored)
-        model = learner_of(data.task.family, settings).fit(data, settings)
-        if stored is not None:
-            stored.publish(model.save)
-        return model
-
-    with fold_data(rows, stage, settings) as per_task:
-        trainable = [_trainable(per_fold) for per_fold in per_task]
-        jobs = [job for folds in trainable for job in folds.items()]
-        models = iter(map_concurrently(rows.sparkSession, obtain, jobs, settings.parallel_fits))
-    return [
-        FittedTask(task, {fold: next(models) for fold in folds})
-        for task, folds in zip(stage, trainable)
-    ]
+def stored_nodes(location: Location) -> DataFrame:
+    """The nodes of all stored tree models, read by Spark without loading any model."""
+    listed = StoredTable(location / _STOPS).read().select("model")
+    names = collect_bounded(listed, MAX_TASKS, "models")
+    return location.spark.read.parquet(*((location / name / NODES_FILE).path for [name] in names))
 
 
-def _trainable(per_fold: Sequence[FoldData]) -> dict[int, FoldData]:
-    folds = {fold: data for fold, data in enumerate(per_fold) if data.train_rows}
-    if not folds:
-        raise ValueError(f"no row has the label {per_fold[0].task.label}")
-    return folds
+def _with_folds(rows: DataFrame, stages: Stages, settings: Settings) -> DataFrame:
+    """The keys and the columns that the tasks use, with their folds, computed once."""
+    used = {name for stage in stages for task in stage for name in (*task.inputs, task.label)}
+    unused = set(rows.columns).difference(used, KEY, [BLOCK])
+    with scratch_scope() as keep:
+        return keep(with_folds(rows.drop(*unused), settings.folds))
 
 
 def _task_table(spark: SparkSession, models: ModelSet) -> DataFrame:
@@ -203,14 +206,11 @@ def _task_table(spark: SparkSession, models: ModelSet) -> DataFrame:
 
 
 def _stop_table(spark: SparkSession, models: ModelSet) -> DataFrame:
-    stops = {
-        (number, fold): model.stop
+    entries = [
+        (number, fold, model.name, model.best_round, model.rounds_run, model.stopped_by_cap)
+        + (min(model.val_mae, default=None), model.val_mae, *astuple(model.settings))
         for number, fitted in enumerate(models.fitted)
         for fold, model in fitted.models.items()
         if isinstance(model, TreeModel)
-    }
-    entries = [
-        (*key, stop.best_round, stop.rounds_run, stop.by_cap, stop.val_mae, *astuple(stop.trees))
-        for key, stop in stops.items()
     ]
     return local_table(spark, entries, _STOP_SCHEMA)

@@ -1,24 +1,71 @@
-"""The learner families that settings can name."""
+"""Fitting the models of a stage, whatever their families, and resuming from those stored."""
 
 from __future__ import annotations
 
-from shelfcast.models.boosting import BoostedTrees
-from shelfcast.models.learner import Learner, Model
+import math
+from collections.abc import Sequence
+
+from shelfcast.models.bins import BinnedRows
+from shelfcast.models.boosting import binned_inputs, boost, untrained_model
+from shelfcast.models.learner import FoldData, Learner, Model
 from shelfcast.models.linear import MODEL_FILE, LeastSquares, LinearModel
-from shelfcast.models.trees import TreeModel
+from shelfcast.models.trees import NODES_FILE, TreeModel
+from shelfcast.session import map_concurrently
 from shelfcast.settings import Settings
 from shelfcast.sources.location import Location
 
 # The families that need no settings. Those of boosted trees are defined by ``Settings.trees``.
 FAMILIES: dict[str, Learner] = {"linear": LeastSquares()}
 
+# The folder of the tree models that were stored before they had ended.
+SNAPSHOTS = "snapshots"
+
+
+def fit_models(
+    binned: BinnedRows,
+    fits: Sequence[FoldData],
+    settings: Settings,
+    location: Location | None,
+    pause_after: float = math.inf,
+) -> tuple[BinnedRows, dict[str, Model]]:
+    """The rows with any bins that were added, and the finished models by their paths.
+
+    With a ``location``, each model is stored as soon as it has ended, and a tree model also every
+    ``snapshot_rounds`` rounds and at the pause. What is stored there is never trained again.
+    """
+    known = {*FAMILIES, *settings.trees}
+    if unknown := {data.task.family for data in fits} - known:
+        raise ValueError(f"unknown family {min(unknown)!r}; choose among {sorted(known)}")
+    finished: dict[str, Model] = {}
+
+    def finish(path: str, model: Model) -> None:
+        finished[path] = model
+        if location is not None:
+            (location / path).publish(model.save)
 
-def learner_of(family: str, settings: Settings) -> Learner:
-    """The learner of the named family."""
-    known = {**{name: BoostedTrees(trees) for name, trees in settings.trees.items()}, **FAMILIES}
-    if family not in known:
-        raise ValueError(f"unknown family {family!r}; choose among {sorted(known)}")
-    return known[family]
+    def load_or_fit_alone(data: FoldData) -> None:
+        if location is not None and (location / data.model_path).exists():
+            finished[data.model_path] = load_model(location / data.model_path)
+        elif data.task.family in FAMILIES:
+            finish(data.model_path, FAMILIES[data.task.family].fit(data, settings))
+
+    def on_round(model: TreeModel) -> None:
+        due = model.rounds_run == pause_after or model.rounds_run % settings.snapshot_rounds == 0
+        if model.has_ended:
+            finish(model.name, model.at_best_round())
+        elif due and location is not None:
+            (location / SNAPSHOTS / model.name / f"{model.rounds_run:09d}").publish(model.save)
+
+    map_concurrently(binned.rows.sparkSession, load_or_fit_alone, fits, settings.parallel_fits)
+    unfinished = [
+        (data, _latest_snapshot(location, data) or untrained_model(data, settings))
+        for data in fits
+        if data.model_path not in finished
+    ]
+    if unfinished:
+        binned = binned.covering(own for _, model in unfinished for own in binned_inputs(model))
+        boost(binned, unfinished, settings, on_round, pause_after)
+    return binned, finished
 
 
 def load_model(location: Location) -> Model:
@@ -26,3 +73,11 @@ def load_model(location: Location) -> Model:
     if (location / MODEL_FILE).exists():
         return LinearModel.load(location)
     return TreeModel.load(location)
+
+
+def _latest_snapshot(location: Location | None, data: FoldData) -> TreeModel | None:
+    if location is None:
+        return None
+    folder = location / SNAPSHOTS / data.model_path
+    rounds = [name for name in folder.folders_holding(NODES_FILE) if name.isdigit()]
+    return TreeModel.load(folder / rounds[-1]) if rounds else None

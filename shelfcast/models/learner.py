@@ -6,44 +6,66 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from shelfcast.functions.values import vector_of
+from shelfcast.columns import FOLD
+from shelfcast.functions.sql import each
 from shelfcast.models.tasks import Task
+from shelfcast.operators.folds import split_fold
 from shelfcast.settings import Settings
 from shelfcast.sources.location import Location
 
-VECTOR = "features"
-
-
-def with_input_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Add the inputs as one Spark ML vector. A null input counts as 0."""
-    return rows.withColumn(VECTOR, vector_of(inputs))
-
 
 @dataclass(frozen=True)
 class FoldData:
-    """A task's examples outside a fold and inside it, each an input vector and a ``label``."""
+    """A task, the fold that it holds out, and its numbers of labelled rows outside and inside."""
 
     task: Task
-    train: DataFrame
-    held_out: DataFrame
+    fold: int
+    rows: DataFrame
     train_rows: int
     held_out_rows: int
 
+    @property
+    def train(self) -> DataFrame:
+        """The labelled rows outside the fold."""
+        return split_fold(self.rows.dropna(subset=self.task.label), self.fold)[0]
+
+    @property
+    def model_path(self) -> str:
+        """Where the model is stored, relative to the folder of all models."""
+        return self.task.model_path(self.fold)
+
+
+def fold_data(rows: DataFrame, tasks: Sequence[Task], folds: int) -> list[FoldData]:
+    """Every task and fold that leaves something to learn from, counted in one pass.
+
+    A label that no row has is an error.
+    """
+    labels = sorted({task.label for task in tasks})
+    counts = rows.groupBy(FOLD).agg(*each("count({0})", labels)).collect()
+    found = []
+    for task in tasks:
+        inside = dict.fromkeys(range(folds), 0) | {row[FOLD]: row[task.label] for row in counts}
+        total = sum(inside.values())
+        if not total:
+            raise ValueError(f"no row has the label {task.label}")
+        found += [FoldData(task, k, rows, total - n, n) for k, n in inside.items() if n < total]
+    return found
+
 
 class Model(Protocol):
     """A fitted regression model."""
 
-    def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the prediction to rows that have the model's inputs and their vector."""
+    def column(self) -> Column:
+        """The prediction, for rows that have the model's inputs."""
 
     def save(self, location: Location) -> None:
         """Write the model to a new folder."""
 
 
 class Learner(Protocol):
-    """A family of models."""
+    """A family whose models are fitted one by one, unlike those of boosted trees."""
 
     def fit(self, data: FoldData, settings: Settings) -> Model:
         """Learn from the training rows, of which there is at least one."""

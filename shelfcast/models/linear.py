@@ -11,14 +11,13 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import FOLD, LABEL
+from shelfcast.columns import FOLD
 from shelfcast.functions.sql import array_of, sql
 from shelfcast.functions.values import OR_ZERO, weighted_sum
-from shelfcast.models.learner import VECTOR, FoldData
+from shelfcast.models.learner import FoldData
 from shelfcast.operators.joins import join_lookup
 from shelfcast.settings import Settings
 from shelfcast.sources.location import Location
@@ -71,11 +70,8 @@ class LeastSquares:
 
     def fit(self, data: FoldData, settings: Settings) -> LinearModel:
         """Fit on the training rows; the held-out rows play no part."""
-        inputs = data.task.inputs
-        values = data.train.select(vector_to_array(VECTOR).alias(VECTOR), LABEL)
-        columns = [sql(f"{VECTOR}[{index}] AS {{0}}", name) for index, name in enumerate(inputs)]
-        rows = values.select(*columns, LABEL)
-        return fit_least_squares(rows, inputs, LABEL, data.task.chained_inputs)
+        task = data.task
+        return fit_least_squares(data.train, task.inputs, task.label, task.chained_inputs)
 
 
 def fit_least_squares(

@@ -1,119 +1,145 @@
-"""Fitted boosted trees: scoring, storing and recombining Spark ML's models."""
+"""Fitted boosted trees: their learning curves, scoring with them, and storing them as a table."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
-
-from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
-
+import sys
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, fields, replace
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
+
+from shelfcast.functions.values import input_array
 from shelfcast.settings import TreeSettings
 from shelfcast.sources.location import Location
 
-_STOP_FILE = "stop.json"
+# The task code travels with each job, so executors need only NumPy and PyArrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+NODES_FILE = "nodes.parquet"
+_RECORD = b"record"
 
-@dataclass(frozen=True)
-class Stop:
-    """How a model's training ended: the settings in force, and its best round and error."""
 
-    trees: TreeSettings
-    best_round: int
-    val_mae: float | None
+class Tree(NamedTuple):
+    """A regression tree, as arrays with one entry per node, in ascending order of address.
 
-    @property
-    def by_cap(self) -> bool:
-        """Whether the cap on the rounds came before patience ran out."""
-        return self.best_round + self.trees.patience > self.trees.round_cap
+    The root has the ``address`` 1, and the children of a node have twice its address, plus 1 for
+    the rows whose ``input`` exceeds the ``threshold``. A leaf's threshold is infinite.
+    """
 
-    @property
-    def rounds_run(self) -> int:
-        """The round at which patience or the cap ended the training."""
-        return min(self.best_round + self.trees.patience, self.trees.round_cap)
+    address: np.ndarray
+    input: np.ndarray
+    threshold: np.ndarray
+    rows: np.ndarray
+    value: np.ndarray
 
+    def leaves_of(self, inputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """The node that each chosen example reaches. The matrix has one row per input."""
+        own, children = np.arange(len(self.address)), self.address.searchsorted(2 * self.address)
+        left = np.where(np.isinf(self.threshold), own, children)
+        values, starts = inputs.ravel(), self.input.astype(np.intp) * inputs.shape[1]
+        nodes = np.zeros(len(chosen), np.intp)
+        for _ in range(int(self.address[-1]).bit_length() - 1):
+            exceeds = values.take(starts.take(nodes) + chosen) > self.threshold.take(nodes)
+            nodes = left.take(nodes) + exceeds
+        return nodes
 
-@dataclass(frozen=True)
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        """The value of the leaf that each example reaches."""
+        return self.value.take(self.leaves_of(inputs, np.arange(inputs.shape[1])))
+
+
+def input_matrix(lists: pa.Array, width: int) -> np.ndarray:
+    """The values of a batch of ``input_array``, with one row per input."""
+    return np.ascontiguousarray(lists.flatten().to_numpy().reshape(-1, width).T)
+
+
+@dataclass(frozen=True, eq=False)
 class TreeModel:
-    """A ``GBTRegressionModel``, and how its training ended if that is known.
+    """A sum of trees: number 0 is the starting prediction, and each round has added one more.
 
-    It is held as a JVM object. The Python wrapper lacks the constructor that takes trees and
-    weights, and copies every parameter on each use, which is slow for a stack of many models.
+    Attributes:
+        name: What the model goes by in the table of its nodes.
+        settings: Those in force, with the cap on the rounds filled in.
+        train_mse: The mean squared error on the training rows after each round.
+        val_mae: The mean absolute error on the held-out rows likewise; empty if there are none.
     """
 
-    spark: SparkSession
-    model: JavaObject
-    stop: Stop | None = None
+    name: str
+    inputs: Sequence[str]
+    settings: TreeSettings
+    train_rows: int
+    held_out_rows: int
+    trees: Sequence[Tree] = ()
+    train_mse: Sequence[float] = ()
+    val_mae: Sequence[float] = ()
 
-    @classmethod
-    def of(cls, spark: SparkSession, fitted: GBTRegressionModel) -> TreeModel:
-        """A copy of a fitted model, which outlives the Python wrapper."""
-        return cls(spark, fitted._java_obj.copy(fitted._java_obj.extractParamMap()))
-
-    def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the prediction to rows that have the input vector."""
-        scored = self.model.setPredictionCol(output).transform(rows._jdf)
-        return DataFrame(scored, rows.sparkSession)
-
-    def errors_by_round(self, examples: DataFrame, loss: str) -> list[float]:
-        """The mean squared or absolute error after each round, from one pass over the rows."""
-        return list(self.model.evaluateEachIteration(examples._jdf, loss))
-
-    def first_rounds(self, rounds: int) -> TreeModel:
-        """The model as it was after so many rounds."""
-        return self._of_arrays(self.model.trees()[:rounds], self.model.treeWeights()[:rounds])
-
-    def followed_by(self, other: TreeModel, factor: float) -> TreeModel:
-        """The model that adds a multiple of the other's prediction to this one's."""
-        weights = [*self.model.treeWeights(), *(factor * w for w in other.model.treeWeights())]
-        return other._of_lists([*self.model.trees(), *other.model.trees()], weights)
-
-    def with_leaf_values(self, values: Mapping[float, float]) -> TreeModel:
-        """The first tree alone, with each leaf's prediction looked up in ``values``."""
-        leaf, branch = (_ml_class(self.spark, f"tree.{kind}Node") for kind in ("Leaf", "Internal"))
-
-        def rebuilt(node: JavaObject) -> JavaObject:
-            value, impurity, stats = node.prediction(), node.impurity(), node.impurityStats()
-            if node.numDescendants() == 0:
-                return leaf(values[value], impurity, stats)
-            children = rebuilt(node.leftChild()), rebuilt(node.rightChild())
-            return branch(value, impurity, node.gain(), *children, node.split(), stats)
-
-        old = self.model.trees()[0]
-        tree = self._tree_class()(old.uid(), rebuilt(old.rootNode()), old.numFeatures())
-        return self._of_lists([tree], [1.0])
+    @property
+    def rounds_run(self) -> int:
+        """The number of rounds that have been trained and scored."""
+        return len(self.train_mse)
+
+    @property
+    def best_round(self) -> int:
+        """The earliest round, from 1, with the lowest held-out error; the last if none is known."""
+        return int(np.argmin(self.val_mae)) + 1 if self.val_mae else self.rounds_run
+
+    @property
+    def stopped_by_cap(self) -> bool:
+        """Whether the cap on the rounds comes before patience runs out."""
+        return self.best_round + self.settings.patience > self.settings.round_cap
+
+    @property
+    def has_ended(self) -> bool:
+        """Whether patience or the cap forbids another round."""
+        stalled_at = self.best_round + self.settings.patience
+        return self.rounds_run >= min(stalled_at, self.settings.round_cap)
+
+    def at_best_round(self) -> TreeModel:
+        """The model without the trees after its best round. It keeps its whole learning curves."""
+        return replace(self, trees=self.trees[: self.best_round + 1])
+
+    def column(self) -> Column:
+        """The prediction from the input columns. A null input counts as 0."""
+        trees, width = self.trees, len(self.inputs)
+
+        def boosted_trees(lists: pa.Array) -> pa.Array:
+            inputs = input_matrix(lists, width)
+            return pa.array(sum((tree.predict(inputs) for tree in trees), np.zeros(len(lists))))
+
+        return F.arrow_udf(boosted_trees, DoubleType())(input_array(self.inputs))
 
     def save(self, location: Location) -> None:
-        """Write the model in Spark ML's own format, and its stop beside it."""
-        self.model.save(location.path)
-        (location / _STOP_FILE).write_text(json.dumps(self.stop and asdict(self.stop)))
+        """Write a Parquet file with one row per node, and all the rest in its footer."""
+        nodes = Tree(*map(np.concatenate, zip(*self.trees)))
+        is_leaf = np.isinf(nodes.threshold)
+        columns = {
+            "model": pa.repeat(self.name, len(is_leaf)),
+            "tree": np.cumsum(nodes.address == 1, dtype=np.int32) - 1,
+            **nodes._asdict(),
+            "input": pa.array(self.inputs).take(pa.array(nodes.input, mask=is_leaf)),
+        }
+        record = {field.name: getattr(self, field.name) for field in fields(self)}
+        footer = json.dumps(record | {"settings": asdict(self.settings), "trees": None})
+        sink = pa.BufferOutputStream()
+        pq.write_table(pa.table(columns, metadata={_RECORD: footer}), sink)
+        (location / NODES_FILE).write_bytes(sink.getvalue().to_pybytes())
 
     @classmethod
     def load(cls, location: Location) -> TreeModel:
         """The model that ``save`` wrote."""
-        model = _ml_class(location.spark, "regression.GBTRegressionModel").load(location.path)
-        stored = json.loads((location / _STOP_FILE).read_text())
-        stop = stored and Stop(**stored | {"trees": TreeSettings(**stored["trees"])})
-        return cls(location.spark, model, stop)
-
-    def _tree_class(self) -> JavaClass:
-        return _ml_class(self.spark, "regression.DecisionTreeRegressionModel")
-
-    def _of_lists(self, trees: Sequence[JavaObject], weights: Sequence[float]) -> TreeModel:
-        gateway = self.spark.sparkContext._gateway
-        kinds = self._tree_class(), gateway.jvm.double
-        arrays = [gateway.new_array(kind, len(trees)) for kind in kinds]
-        for array, values in zip(arrays, (trees, weights)):
-            array[:] = values
-        return self._of_arrays(*arrays)
-
-    def _of_arrays(self, trees: JavaObject, weights: JavaObject) -> TreeModel:
-        construct = _ml_class(self.spark, "regression.GBTRegressionModel")
-        model = construct(self.model.uid(), trees, weights, self.model.numFeatures())
-        return TreeModel(self.spark, model.copy(self.model.extractParamMap()))
-
-
-def _ml_class(spark: SparkSession, name: str) -> JavaClass:
-    return getattr(spark._jvm, f"org.apache.spark.ml.{name}")
+        table = pq.ParquetFile(pa.BufferReader((location / NODES_FILE).read_bytes())).read()
+        record = json.loads(table.schema.metadata[_RECORD])
+        places = pc.index_in(table["input"], pa.array(record["inputs"])).fill_null(0)
+        columns = [(places if name == "input" else table[name]).to_numpy() for name in Tree._fields]
+        later_roots = np.flatnonzero(table["address"].to_numpy() == 1)[1:]
+        trees = list(map(Tree, *(np.split(column, later_roots) for column in columns)))
+        return cls(**record | {"settings": TreeSettings(**record["settings"]), "trees": trees})

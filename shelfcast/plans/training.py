@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import BLOCK, FAMILY, FOLD, MEASURE
+from shelfcast.columns import BLOCK, FAMILY, FOLD, MEASURE, STEP
 from shelfcast.functions.errors import Criterion, absolute_error
 from shelfcast.models.crossval import (
     TASK_NO,
     CrossValidation,
     ModelSet,
     cross_validate,
+    stored_nodes,
     stored_stops,
 )
 from shelfcast.models.ensemble import BLEND, Ensemble
+from shelfcast.models.leaves import leaves_with_conditions
 from shelfcast.models.tasks import stack_stages
 from shelfcast.operators.evaluation import (
     block_means,
@@ -55,9 +58,14 @@ class TrainedStack:
 
 def train_stack(training: TrainingSet, models: Location | None = None) -> TrainedStack:
     """Train all base and meta models, storing them if a location is given."""
-    settings = training.state.settings
-    stages = stack_stages(training.state.inputs, settings)
-    validation = cross_validate(training.rows, stages, settings, models)
+    return train_on_rows(training.rows, training.state.inputs, training.state.settings, models)
+
+
+def train_on_rows(
+    rows: DataFrame, inputs: Sequence[str], settings: Settings, models: Location | None = None
+) -> TrainedStack:
+    """As ``train_stack``, for any panel that has these inputs and the labels."""
+    validation = cross_validate(rows, stack_stages(inputs, settings), settings, models)
     ensemble = Ensemble(validation.models, settings)
     error = absolute_error(F.col(settings.demand_label), F.col(BLEND))
     blended_mae = ensemble.with_blend(validation.rows).agg(F.avg(error)).first()[0]
@@ -96,10 +104,16 @@ def run_training(
     baselines = median_baselines(stack.validation.rows, settings.label_columns, settings.folds)
     StoredTable(location / _BASELINES).replace(baselines)
     if not is_trained(location):
-        (location / _SUMMARY).write_text(json.dumps({"blended_mae": stack.ensemble.blended_mae}))
+        _mark_trained(stack.ensemble, location)
     return stack
 
 
+def save_ensemble(ensemble: Ensemble, location: Location) -> None:
+    """Store an ensemble that was trained without a location, for ``load_ensemble``."""
+    ensemble.models.save(location / MODELS)
+    _mark_trained(ensemble, location)
+
+
 def is_trained(location: Location) -> bool:
     """Whether ``run_training`` has finished here."""
     return (location / _SUMMARY).exists()
@@ -122,7 +136,33 @@ def model_report(location: Location) -> DataFrame:
     It names the blend ``member`` that the model serves, its settings and its stop, and sets its
     held-out error beside that of always predicting the training labels' median.
     """
-    member = F.concat_ws("_", "level", "base_family", FAMILY)
     baselines = StoredTable(location / _BASELINES).read()
-    stops = stored_stops(location / MODELS).withColumn("member", member)
-    return stops.join(baselines, ["label_name", FOLD])
+    return _stored_members(location).join(baselines, ["label_name", FOLD])
+
+
+def export_leaves(location: Location, output: Location) -> DataFrame:
+    """Store every leaf of the tree models that ``run_training`` stored, and return that table.
+
+    A model's prediction is the sum, over its trees, of the ``value`` of the one leaf whose
+    ``conditions`` a row meets. Inputs named ``<measure>_preds_<step>`` are the predictions of the
+    member's base family.
+    """
+    prefix = F.concat(F.coalesce("base_family", FAMILY), F.lit("_")).alias("prefix")
+    identity = ["member", MEASURE, STEP, FOLD]
+    # One row per model, so its size follows from the settings alone.
+    models = F.broadcast(_stored_members(location).select("model", *identity, prefix))
+    is_prediction = F.startswith("input", "prefix") & F.col("input").rlike(r"_preds_\d+$")
+    plain = F.when(is_prediction, F.substr("input", F.length("prefix") + 1))
+    nodes = stored_nodes(location / MODELS).join(models, "model")
+    leaves = leaves_with_conditions(nodes.withColumn("input", F.coalesce(plain, "input")))
+    columns = *identity, "tree", "leaf", "conditions", "train_rows", "value"
+    return StoredTable(output).replace(leaves.join(models, "model").select(*columns))
+
+
+def _mark_trained(ensemble: Ensemble, location: Location) -> None:
+    (location / _SUMMARY).write_text(json.dumps({"blended_mae": ensemble.blended_mae}))
+
+
+def _stored_members(location: Location) -> DataFrame:
+    member = F.concat_ws("_", "level", "base_family", FAMILY)
+    return stored_stops(location / MODELS).withColumn("member", member)

@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import FAMILY, FAMILY_PAIR, FOLD, ITEM, KEY, LABEL, PREDS, STEP
 from shelfcast.functions.periods import months_later
-from shelfcast.models.crossval import CrossValidation, cross_validate
+from shelfcast.models.crossval import CrossValidation, cross_validate, train_and_pause
 from shelfcast.models.tasks import demand_task, horizon_stages, meta_tasks
 from shelfcast.operators.context import distinct_items, request_origin
 from shelfcast.operators.predictions import final_step_table, forecast_steps
-from shelfcast.plans.diagnostics import cold_start_report, compare_tree_settings, learning_curves
+from shelfcast.plans.diagnostics import (
+    cold_start_report,
+    compare_tree_settings,
+    family_tasks,
+    learning_curves,
+    train_to_the_end,
+)
 from shelfcast.plans.preparation import TrainingSet, prepare
 from shelfcast.plans.training import MODELS, report_errors
 from shelfcast.queries.features import lead_targets
 from shelfcast.queries.predictions import logged_meta_table
-from shelfcast.queries.presets import STANDARD
+from shelfcast.queries.presets import STANDARD, UNTIL_STALL
 from shelfcast.session import map_concurrently
 from shelfcast.settings import Settings
 from shelfcast.sources.location import Location
@@ -33,6 +39,7 @@ CANDIDATES = {
     "fast": {"rate": 0.1},
     "coarse": {"rate": 0.1, "depth": 3, "bins": 32, "patience": 3},
 }
+PAUSE_ROUND = 20
 
 
 def prepare_history(
@@ -64,6 +71,19 @@ def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning_curves(training, "depthwise", new_workspace(spark, "boosting") / MODELS)
 
 
+def resume_until_stall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each family's fold models end when they are paused, stored and resumed until a stall."""
+    training = prepare_history(spark, data_dir, UNTIL_STALL)
+    models = new_workspace(spark, "resumed") / MODELS
+    train_and_pause(training.rows, family_tasks(training), UNTIL_STALL, models, PAUSE_ROUND)
+    return train_to_the_end(training, models).select(
+        *(FAMILY, FOLD, "train_rows", "val_rows", "best_round", "rounds_run"),
+        F.greatest(F.col("rounds_run") - PAUSE_ROUND, F.lit(0)).alias("resumed_rounds"),
+        F.col("val_curve").alias("val_mae"),
+        *("best_mae", "baseline_mae"),
+    )
+
+
 def compare_learner_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tree family's error under its default, a faster and a coarser setting; also stored."""
     candidates = {(f, name): CANDIDATES[name] for f in STANDARD.families for name in CANDIDATES}

@@ -1,7 +1,9 @@
-"""The settings that the ready-made queries run with: the defaults, and two variations."""
+"""The settings that the ready-made queries run with: the defaults, and three variations."""
 
 from shelfcast.settings import Settings
 
 STANDARD = Settings()
 WITH_INVENTORY = Settings(measures=("sellin", "sellout", "onhand_inventory", "leftover_inventory"))
 QUARTER_LOOKBACK = Settings(lookback=3)
+# Caps so high that only patience ends a model.
+UNTIL_STALL = Settings.from_dict({"round_cap": 10_000, "trees": {"deep": {"round_cap": 100_000}}})

@@ -18,11 +18,14 @@ class TreeSettings:
         loss: ``squared`` aims at the conditional mean, ``absolute`` at the median.
         rate: Weight of each correcting tree.
         depth: Most levels of splits in a tree.
-        bins: Most thresholds that are tried for an input.
+        bins: Most quantile bins of an input; splits fall between them.
         patience: Rounds without a lower held-out error after which training ends.
         min_leaf_rows: Fewest training rows in a leaf.
         input_share: Share of the inputs that each split chooses among.
         round_cap: Most boosting rounds, if not those of ``Settings.round_cap``.
+        max_leaves: Most leaves in a tree, if fewer than its depth allows.
+        l1: Is taken off the magnitude of a leaf's summed residuals.
+        l2: Is added to the number of rows by which that sum is divided.
     """
 
     loss: str
@@ -33,6 +36,9 @@ class TreeSettings:
     min_leaf_rows: int = 1
     input_share: float = 1.0
     round_cap: int | None = None
+    max_leaves: int | None = None
+    l1: float = 0.0
+    l2: float = 0.0
 
     def __post_init__(self) -> None:
         if self.loss not in ("squared", "absolute"):
@@ -41,18 +47,31 @@ class TreeSettings:
             if not 0 < getattr(self, name) <= 1:
                 raise ValueError(f"{name} must be above 0 and at most 1")
         least = {"depth": 1, "bins": 2, "patience": 1, "min_leaf_rows": 1, "round_cap": 1}
-        for name, bound in least.items():
+        for name, bound in (least | {"max_leaves": 2, "l1": 0, "l2": 0}).items():
             if getattr(self, name) is not None and getattr(self, name) < bound:
                 raise ValueError(f"{name} must be at least {bound}")
+        # A bin's number is one byte, and a node's address has one bit per level.
+        for name, bound in {"bins": 256, "depth": 29}.items():
+            if getattr(self, name) > bound:
+                raise ValueError(f"{name} must be at most {bound}")
 
 
 DEFAULT_TREES = {
-    # Slow learning with many leaves; depth 7 is the nearest that Spark has to 125 leaves.
+    # Slow learning with many leaves.
     "deep": TreeSettings(
-        "squared", rate=0.008, depth=7, bins=63, patience=5, min_leaf_rows=25, input_share=0.85
+        "squared",
+        rate=0.008,
+        depth=7,
+        bins=63,
+        patience=5,
+        min_leaf_rows=25,
+        input_share=0.85,
+        max_leaves=125,
+        l1=0.5,
+        l2=0.5,
     ),
     # Faster learning with trees of limited depth.
-    "depthwise": TreeSettings("squared", rate=0.02, depth=6, bins=100, patience=10),
+    "depthwise": TreeSettings("squared", rate=0.02, depth=6, bins=100, patience=10, l2=1.0),
     # Aims at the conditional median, so that bulk orders do not sway it.
     "absolute": TreeSettings("absolute", rate=0.02, depth=6, bins=100, patience=10),
 }
@@ -74,14 +93,14 @@ class Settings:
         components: Number of principal components that each choose a model input.
         families: Learners of the ensemble: names from ``trees``, or ``linear``.
         trees: The families of boosted trees, by name.
-        round_cap: Most boosting rounds per model. The default is three times the longest
-            patience. The first tree has full weight, so the learning curves are flat by then.
-        parallel_fits: Most models that are trained at the same time.
-        partition_rows: Training rows per partition. Spark samples by partition to place a tree's
-            bins, so this setting, like the seed, is part of what makes training repeatable.
+        round_cap: Most boosting rounds per model, which bounds the time that training takes.
+        snapshot_rounds: A model that is still improving is stored after every so many rounds.
+        parallel_fits: Most linear models that are fitted, or models that are loaded, at a time.
+        partition_rows: Most training rows per partition.
         impute_labels: Whether missing labels are filled like features, or left unused.
         mask_labels: Whether items outside the vocabulary lose their labels too.
         backtest_stride: Number of periods by which each backtest window outgrows the last.
+        multiline_csv: Whether a line break inside the quotes of a CSV field belongs to its value.
     """
 
     measures: tuple[str, ...] = ("sellin", "sellout")
@@ -95,15 +114,17 @@ class Settings:
     families: tuple[str, ...] = ("deep", "depthwise", "absolute")
     trees: Mapping[str, TreeSettings] = field(default_factory=DEFAULT_TREES.copy, hash=False)
     round_cap: int = 30
+    snapshot_rounds: int = 100
     parallel_fits: int = 18
     partition_rows: int = 250_000
     impute_labels: bool = True
     mask_labels: bool = False
     backtest_stride: int = 4
+    multiline_csv: bool = False
 
     def __post_init__(self) -> None:
         counts = "horizon", "lookback", "components", "round_cap", "parallel_fits"
-        for name in (*counts, "partition_rows", "backtest_stride"):
+        for name in (*counts, "snapshot_rounds", "partition_rows", "backtest_stride"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
         for name in ("measures", "families"):

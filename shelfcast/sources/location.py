@@ -65,11 +65,15 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Publish a short text file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Publish a small file."""
 
         def write(draft: Location) -> None:
             stream = draft._file_system().create(draft._hadoop_path())
             try:
-                stream.write(text.encode())
+                stream.write(content)
             finally:
                 stream.close()
 
@@ -77,9 +81,13 @@ class Location:
 
     def read_text(self) -> str:
         """The content of a short text file."""
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._file_system().open(self._hadoop_path())
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

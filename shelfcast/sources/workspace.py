@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.location import Location, Temporary, unique_token
@@ -71,6 +72,14 @@ def release(stored: DataFrame) -> None:
         folder.remove()
 
 
+def release_rdd(spark: SparkSession, rdd: RDD) -> None:
+    """Free an RDD's cache, and the checkpoint that it wrote if there is one."""
+    if rdd.is_cached:
+        rdd.unpersist()
+    if rdd.is_checkpointed and (folder := rdd.getCheckpointFile()):
+        Temporary(spark, folder).remove()
+
+
 def supersede(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """Materialize rows that derive from an intermediate result, and then free that result."""
     successor = materialize(rows)

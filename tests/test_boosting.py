@@ -1,123 +1,218 @@
-"""Early stopping, the two losses, and the settings of the tree families."""
+"""Boosting: its trees against a plain computation, its passes, its stops and its resumption."""
 
-from contextlib import contextmanager
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
-from pyspark.ml.regression import GBTRegressionModel
 
 from shelfcast import Settings
-from shelfcast.models import boosting
-from shelfcast.models.boosting import BoostedTrees, until_stalled
-from shelfcast.models.crossval import cross_validate
-from shelfcast.models.examples import fold_data
-from shelfcast.models.families import learner_of, load_model
-from shelfcast.models.tasks import Task
-from shelfcast.operators.features import labelled_panel
-from shelfcast.operators.spine import Spine
-from shelfcast.queries import presets
-from shelfcast.queries.boosting import early_stopping_curve
-from shelfcast.settings import TreeSettings
-from shelfcast.sources.tables import SALES_HISTORY, read_table
-from tests.helpers import assert_same_rows, frame
+from shelfcast.models import bins, blocks, growth
+from shelfcast.models.bins import BinnedInput, fit_edges
+from shelfcast.models.crossval import ModelSet, cross_validate, train_and_pause
+from shelfcast.models.families import SNAPSHOTS, load_model
+from shelfcast.models.summaries import Examples
+from shelfcast.models.tasks import Task, horizon_stages
+from shelfcast.models.trees import Tree
+from shelfcast.queries import boosting, presets
+from shelfcast.settings import DEFAULT_TREES, TreeSettings
+from tests.helpers import assert_same_rows, frame, intermediate_folders
+from tests.plain_boosting import predictions_by_round
 
 pytestmark = pytest.mark.trees
 
-TASK = Task("deep", "sellin", 0, ["sellin", "month"], "preds")
-HASTY = BoostedTrees(TreeSettings("squared", rate=0.9, depth=2, bins=32, patience=2))
+INPUTS, LABEL = ["sellin", "sellout"], "sellin_target_0"
+HASTY = TreeSettings("squared", rate=0.5, depth=2, bins=32, patience=2)
+SMALL_TREES = {
+    "penalized": replace(HASTY, depth=4, max_leaves=6, min_leaf_rows=12, l1=9.0, l2=3.0),
+    "plain": HASTY,
+    "median": replace(HASTY, loss="absolute", depth=3),
+}
 
 
-@contextmanager
-def noisy_fold(spark, unit: float = 1.0):
-    """A trend that one small tree cannot capture, with enough noise for many trees to overfit."""
-    rows = spark.range(90, numPartitions=1).selectExpr(
-        "string(id) AS sku_name",
-        "2020 AS year",
-        "id * 7 % 12 AS month",
-        "int(id % 3) AS fold",
-        "double(id) AS sellin",
-        f"(id + 5 * randn(5)) * {unit}D AS sellin_target_0",
-    )
-    with fold_data(rows, [TASK], Settings()) as [[first_fold, *_]]:
-        yield first_fold
-
-
-@pytest.mark.parametrize(
-    ("errors", "kept"), [([5], 1), ([5, 4, 3], 3), ([5, 5, 5, 1], 3), ([5, 6, 4, 6, 6, 1], 5)]
-)
-def test_the_curve_ends_after_so_many_rounds_without_a_new_low(errors, kept):
-    assert until_stalled(errors, patience=2) == errors[:kept]
-
+def tasks_of(families, inputs=INPUTS) -> list[Task]:
+    return [Task(family, "sellin", 0, inputs, family) for family in families]
 
-def test_boosting_goes_on_until_it_stalls_and_keeps_the_best_round(spark, location, monkeypatch):
-    with noisy_fold(spark) as data:
-        in_one_go = HASTY.boost(data, Settings(round_cap=18))
-        monkeypatch.setattr(boosting, "FIRST_ATTEMPT_ROUNDS", 2)
-        run = HASTY.boost(data, Settings(round_cap=10_000))
-    assert run.val_mae == in_one_go.val_mae
-    assert 1 < run.best_round == len(run.val_mae) - HASTY.trees.patience
 
-    location.publish(run.best_model().save)
-    assert GBTRegressionModel.load(location.path).getNumTrees == run.best_round
-    scored = frame(load_model(location).predict(data.held_out, "preds").drop("features"))
-    assert (scored["label"] - scored["preds"]).abs().mean() == pytest.approx(min(run.val_mae))
-    stop = load_model(location).stop
-    assert (stop.best_round, stop.rounds_run) == (run.best_round, len(run.val_mae))
-    assert not stop.by_cap
+def all_models(validation) -> list:
+    return [model for fitted in validation.models.fitted for model in fitted.models.values()]
 
 
-def test_without_held_out_labels_boosting_runs_to_the_familys_own_cap(spark, monkeypatch):
-    monkeypatch.setattr(boosting, "FIRST_ATTEMPT_ROUNDS", 2)
-    learner = BoostedTrees(replace(HASTY.trees, round_cap=5))
-    with noisy_fold(spark) as data:
-        fitted = learner.fit(replace(data, held_out_rows=0), Settings())
-    assert fitted.model.getNumTrees() == fitted.stop.rounds_run == 5 and fitted.stop.by_cap
+def assert_same_models(first, second) -> None:
+    for own, other in zip(all_models(first), all_models(second), strict=True):
+        assert own.val_mae == other.val_mae
+        np.testing.assert_equal(own.trees, other.trees)
 
 
-def test_only_absolute_loss_resists_bulk_orders(spark, location):
+@pytest.fixture(scope="module")
+def noisy(spark):
+    """A trend that one small tree cannot capture, with enough noise for many trees to overfit."""
+    rng, size = np.random.default_rng(5), 600
+    rows = pd.DataFrame({name: rng.integers(-3, 20, size).astype(float) for name in INPUTS})
+    rows[LABEL] = 5 * rows["sellin"] + 2 * rows["sellout"] + rng.normal(0, 9, size)
+    rows["sellin_target_1"] = 2 * rows[LABEL]
+    rows = rows.mask(rng.random(rows.shape) < 0.05)
+    keys = {"sku_name": rows.index.astype(str), "year": 2020, "month": rows.index % 6 + 1}
+    return spark.createDataFrame(pa.Table.from_pandas(rows.assign(**keys))).coalesce(1)
+
+
+@pytest.fixture
+def grown(monkeypatch) -> list:
+    """Records every tree whose growth begins."""
+    record, grow = [], growth.Grower.grow
+    monkeypatch.setattr(growth.Grower, "grow", lambda *own: record.append(own) or grow(*own))
+    return record
+
+
+@pytest.mark.parametrize("inputs", [INPUTS, INPUTS[:1]])
+def test_trees_leaves_and_stops_are_those_of_a_plain_computation(noisy, location, grown, inputs):
+    settings = Settings(trees=SMALL_TREES, round_cap=10_000)
+    validation = cross_validate(noisy, [tasks_of(SMALL_TREES, inputs)], settings, location)
+    rows = frame(validation.rows)
+    labels, values = rows[LABEL].to_numpy(), rows[inputs].fillna(0).to_numpy()
+    for fitted in validation.models.fitted:
+        for fold, model in fitted.models.items():
+            inside = (rows["fold"] == fold).to_numpy()
+            train = ~inside & pd.notna(labels)
+            sums = predictions_by_round(values, labels, train, model.settings, model.rounds_run)
+            errors = labels - sums
+            np.testing.assert_allclose(model.val_mae, np.nanmean(abs(errors[:, inside]), axis=1))
+            np.testing.assert_allclose(model.train_mse, (errors[:, train] ** 2).mean(axis=1))
+            best = sums[np.argmin(model.val_mae), inside]
+            np.testing.assert_allclose(rows.loc[inside, fitted.task.output], best, atol=1e-9)
+            assert model.rounds_run == model.best_round + 2 and not model.stopped_by_cap
+    assert len(grown) == sum(1 + model.rounds_run for model in all_models(validation))
+    assert_same_models(replace(validation, models=ModelSet.load(location, settings)), validation)
+
+
+def test_the_jobs_of_a_stage_do_not_grow_with_its_models(spark, noisy):
+    def jobs_for(count: int) -> int:
+        families = {f"copy_{number}": HASTY for number in range(count)}
+        spark.sparkContext.setJobGroup(f"stage of {count}", "counted")
+        cross_validate(noisy, [tasks_of(families)], Settings(trees=families, round_cap=3))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"stage of {count}"))
+
+    assert 8 < jobs_for(12) <= jobs_for(1) < 30
+
+
+def test_a_paused_run_resumes_to_the_same_models_without_redoing_a_round(noisy, location, grown):
+    families = {**SMALL_TREES, "drawn": replace(HASTY, input_share=0.5, rate=0.2)}
+    families["early"] = replace(HASTY, round_cap=2)
+    settings, tasks = Settings(trees=families, round_cap=9, snapshot_rounds=4), tasks_of(families)
+    unbroken = cross_validate(noisy, [tasks], settings)
+    trees = len(grown)
+
+    for pause in (3, 3, 5):
+        train_and_pause(noisy, tasks, settings, location, pause)
+    early = Path(location.path, tasks[-1].model_path(0), "nodes.parquet")
+    written, snapshots = early.stat().st_mtime_ns, location / SNAPSHOTS / tasks[-2].model_path(0)
+    assert [load_model(snapshots / name).rounds_run for name in snapshots.names()] == [3, 4, 5]
+
+    assert_same_models(cross_validate(noisy, [tasks], settings, location), unbroken)
+    assert len(grown) == 2 * trees and early.stat().st_mtime_ns == written
+
+
+def test_models_depend_on_neither_partitions_nor_lost_blocks(spark, noisy, monkeypatch):
+    settings, stages = Settings(trees=SMALL_TREES, round_cap=3), [tasks_of(["plain", "median"])]
+    whole, before = cross_validate(noisy, stages, settings), intermediate_folders(spark)
+    add = blocks.Blocks.add
+
+    def lose_the_cache_and_add(self, trees):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        add(self, trees)
+
+    monkeypatch.setattr(blocks.Blocks, "add", lose_the_cache_and_add)
+    monkeypatch.setattr(blocks, "FAN_IN", 3)
+    monkeypatch.setattr(blocks, "CHECKPOINT_ROUNDS", 2)
+    split = cross_validate(noisy.repartition(7), stages, replace(settings, partition_rows=70))
+    assert_same_models(split, whole)
+    assert_same_rows(split.rows, whole.rows, tolerance=0)
+    assert len(intermediate_folders(spark) - before) == 1
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_a_chained_step_bins_only_its_new_input(noisy, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(bins, "fit_edges", lambda *own: fitted.append(own[1]) or fit_edges(*own))
+    stages = horizon_stages("plain", ["sellin"], INPUTS, 2)
+    rows = frame(cross_validate(noisy, stages, Settings(trees=SMALL_TREES, round_cap=4)).rows)
+    assert [[own.column for own in stage] for stage in fitted] == [INPUTS, ["sellin_preds_0"]]
+    assert rows["sellin_preds_1"].corr(rows["sellin_target_1"]) > 0.85 and bins.BINS not in rows
+
+
+def test_bins_are_of_equal_size_and_their_edges_lie_clear_of_all_values(spark):
+    rows = spark.range(10_000).selectExpr(
+        "exp(id / 500) * 1e-6 AS wide",
+        "2020 + id % 4 AS year",
+        "sin(pi() * (id % 12) / 6) AS sine",
+        "if(id % 2 = 0, null, -1D) AS gappy",
+        "7 AS constant",
+    )
+    wanted = [*(BinnedInput(name, 100) for name in rows.columns), BinnedInput("wide", 256)]
+    edges, values = fit_edges(rows, wanted), frame(rows)
+    for count in (100, 256):
+        sizes = np.bincount(edges["wide", count].searchsorted(values["wide"]))
+        assert len(sizes) == count and np.ptp(sizes) <= 2
+    assert list(edges["year", 100]) == [2020.5, 2021.5, 2022.5] and len(edges["sine", 100]) == 6
+    assert list(edges["gappy", 100]) == [-0.5] and not len(edges["constant", 100])
+
+
+@pytest.mark.parametrize("size", [1, 2, 7, 20_000, 20_001])
+def test_leaf_medians_are_exact_from_merged_buckets_of_bounded_size(size):
+    rng = np.random.default_rng(size)
+    crowded, tied = 1e3 + rng.integers(0, 1 << 30, size) / 2**40, rng.choice([0.0, -0.0, 7.0], size)
+    kinds = [rng.normal(0, 50, size).round(2), crowded, -crowded, tied, np.resize([-9, 1e3], size)]
+    stump = Tree(*map(np.array, ([1], [0], [np.inf], [size], [0.0])))
+    for values in kinds:
+        parts = [
+            Examples(np.zeros((1, size)), values, np.zeros(size), part, part[:0])
+            for part in np.array_split(np.arange(size), 3)
+        ]
+        search, answer = growth.with_median_leaves(stump, 2.0**-60), None
+        with pytest.raises(StopIteration) as end:
+            for _ in range(5):
+                [summary] = search.send(answer)
+                answer = [summary.merge(*map(summary.of, parts))]
+                assert answer[0].shape[1] <= 1.1 * growth.MEDIAN_BUCKETS
+        assert end.value.value.value[0] == np.median(values)
+
+
+def test_without_held_out_labels_boosting_runs_to_the_familys_own_cap(noisy):
+    settings = Settings(trees={"own": replace(HASTY, round_cap=5)})
+    model = all_models(cross_validate(noisy.where("month < 3"), [tasks_of(["own"])], settings))[2]
+    assert model.val_mae == [] and model.stopped_by_cap
+    assert len(model.trees) - 1 == model.best_round == model.rounds_run == 5
+
+
+def test_only_absolute_loss_resists_bulk_orders(spark):
     rows = spark.range(6000, numPartitions=1).selectExpr(
         "string(id) AS sku_name",
         "2020 AS year",
-        "id DIV 3000 + 1 AS month",
-        "int(id % 3) AS fold",
+        "id % 3 + 1 AS month",
         "double(id DIV 600) AS sellin",
-        "if(id % 100 = 0, 100000D, 10D) AS sellin_target_0",
+        f"if(id % 100 = 0, 100000D, 10D) AS {LABEL}",
     )
-    settings, predictions = Settings(round_cap=8), {}
-    with fold_data(rows, [TASK], settings) as [[data, *_]]:
-        for family in ("absolute", "depthwise"):
-            fitted = learner_of(family, settings).fit(data, settings)
-            (location / family).publish(fitted.save)
-            models = fitted, load_model(location / family)
-            own, reloaded = (frame(m.predict(data.held_out, "p").select("p")) for m in models)
-            assert own.equals(reloaded)
-            predictions[family] = own["p"]
-    np.testing.assert_allclose(predictions["absolute"], 10, atol=0.5)
+    stages = [tasks_of(["absolute", "depthwise"], ["sellin"])]
+    predictions = frame(cross_validate(rows, stages, Settings(round_cap=8)).rows)
+    np.testing.assert_allclose(predictions["absolute"], 10)
     np.testing.assert_allclose(predictions["depthwise"], 1009.9)
 
 
-def test_absolute_loss_learns_the_same_in_any_unit(spark):
-    learner = BoostedTrees(replace(HASTY.trees, loss="absolute", rate=0.1, depth=1))
-    predictions = []
-    for unit in (1.0, 4096.0):
-        with noisy_fold(spark, unit) as data:
-            run = learner.boost(data, Settings(round_cap=4))
-        assert run.val_mae[-1] < 0.9 * run.val_mae[0]
-        scored = run.best_model().predict(data.held_out, "preds")
-        predictions.append(frame(scored.select("preds")) / unit)
-    assert_same_rows(*predictions)
-
-
-def test_training_does_not_depend_on_how_the_input_was_split(spark, medium_dir):
-    sales, settings = read_table(spark, medium_dir, SALES_HISTORY), Settings(round_cap=1)
-    panel = labelled_panel(sales, Spine.of(sales), settings).checkpoint()
-    layouts = panel, panel.repartition(7).checkpoint()
-    assert_same_rows(*(cross_validate(rows, [[TASK]], settings).rows for rows in layouts))
+def test_absolute_loss_learns_the_same_in_any_unit(noisy):
+    settings = Settings(trees={"median": replace(HASTY, loss="absolute", depth=1)}, round_cap=4)
+    tables = noisy, noisy.withColumn(LABEL, noisy[LABEL] * 4096)
+    small, large = (all_models(cross_validate(t, [tasks_of(["median"])], settings)) for t in tables)
+    for own, scaled in zip(small, large):
+        assert own.val_mae[-1] < 0.9 * own.val_mae[0]
+        np.testing.assert_allclose(np.multiply(own.val_mae, 4096), scaled.val_mae)
 
 
 def test_learning_curves(spark, small_dir):
-    curves = early_stopping_curve(spark, small_dir).collect()
+    curves = boosting.early_stopping_curve(spark, small_dir).collect()
     assert [curve.fold for curve in curves] == [0, 1, 2]
     for curve in curves:
         assert curve.train_rows + curve.val_rows == sum(other.val_rows for other in curves)
@@ -127,9 +222,21 @@ def test_learning_curves(spark, small_dir):
         assert curve.train_mse == sorted(curve.train_mse, reverse=True)
 
 
-def test_all_queries_share_one_cap_well_above_every_patience():
+def test_resumed_models_end_by_patience_and_beat_the_median(spark, small_dir):
+    models = boosting.resume_until_stall(spark, small_dir).collect()
+    assert len({(model.family, model.fold) for model in models}) == 9
+    assert {model.resumed_rounds > 0 for model in models} == {False, True}
+    for model in models:
+        assert model.best_round == np.argmin(model.val_mae) + 1
+        stall = model.best_round + DEFAULT_TREES[model.family].patience
+        assert len(model.val_mae) == model.rounds_run == stall
+        assert model.resumed_rounds == max(stall - 20, 0)
+        assert pytest.approx(min(model.val_mae), rel=1e-10) == model.best_mae < model.baseline_mae
+
+
+def test_no_query_lowers_the_cap_which_is_well_above_every_patience():
     used = [value for value in vars(presets).values() if isinstance(value, Settings)]
-    assert {settings.round_cap for settings in used} == {Settings().round_cap}
+    assert min(settings.round_cap for settings in used) == Settings().round_cap
     assert all(Settings().round_cap >= 3 * trees.patience for trees in Settings().trees.values())
 
 
@@ -138,5 +245,6 @@ def test_learner_settings_can_be_changed_one_by_one():
     assert settings.trees["deep"] == replace(Settings().trees["deep"], rate=0.1, round_cap=500)
     assert settings.trees["absolute"] == Settings().trees["absolute"]
     assert Settings.from_dict(settings.to_dict()) == settings
-    with pytest.raises(ValueError, match="bins"):
-        Settings.from_dict({"trees": {"deep": {"bins": 1}}})
+    for count in (1, 257):
+        with pytest.raises(ValueError, match="bins"):
+            Settings.from_dict({"trees": {"deep": {"bins": count}}})
