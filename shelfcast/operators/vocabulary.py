@@ -19,39 +19,35 @@ from shelfcast.settings import Settings
 KNOWN = "known"
 
 _DRAWS = 1 << 30
-# The drawn copies of a row are written out by one task for every so many.
+# The copies of a row are drawn by one task for every so many.
 _COPIES_PER_TASK = 100_000
 
 
 def sample_sales(sales: DataFrame, settings: Settings) -> DataFrame:
     """Draw ``vocabulary_share`` of the rows; only their keys and measures are returned.
 
-    Every row has the same chance. Of a row's copies, that share is drawn, rounded up or down by a
-    seeded hash of their content. The draw so depends on neither order nor partitioning.
+    Every row is drawn on its own, by a seeded hash of its content and of its number among its
+    copies. The draw so depends on neither order nor partitioning.
     """
     content = [name for name in sales.columns if name in (*KEY, *settings.measures)]
     # Grouping alone would not tell 0.0 from -0.0.
     groups = sales.groupBy(*content, _content_hash(settings).alias("_hash")).agg(
         F.first(F.struct(*content)).alias("_row"), F.count("*").alias("_copies")
     )
-    drawn = groups.select("_row", _drawn_copies(settings).alias("_drawn")).where("_drawn > 0")
-    first = F.explode(F.sequence(F.lit(1), "_drawn", F.lit(_COPIES_PER_TASK)))
-    last = F.least("_drawn", F.col("_first") + _COPIES_PER_TASK - 1)
-    partitions = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = drawn.withColumn("_first", first).repartition(partitions, "_row", "_first")
-    return spread.withColumn("_copy", F.explode(F.sequence("_first", last))).select("_row.*")
+    return _drawn_copies(groups.drop(*content), settings).select("_row.*")
 
 
 def sampled_keys(sales: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
     """The distinct values of some key columns in ``sample_sales``, without nulls.
 
-    Most rows are drawn even without copies, and those are merged before the shuffle.
+    Most rows have their first copy drawn, and those are merged before the shuffle.
     """
-    alone = sales.select(*keys, _content_hash(settings).alias("_hash"), F.lit(1).alias("_copies"))
-    undecided = F.when(_drawn_copies(settings) == 0, F.col("_hash")).alias("_hash")
-    groups = alone.groupBy(*keys, undecided).agg(F.count("*").alias("_copies"))
-    drawn = groups.where(F.isnull("_hash") | (_drawn_copies(settings) > 0))
-    return drawn.select(*keys).dropna().distinct()
+    hashed = sales.select(*keys, _content_hash(settings).alias("_hash")).dropna()
+    undecided = F.when(~_is_drawn(F.lit(1), settings), F.col("_hash")).alias("_undecided")
+    copies = F.when(F.isnull("_undecided"), 1).otherwise(F.count("*")).alias("_copies")
+    groups = hashed.select("*", undecided).groupBy(*keys, "_undecided")
+    drawn = _drawn_copies(groups.agg(F.min("_hash").alias("_hash"), copies), settings)
+    return drawn.select(*keys).distinct()
 
 
 def fit_vocabulary(sales: DataFrame, settings: Settings) -> DataFrame:
@@ -96,6 +92,16 @@ def _content_hash(settings: Settings) -> Column:
     return F.xxhash64(F.lit(settings.seed), F.struct(*KEY, *settings.measures).cast("string"))
 
 
-def _drawn_copies(settings: Settings) -> Column:
-    rounding = F.pmod("_hash", _DRAWS) / _DRAWS
-    return F.floor(F.col("_copies") * settings.vocabulary_share + rounding)
+def _drawn_copies(groups: DataFrame, settings: Settings) -> DataFrame:
+    """One row for each of a group's ``_copies`` that is drawn. Tasks share a large group."""
+    first = F.explode(F.sequence(F.lit(1), "_copies", F.lit(_COPIES_PER_TASK)))
+    last = F.least("_copies", F.col("_first") + _COPIES_PER_TASK - 1)
+    partitions = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = groups.withColumn("_first", first).repartition(partitions, "_hash", "_first")
+    copies = spread.withColumn("_copy", F.explode(F.sequence("_first", last)))
+    return copies.where(_is_drawn(F.col("_copy"), settings))
+
+
+def _is_drawn(copy: Column, settings: Settings) -> Column:
+    lot = F.pmod(F.xxhash64("_hash", copy.cast("bigint")), _DRAWS)
+    return lot < settings.vocabulary_share * _DRAWS
