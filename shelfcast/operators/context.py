@@ -14,15 +14,21 @@ from pyspark.sql import functions as F
 from shelfcast.columns import FORECAST_ID, ITEM, KEY, MONTH, STEP, YEAR
 from shelfcast.functions.periods import between_periods, forecast_id, period_columns, period_number
 from shelfcast.operators.cleaning import valid_rows
-from shelfcast.operators.imputation import Medians
+from shelfcast.operators.imputation import ITEM_MEDIANS, Medians
 from shelfcast.operators.ranking import with_position
 from shelfcast.operators.spine import MAX_PERIODS
 from shelfcast.settings import Settings
+from shelfcast.sources.location import Location
+from shelfcast.sources.stored_table import StoredTable
 
 ORIGIN = "origin"
 PLACEHOLDER = "placeholder"
 REQUESTED = "requested"
 
+CONTEXT = "context"
+# The stored tables in which scoring looks items up.
+ITEM_TABLES = (CONTEXT, ITEM_MEDIANS)
+
 
 def distinct_items(rows: DataFrame) -> DataFrame:
     """The items that have a valid row."""
@@ -98,6 +104,11 @@ def context_at_origins(panel: DataFrame, asked: DataFrame, lookback: int) -> Dat
     )
 
 
+def stored_context(location: Location, items: DataFrame) -> tuple[DataFrame, Medians]:
+    """The stored context and medians of some items, from their buckets alone."""
+    return StoredTable(location / CONTEXT).read(items=items), Medians.load(location, items)
+
+
 def scoring_rows(
     panel: DataFrame,
     items: DataFrame,

@@ -13,10 +13,10 @@ from shelfcast.functions.sql import quote, rewrite, sql, struct_of
 from shelfcast.operators.medians import period_medians
 from shelfcast.operators.spine import Spine
 from shelfcast.sources.location import Location
-from shelfcast.sources.stored_table import read_tables
+from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.workspace import checkpoint, materialize
 
-TABLE_NAMES = ("item_medians", "period_medians")
+ITEM_MEDIANS, PERIOD_MEDIANS = "item_medians", "period_medians"
 
 _SOURCE = """CASE WHEN {0} IS NOT NULL THEN 'reported' WHEN _of_item.{0} IS NOT NULL THEN 'item'
     WHEN _of_period.{0} IS NOT NULL THEN 'period' ELSE 'none' END"""
@@ -44,12 +44,13 @@ class Medians:
 
     def tables(self) -> dict[str, DataFrame]:
         """Both tables by the names under which they are stored, for ``replace_tables``."""
-        return dict(zip(TABLE_NAMES, (self.items, self.periods)))
+        return {ITEM_MEDIANS: self.items, PERIOD_MEDIANS: self.periods}
 
     @classmethod
-    def load(cls, location: Location) -> Medians:
-        """The medians whose ``tables`` were stored at the location."""
-        return cls(*read_tables(location, TABLE_NAMES))
+    def load(cls, location: Location, items: DataFrame | None = None) -> Medians:
+        """The medians whose ``tables`` were stored there, or just those that some items need."""
+        of_items = StoredTable(location / ITEM_MEDIANS).read(items=items)
+        return cls(of_items, StoredTable(location / PERIOD_MEDIANS).read())
 
 
 @dataclass(frozen=True)

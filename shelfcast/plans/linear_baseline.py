@@ -15,7 +15,7 @@ from shelfcast.functions.errors import absolute_error
 from shelfcast.functions.periods import not_before
 from shelfcast.models.linear import LinearModel, fit_fold_models, fit_least_squares
 from shelfcast.operators.cleaning import distinct_reports, valid_rows
-from shelfcast.operators.context import scoring_rows
+from shelfcast.operators.context import CONTEXT, ITEM_TABLES, scoring_rows, stored_context
 from shelfcast.operators.features import labelled_panel
 from shelfcast.operators.folds import with_folds
 from shelfcast.operators.imputation import Imputation, Medians, fit_imputation
@@ -33,12 +33,16 @@ MODEL_TABLE = "linear_models"
 
 @dataclass(frozen=True)
 class LinearBaseline:
-    """The fold models of each label, with the medians and the context that scoring needs."""
+    """The fold models of each label, with the medians and the context that scoring needs.
+
+    A baseline that was loaded knows its ``home``, and reads only the buckets of requested items.
+    """
 
     settings: Settings
     models: dict[str, list[LinearModel]]
     medians: Medians
     context: DataFrame
+    home: Location | None = None
 
     def forecast_column(self, measure: str, step: int) -> Column:
         """The mean prediction of the step's fold models, over filled inputs."""
@@ -56,7 +60,9 @@ class LinearBaseline:
 
     def forecast(self, items: DataFrame, origin: int) -> DataFrame:
         """Each item's filled row at the origin, with its predictions for all measures and steps."""
-        rows = scoring_rows(self.context, items, origin, self.medians, self.settings.measures)
+        whole = self.context, self.medians
+        context, medians = stored_context(self.home, items) if self.home else whole
+        rows = scoring_rows(context, items, origin, medians, self.settings.measures)
         return rows.withColumns(
             {prediction(m, h): self.forecast_column(m, h) for m, h in self._targets()}
         )
@@ -70,8 +76,8 @@ class LinearBaseline:
         ]
         schema = f"measure string, {STEP} int, {FOLD} int, {_model_schema(self.settings)}"
         models = local_table(location.spark, entries, schema)
-        tables = {MODEL_TABLE: models, "context": self.context, **self.medians.tables()}
-        replace_tables(location, tables)
+        tables = {MODEL_TABLE: models, CONTEXT: self.context, **self.medians.tables()}
+        replace_tables(location, tables, ITEM_TABLES)
 
     @classmethod
     def load(cls, location: Location, settings: Settings) -> LinearBaseline:
@@ -81,8 +87,8 @@ class LinearBaseline:
         for row in sorted(collect_bounded(stored, len(models) * settings.folds, "models")):
             coefficients = {name: row[f"coef_{name}"] for name in settings.fixed_inputs}
             models[label(row.measure, row[STEP])].append(LinearModel(coefficients, row.train_rows))
-        context = StoredTable(location / "context").read()
-        return cls(settings, models, Medians.load(location), context)
+        context = StoredTable(location / CONTEXT).read()
+        return cls(settings, models, Medians.load(location), context, location)
 
     def _targets(self) -> list[tuple[str, int]]:
         return [(m, step) for m in self.settings.measures for step in self.settings.steps]

@@ -12,7 +12,7 @@ from shelfcast.columns import ITEM, KEY
 from shelfcast.functions.periods import not_before, year_and_month
 from shelfcast.functions.seasonal import seasonal_medians, seasonal_terms
 from shelfcast.operators.cleaning import DataDictionary, invalid_rows, prune_sales
-from shelfcast.operators.context import scoring_rows
+from shelfcast.operators.context import CONTEXT, ITEM_TABLES, scoring_rows, stored_context
 from shelfcast.operators.features import SEASON, compact_sales_features, expand_features
 from shelfcast.operators.imputation import Imputation, Medians, fit_imputation
 from shelfcast.operators.selection import Components
@@ -23,7 +23,7 @@ from shelfcast.sources.location import Location
 from shelfcast.sources.small_tables import collect_bounded, local_table
 from shelfcast.sources.stored_table import StoredTable, read_tables, replace_tables
 
-_STATE_TABLES = ("vocabulary", "context", "selected_features")
+_STATE_TABLES = ("vocabulary", CONTEXT, "selected_features")
 
 # Written after all tables, so it also says that the job has finished.
 _SUMMARY = "preparation.json"
@@ -33,7 +33,8 @@ _SUMMARY = "preparation.json"
 class ScoringState:
     """What was fitted on the sales, apart from the models. Scoring needs no other history.
 
-    ``context`` holds the unfilled feature rows from the period ``context_start`` on.
+    ``context`` holds the unfilled feature rows from the period ``context_start`` on. A state that
+    was loaded knows its ``home``, and reads only the buckets of the items that it is asked for.
     """
 
     settings: Settings
@@ -42,6 +43,7 @@ class ScoringState:
     context: DataFrame
     context_start: int
     selected: Sequence[str]
+    home: Location | None = None
 
     @property
     def inputs(self) -> list[str]:
@@ -55,14 +57,26 @@ class ScoringState:
         if origin - lookback + 1 < self.context_start:
             year, month = year_and_month(origin)
             raise ValueError(f"the stored context is too recent for a forecast from {month}/{year}")
-        columns = self.settings.value_features
-        return scoring_rows(self.context, items, origin, self.medians, columns, lookback)
+        context, medians = self.tables_for(items)
+        return scoring_rows(context, items, origin, medians, self.settings.value_features, lookback)
+
+    def tables_for(self, items: DataFrame) -> tuple[DataFrame, Medians]:
+        """A context and medians that cover these items."""
+        return stored_context(self.home, items) if self.home else (self.context, self.medians)
+
+    def features_of(self, sales: DataFrame) -> DataFrame:
+        """The feature panel of any sales, masked, scaled and filled as the fitted ones were."""
+        settings, fitted_spine = self.settings, Spine.of_dated(self.medians.periods)
+        compact = compact_sales_features(sales, self.vocabulary, Spine.of(sales), settings)
+        labels = settings.label_columns if settings.impute_labels else []
+        panel = expand_features(compact, fitted_spine, settings)
+        return self.medians.fill(panel, [*settings.value_features, *labels])
 
     def save(self, location: Location, **further_tables: DataFrame) -> None:
         """Store the vocabulary, medians, context, selected names and settings, and any more."""
         names = local_table(location.spark, [(name,) for name in self.selected], "feature string")
         tables = dict(zip(_STATE_TABLES, (self.vocabulary, self.context, names)))
-        replace_tables(location, {**tables, **self.medians.tables(), **further_tables})
+        replace_tables(location, {**tables, **self.medians.tables(), **further_tables}, ITEM_TABLES)
         summary = {"settings": self.settings.to_dict(), "context_start": self.context_start}
         (location / _SUMMARY).write_text(json.dumps(summary, indent=2))
 
@@ -73,8 +87,8 @@ class ScoringState:
         settings = Settings.from_dict(summary["settings"])
         vocabulary, context, names = read_tables(location, _STATE_TABLES)
         selected = [name for [name] in collect_bounded(names, len(settings.features), "features")]
-        medians = Medians.load(location)
-        return cls(settings, vocabulary, medians, context, summary["context_start"], selected)
+        medians, start = Medians.load(location), summary["context_start"]
+        return cls(settings, vocabulary, medians, context, start, selected, location)
 
 
 @dataclass(frozen=True)
@@ -94,6 +108,11 @@ class TrainingSet:
         return cls(StoredTable(location / "training").read(), ScoringState.load(location))
 
 
+def stored_settings(location: Location) -> Settings:
+    """The settings of a stored ``ScoringState``, without opening its tables."""
+    return Settings.from_dict(json.loads((location / _SUMMARY).read_text())["settings"])
+
+
 def filled_features(
     sales: DataFrame, vocabulary: DataFrame, spine: Spine, settings: Settings
 ) -> Imputation:

@@ -34,7 +34,7 @@ def context_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = read_table(spark, data_dir, ITEM_CODES)
     panel = features.build_features(recent, codes, spine, STANDARD)
     context = panel.where(not_before(spine.latest))
-    return StoredTable(new_workspace(spark, "context")).replace(context)
+    return StoredTable(new_workspace(spark, "context"), by_item=True).replace(context)
 
 
 def relative_to_median(spark: SparkSession, data_dir: str) -> DataFrame:

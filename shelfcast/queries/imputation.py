@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.periods import not_before
 from shelfcast.operators import context, imputation
 from shelfcast.operators.cleaning import distinct_reports, invalid_rows
+from shelfcast.operators.context import ITEM_TABLES
 from shelfcast.operators.features import labelled_panel
 from shelfcast.operators.imputation import Imputation, Medians, fit_imputation
 from shelfcast.operators.medians import approximate_period_medians
@@ -60,7 +61,7 @@ def impute_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled feature panel, stored along with both median tables."""
     fitted = impute_history(spark, data_dir)
     tables = {"training": fitted.filled, **fitted.medians.tables()}
-    return replace_tables(new_workspace(spark, "imputation"), tables)["training"]
+    return replace_tables(new_workspace(spark, "imputation"), tables, ITEM_TABLES)["training"]
 
 
 def impute_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +69,9 @@ def impute_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, measures = read_table(spark, data_dir, SALES_HISTORY), STANDARD.measures
     workspace = new_workspace(spark, "imputation")
     fitted = fit_imputation(collapse(sales, measures), measures, Spine.of(sales))
-    replace_tables(workspace, fitted.medians.tables())
+    replace_tables(workspace, fitted.medians.tables(), ITEM_TABLES)
     arrived = collapse(distinct_reports(read_table(spark, data_dir, SALES_FEED)), measures)
-    return Medians.load(workspace).fill(arrived, measures, sources=True)
+    return Medians.load(workspace, arrived).fill(arrived, measures, sources=True)
 
 
 def extend_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,10 +88,10 @@ def scoring_context(spark: SparkSession, data_dir: str) -> DataFrame:
     items, origin = context.distinct_items(requests), context.request_origin(requests)
     fitted, workspace = impute_history(spark, data_dir), new_workspace(spark, "scoring")
     tables = {
-        "context": fitted.unfilled.where(not_before(origin)),
+        context.CONTEXT: fitted.unfilled.where(not_before(origin)),
         "invalid_requests": invalid_rows(requests),
         **fitted.medians.tables(),
     }
-    stored = replace_tables(workspace, tables)["context"]
-    medians = Medians.load(workspace)
+    replace_tables(workspace, tables, ITEM_TABLES)
+    stored, medians = context.stored_context(workspace, items)
     return context.scoring_rows(stored, items, origin, medians, STANDARD.value_features)

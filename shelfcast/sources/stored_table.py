@@ -7,23 +7,32 @@ folder complete. Nothing is overwritten or removed, so readers are never disturb
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.columns import ITEM
 from shelfcast.functions.periods import in_periods, period_number
 from shelfcast.session import map_concurrently
 from shelfcast.sources.location import Location, unique_token
+from shelfcast.sources.workspace import materialize, scratch_scope
 
 # A keyed table is written anew after this many upserts, which keeps reading it cheap.
 MAX_PENDING_UPSERTS = 32
+# A write of a table by item doubles its buckets until they hold at most so many rows on average.
+BUCKET_ROWS = 100_000
+MAX_BUCKETS = 1 << 16
 
 _WHOLE, _PART = "whole", "part"
 _PERIOD_FOLDER = "period"
+# The folders of a write with 8 buckets are named bucket_of_8=0 and so on.
+_BUCKET_FOLDER = "bucket_of_"
 _SCHEMA_FILE = "_schema.json"
 
 
@@ -38,12 +47,15 @@ class StoredTable:
     """A table in a folder. With ``keys``, later rows replace earlier rows of the same key.
 
     A table ``by_period`` has a real year and month in every row. Each of its writes has a
-    subfolder per period, so that reading some periods opens no file of the others.
+    subfolder per period, so that reading some periods opens no file of the others. A table
+    ``by_item`` has a subfolder per hash bucket of the items instead. Each write has as many buckets
+    as its size calls for, so looking an item up costs about the same however large the table is.
     """
 
     location: Location
     keys: Sequence[str] = ()
     by_period: bool = False
+    by_item: bool = False
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -56,18 +68,30 @@ class StoredTable:
 
     def periods(self) -> list[int]:
         """The period numbers in a table ``by_period``, from its folder names alone."""
-        return sorted({p for write in self._current_writes() for p in self._period_folders(write)})
+        writes = self._current_writes()
+        return sorted({period for write in writes for _, period in self._subfolders(write)})
 
-    def read(self, after: int = -1, periods: Collection[int] | None = None) -> DataFrame:
-        """The table's rows, or only those since the version ``after`` or of some periods."""
+    def read(
+        self,
+        after: int = -1,
+        periods: Collection[int] | None = None,
+        items: DataFrame | None = None,
+    ) -> DataFrame:
+        """The table's rows, or only those since the version ``after``, of some periods or items."""
         writes = [write for write in self._current_writes() if write.version > after]
         if not writes:
             raise FileNotFoundError(f"no complete table at {self.location.path}")
-        if not self.keys or len(writes) == 1:
-            return self._scan(writes, periods)
-        base = self._scan(writes[:1], periods)
-        changes = self._scan(writes[1:], periods, base.schema)
-        return self._overlay(base, changes if len(writes) == 2 else self._latest_per_key(changes))
+        first, *later = self._folders_to_open(writes, periods, items)
+        schema, rest = self._stored_schema(writes[0]), [path for own in later for path in own]
+        if self.keys and later:
+            base = self._scan(first, schema)
+            changes = self._scan(rest, base.schema)
+            rows = self._overlay(base, self._latest_per_key(changes) if later[1:] else changes)
+        else:
+            rows = self._scan(first + rest, schema)
+        if items is not None:
+            rows = rows.join(items.select(ITEM).distinct(), ITEM, "left_semi").to(rows.schema)
+        return rows if periods is None else rows.where(in_periods(periods))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the table's whole content, and return them as stored."""
@@ -92,38 +116,52 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
         folder = self.location / f"{version:09d}-{kind}-{unique_token()}"
         writer = rows.write
-        if self.by_period:
-            # Without rows there would be no file to learn the columns from.
+        if self.by_period or self.by_item:
+            # Where no file is opened, there would be none to learn the columns from.
             (folder / _SCHEMA_FILE).write_text(rows.schema.json())
-            dated = rows.withColumn(_PERIOD_FOLDER, period_number())
-            writer = dated.hint("rebalance", _PERIOD_FOLDER).write.partitionBy(_PERIOD_FOLDER)
-        marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        marking.mode("append").parquet(folder.path)
-        return self._scan([_Write(version, kind, folder.path)], None, rows.schema)
-
-    def _scan(
-        self,
-        writes: Sequence[_Write],
-        periods: Collection[int] | None,
-        schema: StructType | None = None,
-    ) -> DataFrame:
-        spark, paths = self.location.spark, [write.path for write in writes]
-        if self.by_period and schema is None:
-            stored = (Location(spark, paths[0]) / _SCHEMA_FILE).read_text()
-            schema = StructType.fromJson(json.loads(stored))
-        if self.by_period and periods is not None:
-            folders = [self._period_folders(write) for write in writes]
-            paths = [own[period] for own in folders for period in own.keys() & periods]
-        rows = spark.read.load(paths, "parquet", schema, recursiveFileLookup=self.by_period)
-        return rows if periods is None else rows.where(in_periods(periods))
-
-    def _period_folders(self, write: _Write) -> dict[int, str]:
-        prefix = f"{_PERIOD_FOLDER}="
-        return {
-            int(name.removeprefix(prefix)): f"{write.path}/{name}"
-            for name in Location(self.location.spark, write.path).names()
-            if name.startswith(prefix)
-        }
+        with scratch_scope():
+            if self.by_period:
+                writer = _writer_by_period(rows)
+            elif self.by_item:
+                writer = _writer_by_item(materialize(rows))
+            marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            marking.mode("append").parquet(folder.path)
+        return self._scan([folder.path], rows.schema)
+
+    def _scan(self, paths: list[str], schema: StructType | None) -> DataFrame:
+        return self.location.spark.read.load(paths, "parquet", schema, recursiveFileLookup=True)
+
+    def _stored_schema(self, write: _Write) -> StructType | None:
+        stored = Location(self.location.spark, write.path) / _SCHEMA_FILE
+        return StructType.fromJson(json.loads(stored.read_text())) if stored.exists() else None
+
+    def _folders_to_open(
+        self, writes: Sequence[_Write], periods: Collection[int] | None, items: DataFrame | None
+    ) -> list[list[str]]:
+        """Per write, its folder, or just the subfolders that can hold the periods or the items."""
+
+        @cache
+        def buckets(count: int) -> set[int]:
+            if count < MAX_BUCKETS:
+                return {bucket % count for bucket in buckets(MAX_BUCKETS)}
+            return {bucket for [bucket] in items.select(item_bucket(count)).distinct().collect()}
+
+        def is_needed(kind: str, number: int) -> bool:
+            if kind == _PERIOD_FOLDER:
+                return periods is None or number in periods
+            return items is None or number in buckets(int(kind.removeprefix(_BUCKET_FOLDER)))
+
+        def folders(write: _Write) -> list[str]:
+            subfolders = {} if periods is None and items is None else self._subfolders(write)
+            needed = [path for name, path in subfolders.items() if is_needed(*name)]
+            return needed if len(needed) < len(subfolders) else [write.path]
+
+        return list(map(folders, writes))
+
+    def _subfolders(self, write: _Write) -> dict[tuple[str, int], str]:
+        names = (name.split("=") for name in Location(self.location.spark, write.path).names())
+        pairs = (name for name in names if len(name) == 2)
+        return {(kind, int(number)): f"{write.path}/{kind}={number}" for kind, number in pairs}
 
     def _current_writes(self) -> list[_Write]:
         """The completed writes from the last whole one on, oldest first."""
@@ -146,11 +184,18 @@ class StoredTable:
         return ranked.where("_rank = 1").drop("_rank")
 
 
-def replace_tables(location: Location, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def item_bucket(buckets: int) -> Column:
+    """The bucket of the row's item, from 0."""
+    return F.pmod(F.xxhash64(ITEM), buckets)
+
+
+def replace_tables(
+    location: Location, tables: Mapping[str, DataFrame], by_item: Collection[str] = ()
+) -> dict[str, DataFrame]:
     """Store several tables side by side, each under its name, and return them as stored."""
 
     def store(name: str) -> DataFrame:
-        return StoredTable(location / name).replace(tables[name])
+        return StoredTable(location / name, by_item=name in by_item).replace(tables[name])
 
     return dict(zip(tables, map_concurrently(location.spark, store, tables)))
 
@@ -158,3 +203,27 @@ def replace_tables(location: Location, tables: Mapping[str, DataFrame]) -> dict[
 def read_tables(location: Location, names: Sequence[str]) -> list[DataFrame]:
     """Several of the tables that ``replace_tables`` stored."""
     return map_concurrently(location.spark, lambda name: StoredTable(location / name).read(), names)
+
+
+def _writer_by_period(rows: DataFrame) -> DataFrameWriter:
+    """Few files per period, without giving a large period to one task.
+
+    Stateful streams run without adaptive execution, which the hint needs; ranges do the same there.
+    """
+    dated = rows.withColumn(_PERIOD_FOLDER, period_number())
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        clustered = dated.hint("rebalance", _PERIOD_FOLDER)
+    else:
+        clustered = dated.repartitionByRange(_PERIOD_FOLDER, ITEM)
+    return clustered.write.partitionBy(_PERIOD_FOLDER)
+
+
+def _writer_by_item(rows: DataFrame) -> DataFrameWriter:
+    """One file per bucket, sorted by item."""
+    needed = max(math.ceil(rows.count() / BUCKET_ROWS), 1)
+    buckets = min(1 << (needed - 1).bit_length(), MAX_BUCKETS)
+    if buckets == 1:
+        return rows.coalesce(1).write
+    name = f"{_BUCKET_FOLDER}{buckets}"
+    clustered = rows.withColumn(name, item_bucket(buckets)).repartition(buckets, name)
+    return clustered.sortWithinPartitions(name, ITEM).write.partitionBy(name)

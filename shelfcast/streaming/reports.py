@@ -105,15 +105,15 @@ class ContextRefresh:
         self.checkpoints = location / "checkpoints"
         self.history = history
         self.settings = settings
-        self.history_totals = StoredTable(location / "history_totals")
-        self.report_totals = StoredTable(location / "report_totals", KEY)
-        self.context = StoredTable(location / "context", [ITEM])
+        self.history_totals = StoredTable(location / "history_totals", by_item=True)
+        self.report_totals = StoredTable(location / "report_totals", KEY, by_item=True)
+        self.context = StoredTable(location / "context", [ITEM], by_item=True)
 
     def sinks(self, reports: DataFrame) -> list[Sink]:
         """The job on a stream of reports, for ``run_streams``.
 
         The history is read only once. An item's latest month can only move forward, so just the
-        months that its longest window covers are kept for the batches.
+        months that its longest window covers are kept. A batch opens only its own items' buckets.
         """
         panel = totals_of(self.history, self.settings.measures)
         self.history_totals.add(within_reach_of_latest(panel, self.settings), version=0)
@@ -124,12 +124,8 @@ class ContextRefresh:
     def _upsert(self, totals: DataFrame, _batch: int) -> None:
         changed = checkpoint(totals)
         self.report_totals.add(changed)
-        items = changed.select(ITEM).distinct()
-        history, reported = (
-            table.read().join(items, ITEM, "left_semi")
-            for table in (self.history_totals, self.report_totals)
-        )
-        self.context.add(self._context_of(add_totals(history, reported)))
+        known = (table.read(items=changed) for table in (self.history_totals, self.report_totals))
+        self.context.add(self._context_of(add_totals(*known)))
 
     def _context_of(self, totals: DataFrame) -> DataFrame:
         return latest_state(totals_to_means(totals, self.settings.measures), self.settings)
