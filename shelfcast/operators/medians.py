@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import PERIOD
 from shelfcast.functions.sql import array_of, each, sql
-from shelfcast.functions.values import finite
+from shelfcast.functions.values import FINITE, finite
 from shelfcast.operators.cleaning import valid_rows
 from shelfcast.operators.spine import Spine
 from shelfcast.sources.workspace import checkpoint
@@ -29,6 +29,8 @@ BUCKETS = 4096
 # The rank error of an approximate median is at most the inverse of this.
 SKETCH_ACCURACY = 1000
 
+VALUE_KEY = [*PERIOD, "column", "value"]
+
 
 def period_medians(
     rows: DataFrame, columns: Sequence[str], spine: Spine, direct_values: int = DIRECT_VALUES
@@ -54,6 +56,29 @@ def group_medians(
     return _medians(rows, [by], columns, rows.count() * len(columns) <= direct_values)
 
 
+def value_counts(sales: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """How many ``copies`` each period has of a ``value`` in the measure numbered ``column``.
+
+    Unlike medians, such counts can be added up as more reports arrive. A missing value is counted
+    as NaN, so that the ``VALUE_KEY`` is never null.
+    """
+    cells = F.posexplode(array_of(f"coalesce({FINITE}, double('NaN'))", measures))
+    values = valid_rows(sales).select(*PERIOD, cells.alias("column", "value"))
+    return values.groupBy(VALUE_KEY).agg(F.count("*").alias("copies"))
+
+
+def medians_of_counts(
+    counts: DataFrame, measures: Sequence[str], direct_values: int = DIRECT_VALUES
+) -> DataFrame:
+    """The ``period_medians`` of the rows that these ``value_counts`` stand for."""
+    sizes = counts.where("`column` = 0").groupBy(PERIOD).agg(F.sum("copies").alias("row_count"))
+    values, group = counts.where(~F.isnan("value")), [*PERIOD, "column"]
+    if counts.count() > direct_values:
+        return _side_by_side(sizes, _search(values, group), measures)
+    median = F.percentile("value", 0.5, F.col("copies")).alias("median")
+    return _side_by_side(sizes, values.groupBy(group).agg(median), measures)
+
+
 def approximate_period_medians(sales: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Per period and measure, the number of finite values and their median from a sketch."""
     estimates = [
@@ -74,9 +99,13 @@ def _medians(rows: DataFrame, by: list[str], columns: Sequence[str], small: bool
         return rows.groupBy(by).agg(row_count, *each("median({0})", columns))
 
     cells = F.posexplode(array_of("double({0})", columns)).alias("column", "value")
-    values = rows.select(*by, cells).where(F.col("value").isNotNull())
-    sizes = rows.groupBy(by).agg(row_count)
-    found = sizes.unionByName(_search(values, [*by, "column"]), allowMissingColumns=True)
+    values = rows.select(*by, cells, F.lit(1).alias("copies")).dropna(subset="value")
+    return _side_by_side(rows.groupBy(by).agg(row_count), _search(values, [*by, "column"]), columns)
+
+
+def _side_by_side(sizes: DataFrame, long: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The groups' ``row_count``, and the ``median`` of each numbered ``column`` under its name."""
+    by, found = sizes.columns[:-1], sizes.unionByName(long, allowMissingColumns=True)
     medians = [
         sql(f"max(median) FILTER (WHERE `column` = {index}) AS {{0}}", name)
         for index, name in enumerate(columns)
@@ -85,7 +114,7 @@ def _medians(rows: DataFrame, by: list[str], columns: Sequence[str], small: bool
 
 
 def _search(values: DataFrame, group: list[str]) -> DataFrame:
-    """The ``median`` of each group's values, by ever narrower histograms."""
+    """The ``median`` of each group's values and their ``copies``, by ever narrower histograms."""
     value, settled = F.col("value"), F.col("median").isNotNull()
     magnitude = F.rint(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_LOG_UNIT)
     total = F.sum("size").over(Window.partitionBy(group))
@@ -107,7 +136,7 @@ def _search(values: DataFrame, group: list[str]) -> DataFrame:
 
 def _histogram(values: DataFrame, by: list[str], bucket: Column) -> DataFrame:
     return values.groupBy(*by, bucket.alias("bucket")).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+        F.sum("copies").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
     )
 
 

@@ -24,10 +24,10 @@ def totals_of(rows: DataFrame, measures: Sequence[str], *further: Column) -> Dat
     return valid_rows(rows).groupBy(KEY).agg(*named, *further)
 
 
-def add_totals(first: DataFrame, second: DataFrame) -> DataFrame:
+def add_totals(first: DataFrame, second: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Add two tables of totals, key by key."""
-    sums = [F.sum(name).alias(name) for name in first.columns if name not in KEY]
-    return first.unionByName(second).groupBy(KEY).agg(*sums)
+    sums = [F.sum(name).alias(name) for name in first.columns if name not in keys]
+    return first.unionByName(second).groupBy(*keys).agg(*sums)
 
 
 def totals_to_means(totals: DataFrame, measures: Sequence[str]) -> DataFrame:

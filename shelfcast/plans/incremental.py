@@ -4,12 +4,13 @@ New reports first go to a journal, which keeps each ``report_id`` once. A derive
 is the number of journal batches that it reflects. A stopped run therefore leaves every table
 whole, and the next run applies exactly the batches that are still missing.
 
-Journal, panel and features are stored by period, so a feed opens only the periods in its reach.
+All tables that grow with the items are stored by period, so a feed opens only the periods in its
+reach. The raw history is needed only at the start: its medians live on as counts of its values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -17,14 +18,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import KEY, PERIOD
 from shelfcast.functions.periods import in_periods
-from shelfcast.operators.cleaning import REPORT_ID, distinct_reports, invalid_rows, prune_sales
+from shelfcast.operators.cleaning import REPORT_ID, distinct_reports, invalid_rows
 from shelfcast.operators.features import (
     compact_features,
     expand_features,
     periods_affected_by,
     periods_read_for,
-    raw_period_medians,
 )
+from shelfcast.operators.medians import VALUE_KEY, medians_of_counts, value_counts
 from shelfcast.operators.spine import Spine
 from shelfcast.operators.totals import add_totals, totals_of, totals_to_means
 from shelfcast.settings import Settings
@@ -60,12 +61,14 @@ class PanelStore:
             merged = self.journal.read(periods=Spine.of(feed).periods)
             fresh = fresh.join(merged, REPORT_ID, "left_anti")
         self._record(fresh)
+        self.catch_up(self.totals, lambda new: self._totals_of(new, "feed_rows", "history_rows"))
 
-        reports = self.reports_missing_from(self.totals)
-        added = self._totals_of(reports, "feed_rows", "history_rows")
-        same_periods = self.totals.read(periods=Spine.of(reports).periods)
-        before = same_periods.join(added, KEY, "left_semi")
-        self.totals.add(add_totals(before, added), self.batches())
+    def catch_up(self, table: StoredTable, sums_of: Callable[[DataFrame], DataFrame]) -> None:
+        """Add the sums of the reports that a table of sums lacks, rewriting only their keys."""
+        reports = self.reports_missing_from(table)
+        added, same_periods = sums_of(reports), table.read(periods=Spine.of(reports).periods)
+        before = same_periods.join(added, list(table.keys), "left_semi")
+        table.add(add_totals(before, added, table.keys), self.batches())
 
     def batches(self) -> int:
         """The number of batches in the journal."""
@@ -104,24 +107,23 @@ class PanelStore:
 class FeatureStore:
     """The feature panel and the context of a history and of all reports merged since."""
 
-    def __init__(
-        self, location: Location, history: DataFrame, vocabulary: DataFrame, settings: Settings
-    ) -> None:
-        self.history = prune_sales(history, settings.measures)
+    def __init__(self, location: Location, vocabulary: DataFrame, settings: Settings) -> None:
         self.vocabulary = vocabulary
         self.settings = settings
         self.sales = PanelStore(location, settings.measures)
+        self.value_counts = StoredTable(location / "value_counts", VALUE_KEY, by_period=True)
         self.raw_medians = StoredTable(location / "raw_medians", PERIOD)
         self.features = StoredTable(location / "features", KEY, by_period=True)
         self.context = StoredTable(location / "context")
 
-    def start(self) -> None:
+    def start(self, history: DataFrame) -> None:
         """Store the history's features and context, unless the store has been started before."""
         if self.context.exists():
             return
-        spine = Spine.of(self.history)
-        self.sales.start(self.history)
-        self.raw_medians.add(raw_period_medians(self.history, spine, self.settings.measures), 0)
+        spine, measures = Spine.of(history), self.settings.measures
+        self.sales.start(history)
+        self.value_counts.add(value_counts(history, measures), 0)
+        self.raw_medians.add(medians_of_counts(self.value_counts.read(), measures), 0)
         self.features.add(self._features_of(spine.periods, spine), 0)
         self._replace_context(spine)
 
@@ -131,9 +133,9 @@ class FeatureStore:
         measures, version = self.settings.measures, self.sales.batches()
         touched = Spine.of(self.sales.reports_missing_from(self.features)).periods
 
-        reports = prune_sales(self.sales.journal.read(periods=touched), measures)
-        raw = self.history.unionByName(reports).where(in_periods(touched))
-        self.raw_medians.add(raw_period_medians(raw, Spine.of(raw), measures), version)
+        self.sales.catch_up(self.value_counts, lambda new: value_counts(new, measures))
+        counts = self.value_counts.read(periods=touched)
+        self.raw_medians.add(medians_of_counts(counts, measures), version)
 
         spine = Spine.of_dated(self.raw_medians.read())
         self.features.add(self._features_of(self._stale_periods(touched, spine), spine), version)

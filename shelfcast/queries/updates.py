@@ -43,10 +43,9 @@ def merge_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's stored feature panel after it was refreshed with the feed."""
-    history = read_table(spark, data_dir, SALES_HISTORY)
     codes = read_table(spark, data_dir, ITEM_CODES)
-    store = FeatureStore(new_workspace(spark, "features"), history, codes, STANDARD)
-    store.start()
+    store = FeatureStore(new_workspace(spark, "features"), codes, STANDARD)
+    store.start(read_table(spark, data_dir, SALES_HISTORY))
     store.refresh(read_table(spark, data_dir, SALES_FEED))
     return store.features.read()
 

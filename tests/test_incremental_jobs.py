@@ -20,11 +20,13 @@ from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.tables import (
     BASE_PREDICTIONS,
     FORECAST_REQUESTS,
+    ITEM_CODES,
     SALES_FEED,
     SALES_HISTORY,
     read_table,
     stream_table,
 )
+from shelfcast.sources.workspace import materialize, release
 from shelfcast.streaming.reports import (
     ContextRefresh,
     ForecastErrorTracker,
@@ -115,8 +117,8 @@ def test_a_refresh_rewrites_only_the_periods_in_reach(spark, location, lookback)
     rows = [row for row in seasonal_sales(items=4, months=30) if row[1:3] != (2020, 6)]
     history = sales_table(spark, rows)
     vocabulary = fit_vocabulary(history, settings)
-    store = FeatureStore(location, history, vocabulary, settings)
-    store.start()
+    store = FeatureStore(location, vocabulary, settings)
+    store.start(history)
 
     def refresh(*reports: tuple) -> None:
         store.refresh(local_table(spark, reports, f"report_id bigint, {SALES_SCHEMA}"))
@@ -132,17 +134,32 @@ def test_a_refresh_rewrites_only_the_periods_in_reach(spark, location, lookback)
     assert Spine.of(store.context.read()).periods == latest
 
 
+def test_medians_stay_exact_without_the_raw_history_and_across_a_stop(
+    spark, awkward_dir, history, location
+):
+    feed, copy = read_table(spark, awkward_dir, SALES_FEED), materialize(history)
+    store = FeatureStore(location, read_table(spark, awkward_dir, ITEM_CODES), SETTINGS)
+    store.start(copy)
+    release(copy)
+
+    with stopping_at(store.value_counts, after=True), pytest.raises(RuntimeError, match="stopped"):
+        store.refresh(feed.where("report_id >= 100"))
+    store.refresh(feed)
+
+    assert_matches_sql(store.features.read(), awkward_dir, updates_sql.REFRESHED_FEATURE_PANEL)
+
+
 def test_a_feed_opens_only_the_periods_in_its_reach(spark, location):
     settings = Settings(windows=(2, 3), horizon=2)
     history = sales_table(spark, seasonal_sales(items=4, months=24))
-    store = FeatureStore(location, history, fit_vocabulary(history, settings), settings)
-    store.start()
+    store = FeatureStore(location, fit_vocabulary(history, settings), settings)
+    store.start(history)
     schema, fed = f"report_id bigint, {SALES_SCHEMA}", period(2021, 11)
     store.refresh(local_table(spark, [(1, "item01", 2020, 2, 7, 7)], schema))
     # The files out of reach are deliberately corrupted, so that opening one would fail.
     files = Path(location.path).glob("*/*/period=*/*.parquet")
     far = [file for file in files if abs(int(file.parent.name.split("=")[1]) - fed) > 4]
-    assert {file.parents[2].name for file in far} == {"panel", "journal", "features"}
+    assert {f.parents[2].name for f in far} == {"panel", "journal", "features", "value_counts"}
     for file in far:
         file.write_text("corrupted")
 

@@ -10,6 +10,7 @@ from shelfcast.operators import medians
 from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.ranking import with_position
 from shelfcast.operators.spine import Spine
+from shelfcast.operators.totals import add_totals
 from tests.helpers import assert_same_rows
 
 
@@ -44,6 +45,18 @@ def test_searched_medians_are_exact(spark, monkeypatch, buckets):
     np.testing.assert_array_equal(found[columns], values.groupby("month")[columns].median())
 
 
+@pytest.mark.parametrize("direct_values", [0, medians.DIRECT_VALUES])
+def test_merged_value_counts_give_the_medians_of_all_rows(spark, direct_values):
+    parts = [pd.concat([hard_values(size, 1), hard_values(size + 1, 2)]) for size in (30, 400)]
+    columns = ["long_tail", "tied", "sparse", "absent"]
+    tables = (spark.createDataFrame(pa.Table.from_pandas(p.assign(sku_name="a"))) for p in parts)
+    counts = add_totals(*(medians.value_counts(t, columns) for t in tables), medians.VALUE_KEY)
+    found = medians.medians_of_counts(counts, columns, direct_values)
+    periods = pd.concat(parts).groupby(["year", "month"])
+    expected = periods.size().to_frame("row_count").join(periods[columns].median())
+    assert_same_rows(found, expected.reset_index())
+
+
 @pytest.mark.parametrize("direct_values", [0, 1000])
 def test_the_overall_median_averages_the_middle_pair(spark, direct_values):
     squares = spark.range(100).selectExpr("double(id * id) AS value", "double(null) AS nothing")
