@@ -26,15 +26,20 @@ VERDICT = "verdict"
 HEADER, EMPTY, ACCEPTED, REJECTED = "header", "empty", "accepted", "rejected"
 
 
-def judge_lines(lines: DataFrame, folder: str, measures: Sequence[str]) -> DataFrame:
+def judge_lines(
+    lines: DataFrame, folder: str, measures: Sequence[str], texts: Sequence[str] = ()
+) -> DataFrame:
     """Give the folder's lines a ``verdict``, typed keys and measures, and a ``reason`` if rejected.
 
     The verdict is header, empty, accepted or rejected. Only rejected lines keep their text. The
     result is materialized, so that the lines are parsed once however it is filtered.
+
+    Args:
+        texts: Further columns that the files must have, whose values are kept as they are.
     """
     lines = lines.where(F.col("folder") == folder)
     numeric = [MONTH, YEAR, *measures]
-    required = [ITEM, *numeric]
+    required = [ITEM, *numeric, *texts]
     fields = {name: F.expr(f"get(_fields, _positions[{i}])") for i, name in enumerate(required)}
     verdict = f"""CASE WHEN line_no = 1 THEN '{HEADER}' WHEN raw_text = '' THEN '{EMPTY}'
         WHEN reason IS NULL THEN '{ACCEPTED}' ELSE '{REJECTED}' END"""

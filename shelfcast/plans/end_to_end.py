@@ -39,7 +39,7 @@ def forecast_from_csv(
 
     stored_forecast = StoredTable(answer / "forecast")
     if not stored_forecast.exists():
-        requests = _ingested(CsvIntake.for_requests(answer), input_dir)
+        requests = _ingested(CsvIntake.for_requests(answer), input_dir, settings)
         origin = request_origin(requests)
         train_from_csv(input_dir, home, settings, origin)
         stored_forecast.replace(_forecast(home, distinct_items(requests), origin))
@@ -59,15 +59,16 @@ def train_from_csv(
     """
     claim(home, input_paths(home.spark, input_dir, [SALES_FOLDER]), settings)
     if not is_trained(home):
-        sales = _ingested(CsvIntake.for_sales(home, settings.measures), input_dir)
+        sales = _ingested(CsvIntake.for_sales(home, settings.measures), input_dir, settings)
         with scratch_scope():
             run_training(run_preparation(sales, home, settings, origin=origin), home)
 
 
-def _ingested(intake: CsvIntake, input_dir: str) -> DataFrame:
+def _ingested(intake: CsvIntake, input_dir: str, settings: Settings) -> DataFrame:
     if not intake.has_loaded():
+        spark = intake.accepted.location.spark
         with scratch_scope():
-            intake.load(read_lines(intake.accepted.location.spark, input_dir, [intake.folder]))
+            intake.load(read_lines(spark, input_dir, [intake.folder], settings.multiline_csv))
     return intake.accepted.read()
 
 

@@ -23,17 +23,22 @@ from shelfcast.sources.stored_table import StoredTable
 class CsvIntake:
     """The tables fed by one CSV folder: accepted rows, rejected lines and a record per file."""
 
-    def __init__(self, location: Location, folder: str, measures: Sequence[str]) -> None:
+    def __init__(
+        self, location: Location, folder: str, measures: Sequence[str], texts: Sequence[str] = ()
+    ) -> None:
         self.folder = folder
         self.measures = measures
+        self.texts = texts
         self.accepted = StoredTable(location / "accepted")
         self.quarantine = StoredTable(location / "quarantine")
         self.files = StoredTable(location / "files")
 
     @classmethod
-    def for_sales(cls, location: Location, measures: Sequence[str]) -> CsvIntake:
-        """The intake of sales files, which need the keys and the measures."""
-        return cls(location / "sales", SALES_FOLDER, measures)
+    def for_sales(
+        cls, location: Location, measures: Sequence[str], texts: Sequence[str] = ()
+    ) -> CsvIntake:
+        """The intake of sales files, which need the keys, the measures and any columns of text."""
+        return cls(location / "sales", SALES_FOLDER, measures, texts)
 
     @classmethod
     def for_requests(cls, location: Location) -> CsvIntake:
@@ -48,7 +53,7 @@ class CsvIntake:
         """Judge the lines of whole files and append the results, once for each batch number."""
         if self.has_loaded(batch):
             return
-        judged = judge_lines(lines, self.folder, self.measures)
+        judged = judge_lines(lines, self.folder, self.measures, self.texts)
         results = {
             self.accepted: accepted_rows(judged),
             self.quarantine: rejected_lines(judged),

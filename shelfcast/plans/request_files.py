@@ -15,7 +15,7 @@ from shelfcast.operators.context import ORIGIN, PLACEHOLDER
 from shelfcast.operators.csv_validation import ACCEPTED, VERDICT, judge_lines, rejected_lines
 from shelfcast.operators.joins import join_lookup
 from shelfcast.plans.forecasting import forecast_at_origins
-from shelfcast.plans.preparation import ScoringState
+from shelfcast.plans.preparation import ScoringState, stored_settings
 from shelfcast.plans.training import load_ensemble
 from shelfcast.session import map_concurrently
 from shelfcast.sources.csv_lines import REQUESTS_FOLDER, read_files
@@ -34,8 +34,10 @@ def score_request_csv(
     spark: SparkSession, request_csv: str, model_dir: str, output_dir: str
 ) -> DataFrame:
     """``answer_request_files`` for one CSV file, or for all in a folder."""
-    lines = read_files(spark, [request_csv]).withColumn("folder", F.lit(REQUESTS_FOLDER))
-    return answer_request_files(lines, Location(spark, model_dir), Location(spark, output_dir))
+    models = Location(spark, model_dir)
+    lines = read_files(spark, [request_csv], stored_settings(models).multiline_csv)
+    requests = lines.withColumn("folder", F.lit(REQUESTS_FOLDER))
+    return answer_request_files(requests, models, Location(spark, output_dir))
 
 
 def answer_request_files(lines: DataFrame, models: Location, output: Location) -> DataFrame:

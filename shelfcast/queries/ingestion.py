@@ -5,19 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.cleaning import DataDictionary, prune_sales
-from shelfcast.operators.csv_validation import judge_lines, rejected_lines
+from shelfcast.operators.csv_validation import file_records, judge_lines, rejected_lines
 from shelfcast.operators.profiling import audit_columns, correlate
 from shelfcast.plans.ingestion import CsvIntake, distinct_requests
 from shelfcast.queries.presets import STANDARD, WITH_INVENTORY
 from shelfcast.sources.csv_lines import REQUESTS_FOLDER, SALES_FOLDER, read_lines
+from shelfcast.sources.forecast_csv import write_csv
 from shelfcast.sources.stored_table import StoredTable
-from shelfcast.sources.tables import DATA_DICTIONARY, SALES_HISTORY, read_table
+from shelfcast.sources.tables import DATA_DICTIONARY, SALES_HISTORY, UPLOADED_LINES, read_table
 from shelfcast.sources.workspace import new_workspace
 
 # The totals that the sales table also reports by channel, and the channels' numbers.
 CHANNEL_TOTALS = ("sellin", "sellout", "onhand_inventory")
 CHANNELS = range(1, 10)
 
+# The numbers and the texts of the full sales table, which follow its keys in this order.
+SALES_NUMBERS = (
+    *WITH_INVENTORY.measures,
+    *(f"{total}_channel_{number}" for total in CHANNEL_TOTALS for number in CHANNELS),
+    "unit_price",
+)
+SALES_TEXTS = ("remark", "cat_group", "cat_audience", "cat_tier", "cat_stage")
+
 
 def read_dictionary(spark: SparkSession, data_dir: str) -> DataDictionary:
     """The folder's data dictionary."""
@@ -31,6 +40,18 @@ def ingest_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.accepted.read()
 
 
+def load_multiline_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full sales table after a round trip through CSV files whose remarks span lines.
+
+    Records without a usable key are quarantined whole, with their file and the reason.
+    """
+    workspace = new_workspace(spark, "full-sales")
+    write_csv(read_table(spark, data_dir, SALES_HISTORY), workspace / SALES_FOLDER)
+    intake = CsvIntake.for_sales(workspace, SALES_NUMBERS, SALES_TEXTS)
+    intake.load(read_lines(spark, workspace.path, multiline=True))
+    return intake.accepted.read().drop("line_id")
+
+
 def ingest_requests_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct items and months that the request CSV files ask for."""
     workspace = new_workspace(spark, "ingest")
@@ -42,12 +63,12 @@ def ingest_requests_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales and request lines that ingestion would quarantine, for their sender to correct."""
-    lines = read_lines(spark, data_dir)
-    sales, requests = (
-        rejected_lines(judge_lines(lines, folder, measures))
-        for folder, measures in ((SALES_FOLDER, STANDARD.measures), (REQUESTS_FOLDER, ()))
-    )
-    return sales.unionByName(requests)
+    return rejected_lines(_judge_both_folders(read_lines(spark, data_dir)))
+
+
+def audit_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each hand-edited file ingestion would accept, reject or find empty."""
+    return file_records(_judge_both_folders(read_table(spark, data_dir, UPLOADED_LINES)))
 
 
 def prune_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +89,8 @@ def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = [(demand, other) for other in others]
     pairs += [(total, f"{total}_channel_{n}") for total in CHANNEL_TOTALS for n in CHANNELS]
     return correlate(read_table(spark, data_dir, SALES_HISTORY), pairs)
+
+
+def _judge_both_folders(lines: DataFrame) -> DataFrame:
+    sales = judge_lines(lines, SALES_FOLDER, STANDARD.measures).drop(*STANDARD.measures)
+    return sales.unionByName(judge_lines(lines, REQUESTS_FOLDER, ()))

@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of the ingestion queries."""
 
 from shelfcast.queries.common_sql import each, finite
+from shelfcast.queries.ingestion import SALES_NUMBERS, SALES_TEXTS
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^,"]*)'
 _DECIMAL = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
@@ -14,6 +15,7 @@ _NUMBER = (
     f"CASE WHEN regexp_full_match({{0}}_text, '{_DECIMAL}') "
     "THEN TRY_CAST({0}_text AS DOUBLE) END AS {0}"
 )
+_UNMARKED = "if({0} IN ('', 'NA', 'N/A', 'NaN', 'nan', 'NULL', 'null'), NULL, {0}) AS {0}"
 _READABLE = "({0}_text IS NULL OR {0} IS NOT NULL OR trim({0}_text) IN ('inf', '-inf'))"
 
 # Every line of the two folders, with its values and whether it is ``sound``.
@@ -64,6 +66,24 @@ SELECT line_id, folder, file_name, line_no, raw_text
 FROM judged WHERE line_no <> 1 AND raw_text <> '' AND NOT sound
 """
 
+UPLOAD_FILE_RECORDS = f"""
+WITH export_lines AS (FROM upload_lines), {JUDGED_LINES_CTE}
+SELECT folder, file_name, count(*) FILTER (sound) AS accepted_lines,
+    count(*) FILTER (line_no <> 1 AND raw_text <> '' AND NOT sound) AS rejected_lines,
+    count(*) FILTER (line_no <> 1 AND raw_text = '') AS empty_lines
+FROM judged GROUP BY ALL
+"""
+
+# The source rows themselves, but for null marks, non-finite numbers and unusable keys.
+CLEANED_FULL_SALES = f"""
+FROM (
+    SELECT {_UNMARKED.format("sku_name")}, month, year,
+        {each(finite("{0}") + " AS {0}", SALES_NUMBERS)}, {each(_UNMARKED, SALES_TEXTS)}
+    FROM sku_history
+)
+WHERE sku_name IS NOT NULL AND year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12
+"""
+
 PRUNED_SALES = f"""
 SELECT sku_name, month, year, {finite("sellin")} AS sellin, {finite("sellout")} AS sellout
 FROM sku_history

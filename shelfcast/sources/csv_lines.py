@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import join_lookup
+from shelfcast.sources.csv_records import join_quoted_lines
 from shelfcast.sources.location import Location
 from shelfcast.sources.tables import CSV_LINES, table_path
 from shelfcast.sources.workspace import materialize
@@ -40,17 +41,25 @@ def input_paths(spark: SparkSession, input_dir: str, folders: Sequence[str] = FO
     return paths
 
 
-def read_lines(spark: SparkSession, input_dir: str, folders: Sequence[str] = FOLDERS) -> DataFrame:
-    """The lines at an input folder's ``input_paths``."""
+def read_lines(
+    spark: SparkSession, input_dir: str, folders: Sequence[str] = FOLDERS, multiline: bool = False
+) -> DataFrame:
+    """The lines at an input folder's ``input_paths``; see ``read_files`` for ``multiline``."""
     paths = input_paths(spark, input_dir, folders)
-    if paths == [table_path(input_dir, CSV_LINES)]:
-        return spark.read.parquet(*paths)
-    return read_files(spark, paths)
+    if paths != [table_path(input_dir, CSV_LINES)]:
+        return read_files(spark, paths, multiline)
+    lines = spark.read.parquet(*paths)
+    return join_quoted_lines(lines, FILE) if multiline else lines
 
 
-def read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The lines of these files, and of the files in these folders."""
-    return number_lines(_with_source(spark.read.text(paths)))
+def read_files(spark: SparkSession, paths: list[str], multiline: bool = False) -> DataFrame:
+    """The lines of these files, and of the files in these folders.
+
+    With ``multiline``, a line break inside quotes belongs to its field and ends no record. Without
+    it, a stray quote spoils only its own line, which suits files that were edited by hand.
+    """
+    lines = number_lines(_with_source(spark.read.text(paths, lineSep="\n" if multiline else None)))
+    return join_quoted_lines(lines, FILE) if multiline else lines
 
 
 def stream_text(spark: SparkSession, input_dir: str, files_per_batch: int = 1000) -> DataFrame:

@@ -10,6 +10,7 @@ FORECAST_REQUESTS = "forecast_requests"
 ITEM_CODES = "sku_codes"
 SALES_FEED = "sales_feed"
 CSV_LINES = "export_lines"
+UPLOADED_LINES = "upload_lines"
 BASE_PREDICTIONS = "base_predictions"
 META_PREDICTIONS = "meta_predictions"
 

@@ -1,13 +1,18 @@
 """Reading real CSV files. The damaged lines are made up for the tests."""
 
+import csv
 import gzip
+import random
 from pathlib import Path
 
 import pytest
 
+from shelfcast.operators.joins import join_lookup
 from shelfcast.plans.ingestion import CsvIntake
 from shelfcast.queries import ingestion, ingestion_sql
-from shelfcast.sources.csv_lines import read_lines, stream_text
+from shelfcast.sources import csv_lines, csv_records, forecast_csv
+from shelfcast.sources.csv_lines import FILE, read_lines, stream_text
+from shelfcast.sources.small_tables import local_table
 from shelfcast.streaming.csv_files import CsvLoader
 from shelfcast.streaming.runtime import run_streams
 from tests.helpers import assert_matches_sql, intermediate_folders
@@ -67,6 +72,72 @@ def test_every_line_with_content_is_either_accepted_or_rejected(spark, data_dir)
     assert_matches_sql(rejected.drop("reason"), data_dir, ingestion_sql.UNSOUND_LINES)
 
 
+def test_hand_edited_files_are_judged_line_by_line(spark, medium_dir):
+    records = ingestion.audit_uploads(spark, medium_dir)
+    assert_matches_sql(records, medium_dir, ingestion_sql.UPLOAD_FILE_RECORDS)
+
+
+@pytest.fixture(scope="module")
+def remarks() -> list[tuple]:
+    """Rows whose texts hold line breaks, quotes, and lines that look like records or headers."""
+    pieces = ["\n", "\r\n", "\r", '"', '""', ",", "\\", " ", "é🙂", "\na,1,2020,1,x\n", HEADER, "#"]
+    rng = random.Random(6)
+    texts = ["".join(rng.choices(pieces, k=rng.choice([1, 1, 4, 40]))) for _ in range(150)]
+    return [(f"{texts[-n]}{n}", n % 14, 2020, n / 7, text) for n, text in enumerate(texts)]
+
+
+@pytest.mark.parametrize(("split_bytes", "line_end"), [(1 << 20, "\n"), (211, "\r\n")])
+def test_records_that_span_lines_are_read_whole_at_any_split_size(
+    spark, tmp_path, location, remarks, monkeypatch, split_bytes, line_end
+):
+    (tmp_path / "train").mkdir()
+    for name, rows in (("a.csv", remarks[:100]), ("b.csv", remarks[100:])):
+        with open(tmp_path / "train" / name, "w", encoding="utf-8", newline="") as file:
+            writer = csv.writer(file, lineterminator=line_end)
+            writer.writerows([("sku_name", "month", "year", "sellin", "remark"), *rows])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    monkeypatch.setattr(csv_records, "BLOCK_LINES", 17)
+    intake = CsvIntake.for_sales(location, ["sellin"], ["remark"])
+
+    def in_usual_splits(*arguments):
+        session.conf.unset("spark.sql.files.maxPartitionBytes")
+        return join_lookup(*arguments)
+
+    # Only the text is read in tiny splits, and not the tables that are made from it.
+    monkeypatch.setattr(csv_lines, "join_lookup", in_usual_splits)
+    intake.load(read_lines(session, str(tmp_path), multiline=True))
+
+    accepted = intake.accepted.read().drop("line_id").collect()
+    assert sorted(accepted) == sorted(row for row in remarks if 1 <= row[1] <= 12)
+    rejected = intake.quarantine.read().orderBy("file_name", "line_no").collect()
+    assert {row.reason for row in rejected} == {"unusable month"}
+    whole = [next(csv.reader([row.raw_text]))[-1] for row in rejected]
+    assert whole == [row[-1] for row in remarks if row[1] in (0, 13)]
+
+
+def test_exported_texts_and_numbers_come_back_unchanged(spark, location, remarks):
+    rows = [(name, 1, 2020, (-3.0) ** (n * 7) / 1e9, text) for name, n, _, _, text in remarks]
+    schema = "sku_name string, month int, year int, sellin double, remark string"
+    forecast_csv.write_csv(local_table(spark, rows, schema), location / "train")
+    intake = CsvIntake.for_sales(location, ["sellin"], ["remark"])
+    intake.load(read_lines(spark, location.path, multiline=True))
+    assert sorted(intake.accepted.read().drop("line_id").collect()) == sorted(rows)
+
+
+def test_unclosed_and_far_apart_quotes_swallow_no_other_lines(spark, tmp_path):
+    texts = ['"a', 'b"', '"stray', "c", "d", 'stray"', '"never closed', "e"]
+    write_csv(tmp_path / "train" / "a.csv", texts)
+    records = csv_records.join_quoted_lines(read_lines(spark, str(tmp_path)), FILE, 3)
+    expected = [(1, '"a\nb"'), *enumerate(texts[2:], start=3)]
+    assert sorted(records.select("line_no", "raw_text").collect()) == expected
+
+
+def test_the_full_sales_table_survives_its_round_trip(spark, medium_dir):
+    loaded = ingestion.load_multiline_sales(spark, medium_dir)
+    assert_matches_sql(loaded, medium_dir, ingestion_sql.CLEANED_FULL_SALES)
+
+
 def test_arriving_files_are_loaded_once_across_restarts(spark, tmp_path, location):
     inbox = tmp_path / "inbox"
 
