@@ -45,7 +45,6 @@ MIN_CUE_PROBABILITY = 0.05
 RELATIVE_ODDS = 0.03
 # The prior odds of a word if the other words of its stem, taken together, are surely a cue.
 FAMILY_ODDS = 0.3
-MAX_CUES = 100_000
 SEQUENCE_WORDS = 24
 
 # A labelled document that shares one of these min-hashes with another counts as its copy.
@@ -57,9 +56,9 @@ _RESULT_SCHEMA = "score double, spans array<struct<start: int, end: int, score:
 class ToxicityModel:
     """A tagger, and how far to trust what it tags.
 
-    A document's score is its highest marginal, so length alone never makes it toxic. ``trust``
-    holds the weights of a logistic factor on that, from the sum of its marginals and its length:
-    where the labels say so, one doubtful word in a long text counts for little.
+    A document's score is its highest marginal. ``trust`` holds the weights of a logistic factor on
+    that, from the summed marginals of its tagged words: where the labels say so, a lone tagged word
+    counts for little. Length plays no part, so clean text around a passage changes no score.
     """
 
     tagger: Tagger
@@ -120,7 +119,8 @@ def toxicity(model: ToxicityModel, threshold: float = THRESHOLD) -> Column:
 
     A span is a run of words whose marginals reach the threshold, with its ``start`` and exclusive
     ``end`` in code points and its highest marginal as ``score``. A null text, or one without
-    words, scores 0. Each row is scored on its own, so repeated rows and empty tables need no care.
+    words, scores 0, and a text of any length is scored whole. Each row is scored on its own, so
+    repeated rows and empty tables need no care.
     """
     return text_function(lambda: partial(_score, model, threshold), _RESULT_SCHEMA)
 
@@ -153,13 +153,11 @@ def _score(model: ToxicityModel, threshold: float, texts: pa.Array) -> pa.Array:
 
 
 def _pooled(marginals: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per document its highest marginal; and 1, its log expected toxic words and its log length."""
-    owners, lengths = owners_of(offsets), np.diff(offsets)
-    peaks, masses = np.zeros(len(lengths)), np.zeros(len(lengths))
+    """Per document its highest marginal; and 1 and the log of its tagged words' marginals."""
+    owners, (peaks, masses) = owners_of(offsets), np.zeros((2, len(offsets) - 1))
     np.maximum.at(peaks, owners, marginals)
-    # Squaring keeps the tiny marginals of many harmless words from adding up.
-    np.add.at(masses, owners, marginals**2)
-    return peaks, np.column_stack([np.ones(len(lengths)), np.log1p(masses), np.log1p(lengths)])
+    np.add.at(masses, owners, np.where(marginals >= THRESHOLD, marginals, 0))
+    return peaks, np.column_stack([np.ones(len(peaks)), np.log(np.maximum(masses, THRESHOLD))])
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -245,7 +243,7 @@ def _original_ids(sample: DataFrame) -> DataFrame:
 
 
 def _cues(labelled: DataFrame) -> pa.Table:
-    """Each likely cue ``word`` with its posterior ``probability``.
+    """Each likely cue ``word`` of the bounded sample, with its posterior ``probability``.
 
     The evidence is the likelihood ratio of a word's own share of toxic documents against the
     share among all words. The prior is ``EXPECTED_CUES`` in the whole vocabulary, and higher for
@@ -278,8 +276,7 @@ def _cues(labelled: DataFrame) -> pa.Table:
 
     def likely(words: DataFrame, prior_odds: Column, least: float) -> pa.Table:
         rated = words.select("word", posterior(*own, prior_odds).alias("probability"))
-        found = rated.where(F.col("probability") >= least)
-        return found.orderBy(F.desc("probability"), "word").limit(MAX_CUES).toArrow()
+        return rated.where(F.col("probability") >= least).toArrow()
 
     stems = {word[:STEM_LETTERS] for word in likely(stemmed, usual_odds, 0.5)["word"].to_pylist()}
     odds = F.when(F.col("stem").isin(sorted(stems)), RELATIVE_ODDS).otherwise(usual_odds)

@@ -1,11 +1,13 @@
 """The conditional random field and the toxicity scores. The insults are made up for the tests."""
 
 import random
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.llm import queries
 from shelfcast.llm.crf import Tagger, forward_backward
@@ -102,6 +104,28 @@ def test_an_insult_is_learned_although_each_of_its_forms_is_seen_once(spark):
     assert [row.doc_id for row in drop_toxic(documents(spark, unseen), trained).collect()] == [2]
 
 
+def test_scores_equal_a_plain_pooling_of_the_marginals_at_any_length(spark, model):
+    doubtful = replace(model, trust=np.array([-1.5, 4.0]))
+    passages = ["", "nitwit", "nitwit kobo dünce", " ".join(INSULTS * 3)]
+    texts = [f"{prose(9, 1)} {own} {prose(n, 2)}" for n in (5, 60_000) for own in passages]
+    expected = []
+    for words in map(str.split, texts):
+        marginals = model.tagger.marginals(pa.array(words), offsets_of([len(words)]))
+        tagged = max(marginals[marginals >= 0.3].sum(), 0.3)
+        expected.append(marginals.max() / (1 + np.exp(1.5) / tagged**4))
+    scored = score_toxicity(documents(spark, enumerate(texts)), doubtful)
+    scores = [row.score for row in sorted(scored.collect())]
+    assert scores == pytest.approx(expected, abs=1e-7)
+    assert scores[1:4] == scores[5:] and scores[1] < 0.3 < scores[2]
+
+
+def test_of_conflicting_labels_the_toxic_one_holds(spark):
+    rows = [(n, f"{prose(30, n)} {'nitwit' * (n < 40)}") for n in range(200)]
+    labels = [(n, label) for n in range(200) for label in (0, int(n < 40), 0)]
+    trained = train_on_labels(documents(spark, rows), local_table(spark, labels, LABELS))
+    assert sorted(drop_toxic(documents(spark, rows), trained).collect()) == rows[40:]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     nothing = documents(spark, [])
     blank = train_on_labels(nothing, local_table(spark, [], LABELS))
@@ -111,11 +135,12 @@ def test_without_labels_nothing_is_toxic(spark):
 
 @pytest.mark.parametrize("size", ["medium_dir", "large_dir"])
 def test_held_out_accuracy(spark, size, request, monkeypatch):
-    folder, seen = request.getfixturevalue(size), []
+    folder, seen, models = request.getfixturevalue(size), [], []
 
     def recording(docs, labels):
         seen.extend(row.doc_id for row in labels.collect())
-        return train_on_labels(docs, labels)
+        models.append(train_on_labels(docs, labels))
+        return models[0]
 
     monkeypatch.setattr(queries, "train_on_labels", recording)
     scores = frame(queries.toxicity_scores(spark, folder))
@@ -124,3 +149,8 @@ def test_held_out_accuracy(spark, size, request, monkeypatch):
     assert scores["score"].between(0, 1).all()
     flagged = held_out.groupby("toxic")["predicted"].mean()
     assert flagged[1] > 0.9 and flagged[0] < 0.01
+
+    caught = F.col("doc_id").isin(held_out.query("predicted == 1")["doc_id"].tolist())
+    padding = F.concat("text", F.lit(f" {prose(20_000, 1)}"))
+    padded = read_table(spark, folder, "documents").where(caught).withColumn("text", padding)
+    assert drop_toxic(padded, models[0]).count() == 0
