@@ -4,9 +4,9 @@ Direct identifiers are the protected entities. Masking them is not enough where
 remain give them away. A term ``t`` discloses the share ``PMI(c; t) / IC(c)`` of the information in
 an entity ``c``, where ``PMI = log p(c | t) / p(c)`` and ``IC = -log p(c)``; at 1 it names the
 entity as surely as the identifier does. Probabilities are document frequencies in the whole corpus,
-where documents with equal texts are one document in every count. A term and an entity co-occur at
-any distance if they share several documents. If they share just one, they must stand near each
-other, since chance puts rare words into any document.
+where equal texts are one document in every count, and so are near copies that mention an entity. A
+term and an entity co-occur at any distance if they share several documents. If they share just one,
+they must stand near each other, since chance puts rare words into any document.
 A disclosing term is generalised to its first letters, or removed if those disclose too much too.
 """
 
@@ -30,6 +30,9 @@ TERM_KIND = "term"
 REMOVED = "[REMOVED]"
 # A term is common if it has more than one in so many of all uses, which bounds their number.
 MAX_COMMON_TERMS = 2_000_000
+# A text is known by the smallest hashes of its shingles. It is a near copy if at most this share of
+# them is new; at a similarity of 0.8, a ninth is.
+SHINGLE_WORDS, SKETCH_HASHES, NEAR_COPY_NOVELTY = 5, 64, 0.3
 
 _WORD = f"{WORD_CHARACTER}+"
 _BETWEEN_WORDS = f"[^{WORD_CHARACTER[1:]}+"
@@ -65,8 +68,8 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     ``replacement``. The identifiers come first, by kind and then by start; kinds may overlap. The
     disclosing terms follow as kind ``term``, in any document, unless they start in an identifier.
 
-    Null and empty texts have no spans. Repeated rows get equal spans and add no evidence, since
-    equal texts count once. An empty table gives an empty result.
+    Null and empty texts have no spans, and a text of any length is searched whole. Repeated rows
+    get equal spans, and neither they nor near copies add evidence. An empty table stays empty.
     """
     key = F.struct(DOC_ID, F.xxhash64(TEXT).alias("text_hash")).alias("key")
     with scratch_scope() as keep:
@@ -104,8 +107,33 @@ def sanitise(
 
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each lower-case ``term`` that must go, its highest ``disclosure`` and its ``replacement``."""
+    texts, contexts = _evidence(docs, policy)
+    return _exceeding_terms(texts, contexts, _document_frequencies(texts, policy), policy)
+
+
+def _evidence(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """The texts that count, and the ``context`` of each ``entity`` in those and in near copies.
+
+    A near copy can name someone else, as a form letter does, so its contexts are examined too.
+    """
     texts = _distinct_texts(docs)
-    return _exceeding_terms(texts, _document_frequencies(texts, policy), policy)
+    mentioning = materialize(_mentioning_texts(texts, policy))
+    near_copies = broadcast_if_small(_near_copies(mentioning))
+    marked = mentioning.join(near_copies, "text_hash", "left")
+    contexts = marked.select("text_hash", "near_copy", F.inline("contexts"))
+    return texts.join(near_copies, "text_hash", "left_anti"), contexts
+
+
+def _near_copies(sketched: DataFrame) -> DataFrame:
+    """The texts that add little to those before them, in the order of their hashes."""
+    shingles = sketched.select("text_hash", F.explode("sketch").alias("shingle"))
+    firsts = shingles.groupBy("shingle").agg(F.min("text_hash").alias("text_hash"))
+    return (
+        sketched.select("text_hash", F.size("sketch").alias("size"))
+        .join(firsts.groupBy("text_hash").count(), "text_hash", "left")
+        .where(F.zeroifnull("count") <= NEAR_COPY_NOVELTY * F.col("size"))
+        .selectExpr("text_hash", "true AS near_copy")
+    )
 
 
 def _distinct_texts(docs: DataFrame) -> DataFrame:
@@ -123,9 +151,9 @@ def _disclosing_uses(docs: DataFrame, policy: Policy) -> DataFrame:
 
     The common terms are judged where they stand, so only uses of rare ones can enter a shuffle.
     """
-    texts = _distinct_texts(docs.select(f"key.{DOC_ID}", TEXT))
-    frequencies = materialize(_document_frequencies(texts, policy))
-    terms = _exceeding_terms(texts, frequencies, policy)
+    texts, contexts = _evidence(docs.select(f"key.{DOC_ID}", TEXT), policy)
+    frequencies = _document_frequencies(texts, policy)
+    terms = _exceeding_terms(texts, contexts, frequencies, policy)
     disclosing = broadcast_if_small(terms.select(F.xxhash64("term").alias("hash"), "replacement"))
     all_uses = frequencies.agg(F.zeroifnull(F.sum("frequency"))).first()[0]
     common = (
@@ -147,14 +175,17 @@ def _disclosing_uses(docs: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def _exceeding_terms(texts: DataFrame, frequencies: DataFrame, policy: Policy) -> DataFrame:
+def _exceeding_terms(
+    texts: DataFrame, contexts: DataFrame, frequencies: DataFrame, policy: Policy
+) -> DataFrame:
     total = texts.count()
     joint, frequency, mentions = F.col("joint"), F.col("frequency"), F.col("entity_docs")
     information = F.log(total / mentions)
     disclosure = F.try_divide(F.log(joint / frequency) + information, information)
     exceeding = materialize(
-        _co_occurrences(texts, policy)
-        .join(frequencies, F.xxhash64("term") == F.col("hash"))
+        _co_occurrences(texts, contexts, frequencies, policy)
+        .join(frequencies, F.xxhash64("term") == F.col("hash"), "left")
+        .fillna(1, ["frequency"])
         .where((disclosure >= policy.max_disclosure) & (joint > policy.min_confidence * frequency))
         .groupBy("term")
         .agg(F.max(disclosure).alias("disclosure"))
@@ -189,63 +220,104 @@ def _terms_of_text(policy: Policy) -> Column:
 
 def _document_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
     terms = texts.select(F.explode(_terms_of_text(policy)).alias("term"))
-    return terms.groupBy(F.xxhash64("term").alias("hash")).agg(F.count("*").alias("frequency"))
+    by_hash = terms.groupBy(F.xxhash64("term").alias("hash"))
+    return materialize(by_hash.agg(F.count("*").alias("frequency")))
 
 
-def _co_occurrences(texts: DataFrame, policy: Policy) -> DataFrame:
+def _co_occurrences(
+    texts: DataFrame, contexts: DataFrame, frequencies: DataFrame, policy: Policy
+) -> DataFrame:
     """Per ``term`` and ``joint`` count, the ``entity_docs`` of the rarest entity with that count.
 
     The joint count is the number of texts in which term and entity co-occur. A passage that several
     texts share counts for each, as it does in the frequencies that the count is compared with.
     """
-    contexts = materialize(_mention_contexts(texts, policy))
-    mentions = contexts.select("entity", "text_hash").distinct()
-    entities = mentions.groupBy("entity").agg(
-        F.count("*").alias("entity_docs"), F.bit_xor("text_hash").alias("texts_hash")
-    )
+    mentions = contexts.where(F.isnull("near_copy")).select("entity", "text_hash").distinct()
+    entities = materialize(mentions.groupBy("entity").agg(*_set_of_texts()))
     # The first and last piece of a context are empty, or words that its edges have cut.
     words = let(
         F.split(F.lower("context"), _BETWEEN_WORDS),
         lambda pieces: F.slice(pieces, 2, F.greatest(F.size(pieces) - 2, F.lit(0))),
     )
-    beside = contexts.select("entity", F.explode(_terms_and_stems(words, policy)).alias("term"))
-    pairs = (
-        _recurring_pairs(texts, mentions, entities, policy)
-        .unionByName(beside.withColumn("joint", F.lit(1)))
-        .groupBy("entity", "term")
-        .agg(F.max("joint").alias("joint"))
+    sized = join_by_key(contexts, entities, "entity", spread_by="text_hash")
+    beside = sized.fillna(1, ["entity_docs"]).select(
+        F.explode(_terms_and_stems(words, policy)).alias("term"), F.lit(1), "entity_docs"
     )
-    sized = join_by_key(pairs, entities.drop("texts_hash"), "entity", spread_by="term")
-    return sized.groupBy("term", "joint").agg(F.min("entity_docs").alias("entity_docs"))
+    pairs = _recurring_pairs(texts, mentions, entities, frequencies, policy).union(beside)
+    return pairs.groupBy("term", "joint").agg(F.min("entity_docs").alias("entity_docs"))
 
 
 def _recurring_pairs(
-    texts: DataFrame, mentions: DataFrame, entities: DataFrame, policy: Policy
+    texts: DataFrame,
+    mentions: DataFrame,
+    entities: DataFrame,
+    frequencies: DataFrame,
+    policy: Policy,
 ) -> DataFrame:
-    """The ``joint`` count of each ``entity`` and ``term`` that share several texts.
+    """``term``, ``joint`` and ``entity_docs`` of the pairs that share several texts and can matter.
 
-    Entities of the very same texts have the same counts, so one of them stands for all. A quoted
-    list of addresses is thus paired with its words once, not once per address.
+    Pairing every term of a text with every entity would be quadratic in a list of addresses. But
+    entities of the very same texts have the same counts, so one stands for all. A term of the very
+    same texts as an entity discloses no other more, so it is not paired. And any other term can
+    only predict entities that are frequent enough, given its own frequency.
     """
     alike = entities.where(F.col("entity_docs") > 1).groupBy("texts_hash", "entity_docs")
-    chosen = alike.agg(F.min("entity").alias("entity")).selectExpr("entity", "true AS chosen")
-    per_text = (
+    chosen = alike.agg(F.min("entity").alias("entity"))
+    per_text = broadcast_if_small(
         join_by_key(mentions, chosen, "entity", spread_by="text_hash")
-        .where("chosen")
+        .dropna()
         .groupBy("text_hash")
-        .agg(F.collect_list("entity").alias("entities"))
+        .agg(F.collect_list(F.struct("entity", "entity_docs")).alias("entities"))
     )
-    return (
-        texts.join(broadcast_if_small(per_text), "text_hash")
-        .select("entities", F.explode(_terms_of_text(policy)).alias("term"))
-        .select(F.explode("entities").alias("entity"), "term")
-        .groupBy("entity", "term")
+    held = texts.join(per_text, "text_hash", "left_semi")
+    held = materialize(held.select("text_hash", _terms_of_text(policy).alias("terms")))
+    uses = held.select("text_hash", F.explode("terms").alias("term"))
+    needed = F.greatest(policy.min_confidence * F.col("frequency"), F.lit(1)).alias("needed")
+    candidates = materialize(
+        uses.groupBy("term")
+        .agg(*_set_of_texts())
+        .where("entity_docs > 1")
+        .join(frequencies, F.xxhash64("term") == F.col("hash"))
+        .select("term", "entity_docs", "texts_hash", needed)
+        .where("entity_docs > needed")
+        .join(chosen, ["texts_hash", "entity_docs"], "left")
+    )
+    matched = candidates.dropna().selectExpr("term", "entity_docs AS joint", "entity_docs")
+    unmatched = candidates.where(F.isnull("entity")).select("term", "needed")
+    return matched.unionByName(
+        join_by_key(uses, unmatched, "term", spread_by="text_hash")
+        .dropna()
+        .groupBy("text_hash")
+        .agg(F.collect_list(F.struct("term", "needed")).alias("terms"))
+        .join(per_text, "text_hash")
+        .select("entities", F.inline("terms"))
+        .selectExpr("term", "inline(filter(entities, own -> own.entity_docs > needed))")
+        .groupBy("term", "entity", "entity_docs")
         .agg(F.count("*").alias("joint"))
-        .where(F.col("joint") > 1)
+        .where("joint > 1")
+        .drop("entity")
     )
 
 
-def _mention_contexts(texts: DataFrame, policy: Policy) -> DataFrame:
+def _set_of_texts() -> tuple[Column, Column]:
+    """Aggregates that tell which texts a group has: their number, and a hash of them all."""
+    return F.count("*").alias("entity_docs"), F.bit_xor("text_hash").alias("texts_hash")
+
+
+def _sketch(text: Column) -> Column:
+    def smallest_hashes(words: Column) -> Column:
+        def shingle(first: Column) -> Column:
+            return F.xxhash64(*(F.get(words, first + ahead) for ahead in range(SHINGLE_WORDS)))
+
+        firsts = F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0)))
+        hashes = F.array_distinct(F.transform(firsts, shingle))
+        return F.slice(F.sort_array(hashes), 1, SKETCH_HASHES)
+
+    return let(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), smallest_hashes)
+
+
+def _mentioning_texts(texts: DataFrame, policy: Policy) -> DataFrame:
+    """The texts that mention an entity, each with its mentions' ``contexts`` and its ``sketch``."""
     margin = policy.context_chars + 1
     padding = F.lit(" " * margin)
 
@@ -258,7 +330,8 @@ def _mention_contexts(texts: DataFrame, policy: Policy) -> DataFrame:
             chunks(F.concat(padding, text, padding)),
             lambda padded: F.transform(mentions, lambda mention: describe(padded, mention)),
         )
-        return F.when(F.size(mentions) > 0, described)
+        found = F.struct(described.alias("contexts"), _sketch(text).alias("sketch"))
+        return F.when(F.size(mentions) > 0, F.array(found))
 
     def of_text(text: Column) -> Column:
         mentions = find_identifiers(text, policy.identifiers)

@@ -4,6 +4,8 @@ import hashlib
 import math
 import random
 import re
+from collections import defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,6 +145,62 @@ def test_distant_terms_disclose_if_several_texts_have_them_with_the_entity(spark
     assert masked_terms(spark, letters + copied_chance + near_and_far + others) == expected
 
 
+@pytest.mark.parametrize("copies", [1, 500])
+def test_near_copies_add_no_evidence_but_their_own_names_are_masked(spark, copies):
+    article = f"{prose(150, 1, 10**6)} {common(1)} Zyxmont ann@post.example {common(2)}".split()
+    edited = [" ".join([*article[: n % 140], f"x{n}", *article[n % 140 :]]) for n in range(copies)]
+    form_letter = " ".join(article).replace("Zyxmont ann", "Quorvik bea")
+    others = [f"{common(n)} post example" for n in range(50)]
+    expected = [["Zyxmont"]] * (copies + 1) + [["Quorvik"]] + [[]] * len(others)
+    assert masked_terms(spark, [" ".join(article), *edited, form_letter, *others]) == expected
+
+
+def plain_disclosures(texts: list[str], policy: Policy) -> dict[str, float]:
+    holders, mentions, beside = defaultdict(set), defaultdict(set), set()
+    for number, text in enumerate(texts):
+        for word in re.finditer("[a-z0-9]+", text):
+            holders[word[0]].add(number)
+            for _, start, end in plain_identifiers(text):
+                mentions[text[start:end]].add(number)
+                if max(start - word.start(), word.end() - end) <= policy.context_chars:
+                    beside.add((word[0], text[start:end]))
+    found = {}
+    for (term, own), (entity, theirs) in product(holders.items(), mentions.items()):
+        joint = len(own & theirs)
+        if (joint > 1 or (term, entity) in beside) and joint > policy.min_confidence * len(own):
+            information = math.log(len(texts) / len(theirs))
+            found[term] = max(found.get(term, 0), 1 + math.log(joint / len(own)) / information)
+    return {term: share for term, share in found.items() if share >= policy.max_disclosure}
+
+
+def test_disclosures_equal_a_recount_of_every_term_with_every_entity(spark, either_join):
+    rng, texts = random.Random(8), []
+    for number in range(120):
+        people = rng.sample(range(60), rng.randrange(4))
+        words = prose(25, number, 900).split() + [f"p{n}@post.example" for n in people]
+        words += [f"{sign}{n}" for n in people for sign in "abc" if rng.random() < 0.7]
+        texts.append(" ".join(rng.sample(words, len(words))))
+    policy = Policy(max_disclosure=0.7, context_chars=20)
+    found = disclosing_terms(documents(spark, enumerate(texts)), policy).drop("replacement")
+    expected = plain_disclosures(texts, policy)
+    assert len(set(expected.values())) > 5 and dict(found.collect()) == pytest.approx(expected)
+
+
+def test_overlapping_address_lists_are_masked_without_pairing_their_names(spark, monkeypatch):
+    paired, join_by_key = [], sanitisation.join_by_key
+
+    def recording(rows, lookup, key, spread_by):
+        paired.extend(lookup.collect() if key == "term" else [])
+        return join_by_key(rows, lookup, key, spread_by)
+
+    monkeypatch.setattr(sanitisation, "join_by_key", recording)
+    lists = [random.Random(seed).sample(range(3000), 1500) for seed in range(16)]
+    texts = [", ".join(f"Name{n} u{n}@post.example" for n in own) for own in lists]
+    others = [f"{common(n)} post example" for n in range(50)]
+    assert masked_terms(spark, texts + others)[:16] == [[f"Name{n}" for n in own] for own in lists]
+    assert len(paired) < 300
+
+
 def test_an_empty_table_has_no_spans(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
 
