@@ -1,16 +1,18 @@
 """Finding the passages of a corpus that repeat items of a benchmark.
 
-The items are broadcast and every task searches its own documents, so no text is shuffled. A
-benchmark too large for that is cut into blocks, and the corpus is searched once per block.
+The search tables of the items are built once, block by block, and broadcast as integer arrays.
+Every task splits its own documents into words once and searches them with all blocks, so no text is
+shuffled. Only a benchmark whose tables would not fit in a worker takes further passes.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,11 @@ _ITEM_OVERHEAD_BYTES = 32
 
 
 def find_benchmark_overlap(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 4 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    block_bytes: int = 4 << 20,
+    blocks_per_pass: int = 16,
 ) -> DataFrame:
     """Add the struct ``overlap`` to every row, replacing a column of that name.
 
@@ -45,25 +51,30 @@ def find_benchmark_overlap(
     as a whole. The struct holds ``n_words``, the sorted positions (from 0) of the ``hit_words``
     that lie in any occurrence, and the ``item_ids`` that occur, distinct and sorted as strings.
 
-    Null texts have no words, in either table. An item without an id hits words but is not
-    listed. Repeated documents get equal results, and an empty benchmark hits nothing.
+    Null texts have no words, and texts of any length are searched whole, in either table. An item
+    without an id hits words but is not listed. Repeated documents get equal results, and an empty
+    benchmark hits nothing.
 
     Args:
         benchmark: Rows of ``item_id`` and ``text``.
-        block_bytes: Mean size of the blocks of items that are broadcast.
+        block_bytes: Mean size of the blocks of items. Their tables are about 7 times as large.
+        blocks_per_pass: Most blocks whose tables a worker holds at a time.
     """
     items = benchmark.select(F.col(ITEM_ID).cast("string"), text_or_empty().alias(TEXT))
     items = materialize(items.distinct())
     size = items.agg(F.sum(F.octet_length(TEXT) + _ITEM_OVERHEAD_BYTES)).first()[0] or 1
     blocks = math.ceil(size / block_bytes)
 
-    def search(block: int) -> Column:
+    def tables(block: int) -> Broadcast:
         own = items.where(F.pmod(F.xxhash64(ITEM_ID, TEXT), blocks) == block)
-        shared = docs.sparkSession.sparkContext.broadcast(own.toArrow())
-        return text_function(lambda: _Searcher(shared.value, window), _OVERLAP_SCHEMA)
+        return docs.sparkSession.sparkContext.broadcast(_Windows(own.toArrow(), window))
 
-    searched = docs.withColumn(OVERLAP, search(0))
-    further = [materialize(_hits(docs, search(block))) for block in range(1, blocks)]
+    def search(first: int) -> Column:
+        shared = [tables(block) for block in range(blocks)[first : first + blocks_per_pass]]
+        return text_function(lambda: partial(_search, [s.value for s in shared]), _OVERLAP_SCHEMA)
+
+    searched, later = docs.withColumn(OVERLAP, search(0)), range(0, blocks, blocks_per_pass)[1:]
+    further = [materialize(_hits(docs, search(first))) for first in later]
     release(items)
     return _with_further_hits(searched, reduce(DataFrame.union, further)) if further else searched
 
@@ -98,50 +109,56 @@ def _with_further_hits(searched: DataFrame, hits: DataFrame) -> DataFrame:
     return keyed.join(further, "key", "left").select(row.alias("row")).select("row.*")
 
 
-class _Searcher:
-    """Searches texts for the windows of some items, with one pattern set per window length."""
+class _Windows:
+    """The search tables for the windows of some items, with one pattern set per window length."""
 
     def __init__(self, items: pa.Table, window: int) -> None:
         words = Words.of(items[TEXT].combine_chunks(), alphanumerics)
-        self._vocabulary = words.strings.unique()
-        self._item_ids = items[ITEM_ID].drop_null().unique().sort()
+        self._vocabulary, self._item_ids = words.strings.unique(), items[ITEM_ID].combine_chunks()
         symbols = numbers_in(words.strings, self._vocabulary)
-        item_numbers = numbers_in(items[ITEM_ID].combine_chunks(), self._item_ids)
         sizes = np.diff(words.offsets)
         lengths = np.minimum(sizes, window)
         self._sets = []
-        for length in np.unique(lengths[lengths > 0]):
+        for length in np.unique(lengths[lengths > 0]).tolist():
             own = np.flatnonzero(lengths == length)
             counts = sizes[own] - length + 1
-            windows = symbols[ranges(words.offsets[own], counts)[:, None] + np.arange(length)]
-            patterns, numbers = np.unique(windows, axis=0, return_inverse=True)
-            sources = _distinct_pairs(numbers.ravel(), np.repeat(item_numbers[own], counts))
-            self._sets.append((length, PatternSet.of(patterns), *sources))
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        words = Words.of(texts, alphanumerics)
-        symbols = numbers_in(words.strings, self._vocabulary)
-        hit = np.zeros(len(symbols), bool)
+            starts = ranges(words.offsets[own], counts)
+            windows = symbols[starts[:, None] + np.arange(length)]
+            _, first, numbers = np.unique(windows, axis=0, return_index=True, return_inverse=True)
+            sources = np.array(_distinct_pairs(numbers.ravel(), np.repeat(own, counts)), np.int32)
+            self._sets.append((PatternSet.within(symbols, starts[first], length), *sources))
+
+    def find(self, words: Words, encoded: pa.DictionaryArray, hit: np.ndarray) -> pa.Table:
+        """Mark the words in any occurrence as ``hit``, and list each ``holder`` of an item."""
+        symbols = numbers_in(encoded.dictionary, self._vocabulary)[encoded.indices.to_numpy()]
         holders, items = np.empty(0, np.int64), np.empty(0, np.int64)
-        for length, pattern_set, source_patterns, source_items in self._sets:
+        for pattern_set, source_patterns, source_items in self._sets:
             for starts, patterns in pattern_set.find(symbols):
                 owners = words.text_of(starts)
-                whole = starts + length <= words.offsets[owners + 1]
-                hit[starts[whole, None] + np.arange(length)] = True
+                whole = starts + pattern_set.length <= words.offsets[owners + 1]
+                hit[starts[whole, None] + np.arange(pattern_set.length)] = True
                 owners, patterns = _distinct_pairs(owners[whole], patterns[whole])
-                for found, source in equal_keys(patterns, source_patterns):
+                for found, source in equal_keys(patterns.astype(np.int32), source_patterns):
                     holders, items = _distinct_pairs(
                         np.append(holders, owners[found]), np.append(items, source_items[source])
                     )
-        positions = np.flatnonzero(hit)
-        owners, named = words.text_of(positions), items > 0
-        within = pa.array(positions - words.offsets[owners], pa.int32())
-        item_ids = self._item_ids.take(items[named] - 1)
-        return struct_of(
-            n_words=np.diff(words.offsets),
-            hit_words=lists_by_owner(within, owners, len(texts)),
-            item_ids=lists_by_owner(item_ids, holders[named], len(texts)),
-        )
+        return pa.table({"holder": holders, ITEM_ID: self._item_ids.take(items)}).drop_null()
+
+
+def _search(blocks: list[_Windows], texts: pa.Array) -> pa.Array:
+    words = Words.of(texts, alphanumerics)
+    encoded, hit = words.strings.dictionary_encode(), np.zeros(len(words.strings), bool)
+    found = pa.concat_tables(block.find(words, encoded, hit) for block in blocks)
+    distinct = found.group_by(found.column_names, use_threads=False).aggregate([])
+    holders, item_ids = distinct.sort_by([(c, "ascending") for c in found.column_names]).columns
+    positions = np.flatnonzero(hit)
+    owners = words.text_of(positions)
+    within = pa.array(positions - words.offsets[owners], pa.int32())
+    return struct_of(
+        n_words=np.diff(words.offsets),
+        hit_words=lists_by_owner(within, owners, len(texts)),
+        item_ids=lists_by_owner(item_ids.combine_chunks(), holders.to_numpy(), len(texts)),
+    )
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,7 @@ BLOCK_SYMBOLS = 3
 LANE_SYMBOLS = 128
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_MAX_TABLE_BITS = 25
+_MAX_TABLE_BITS = 23
 
 
 @dataclass(frozen=True)
@@ -27,13 +27,17 @@ class PatternSet:
     """Patterns of one length, ready to be searched for.
 
     Attributes:
-        patterns: One row of symbols per pattern.
+        source: The symbols that the patterns are cut from, so that overlapping ones share them.
+        starts: Where each pattern starts in the source.
+        length: The number of symbols in a pattern.
         shifts: By the hash of a block, the least distance from it to the end of a pattern.
         keys: Sorted; per pattern, its bucket (the hash of its last block) and its prefix hash.
         order: The pattern that each key belongs to.
     """
 
-    patterns: np.ndarray
+    source: np.ndarray
+    starts: np.ndarray
+    length: int
     shifts: np.ndarray
     keys: np.ndarray
     order: np.ndarray
@@ -42,28 +46,32 @@ class PatternSet:
     def of(cls, patterns: np.ndarray) -> PatternSet:
         """Build the tables for the rows of a matrix of non-negative symbols."""
         count, length = patterns.shape
-        block, symbols = min(BLOCK_SYMBOLS, length), patterns.ravel()
-        bits = min(count.bit_length() + 7, _MAX_TABLE_BITS)
-        ends = np.arange(count) * length + length - 1
+        return cls.within(patterns.ravel(), np.arange(count) * length, length)
+
+    @classmethod
+    def within(cls, symbols: np.ndarray, starts: np.ndarray, length: int) -> PatternSet:
+        """Build the tables for the runs of symbols with these starts."""
+        block, ends = min(BLOCK_SYMBOLS, length), starts + length - 1
+        bits = min(len(starts).bit_length() + 7, _MAX_TABLE_BITS)
         shifts = np.full(1 << bits, min(length - block + 1, 255), np.uint8)
         for distance in reversed(range(shifts[0])):
             shifts[_hashes(symbols, ends - distance, block, bits)] = distance
         keys = _keys(symbols, ends, length, bits)
         order = np.argsort(keys, kind="stable")
-        return cls(patterns, shifts, keys[order], order)
+        return cls(symbols, starts.astype("i4"), length, shifts, keys[order], order.astype("i4"))
 
     def find(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All occurrences, overlapping ones too, as batches of start positions and patterns."""
-        length = self.patterns.shape[1]
-        ends = self.possible_ends(symbols)
+        length, ahead, ends = self.length, np.arange(self.length), self.possible_ends(symbols)
         for candidate, place in equal_keys(_keys(symbols, ends, length, self._bits), self.keys):
             starts, numbers = ends[candidate] - length + 1, self.order[place]
-            equal = (symbols[starts[:, None] + np.arange(length)] == self.patterns[numbers]).all(1)
+            patterns = self.source[self.starts[numbers, None] + ahead]
+            equal = (symbols[starts[:, None] + ahead] == patterns).all(1)
             yield starts[equal], numbers[equal]
 
     def possible_ends(self, symbols: np.ndarray) -> np.ndarray:
         """The positions that the shift table cannot rule out as the end of an occurrence."""
-        length = self.patterns.shape[1]
+        length = self.length
         cursors = np.arange(length - 1, len(symbols), LANE_SYMBOLS)
         limits = np.minimum(cursors + LANE_SYMBOLS, len(symbols))
         found = [cursors[:0]]
