@@ -8,6 +8,7 @@ keeps the result if that saves a sequence. Only ids and lengths take part in any
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -23,6 +24,7 @@ from shelfcast.llm.texts import DOC_ID, TEXT, from_flat_bytes, text_or_empty
 from shelfcast.llm.tokenization import ID_TYPE, DocumentEncoder
 from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.ranking import with_position
+from shelfcast.sources.location import unique_token
 from shelfcast.sources.workspace import materialize, release, scratch_scope
 
 # A partition with more than this multiple of the mean number of pieces is dealt anew.
@@ -64,7 +66,7 @@ def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int) -> Data
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, partition_pieces: int = 16_384, exchanges: int = 3
+    pieces: DataFrame, capacity: int, partition_pieces: int = 16_384, exchanges: int | None = None
 ) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` in that sequence.
 
@@ -77,20 +79,23 @@ def pack_pieces(
 
     Args:
         partition_pieces: Mean number of pieces that one task packs together.
-        exchanges: Most times that uncertified partitions are paired anew. Pairing also ends once
-            it saves no sequence.
+        exchanges: Most times that uncertified partitions are paired anew. Without a limit, pairing
+            goes on until it saves no sequence.
     """
-    pieces = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    row = f"_row_{unique_token()}"
+    pieces = materialize(pieces.withColumn(row, F.monotonically_increasing_id()))
     count, fitting = pieces.agg(
         F.count("*"), F.count_if(F.col("length").between(1, capacity))
     ).first()
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces have no length from 1 to {capacity}")
-    dealt = _dealt(pieces, count, partition_pieces)
+    numbered = pieces.select(F.col(row).alias("_row"), DOC_ID, "piece", "length")
+    dealt = _dealt(numbered, count, partition_pieces)
     packed = dealt.groupBy("partition").applyInPandas(lambda p: _pack(p, capacity), _PLAN_SCHEMA)
     plan = _close_gaps(materialize(packed), capacity, exchanges)
     placed = plan.withColumn("sequence_id", F.shiftleft("partition", 32) + F.col("bin"))
-    return pieces.drop(*_PLACEMENT).join(placed.select("_row", *_PLACEMENT), "_row").drop("_row")
+    places = placed.select(F.col("_row").alias(row), *_PLACEMENT)
+    return pieces.drop(*_PLACEMENT).join(places, row).drop(row)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -121,26 +126,29 @@ def _dealt(pieces: DataFrame, count: int, partition_pieces: int) -> DataFrame:
     return dealt.withColumn("partition", F.coalesce(by_row, "partition")).select(by_id.columns)
 
 
-def _close_gaps(plan: DataFrame, capacity: int, exchanges: int) -> DataFrame:
+def _close_gaps(plan: DataFrame, capacity: int, exchanges: int | None) -> DataFrame:
     has_gap = F.col("partition_sequences") > F.col("partition_bound")
-    opens_sequence = F.col("offset") == 0
-    opens_gapped_partition = has_gap & opens_sequence & (F.col("bin") == 0)
     before = None
-    for attempt in range(exchanges):
-        sequences, uncertified = plan.agg(
-            F.count_if(opens_sequence), F.count_if(opens_gapped_partition)
+    for attempt in itertools.islice(itertools.count(), exchanges):
+        lot = F.xxhash64("partition", F.lit(attempt))
+        partitions = plan.where("offset = 0 AND bin = 0").withColumn("lot", lot)
+        sequences, uncertified, spare = partitions.agg(
+            F.sum("partition_sequences"),
+            F.count_if(has_gap),
+            F.min_by("partition", F.when(~has_gap, lot)),
         ).first()
-        if uncertified < 2 or sequences == before:
+        if not uncertified or sequences == before:
             break
+        # An odd one out gets a certified partner.
+        is_spare = F.col("partition").eqNullSafe(spare if uncertified % 2 else None)
+        takes_part = has_gap | is_spare
         with scratch_scope() as keep:
-            lots = plan.where(opens_gapped_partition).select(
-                "partition", F.xxhash64("partition", F.lit(attempt)).alias("lot")
-            )
+            lots = partitions.where(takes_part).select("partition", "lot")
             drawn = with_position(lots, ["lot", "partition"], "place")
             pairs = broadcast_if_small(drawn.selectExpr("partition", "place DIV 2 AS pair"))
-            paired = plan.where(has_gap).join(pairs, "partition").groupBy("pair")
+            paired = plan.where(takes_part).join(pairs, "partition").groupBy("pair")
             repacked = paired.applyInPandas(lambda p: _exchange(p, capacity), _PLAN_SCHEMA)
-            improved = keep(plan.where(~has_gap).unionByName(repacked))
+            improved = keep(plan.where(~takes_part).unionByName(repacked))
         release(plan)
         plan, before = improved, sequences
     return plan
