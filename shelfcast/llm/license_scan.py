@@ -63,7 +63,8 @@ def scan_licenses(
     ``licenses`` lists the notices' distinct licenses, and ``category`` is their most restrictive.
 
     A null or empty text, like any without a notice, has empty lists and a null category. Each
-    row is scanned on its own, so repeated rows and empty tables need no care.
+    text is scanned whole, however long, and on its own, so repeated rows and empty tables need no
+    care.
     """
     catalogue = Catalogue.of(templates, containment, recall)
     scanned = docs.withColumn("notices", text_function(lambda: catalogue.scan, _NOTICES))

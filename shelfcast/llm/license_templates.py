@@ -8,7 +8,14 @@ from __future__ import annotations
 from typing import NamedTuple
 
 # What a license asks of its users, from least to most.
-CATEGORIES = ("public-domain", "permissive", "copyleft", "non-commercial", "proprietary")
+CATEGORIES = (
+    "public-domain",
+    "permissive",
+    "copyleft",
+    "non-commercial",
+    "no-derivatives",
+    "proprietary",
+)
 
 
 class Template(NamedTuple):
@@ -74,9 +81,26 @@ def _gnu(name: str, version: str) -> tuple[str, ...]:
     return _statements(f"the GNU {name}, version {version}") + notice("program") + notice("library")
 
 
-def _creative_commons(code: str, name: str) -> tuple[str, ...]:
-    return _statements(f"CC {code} 4.0", f"a Creative Commons {name} 4.0 International License")
+def _creative_commons(code: str, name: str, version: str, scope: str) -> tuple[str, ...]:
+    name = name.replace("Derivatives", "Derivs") if version == "3.0" else name
+    return (
+        f"CC {code} {version}",
+        f"Creative Commons {name} {version} {scope} License.",
+        f"Creative Commons {name} License {version}",
+        *_statements(f"CC {code} {version}"),
+    )
+
 
+# The Creative Commons licenses by code, with their names and categories, and their versions.
+_CC_LICENSES = {
+    "BY": ("Attribution", "permissive"),
+    "BY-SA": ("Attribution-ShareAlike", "copyleft"),
+    "BY-NC": ("Attribution-NonCommercial", "non-commercial"),
+    "BY-NC-SA": ("Attribution-NonCommercial-ShareAlike", "non-commercial"),
+    "BY-ND": ("Attribution-NoDerivatives", "no-derivatives"),
+    "BY-NC-ND": ("Attribution-NonCommercial-NoDerivatives", "no-derivatives"),
+}
+_CC_VERSIONS = {"4.0": "International", "3.0": "Unported"}
 
 _WORDINGS = {
     ("CC0-1.0", "public-domain"): ("CC0 1.0 Universal Public Domain Dedication.",),
@@ -113,7 +137,6 @@ _WORDINGS = {
     + _notice(_BSD_CONDITIONS, _BSD_DISCLAIMER),
     ("BSD-3-Clause", "permissive"): _statements("the BSD 3-Clause License")
     + _notice(f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT}", _BSD_DISCLAIMER),
-    ("CC-BY-4.0", "permissive"): _creative_commons("BY", "Attribution"),
     ("ISC", "permissive"): _statements("the ISC License")
     + _notice(
         "Permission to use, copy, modify, and/or distribute this software for any purpose with "
@@ -143,7 +166,6 @@ _WORDINGS = {
         "the Software.",
     ),
     ("AGPL-3.0", "copyleft"): _gnu("Affero General Public License", "3"),
-    ("CC-BY-SA-4.0", "copyleft"): _creative_commons("BY-SA", "Attribution-ShareAlike"),
     ("GPL-2.0", "copyleft"): _gnu("General Public License", "2"),
     ("GPL-3.0", "copyleft"): _gnu("General Public License", "3"),
     ("LGPL-2.1", "copyleft"): _gnu("Lesser General Public License", "2.1"),
@@ -154,15 +176,18 @@ _WORDINGS = {
         "If a copy of the MPL was not distributed with this file, You can obtain one at "
         "https://mozilla.org/MPL/2.0.",
     ),
-    ("CC-BY-NC-4.0", "non-commercial"): _creative_commons("BY-NC", "Attribution-NonCommercial"),
-    ("CC-BY-NC-SA-4.0", "non-commercial"): _creative_commons(
-        "BY-NC-SA", "Attribution-NonCommercial-ShareAlike"
-    ),
-    ("All-Rights-Reserved", "proprietary"): ("All rights reserved.",),
+    **{
+        (f"CC-{code}-{version}", category): _creative_commons(code, name, version, scope)
+        for code, (name, category) in _CC_LICENSES.items()
+        for version, scope in _CC_VERSIONS.items()
+    },
 }
 
-TEMPLATES = tuple(
-    Template(license, category, text)
-    for (license, category), texts in _WORDINGS.items()
-    for text in texts
+TEMPLATES = (
+    *(
+        Template(license, category, text)
+        for (license, category), texts in _WORDINGS.items()
+        for text in (*texts, f"SPDX-License-Identifier: {license}")
+    ),
+    Template("All-Rights-Reserved", "proprietary", "All rights reserved."),
 )

@@ -59,6 +59,14 @@ def test_common_one_line_wordings_are_found():
         "Available under the terms of the MIT license.": ["MIT"],
         "Released under the BSD 3-Clause License.": ["BSD-3-Clause"],
         "Licensed under the Apache 2.0 license.": ["Apache-2.0"],
+        "Photo: CC BY-ND 4.0, cropped": ["CC-BY-ND-4.0"],
+        "Licensed under CC BY-NC-ND 4.0.": ["CC-BY-NC-ND-4.0"],
+        "Released under CC BY-NC 3.0.": ["CC-BY-NC-3.0"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "Text is available under the Creative Commons Attribution-ShareAlike License 4.0;": [
+            "CC-BY-SA-4.0"
+        ],
+        "Licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
         "Distributed under the same license.": [],
     }
     assert [[n["license"] for n in own] for own in notices(list(lines))] == list(lines.values())
