@@ -154,10 +154,10 @@ class Manifest:
         return cls(*read_tables(location, _TABLES), **summary)
 
     def _proofs(self, asked: DataFrame, spread: Column) -> DataFrame:
-        crown, trees = self.log.where(F.col(TREE) == CROWN), self.log.where(F.col(TREE) != CROWN)
+        crown, trees = self.log.where(F.col(TREE) <= CROWN), self.log.where(F.col(TREE) > CROWN)
         no_steps = F.array().cast("array<struct<before: string, after: string>>")
         top = crown.where(is_root()).select(TREE, no_steps.alias(PATH), F.col(DIGEST).alias("root"))
-        subroots = self.groups.select(F.lit(CROWN).alias(TREE), F.col(TREE).alias(INDEX), "subroot")
+        subroots = crown.where("level = 0").select(TREE, INDEX, F.col(DIGEST).alias("subroot"))
         beyond = with_paths(crown, subroots, top, F.lit(0)).drop(TREE)
         return with_paths(trees, asked, beyond.withColumnRenamed(INDEX, TREE), spread)
 

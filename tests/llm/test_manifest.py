@@ -1,5 +1,7 @@
 """The Merkle manifest against trees that are built level by level. All rows are made up."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +63,11 @@ def test_roots_and_proofs_are_those_of_the_plain_trees(rows, manifest):
     assert [row.group for row in manifest.groups.orderBy("tree").collect()][:3] == [None, "", "Z"]
 
 
+def test_proofs_are_looked_up_by_keyed_joins_without_python(manifest):
+    plan = manifest.proofs()._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("NestedLoop|Cartesian|InArrow", plan)
+
+
 def test_small_builders_write_the_same_gapless_logs(spark, rows, manifest, monkeypatch):
     monkeypatch.setattr(postorder_log, "BLOCK_LEVELS", 2)
     tiered = Manifest.of(table(spark, rows[::-1]))
