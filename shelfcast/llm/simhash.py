@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from shelfcast.functions.sql import quote
 from shelfcast.llm.components import NODE, ROOT, connected_components
 from shelfcast.llm.hot_groups import SALTS, copy_classes, join_classes
 from shelfcast.llm.pigeonhole import FINGERPRINT, spanning_links
 from shelfcast.llm.ragged import offsets_of, owners_of, ranges
-from shelfcast.llm.texts import DOC_ID, Words, non_spaces, text_function
+from shelfcast.llm.texts import DOC_ID, TEXT, Words, non_spaces, text_function
 from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.sources.workspace import materialize, scratch_scope
 
@@ -69,7 +70,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each group.
 
-    Of rows that repeat that id one stays. Rows without an id all stay.
+    Of rows that repeat that id, the one with the smallest text stays. Rows without an id all stay.
+    A text of any length counts whole.
     """
     with scratch_scope() as keep:
         groups = near_duplicate_groups(docs, shingle_words, max_distance).dropna()
@@ -82,8 +84,10 @@ def drop_near_duplicates(
     repeated = affected.where("first").select(DOC_ID)
     if not repeated.isEmpty():
         rows = docs.join(broadcast_if_small(repeated), DOC_ID, "left_semi")
-        plain = plain.union(rows.dropDuplicates([DOC_ID]))
-    return plain.to(docs.schema)
+        whole = F.struct("*")
+        smallest = F.min_by(whole, F.struct(TEXT, whole.cast("string"))).alias("row")
+        plain = plain.unionByName(rows.groupBy(DOC_ID).agg(smallest).select("row.*"))
+    return plain.select(*map(quote, docs.columns))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

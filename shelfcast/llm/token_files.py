@@ -50,7 +50,8 @@ def write_token_files(
 
     A null or empty text gives only the end id. Rows that repeat a ``doc_id`` are all written, in
     the order of their texts' hashes and by as many tasks as their number calls for. Rows without an
-    id come first. Other columns are ignored, and an empty table gives an empty stream.
+    id come first. A text of any length is written whole. Other columns are ignored, and an empty
+    table gives an empty stream.
 
     Args:
         percentile: Share of a block's ids, in percent, that its bit width must suffice for.

@@ -51,7 +51,8 @@ def judge_urls(
     and the host's ``bad_rate`` and ``bad_rate_bound``. They replace columns of those names. Of
     equally long rules the first holds. Without a rule, a page is blocked if the bound exceeds
     ``max_bad_rate``. A null URL, or one without ``://``, has an empty host and path, and is
-    judged by the reputation of all such URLs. Repeated rows are judged alike.
+    judged by the reputation of all such URLs. Repeated rows are judged alike, and a URL of any
+    length is judged whole.
 
     Args:
         outcomes: Labelled pages, each with a ``url`` and whether it was ``bad``.

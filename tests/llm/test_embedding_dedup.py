@@ -92,3 +92,10 @@ def test_the_query_equals_brute_force(spark, small_dir):
     vectors = np.array([row.embedding for row in rows])
     expected = results_of([row.vec_id for row in rows], close_pairs(vectors))
     assert sorted(queries.embedding_duplicates(spark, small_dir).collect()) == expected
+
+
+def test_a_cosine_of_exactly_the_threshold_links_and_one_just_below_does_not(spark):
+    # Both lengths are exact in binary: 9, 3, 3 and 1 make a vector of length 10.
+    vectors = [[1, 0, 0, 0], [9, 3, 3, 1], [-1, 0, 0, 0], [-9, 3, 3, 1.000001]]
+    groups = embedding_groups(local_table(spark, enumerate(vectors), VECTORS))
+    assert [row.component_id for row in sorted(groups.collect())] == [0, 0, 2, 3]

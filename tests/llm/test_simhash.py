@@ -138,3 +138,10 @@ def test_the_query_equals_brute_force(spark, medium_dir):
     groups = hamming_groups(prints, 4)
     expected = [(doc_id, f"{prints[doc_id]:016x}", groups[doc_id]) for doc_id in sorted(prints)]
     assert sorted(queries.simhash_groups(spark, medium_dir).collect()) == expected
+
+
+def test_of_rows_that_share_an_id_the_smallest_text_stays_in_any_order(spark):
+    rows = [(1, prose(30, seed)) for seed in range(6)]
+    for order in (rows, rows[::-1]):
+        docs = with_clashing_columns(documents(spark, order), "row")
+        assert drop_near_duplicates(docs).collect() == [(*min(rows), "mine")]

@@ -72,6 +72,69 @@ def test_hosts_with_few_labels_borrow_from_domain_and_suffix(spark):
     assert rated["h0.mill.co.uk"].bad_rate_bound > rated[unseen[0]].bad_rate_bound
 
 
+def plain_posteriors(counts: dict[str, tuple[int, int]], strengths: list[float]) -> dict:
+    """Each host's posterior mean and lower bound, for hosts of three labels."""
+
+    def evidence(name: str, depth: int) -> np.ndarray:
+        if depth == 3:
+            return np.array(counts[name], float)
+        children = {h.split(".", 2 - depth)[-1] for h in counts if h.endswith(name)}
+        own, strength = [evidence(child, depth + 1) for child in children], strengths[2 - depth]
+        return sum(pages * (strength + 1) / (strength + pages[1]) for pages in own)
+
+    found, (all_bad, all_pages) = {}, evidence("", 0)
+    for host in counts:
+        mean = (all_bad + 0.5) / (all_pages + 1)
+        for depth, strength in enumerate(reversed(strengths), start=1):
+            bad, pages = evidence(host.split(".", 3 - depth)[-1], depth)
+            alpha, beta = strength * mean + bad, strength * (1 - mean) + pages - bad
+            mean = alpha / (alpha + beta)
+        variance = alpha * beta / (alpha + beta) ** 2 / (alpha + beta + 1)
+        found[host] = pytest.approx((mean, max(mean - 1.644853627 * variance**0.5, 0)))
+    return found
+
+
+@pytest.fixture(scope="module")
+def simulated() -> tuple[dict, dict]:
+    """Each host's true rate of bad pages, which follows its domain's, and its labelled pages."""
+    rng = np.random.default_rng(4)
+    domains = {f"d{n:02d}.s{n % 3}": rng.choice([0.05, 0.9]) for n in range(24)}
+    means = {f"h{n}.{domain}": mean for domain, mean in domains.items() for n in range(8)}
+    rates = {host: rng.beta(30 * mean, 30 * (1 - mean)) for host, mean in means.items()}
+    pages = {host: int(rng.choice([0, 0, 1, 5, 30])) for host in rates}
+    return rates, {host: (rng.binomial(n, rates[host]), n) for host, n in pages.items()}
+
+
+def test_posteriors_equal_a_plain_three_level_computation(spark, simulated, monkeypatch):
+    counts, strengths = simulated[1], []
+
+    def recording(*arguments) -> float:
+        strengths.append(prior_strength(*arguments))
+        return strengths[-1]
+
+    monkeypatch.setattr("shelfcast.llm.host_reputation.prior_strength", recording)
+    hosts = local_table(spark, [(host,) for host in counts], "host string")
+    rated = host_reputation(hosts, local_table(spark, outcomes(counts), "host string, bad boolean"))
+    assert {row.host: row[-2:] for row in rated.collect()} == plain_posteriors(counts, strengths)
+
+
+def test_hosts_without_any_label_are_judged_right_by_their_domain(spark, simulated):
+    rates, counts = simulated
+    unseen = [(f"http://{host}/",) for host, (_, pages) in counts.items() if not pages]
+    labelled = local_table(spark, outcomes(counts, "http://"), OUTCOMES)
+    judged = judge_urls(local_table(spark, unseen, "url string"), labelled).collect()
+    assert np.mean([(row.verdict == BLOCK) == (rates[row.host] > 0.5) for row in judged]) > 0.9
+
+
+def test_the_first_of_equally_long_rules_holds_for_a_url_of_any_length(spark):
+    host, path = "w." * 100_000 + "a.org", "/x/" + "y" * 1_000_000
+    rules = [Rule(BLOCK, "org", "/x/"), Rule(ALLOW, "a.org", "/")]
+    pages = local_table(spark, [(f"http://{host}{path}?{path}",)], "url string")
+    for order in (rules, rules[::-1]):
+        [row] = judge_urls(pages, local_table(spark, [], OUTCOMES), order).collect()
+        assert (row.host, row.path, row.verdict) == (host, path, order[0].verdict)
+
+
 def test_the_prior_strength_is_recovered_from_simulated_hosts(spark):
     rng, strength = np.random.default_rng(2), 20
     parents, pages = np.arange(6000) % 3, rng.integers(1, 60, 6000)
