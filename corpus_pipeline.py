@@ -4,6 +4,7 @@ Toxic documents go, one of each group of near duplicates stays, documents that r
 go, personal data is masked, and what is left is packed. Every stage takes a session, the documents
 that the stage before it kept, and the folder of the other tables. The operators that the stages
 call define what becomes of null, empty and repeated rows; further columns pass through unchanged.
+Every stage works on whole texts of any length, and turns an empty table into an empty one.
 
 As a script, it stores every stage and the sequences, and resumes after a stop.
 """
