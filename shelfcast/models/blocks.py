@@ -30,7 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MIN_PARTITION_ROWS = 8_000
 # The most partitions whose summaries one task, or the driver, merges.
 FAN_IN = 16
-# The blocks are written to the shared folder after so many rounds, which cuts their lineage.
+# The blocks go to the shared folder at the start and after so many rounds, to cut their lineage.
 CHECKPOINT_ROUNDS = 8
 
 # The bins and the labels, with one row for each; the folds; and the predictions by model.
@@ -61,6 +61,7 @@ class Blocks:
         columns = labelled.select(BINS, F.array(*known), FOLD, F.array(*predictions))
         packed = columns.toDF("bins", "labels", "folds", "predictions").repartition(partitions)
         self._current = _cached(packed.mapInArrow(_packed, "block binary").rdd.map(_unpacked))
+        self._current.checkpoint()
         self._superseded: list[RDD] = []
 
     def __enter__(self) -> Blocks:

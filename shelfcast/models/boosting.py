@@ -89,7 +89,7 @@ class _Run:
     """One model in training.
 
     Its starting tree is fitted to the labels at full weight. Under squared loss its leaves hold
-    means. Under absolute loss it is split on the labels' square roots, which damps bulk orders, and
+    means. Under absolute loss it is split on the labels' cube roots, which damps bulk orders, and
     its leaves hold medians. Later trees are split on the residuals, or on their signs.
     """
 
@@ -126,7 +126,7 @@ class _Run:
 
     def _grower(self) -> Grower:
         trees, number = self.model.settings, len(self.model.trees)
-        power = 1.0 if trees.loss == "squared" else 0.0 if number else 0.5
+        power = 1.0 if trees.loss == "squared" else 0.0 if number else 1 / 3
         if not number:
             least = max(trees.min_leaf_rows, START_LEAF_ROWS)
             trees = replace(trees, min_leaf_rows=least, l1=0.0, l2=0.0)

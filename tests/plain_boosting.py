@@ -46,7 +46,7 @@ def predictions_by_round(
     least = max(trees.min_leaf_rows, START_LEAF_ROWS)
     start = replace(trees, rate=1, l1=0, l2=0, min_leaf_rows=least)
     sums = [np.zeros(len(labels))]
-    for own, power in [(start, 0.5), *[(trees, 0)] * rounds]:
+    for own, power in [(start, 1 / 3), *[(trees, 0)] * rounds]:
         residuals, step = (labels - sums[-1]).round(10), np.zeros(len(labels))
         by_median = trees.loss == "absolute"
         pulls = np.sign(residuals) * abs(residuals) ** power if by_median else residuals
