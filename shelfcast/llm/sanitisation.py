@@ -240,10 +240,10 @@ def _co_occurrences(
         lambda pieces: F.slice(pieces, 2, F.greatest(F.size(pieces) - 2, F.lit(0))),
     )
     sized = join_by_key(contexts, entities, "entity", spread_by="text_hash")
-    beside = sized.fillna(1, ["entity_docs"]).select(
-        F.explode(_terms_and_stems(words, policy)).alias("term"), F.lit(1), "entity_docs"
-    )
-    pairs = _recurring_pairs(texts, mentions, entities, frequencies, policy).union(beside)
+    beside = F.explode(_terms_and_stems(words, policy)).alias("term"), F.lit(1).alias("joint")
+    pairs = sized.fillna(1, ["entity_docs"]).select(*beside, "entity_docs")
+    if not entities.where("entity_docs > 1").isEmpty():
+        pairs = pairs.unionByName(_recurring_pairs(texts, mentions, entities, frequencies, policy))
     return pairs.groupBy("term", "joint").agg(F.min("entity_docs").alias("entity_docs"))
 
 
