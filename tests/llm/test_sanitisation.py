@@ -179,8 +179,9 @@ def test_disclosures_equal_a_recount_of_every_term_with_every_entity(spark, eith
         people = rng.sample(range(60), rng.randrange(4))
         words = prose(25, number, 900).split() + [f"p{n}@post.example" for n in people]
         words += [f"{sign}{n}" for n in people for sign in "abc" if rng.random() < 0.7]
+        words += [f"{sign}{rng.randrange(60)}" for sign in "ab"]
         texts.append(" ".join(rng.sample(words, len(words))))
-    policy = Policy(max_disclosure=0.7, context_chars=20)
+    policy = Policy(max_disclosure=0.85, context_chars=20)
     found = disclosing_terms(documents(spark, enumerate(texts)), policy).drop("replacement")
     expected = plain_disclosures(texts, policy)
     assert len(set(expected.values())) > 5 and dict(found.collect()) == pytest.approx(expected)
