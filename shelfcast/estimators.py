@@ -117,7 +117,10 @@ class PanelFeaturesModel(_FittedStage):
 class DemandStack(
     HasSettings, Estimator, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable
 ):
-    """Cross-validates the two-level stack on a labelled panel, using all of its features."""
+    """Cross-validates the two-level stack on a labelled panel, using all of its features.
+
+    Missing inputs and labels must be null, as ``PanelFeaturesModel`` leaves them, and not NaN.
+    """
 
     def _fit(self, panel: DataFrame) -> DemandStackModel:
         settings, model = self.getSettings(), self._copyValues(DemandStackModel())

@@ -59,10 +59,7 @@ def boost(
     so_far = [model.column() if model.trees else F.lit(0.0) for _, model in fits]
     with Blocks(binned.rows, labels, views, so_far, settings.partition_rows) as blocks:
         sizes = blocks.summarize(dict.fromkeys(range(len(fits)), [summaries.label_sizes()]))
-        runs = [
-            _Run(model, binned, *sizes[number][0], settings.seed)
-            for number, (_, model) in enumerate(fits)
-        ]
+        runs = [_Run(model, binned, *sizes[n], settings.seed) for n, (_, model) in enumerate(fits)]
         active = range(len(runs))
         while active:
             grown = _together(blocks, {n: runs[n].next_tree(on_round, pause_after) for n in active})
@@ -93,15 +90,11 @@ class _Run:
     its leaves hold medians. Later trees are split on the residuals, or on their signs.
     """
 
-    def __init__(
-        self, model: TreeModel, binned: BinnedRows, total: float, largest: float, seed: int
-    ) -> None:
+    def __init__(self, model: TreeModel, binned: BinnedRows, sizes: np.ndarray, seed: int) -> None:
         self.model, self._seed = model, seed
         edges = [np.append(binned.edges[own], np.inf) for own in binned_inputs(model)]
         self._edges, self._starts = np.concatenate(edges), np.cumsum([0, *map(len, edges)])
-        # Boosting does not raise the labels' sum of squares, which bounds any sum of residuals.
-        rows = model.train_rows + model.held_out_rows
-        self._unit = summaries.unit_for(math.prod(map(math.sqrt, (rows, total, largest))))
+        self._unit = summaries.unit_for(sizes, model.train_rows + model.held_out_rows)
 
     def next_tree(
         self, on_round: Callable[[TreeModel], None], pause_after: float

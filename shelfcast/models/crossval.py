@@ -18,7 +18,7 @@ from shelfcast.models.bins import BINS, BinnedRows
 from shelfcast.models.families import fit_models, load_model
 from shelfcast.models.learner import Model, fold_data
 from shelfcast.models.tasks import Stages, Task
-from shelfcast.models.trees import NODES_FILE, TreeModel
+from shelfcast.models.trees import NODES_FILE, NODES_SCHEMA, TreeModel
 from shelfcast.operators.folds import with_folds
 from shelfcast.session import map_concurrently
 from shelfcast.settings import Settings
@@ -186,7 +186,8 @@ def stored_nodes(location: Location) -> DataFrame:
     """The nodes of all stored tree models, read by Spark without loading any model."""
     listed = StoredTable(location / _STOPS).read().select("model")
     names = collect_bounded(listed, MAX_TASKS, "models")
-    return location.spark.read.parquet(*((location / name / NODES_FILE).path for [name] in names))
+    files = [(location / name / NODES_FILE).path for [name] in names]
+    return location.spark.read.load(files, "parquet", NODES_SCHEMA)
 
 
 def _with_folds(rows: DataFrame, stages: Stages, settings: Settings) -> DataFrame:

@@ -119,7 +119,7 @@ class Grower:
         weights = np.maximum(rows + self.settings.l2, 1.0)
         values = np.sign(pulls) * self._shrunk(pulls) * self.unit**self.power / weights
         no_input, no_threshold = np.zeros(len(rows), np.int16), np.full(len(rows), np.inf, "f4")
-        return Tree(addresses.astype(np.int32), no_input, no_threshold, rows, values)
+        return Tree(addresses.astype(np.int32), no_input, no_threshold, rows.astype(int), values)
 
     def _split(self, tree: Tree, nodes: np.ndarray, cuts: np.ndarray, totals: np.ndarray) -> Tree:
         children = self._leaves((2 * tree.address[nodes, None] + [0, 1]).ravel(), totals)

@@ -23,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BUCKET_BITS = 32
 # A double holds whole numbers of 53 bits, which leaves one as a margin.
 _SUM_BITS = 52
+# Whatever the largest label, a typical one keeps this many bits.
+_TYPICAL_BITS = 12
 
 
 class Examples(NamedTuple):
@@ -46,14 +48,20 @@ class Summary(NamedTuple):
     merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add
 
 
-def unit_for(bound: float) -> float:
-    """A power of two of which any sum up to the bound is a number that a double holds exactly."""
-    return math.ldexp(1.0, math.frexp(bound)[1] - _SUM_BITS)
+def label_sizes() -> Summary:
+    """The maximum, number, sum and summed exponents of the nonzero labels' magnitudes."""
+    return Summary(_label_sizes, lambda a, b: np.append(max(a[0], b[0]), a[1:] + b[1:]))
 
 
-def label_sizes() -> Summary:
-    """The sum and the largest of the labels' magnitudes."""
-    return Summary(_label_sizes, lambda a, b: np.array([a[0] + b[0], max(a[1], b[1])]))
+def unit_for(sizes: np.ndarray, rows: int) -> float:
+    """The smallest power of two in which a double counts any sum of residuals exactly.
+
+    The labels' sum of squares bounds such a sum. Should an absurd label make that unit too coarse
+    for the ordinary ones, they keep their precision, and only sums that include it are rounded.
+    """
+    largest, count, total, exponents = sizes
+    _, bound_exponent = math.frexp(math.prod(map(math.sqrt, (rows, total, largest))))
+    return 2.0 ** min(bound_exponent - _SUM_BITS, int(exponents // max(count, 1)) - _TYPICAL_BITS)
 
 
 def errors(unit: float) -> Summary:
@@ -88,8 +96,8 @@ def _shape_of(tree: Tree) -> Tree:
 
 
 def _label_sizes(examples: Examples) -> np.ndarray:
-    sizes = np.nan_to_num(np.abs(examples.labels))
-    return np.array([sizes.sum(), sizes.max()])
+    sizes = np.abs(examples.labels[np.abs(examples.labels) > 0])
+    return np.array([sizes.max(initial=0), len(sizes), sizes.sum(), np.frexp(sizes)[1].sum()])
 
 
 def _errors(unit: float, examples: Examples) -> np.ndarray:
@@ -112,7 +120,7 @@ def _histograms(
     cells += examples.bins.take(chosen, axis=1)
     weights = None, np.tile(pulls, len(cells))
     sums = [np.bincount(cells.ravel(), weight, len(nodes) * width) for weight in weights]
-    return np.array(sums, np.int64).reshape(2, len(nodes), width)
+    return np.array(sums, float).reshape(2, len(nodes), width)
 
 
 def _buckets(

@@ -25,6 +25,9 @@ from shelfcast.sources.location import Location
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NODES_FILE = "nodes.parquet"
+NODES_SCHEMA = (
+    "model string, tree int, address int, input string, threshold double, rows bigint, value double"
+)
 _RECORD = b"record"
 
 

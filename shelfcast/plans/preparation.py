@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from shelfcast.columns import ITEM, KEY
 from shelfcast.functions.periods import not_before, year_and_month
 from shelfcast.functions.seasonal import seasonal_medians, seasonal_terms
 from shelfcast.operators.cleaning import DataDictionary, invalid_rows, prune_sales

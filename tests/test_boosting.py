@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast import Settings
 from shelfcast.models import bins, blocks, growth
@@ -202,6 +203,17 @@ def test_only_absolute_loss_resists_bulk_orders(spark):
     np.testing.assert_allclose(predictions["depthwise"], 1009.9)
 
 
+def test_one_absurd_label_does_not_blunt_the_medians_of_the_others(noisy):
+    settings, stages = Settings(trees=SMALL_TREES, round_cap=1), [tasks_of(["median"])]
+    absurd = noisy.withColumn(LABEL, F.expr(f"if(sku_name = '0', 1e18D, {LABEL})"))
+    rows = frame(cross_validate(absurd, stages, settings).rows)
+    values, labels = rows[INPUTS].fillna(0).to_numpy(), rows[LABEL].to_numpy()
+    inside = (rows["fold"] == 1).to_numpy()
+    train = ~inside & pd.notna(labels)
+    [plain] = predictions_by_round(values, labels, train, SMALL_TREES["median"], 1)
+    np.testing.assert_allclose(rows.loc[inside, "median"], plain[inside], atol=0.01)
+
+
 def test_absolute_loss_learns_the_same_in_any_unit(noisy):
     settings = Settings(trees={"median": replace(HASTY, loss="absolute", depth=1)}, round_cap=4)
     tables = noisy, noisy.withColumn(LABEL, noisy[LABEL] * 4096)
