@@ -7,10 +7,11 @@ Like Spark ML's own iterative learners, it therefore works on an RDD.
 
 from __future__ import annotations
 
+import gc
 import math
 import sys
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import FOLD
 from shelfcast.models.bins import BINS
+from shelfcast.models.bundles import Bundle, bundle_inputs
 from shelfcast.models.summaries import Examples, Summary
 from shelfcast.models.trees import Tree, input_matrix
 from shelfcast.sources.workspace import release_rdd, shared_folder
@@ -28,13 +30,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A partition of fewer rows costs more to schedule than to summarize.
 MIN_PARTITION_ROWS = 8_000
+# A block is full at so many rows: enough to dwarf the cost of a call, and few enough for a cache.
+BLOCK_ROWS = 30_000
 # The most partitions whose summaries one task, or the driver, merges.
 FAN_IN = 16
 # The blocks go to the shared folder at the start and after so many rounds, to cut their lineage.
 CHECKPOINT_ROUNDS = 8
 
-# The bins and the labels, with one row for each; the folds; and the predictions by model.
-Block = tuple[np.ndarray, np.ndarray, np.ndarray, dict[int, np.ndarray]]
+# The bins, with one row per input; the fields of their bundle; the labels, with one row for each;
+# the folds; and the predictions by model. Executors can unpickle these without this package.
+Block = tuple[np.ndarray, tuple[np.ndarray, ...], np.ndarray, np.ndarray, dict[int, np.ndarray]]
 # A model's rows of the bins, its row of the labels, and the fold that it holds out.
 View = tuple[list[int], int, int]
 
@@ -103,29 +108,37 @@ def _cached(blocks: RDD) -> RDD:
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch as one value, so that it reaches the RDD without being taken apart into rows."""
-    for batch in filter(len, batches):
+    """Each block as one value, so that it reaches the RDD without being taken apart into rows."""
+    filled = filter(len, batches)
+    for block in filled:
+        while len(block) < BLOCK_ROWS and (more := next(filled, None)):
+            block = pa.concat_batches([block, more])
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema) as stream:
-            stream.write(batch)
+        with pa.ipc.new_stream(sink, block.schema) as stream:
+            stream.write(block)
         yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
 
 
 def _unpacked(row: tuple[bytes]) -> Block:
     bins, labels, folds, predictions = pa.ipc.open_stream(row[0]).read_next_batch().columns
-    numbers = np.frombuffer(b"".join(bins.to_pylist()), np.uint8).reshape(len(bins), -1)
+    bins = np.frombuffer(b"".join(bins.to_pylist()), np.uint8).reshape(len(bins), -1).T.copy()
     labels, predictions = (input_matrix(lists, len(lists[0])) for lists in (labels, predictions))
-    return numbers.T.copy(), labels, folds.to_numpy(), dict(enumerate(predictions))
+    return bins, tuple(bundle_inputs(bins)), labels, folds.to_numpy(), dict(enumerate(predictions))
 
 
 def _summarized(views: Sequence[View], steps: Mapping[int, Sequence], block: Block) -> dict:
-    bins, labels, folds, predictions = block
+    bins, bundle, labels, folds, predictions = block
+
+    @cache
+    def roles(label: int, fold: int) -> tuple[np.ndarray, np.ndarray]:
+        known, inside = ~np.isnan(labels[label]), folds == fold
+        return np.flatnonzero(known & ~inside), np.flatnonzero(known & inside)
+
     results = {}
     for model, own_steps in steps.items():
         inputs, label, fold = views[model]
-        known, inside = ~np.isnan(labels[label]), folds == fold
-        roles = np.flatnonzero(known & ~inside), np.flatnonzero(known & inside)
-        examples = Examples(bins[inputs], labels[label], predictions[model], *roles)
+        seen = bins[inputs], Bundle(*bundle).of_inputs(inputs), labels[label], predictions[model]
+        examples = Examples(*seen, *roles(label, fold))
         results[model] = [step(examples) for step in own_steps]
     return results
 
@@ -138,6 +151,16 @@ def _merged(merges: Mapping[int, Sequence], first: dict, second: dict) -> dict:
 
 
 def _advanced(views: Sequence[View], trees: Mapping[int, Tree], block: Block) -> Block:
-    bins, labels, folds, before = block
+    _spare_worker_collections()
+    bins, *unchanged, before = block
     after = {m: before[m] + tree.predict(bins[views[m][0]]) for m, tree in trees.items()}
-    return bins, labels, folds, after
+    return bins, *unchanged, after
+
+
+def _spare_worker_collections() -> None:
+    """Exempt, once, what the worker has loaded from the garbage collection after each task.
+
+    Walking the objects of NumPy, pandas and PyArrow takes about as long as summarizing a block.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()

@@ -23,10 +23,11 @@ Passes = Generator[list[Summary], list[np.ndarray], Result]
 
 # A split must gain more than this share of its score; anything less is rounding.
 _LEAST_GAIN = 1e-12
-# A median is searched among at most so many buckets per leaf. The first pass knows no bounds, and
-# groups a larger leaf's residuals by sign, exponent and so many leading bits.
+# A median is searched among at most so many buckets per leaf.
 MEDIAN_BUCKETS = 4096
-_LEADING_BITS = 8
+# Up to so many rows in a tree, sending a bucket for each is cheaper than a second pass.
+FINE_ROWS = 16_384
+_MOST_LEADING_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -139,7 +140,7 @@ def with_median_leaves(tree: Tree, unit: float) -> Passes[Tree]:
     leaves, medians = np.flatnonzero(np.isinf(tree.threshold)), np.zeros(len(tree.address))
     ranks = np.array([(tree.rows[leaves] + 1) // 2, tree.rows[leaves] // 2 + 1])
     bounds = np.repeat([[-np.inf], [np.inf]], len(medians), axis=1)
-    shift = np.where(tree.rows > MEDIAN_BUCKETS, 52 - _LEADING_BITS, 64 - BUCKET_BITS)
+    shift = _first_shift(tree.rows)
     while len(leaves):
         [found] = yield [summaries.buckets(tree, bounds, shift, unit)]
         owners = found[0].astype(np.int64) >> BUCKET_BITS
@@ -155,6 +156,17 @@ def with_median_leaves(tree: Tree, unit: float) -> Passes[Tree]:
     return tree._replace(value=medians)
 
 
+def _first_shift(rows: np.ndarray) -> np.ndarray:
+    """The last bits to ignore in the first pass, which knows no bounds, for nodes of these sizes.
+
+    Residuals are grouped by sign, exponent and leading bits, into about as many buckets as the
+    square root of their number. The second pass then has about as few rows left to tell apart.
+    """
+    leading_bits = np.clip(np.frexp(rows)[1] // 2 - 5, 0, _MOST_LEADING_BITS)
+    is_small = (rows <= MEDIAN_BUCKETS) & (rows[0] <= FINE_ROWS)
+    return np.where(is_small, 64 - BUCKET_BITS, 52 - leading_bits)
+
+
 def _finest_shift(low: np.ndarray, high: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The last bits to ignore between bounds of the same sign, so that few buckets get rows."""
     doubles = np.abs(high.view(np.int64) - low.view(np.int64))

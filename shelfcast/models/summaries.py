@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import cloudpickle
 
+from shelfcast.models.bundles import Bundle
 from shelfcast.models.trees import Tree
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,6 +32,7 @@ class Examples(NamedTuple):
     """A block of rows as one model sees it, and the places of its labelled rows in each role."""
 
     bins: np.ndarray
+    bundle: Bundle
     labels: np.ndarray
     predictions: np.ndarray
     train: np.ndarray
@@ -108,19 +110,26 @@ def _errors(unit: float, examples: Examples) -> np.ndarray:
 def _histograms(
     tree: Tree, nodes: np.ndarray, starts: np.ndarray, power: float, unit: float, examples: Examples
 ) -> np.ndarray:
-    width, first_cells = int(starts[-1]), np.full(len(tree.address), -1)
-    first_cells[nodes] = np.arange(len(nodes)) * width
-    first_cells = first_cells.take(tree.leaves_of(examples.bins, examples.train))
-    wanted = np.flatnonzero(first_cells >= 0)
-    chosen = examples.train.take(wanted)
+    slots = np.full(len(tree.address), -1)
+    slots[nodes] = np.arange(len(nodes))
+    slots = slots.take(tree.leaves_of(examples.bins, examples.train))
+    wanted = np.flatnonzero(slots >= 0)
+    chosen, slots = examples.train.take(wanted), slots.take(wanted)
     pulls = np.rint(examples.residuals(chosen) / unit)
     if power != 1:
         pulls = np.sign(pulls) * np.rint(np.abs(pulls) ** power)
-    cells = starts[:-1, None] + first_cells.take(wanted)
-    cells += examples.bins.take(chosen, axis=1)
-    weights = None, np.tile(pulls, len(cells))
-    sums = [np.bincount(cells.ravel(), weight, len(nodes) * width) for weight in weights]
-    return np.array(sums, float).reshape(2, len(nodes), width)
+
+    def totals_by(numbers: np.ndarray, width: int) -> np.ndarray:
+        cells = slots * width + numbers.take(chosen)
+        sums = [np.bincount(cells, weights, len(nodes) * width) for weights in (None, pulls)]
+        return np.array(sums, float).reshape(-1, width)
+
+    marks = examples.bundle.bins_of_combinations(starts)
+    totals = totals_by(examples.bundle.codes, len(marks)) @ marks
+    for place in np.flatnonzero(~examples.bundle.members):
+        start, end = starts[place : place + 2]
+        totals[:, start:end] = totals_by(examples.bins[place], end - start)
+    return totals.reshape(2, len(nodes), -1)
 
 
 def _buckets(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast import Settings
 from shelfcast.models import bins, blocks, growth
 from shelfcast.models.bins import BinnedInput, fit_edges
+from shelfcast.models.bundles import bundle_inputs
 from shelfcast.models.crossval import ModelSet, cross_validate, train_and_pause
 from shelfcast.models.families import SNAPSHOTS, load_model
 from shelfcast.models.summaries import Examples
@@ -127,6 +128,7 @@ def test_models_depend_on_neither_partitions_nor_lost_blocks(spark, noisy, monke
         add(self, trees)
 
     monkeypatch.setattr(blocks.Blocks, "add", lose_the_cache_and_add)
+    monkeypatch.setattr(growth, "FINE_ROWS", 0)
     monkeypatch.setattr(blocks, "FAN_IN", 3)
     monkeypatch.setattr(blocks, "CHECKPOINT_ROUNDS", 2)
     split = cross_validate(noisy.repartition(7), stages, replace(settings, partition_rows=70))
@@ -168,9 +170,10 @@ def test_leaf_medians_are_exact_from_merged_buckets_of_bounded_size(size):
     crowded, tied = 1e3 + rng.integers(0, 1 << 30, size) / 2**40, rng.choice([0.0, -0.0, 7.0], size)
     kinds = [rng.normal(0, 50, size).round(2), crowded, -crowded, tied, np.resize([-9, 1e3], size)]
     stump = Tree(*map(np.array, ([1], [0], [np.inf], [size], [0.0])))
+    one_bin = np.zeros((1, size), np.uint8)
     for values in kinds:
         parts = [
-            Examples(np.zeros((1, size)), values, np.zeros(size), part, part[:0])
+            Examples(one_bin, bundle_inputs(one_bin), values, np.zeros(size), part, part[:0])
             for part in np.array_split(np.arange(size), 3)
         ]
         search, answer = growth.with_median_leaves(stump, 2.0**-60), None
