@@ -9,7 +9,8 @@ NULL_MARKS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 INFINITY_MARKS = ("inf", "-inf")
 
 # Quantifiers are possessive, so that long lines need neither backtracking nor a deep stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+_OPENED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPENED}"|[^,"]*+)'
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 # A line's fields, still in their quotes, or null if its quoting is broken.
@@ -19,6 +20,9 @@ SPLIT_FIELDS = rf"""CASE
         THEN regexp_extract_all({{0}} || ',', r'({_FIELD}),')
 END"""
 
+# Whether a line ends inside a quoted field. Only a quote at the start of a field opens one.
+ENDS_IN_QUOTES = rf"""{{0}} RLIKE r'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'"""
+
 # A field's text without its enclosing quotes, and with doubled quotes made single.
 UNQUOTE = """if(startswith({0}, '"'), replace(substr({0}, 2, length({0}) - 2), '""', '"'), {0})"""
 

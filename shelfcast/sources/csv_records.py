@@ -1,9 +1,10 @@
 """CSV records whose quoted fields span lines, put together from lines that were read in any splits.
 
-Spark's own multi-line reader gives each file to a single task. But whether a line break lies inside
-quotes follows from the parity of the quotes before it, and only a line with an odd number of quotes
-changes that. So a file's first such line opens a record, its second closes it, and so on. Just
-these lines are ranked, block by block, and just the records that they mark are regrouped.
+Spark's own multi-line reader gives each file to a single task. But all that a line needs to know of
+those before it is one bit: whether it starts inside quotes. Read both ways, it either keeps that
+bit, flips it, or settles it whatever it was. Such effects compose, so a scan within blocks of lines
+and another over the blocks give every line its bit. Just the lines with an effect are scanned, and
+just the records that span lines are regrouped.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.csv_fields import ENDS_IN_QUOTES
+from shelfcast.functions.sql import sql
 from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.sources.workspace import materialize
 
@@ -27,8 +30,9 @@ def join_quoted_lines(
     """Numbered lines, with those of one record joined under the id and number of its first.
 
     The lines must have been cut at line feeds only. A carriage return at the end of a record is
-    dropped, and any other is kept. A line whose quote is never closed stays as it is. After a stray
-    quote, the file's later quotes pair up wrongly; validation rejects such records as broken.
+    dropped, and any other is kept. A line whose quote is never closed stays as it is. A stray quote
+    within a field, as in ``12" pan``, spoils only its own record. One that opens a field takes in
+    the lines up to the next quote, after which reading recovers. Validation rejects both as broken.
 
     Args:
         file: The columns that name a line's file.
@@ -50,15 +54,60 @@ def join_quoted_lines(
 
 def _quoted_spans(lines: DataFrame, file: Sequence[str]) -> DataFrame:
     """The ``first`` and ``last`` line of every record that has a line break inside quotes."""
-    quotes = F.octet_length("raw_text") - F.octet_length(F.replace("raw_text", F.lit('"')))
-    block = F.expr(f"line_no DIV {BLOCK_LINES} AS block")
-    odd = materialize(lines.where(quotes % 2 == 1).select(*file, block, "line_no"))
+    turns = materialize(_turning_lines(lines, file))
     earlier = F.sum("count").over(Window.partitionBy(*file).orderBy("block")) - F.col("count")
-    blocks = odd.groupBy(*file, "block").count().withColumn("earlier", earlier)
+    blocks = turns.groupBy(*file, "block").count().withColumn("earlier", earlier)
     in_block = F.row_number().over(Window.partitionBy(*file, "block").orderBy("line_no"))
     return (
-        odd.join(blocks, [*file, "block"])
+        turns.join(blocks, [*file, "block"])
         .withColumn("pair", F.shiftright(F.col("earlier") + in_block - 1, 1))
         .groupBy(*file, "pair")
         .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
     )
+
+
+def _turning_lines(lines: DataFrame, file: Sequence[str]) -> DataFrame:
+    """The lines that start outside quotes and end inside, or the reverse, with their ``block``."""
+    block = [*file, "block"]
+    in_block = materialize(_composed(_line_effects(lines, file), block, "line_no"))
+    whole = (F.max_by(name, "line_no").alias(name) for name in ("inside", "settles"))
+    blocks = _composed(in_block.groupBy(block).agg(*whole), file, "block")
+    at_start = F.lag("inside", default=0).over(Window.partitionBy(*file).orderBy("block"))
+    before = F.lag("inside").over(Window.partitionBy(block).orderBy("line_no"))
+    return (
+        in_block.join(blocks.select(*block, at_start.alias("at_start")), block)
+        .withColumn("inside", F.expr("if(settles, inside, inside ^ at_start)"))
+        .withColumn("before", F.coalesce(before, "at_start"))
+        .where("inside != before")
+        .select(*block, "line_no")
+    )
+
+
+def _line_effects(lines: DataFrame, file: Sequence[str]) -> DataFrame:
+    """The lines that do not simply end as they start.
+
+    ``inside`` is 1 if a line ends inside quotes when it starts outside. When it starts inside, it
+    ends the same way if it ``settles``, and otherwise the other way.
+    """
+    opens, stays = sql(ENDS_IN_QUOTES, "raw_text"), sql(ENDS_IN_QUOTES, "continued")
+    effect = F.struct(opens.cast("int").alias("inside"), (opens == stays).alias("settles"))
+    block = F.expr(f"line_no DIV {BLOCK_LINES} AS block")
+    return (
+        lines.where(F.col("raw_text").contains('"'))
+        .withColumn("continued", F.concat(F.lit('"'), "raw_text"))
+        .select(*file, block, "line_no", F.inline(F.array(effect)))
+        .where("inside = 1 OR settles")
+    )
+
+
+def _composed(effects: DataFrame, within: Sequence[str], order: str) -> DataFrame:
+    """Each effect replaced by that of all up to it: the flips since the last one that settles."""
+    so_far = Window.partitionBy(*within).orderBy(order)
+    overruled = F.when(F.col("settles"), F.col("flips") - F.col("inside"))
+    return (
+        effects.withColumn("flips", F.sum("inside").over(so_far))
+        .withColumn("overruled", F.max(overruled).over(so_far))
+        .withColumn("inside", (F.col("flips") - F.zeroifnull("overruled")) % 2)
+        .withColumn("settles", F.isnotnull("overruled"))
+        .select(effects.columns)
+    )

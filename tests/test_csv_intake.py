@@ -3,6 +3,7 @@
 import csv
 import gzip
 import random
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -133,6 +134,36 @@ def test_unclosed_and_far_apart_quotes_swallow_no_other_lines(spark, tmp_path):
     assert sorted(records.select("line_no", "raw_text").collect()) == expected
 
 
+@pytest.mark.parametrize("block_lines", [1, 7, 1000])
+def test_records_end_where_a_sequential_reader_ends_them(spark, monkeypatch, block_lines):
+    rng, lines, expected = random.Random(block_lines), [], []
+    for name in ("a.csv", "b.csv", "c.csv"):
+        texts = ["".join(rng.choices('"",,a ', k=rng.randrange(7))) for _ in range(400)] + ['a"']
+        lines += [(number, "train", name, number, text) for number, text in enumerate(texts, 1)]
+        reader = csv.reader(text + "\n" for text in texts)
+        ends = [0, *(reader.line_num for _ in reader)]
+        expected += [(name, at + 1, "\n".join(texts[at:end])) for at, end in pairwise(ends)]
+    schema = "line_id long, folder string, file_name string, line_no long, raw_text string"
+    monkeypatch.setattr(csv_records, "BLOCK_LINES", block_lines)
+    records = csv_records.join_quoted_lines(local_table(spark, lines, schema), FILE)
+    assert sorted(records.select("file_name", "line_no", "raw_text").collect()) == expected
+
+
+def test_reading_recovers_after_stray_quotes(spark, tmp_path, location):
+    spoilt = ['12" pan,1,2020,1,"two\nlines"', '"unclosed,1,2020,1,\nb,1,2020,1,"x"']
+    sound = ['a,1,2020,1,"one\nfake,1,2020,1,\nmore"', 'c,1,2020,1,"say ""\n"""', "d,1,2020,1,"]
+    header = "sku_name,month,year,sellin,remark"
+    write_csv(tmp_path / "train" / "a.csv", [header, spoilt[0], sound[0], spoilt[1], *sound[1:]])
+    intake = CsvIntake.for_sales(location, ["sellin"], ["remark"])
+
+    intake.load(read_lines(spark, str(tmp_path), multiline=True))
+
+    accepted = dict(intake.accepted.read().select("sku_name", "remark").collect())
+    assert accepted == {"a": "one\nfake,1,2020,1,\nmore", "c": 'say "\n"', "d": None}
+    rejected = dict(intake.quarantine.read().select("raw_text", "reason").collect())
+    assert rejected == dict.fromkeys(spoilt, "broken quoting")
+
+
 def test_the_full_sales_table_survives_its_round_trip(spark, medium_dir):
     loaded = ingestion.load_multiline_sales(spark, medium_dir)
     assert_matches_sql(loaded, medium_dir, ingestion_sql.CLEANED_FULL_SALES)
