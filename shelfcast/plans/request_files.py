@@ -6,6 +6,8 @@ scored in one plan, and an item is scored once per origin however many files ask
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +19,13 @@ from shelfcast.operators.joins import join_lookup
 from shelfcast.plans.forecasting import forecast_at_origins
 from shelfcast.plans.preparation import ScoringState, stored_settings
 from shelfcast.plans.training import load_ensemble
-from shelfcast.session import map_concurrently
 from shelfcast.sources.csv_lines import REQUESTS_FOLDER, read_files
-from shelfcast.sources.forecast_csv import blended_forecast_name, write_forecast
+from shelfcast.sources.forecast_csv import blended_forecast_name, write_forecasts
 from shelfcast.sources.location import Location
-from shelfcast.sources.small_tables import collect_bounded
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.workspace import materialize, scratch_scope
 
 FILE_NAME = "file_name"
-MAX_FILES = 100_000
-PARALLEL_WRITES = 16
 
 
 def score_request_csv(
@@ -55,16 +53,9 @@ def answer_request_files(lines: DataFrame, models: Location, output: Location) -
         forecast = forecast_at_origins(state, ensemble, asked.select(ITEM, ORIGIN).distinct())
         placeholder = (F.col("observed_periods") == 0).alias(PLACEHOLDER)
         answers = asked.join(forecast, [ITEM, ORIGIN])
-        columns = answers.select(FILE_NAME, ITEM, FORECAST_ID, placeholder, FORECAST)
-        # Clustered by file, so that each file's write skips the other files' rows.
-        answered = keep(columns.hint("rebalance", FILE_NAME).sortWithinPartitions(FILE_NAME))
-
-    def publish(file_name: str) -> None:
-        name = blended_forecast_name(ensemble.blended_mae, file_name)
-        write_forecast(answered.where(F.col(FILE_NAME) == file_name), output / name)
-
-    files = collect_bounded(answered.select(FILE_NAME).distinct(), MAX_FILES, "request files")
-    map_concurrently(output.spark, publish, [name for [name] in files], PARALLEL_WRITES)
+        answered = keep(answers.select(FILE_NAME, ITEM, FORECAST_ID, placeholder, FORECAST))
+    name_of = partial(blended_forecast_name, ensemble.blended_mae)
+    write_forecasts(answered, FILE_NAME, name_of, output)
     return answered
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -50,11 +50,24 @@ class Location:
         draft = Location(self.spark, target.getParent().toString()) / f"_draft-{unique_token()}"
         try:
             write(draft)
-            if self.exists() or not files.rename(draft._hadoop_path(), target):
-                raise OSError(f"could not publish {self.path}")
+            self._take_over(draft)
         finally:
             files.delete(draft._hadoop_path(), True)
 
+    def publish_parts(self, write: Callable[[Location], None], names: Mapping[str, str]) -> None:
+        """As ``publish``, for many entries of this folder that one ``write`` puts into its draft.
+
+        Args:
+            names: For each entry of the draft, the name under which it is published.
+        """
+        draft = self.new_temporary("_draft")
+        try:
+            write(draft)
+            for part, name in names.items():
+                (self / name)._take_over(draft / part)
+        finally:
+            draft.remove()
+
     def new_temporary(self, purpose: str) -> Temporary:
         """A new folder inside this one, removed when the application ends at the latest."""
         temporary = Temporary(self.spark, (self / f"{purpose}-{unique_token()}").path)
@@ -91,6 +104,11 @@ class Location:
         finally:
             stream.close()
 
+    def _take_over(self, draft: Location) -> None:
+        files = self._file_system()
+        if self.exists() or not files.rename(draft._hadoop_path(), self._hadoop_path()):
+            raise OSError(f"could not publish {self.path}")
+
     def _hadoop_path(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 

@@ -1,5 +1,6 @@
 """Stored tables, published files and the shared folder."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shelfcast.sources import stored_table
-from shelfcast.sources.forecast_csv import read_forecast, write_forecast
+from shelfcast.sources.forecast_csv import (
+    blended_forecast_name,
+    read_forecast,
+    write_forecast,
+    write_forecasts,
+)
 from shelfcast.sources.small_tables import local_table
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.workspace import materialize, shared_folder
@@ -91,6 +97,37 @@ def test_a_published_forecast_can_be_repeated_but_not_replaced(spark, location):
     assert read_forecast(location).count() == 3
 
 
+def test_many_forecasts_can_be_added_to_but_not_replaced(spark, location):
+    senders, name_of = ["a b+c", "100%", "ü/[x]*", "late"], partial(blended_forecast_name, 1e20)
+    rows = [(sender, f'"{n}"\n{sender}', 1 / (n + 3)) for sender in senders for n in range(2)]
+    forecasts = local_table(spark, rows, "sender string, Item_ID string, Target double")
+    write_forecasts(forecasts.limit(0), "sender", name_of, location)
+    write_forecasts(forecasts.where("sender != 'late'"), "sender", name_of, location)
+
+    shortened = forecasts.where("sender != '100%' OR Target > 0.3")
+    with pytest.raises(FileExistsError, match="for_100%25.csv holds another forecast"):
+        write_forecasts(shortened, "sender", name_of, location)
+    assert len(location.names()) == 3
+
+    write_forecasts(forecasts, "sender", name_of, location)
+    assert location.names() == sorted(map(name_of, senders))
+    for sender in senders:
+        published = read_forecast(location / name_of(sender)).collect()
+        assert sorted(published) == [row[1:] for row in rows if row[0] == sender]
+
+
+def test_the_jobs_of_publishing_do_not_grow_with_the_forecasts(spark, location):
+    def jobs_for(count: int) -> int:
+        forecasts = spark.range(count).selectExpr("string(id) AS Item_ID", "id / 7 AS Target")
+        spark.sparkContext.setJobGroup(f"publish {count}", "counted")
+        write_forecasts(forecasts, "Item_ID", str, location / str(count))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert len((location / str(count)).names()) == count
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"publish {count}"))
+
+    assert jobs_for(40) <= jobs_for(2) < 15
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
