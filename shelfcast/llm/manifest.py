@@ -3,6 +3,7 @@
 Every row is a leaf. The rows of each group, such as a language, form a tree in the order of their
 ids, and the groups' subroots form one more, so a group can be handed on and checked by itself.
 Rows are hashed where they are read. Only digests are shuffled, in blocks of bounded size.
+A growing data set needs only its new rows hashed, and can prove that the earlier ones are intact.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from shelfcast.functions.sql import quote
 from shelfcast.llm.hot_groups import COPIES, NODE, copy_classes, join_classes
 from shelfcast.llm.postorder_log import (
     DIGEST,
+    EARLIER,
     INDEX,
     LEAVES,
     PATH,
     TREE,
+    append_to_logs,
     build_logs,
     fold_path,
     is_root,
@@ -66,6 +69,7 @@ class Manifest:
         groups: Per ``tree``, its ``group``, its number of ``leaves`` and its ``subroot``.
         log: The nodes of all trees, with their positions in postorder.
         fields: The columns that a leaf covers.
+        by: The field whose values are the groups.
         root: The root over all subroots; None for a table without rows.
     """
 
@@ -73,6 +77,7 @@ class Manifest:
     groups: DataFrame
     log: DataFrame
     fields: Sequence[str]
+    by: str
     root: str | None
 
     @classmethod
@@ -89,15 +94,49 @@ class Manifest:
             raise ValueError(f"the fields must include {DOC_ID} and {by}")
         entries, groups = _numbered_leaves(docs, fields, by)
         trees = build_logs(entries.withColumnRenamed(LEAF, DIGEST))
-        subroots = trees.where(is_root()).select(TREE, F.col(DIGEST).alias("subroot"))
-        crown = build_logs(
-            subroots.toDF(INDEX, DIGEST).withColumns(
-                {TREE: F.lit(CROWN), LEAVES: F.lit(groups.count())}
-            )
-        )
-        root = crown.where(is_root()).agg(F.max(DIGEST)).first()[0]
-        log = trees.unionByName(crown)
-        return cls(entries.drop(LEAVES), groups.join(subroots, TREE), log, fields, root)
+        groups, log, root = _crowned(groups, trees)
+        return cls(entries.drop(LEAVES), groups, log, fields, by, root)
+
+    def appended(self, docs: DataFrame) -> Manifest:
+        """The manifest of the earlier rows and these, without needing the earlier ones.
+
+        It equals what ``of`` gives for them all. Rows may start new groups, and there may be none.
+        One that would stand before an earlier row of its group is an error.
+        """
+        added, added_groups = _numbered_leaves(docs, self.fields, self.by)
+        groups = materialize(_merged_groups(self.groups, added_groups))
+
+        def renumbered(rows: DataFrame, own_tree: str) -> DataFrame:
+            numbers = groups.select(own_tree, TREE, EARLIER, LEAVES).dropna()
+            named = rows.drop(LEAVES).withColumnRenamed(TREE, own_tree)
+            return join_lookup(named, numbers, [own_tree]).drop(own_tree)
+
+        old = renumbered(self.entries, "earlier_tree")
+        new = renumbered(added, "added_tree").withColumn(INDEX, F.col(INDEX) + F.col(EARLIER))
+        entries = old.unionByName(new)
+        _require_order(entries)
+        nodes = renumbered(self.log.where(F.col(TREE) > CROWN), "earlier_tree")
+        trees = append_to_logs(nodes, new.withColumnRenamed(LEAF, DIGEST))
+        crowned, log, root = _crowned(groups.select(TREE, "group", LEAVES), trees)
+        return Manifest(entries[self.entries.columns], crowned, log, self.fields, self.by, root)
+
+    def consistency_with(self, earlier_groups: DataFrame) -> DataFrame:
+        """Whether each ``group`` of an earlier manifest is ``consistent``: at most appended to.
+
+        The proof is the path of the leaf that was the group's last. Its left siblings cover all
+        earlier rows, so they alone must lead to the earlier subroot, and the whole path to the
+        root. A group that has shrunk or gone is not consistent.
+        """
+        # As a struct, a null group equals itself.
+        key, last = F.struct("group").alias("key"), (F.col(LEAVES) - 1).alias(INDEX)
+        claims = earlier_groups.select(key, last, F.col("subroot").alias("claimed"))
+        asked = claims.join(self.groups.select(key, TREE), "key").join(self.entries, [TREE, INDEX])
+        height = F.when(F.col(INDEX) > 0, F.length(F.bin(INDEX))).otherwise(0)
+        left = F.transform(F.slice(PATH, 1, height), lambda s: s.withField("after", F.lit("")))
+        then, now = (fold_path(F.col(LEAF), path) for path in (left, F.col(PATH)))
+        holds = (then == F.col("claimed")) & (now == F.lit(self.root))
+        proved = self.proofs(materialize(asked)).select("key", holds.alias("consistent"))
+        return claims.join(proved, "key", "left").select("key.group", "consistent").fillna(False)
 
     def proofs(self, entries: DataFrame | None = None) -> DataFrame:
         """Add ``subroot``, ``root`` and the ``path`` to the root to all entries, or to some."""
@@ -145,7 +184,8 @@ class Manifest:
     def save(self, location: Location) -> None:
         """Store the tables, and the fields and the root beside them."""
         replace_tables(location, dict(zip(_TABLES, (self.entries, self.groups, self.log))))
-        (location / _SUMMARY).write_text(json.dumps({"fields": self.fields, "root": self.root}))
+        summary = {"fields": self.fields, "by": self.by, "root": self.root}
+        (location / _SUMMARY).write_text(json.dumps(summary))
 
     @classmethod
     def load(cls, location: Location) -> Manifest:
@@ -177,3 +217,30 @@ def _numbered_leaves(docs: DataFrame, fields: Sequence[str], by: str) -> tuple[D
         entries = join_lookup(ranked, groups, ["name"]).select(DOC_ID, LEAF, TREE, index, LEAVES)
         value = F.expr("if(name = '', null, substr(name, 2)) AS group")
         return keep(entries), keep(groups.select(TREE, value, LEAVES))
+
+
+def _crowned(groups: DataFrame, trees: DataFrame) -> tuple[DataFrame, DataFrame, str | None]:
+    """The groups with their subroots, the log with the tree over those, and its root."""
+    subroots = trees.where(is_root()).select(TREE, F.col(DIGEST).alias("subroot"))
+    placed = {TREE: F.lit(CROWN), LEAVES: F.lit(groups.count())}
+    crown = build_logs(subroots.toDF(INDEX, DIGEST).withColumns(placed))
+    root = crown.where(is_root()).agg(F.max(DIGEST)).first()[0]
+    return groups.join(subroots, TREE), trees.unionByName(crown), root
+
+
+def _merged_groups(earlier: DataFrame, added: DataFrame) -> DataFrame:
+    """The groups of both, numbered anew, with their former numbers and their ``earlier`` leaves."""
+    old = earlier.selectExpr("`group`", LEAVES, f"{LEAVES} AS {EARLIER}", f"{TREE} AS earlier_tree")
+    both = old.unionByName(added.withColumnRenamed(TREE, "added_tree"), allowMissingColumns=True)
+    sizes = (F.zeroifnull(F.sum(name)).alias(name) for name in (LEAVES, EARLIER))
+    numbers = (F.max(name).alias(name) for name in ("earlier_tree", "added_tree"))
+    return with_position(both.groupBy("group").agg(*sizes, *numbers), ["group"], TREE)
+
+
+def _require_order(entries: DataFrame) -> None:
+    """Raise unless each group's last earlier entry and its first added one are in order."""
+    seams = entries.where(F.col(INDEX).between(F.col(EARLIER) - 1, F.col(EARLIER)))
+    row = F.struct(DOC_ID, LEAF)
+    firsts = seams.groupBy(TREE).agg(F.min(row).alias("due"), F.min_by(row, INDEX).alias("found"))
+    if early := firsts.where("due != found").first():
+        raise ValueError(f"{DOC_ID} {early.due[DOC_ID]} belongs before an earlier row of its group")

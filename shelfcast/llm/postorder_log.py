@@ -5,6 +5,7 @@ two children's hex digests, or of its only child's at the end of a level. It com
 leaf, and the leaves before that one have completed one perfect subtree for each bit of their count.
 So a node's ``position`` in the log has a closed form. Builders of aligned blocks of leaves can
 therefore write their parts of a log independently, and a sibling is found without any search.
+Further leaves move no node of a full block, so appending them rebuilds only each tier's last block.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 from shelfcast.sources.workspace import materialize
 
 TREE, LEAVES, INDEX, DIGEST, PATH = "tree", "leaves", "index", "digest", "path"
+EARLIER = "earlier"
 
 # A builder takes 2**BLOCK_LEVELS nodes of one level, and adds so many levels above them.
 BLOCK_LEVELS = 10
 
+_INPUT = (TREE, LEAVES, "level", INDEX, DIGEST)
 _NODE = ("position", "level", INDEX, DIGEST)
 _SCHEMA = ", ".join([*(f"{name} bigint" for name in (TREE, LEAVES, *_NODE[:-1])), "digest string"])
 
@@ -39,13 +42,27 @@ def build_logs(leaves: DataFrame) -> DataFrame:
 
     A leaf has a ``tree``, that tree's number of ``leaves``, an ``index`` from 0 and a ``digest``.
     """
-    tiers, inputs = [], leaves.select(TREE, LEAVES, INDEX, DIGEST)
-    for base in _tier_bases(leaves):
-        blocks = inputs.withColumn("block", F.shiftright(INDEX, BLOCK_LEVELS))
-        built = blocks.groupBy(TREE, "block").applyInArrow(_builder(base, BLOCK_LEVELS), _SCHEMA)
-        tiers.append(materialize(built))
-        inputs = tiers[-1].where((F.col("level") == base + BLOCK_LEVELS) & ~is_root())
-    return reduce(DataFrame.unionByName, tiers)
+    return _built_on(leaves.withColumn("level", F.lit(0)).select(*_INPUT))
+
+
+def append_to_logs(log: DataFrame, leaves: DataFrame) -> DataFrame:
+    """What ``build_logs`` gives for the leaves of a log and these, which follow them.
+
+    In both tables, ``leaves`` is the tree's new number of them. The nodes of the log also have the
+    ``earlier`` number. A tree may be new, or get no leaves.
+    """
+
+    def in_full_block(top: str) -> Column:
+        block = f"shiftright({INDEX}, int({top} - level))"
+        return F.expr(f"{block} < shiftright({EARLIER}, int({top}))")
+
+    level = F.col("level")
+    is_final = in_full_block(f"greatest(ceil(level / {BLOCK_LEVELS}), 1) * {BLOCK_LEVELS}")
+    feeds_last_block = (level % BLOCK_LEVELS == 0) & ~in_full_block(f"level + {BLOCK_LEVELS}")
+    resumed = log.where(feeds_last_block & (is_final | (level == 0))).select(*_INPUT)
+    added = leaves.withColumn("level", F.lit(0)).select(*_INPUT)
+    rebuilt = _built_on(materialize(resumed).union(added))
+    return rebuilt.union(log.where(is_final).select(rebuilt.columns))
 
 
 def is_root() -> Column:
@@ -77,6 +94,18 @@ def fold_path(digest: Column, path: Column) -> Column:
     return F.aggregate(path, digest, lambda own, s: F.sha2(F.concat(s.before, own, s.after), 256))
 
 
+def _built_on(given: DataFrame) -> DataFrame:
+    """What the builders write, tier by tier, from given leaves and given roots of full blocks."""
+    tiers, inputs = [], given.where("level = 0")
+    for base in _tier_bases(given):
+        blocks = inputs.drop("level").withColumn("block", F.shiftright(INDEX, BLOCK_LEVELS))
+        built = blocks.groupBy(TREE, "block").applyInArrow(_builder(base, BLOCK_LEVELS), _SCHEMA)
+        tiers.append(materialize(built))
+        known = tiers[-1].select(*_INPUT).union(given)
+        inputs = known.where((F.col("level") == base + BLOCK_LEVELS) & ~is_root())
+    return reduce(DataFrame.unionByName, tiers)
+
+
 def _tier_bases(nodes: DataFrame) -> range:
     """The levels at which builders start, for the highest tree."""
     most_leaves = nodes.agg(F.max(LEAVES)).first()[0] or 1

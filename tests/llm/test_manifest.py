@@ -1,13 +1,14 @@
 """The Merkle manifest against trees that are built level by level. All rows are made up."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import postorder_log
 from shelfcast.llm.manifest import CROWN, Manifest, proof_digest
-from shelfcast.llm.postorder_log import position_of
+from shelfcast.llm.postorder_log import append_to_logs, build_logs, position_of
 from shelfcast.sources.small_tables import local_table
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
 from tests.llm.plain_merkle import folded, leaf_of, levels_of, proofs_of, sha
@@ -113,3 +114,49 @@ def test_a_lone_row_is_its_own_root_and_no_rows_have_none(spark, rows):
     empty = Manifest.of(table(spark, []))
     assert empty.root is None and proved(empty) == []
     assert [row.verified for row in empty.verify(table(spark, rows[:1])).collect()] == [False]
+
+
+def test_appending_to_logs_of_any_size_rebuilds_only_their_last_blocks(spark, monkeypatch):
+    monkeypatch.setattr(postorder_log, "BLOCK_LEVELS", 2)
+    sizes = [(earlier, earlier + more) for earlier in (*range(22), 64) for more in (0, 1, 3, 13)]
+    listed = [(t, *size, i, sha(str(i))) for t, size in enumerate(sizes) for i in range(size[1])]
+    schema = "tree long, earlier long, leaves long, index long, digest string"
+    leaves = local_table(spark, listed, schema)
+    old = build_logs(leaves.where("index < earlier").withColumn("leaves", F.col("earlier")))
+    old = old.drop("leaves").join(leaves.select("tree", "earlier", "leaves").distinct(), "tree")
+    expected = sorted(build_logs(leaves).collect())
+
+    given, built_on = [], postorder_log._built_on
+    monkeypatch.setattr(postorder_log, "_built_on", lambda n: given.append(n) or built_on(n))
+    assert sorted(append_to_logs(old, leaves.where("index >= earlier")).collect()) == expected
+    resumed = given[0].where(F.col("tree") == sizes.index((21, 22))).select("level", "index")
+    assert sorted(resumed.collect()) == [(0, 20), (0, 21), (2, 4), (4, 0)]
+
+
+def test_an_appended_manifest_is_that_of_all_rows(spark, rows, manifest):
+    early = [row for row in rows if row[2] == "Z" or (row[2] != "de" and (row[0] or 0) < 60)]
+    first = Manifest.of(table(spark, early))
+    grown = first.appended(table(spark, [row for row in rows if row not in early]))
+    assert grown.root == manifest.root != first.root
+    for name in ("entries", "groups", "log"):
+        assert Counter(getattr(grown, name).collect()) == Counter(getattr(manifest, name).collect())
+    verdicts = dict(grown.consistency_with(first.groups).collect())
+    assert verdicts == {row[2]: True for row in early}
+
+
+def test_appending_nothing_changes_nothing_and_inserting_is_refused(spark, manifest):
+    assert manifest.appended(table(spark, [])).root == manifest.root
+    with pytest.raises(ValueError, match="doc_id None belongs before"):
+        manifest.appended(table(spark, [(999, "s", "en", 1, "a"), (None, "s", "de", 1, "a")]))
+
+
+def test_a_rewritten_history_is_not_consistent(spark, manifest):
+    entries = manifest.entries.join(manifest.groups, "tree").orderBy("index").collect()
+    held = {group: [entry.leaf for entry in entries if entry.group == group] for group in SIZES}
+    intact = {None: held[None][:1], "de": held["de"], "x": held["x"][:33]}
+    rewritten = {"en": ["altered", *held["en"][1:9]], "é": held["é"][1:8], "gone": ["leaf"]}
+    rewritten["Z"] = [*held["Z"], "lost"]
+    claims = [(g, len(own), levels_of(own)[-1][0]) for g, own in (intact | rewritten).items()]
+    earlier = local_table(spark, claims, "group string, leaves bigint, subroot string")
+    verdicts = dict(manifest.consistency_with(earlier).collect())
+    assert verdicts == {group: group in intact for group, _, _ in claims}
