@@ -11,7 +11,7 @@ import gc
 import math
 import sys
 from collections.abc import Iterator, Mapping, Sequence
-from functools import cache, partial
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from shelfcast.columns import FOLD
 from shelfcast.models.bins import BINS
 from shelfcast.models.bundles import Bundle, bundle_inputs
-from shelfcast.models.summaries import Examples, Summary
+from shelfcast.models.summaries import Examples, Summary, compacted, expanded
+from shelfcast.models.task_code import TaskCode
 from shelfcast.models.trees import Tree, input_matrix
 from shelfcast.sources.workspace import release_rdd, shared_folder
 
@@ -80,15 +81,15 @@ class Blocks:
         """Each model's summaries over all rows, from one job."""
         steps = {model: [summary.of for summary in own] for model, own in wanted.items()}
         merges = {model: [summary.merge for summary in own] for model, own in wanted.items()}
-        parts = self._current.map(partial(_summarized, self._views, steps))
+        parts = self._current.mapPartitions(partial(_of_partition, self._views, steps, merges))
         results = parts.treeReduce(partial(_merged, merges), self._merge_levels)
         self._free_superseded()
-        return results
+        return {model: list(map(expanded, own)) for model, own in results.items()}
 
     def add(self, trees: Mapping[int, Tree]) -> None:
         """Add a tree to the predictions of each of these models, and forget the other models."""
         self._superseded.append(self._current)
-        light = {model: tree._replace(rows=None) for model, tree in trees.items()}
+        light = {model: tuple(tree._replace(rows=None)) for model, tree in trees.items()}
         self._current = _cached(self._current.map(partial(_advanced, self._views, light)))
         self._rounds += 1
         if self._rounds % CHECKPOINT_ROUNDS == 0:
@@ -126,6 +127,19 @@ def _unpacked(row: tuple[bytes]) -> Block:
     return bins, tuple(bundle_inputs(bins)), labels, folds.to_numpy(), dict(enumerate(predictions))
 
 
+@TaskCode
+def _of_partition(
+    views: Sequence[View],
+    steps: Mapping[int, Sequence],
+    merges: Mapping[int, Sequence],
+    blocks: Iterator[Block],
+) -> Iterator[dict]:
+    parts = (_summarized(views, steps, block) for block in blocks)
+    if first := next(parts, None):
+        results = reduce(partial(_merged, merges), parts, first)
+        yield {model: list(map(compacted, own)) for model, own in results.items()}
+
+
 def _summarized(views: Sequence[View], steps: Mapping[int, Sequence], block: Block) -> dict:
     bins, bundle, labels, folds, predictions = block
 
@@ -143,17 +157,19 @@ def _summarized(views: Sequence[View], steps: Mapping[int, Sequence], block: Blo
     return results
 
 
-def _merged(merges: Mapping[int, Sequence], first: dict, second: dict) -> dict:
+@TaskCode
+def _merged(merges: Mapping[int, Sequence], one: dict, other: dict) -> dict:
     return {
-        model: [merge(*parts) for merge, *parts in zip(own, first[model], second[model])]
+        model: [merge(*map(expanded, both)) for merge, *both in zip(own, one[model], other[model])]
         for model, own in merges.items()
     }
 
 
-def _advanced(views: Sequence[View], trees: Mapping[int, Tree], block: Block) -> Block:
+@TaskCode
+def _advanced(views: Sequence[View], trees: Mapping[int, tuple], block: Block) -> Block:
     _spare_worker_collections()
     bins, *unchanged, before = block
-    after = {m: before[m] + tree.predict(bins[views[m][0]]) for m, tree in trees.items()}
+    after = {m: before[m] + Tree(*tree).predict(bins[views[m][0]]) for m, tree in trees.items()}
     return bins, *unchanged, after
 
 

@@ -109,7 +109,10 @@ class Grower:
 
     def _score(self, totals: np.ndarray) -> np.ndarray:
         """By how much a leaf with these totals lowers the penalized squared error."""
-        return np.square(self._shrunk(totals[1])) / np.maximum(totals[0] + self.settings.l2, 1.0)
+        rows, pulls = totals
+        scores = np.square(self._shrunk(pulls) if self.settings.l1 else pulls)
+        weights = rows + self.settings.l2
+        return np.divide(scores, np.maximum(weights, 1.0, out=weights), out=scores)
 
     def _shrunk(self, pulls: np.ndarray) -> np.ndarray:
         """The magnitudes of summed pulls less the L1 penalty."""

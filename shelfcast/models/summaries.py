@@ -16,7 +16,8 @@ import numpy as np
 from pyspark import cloudpickle
 
 from shelfcast.models.bundles import Bundle
-from shelfcast.models.trees import Tree
+from shelfcast.models.task_code import TaskCode
+from shelfcast.models.trees import Tree, leaves_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -27,6 +28,11 @@ _SUM_BITS = 52
 # Whatever the largest label, a typical one keeps this many bits.
 _TYPICAL_BITS = 12
 
+# The addresses, inputs and thresholds of a tree: all that it takes to route a row.
+Splits = tuple[np.ndarray, np.ndarray, np.ndarray]
+# The shape of some histograms, a bit for each bin that has rows, and those bins' rows and pulls.
+Compact = tuple[tuple[int, ...], np.ndarray, np.ndarray, np.ndarray]
+
 
 class Examples(NamedTuple):
     """A block of rows as one model sees it, and the places of its labelled rows in each role."""
@@ -81,7 +87,7 @@ def histograms(
     Args:
         starts: Where each input's bins start in a node's histogram, and where the last ones end.
     """
-    return Summary(partial(_histograms, _shape_of(tree), nodes, starts, power, unit))
+    return Summary(partial(_histograms, _splits_of(tree), nodes, starts, power, unit))
 
 
 def buckets(tree: Tree, bounds: np.ndarray, shift: np.ndarray, unit: float) -> Summary:
@@ -90,11 +96,43 @@ def buckets(tree: Tree, bounds: np.ndarray, shift: np.ndarray, unit: float) -> S
     The result's rows are each bucket's key, which starts with its leaf, its size, and its lowest
     and highest residual.
     """
-    return Summary(partial(_buckets, _shape_of(tree), bounds, shift, unit), _merged_buckets)
+    return Summary(partial(_buckets, _splits_of(tree), bounds, shift, unit), _merged_buckets)
+
+
+def compacted(result: np.ndarray) -> np.ndarray | Compact:
+    """A result as it leaves its task: histograms lose their empty bins and their unused bits."""
+    if result.ndim < 3:
+        return result
+    filled = result[0].ravel() > 0
+    rows, pulls = result.reshape(2, -1).take(np.flatnonzero(filled), axis=1)
+    return result.shape, np.packbits(filled), _narrowed(rows), _narrowed(pulls)
+
+
+def expanded(result: np.ndarray | Compact) -> np.ndarray:
+    """Exactly the result that was ``compacted``."""
+    if isinstance(result, np.ndarray):
+        return result
+    shape, filled, rows, pulls = result
+    places = np.flatnonzero(np.unpackbits(filled).view(bool))
+    totals = np.zeros(shape)
+    totals[0].put(places, rows)
+    totals[1].put(places, pulls)
+    return totals
+
+
+def _narrowed(whole_numbers: np.ndarray) -> np.ndarray:
+    largest = np.abs(whole_numbers).max(initial=0)
+    if largest < 2**31:
+        return whole_numbers.astype(np.min_scalar_type(-int(largest) - 1))
+    return whole_numbers
+
+
+def _splits_of(tree: Tree) -> Splits:
+    return tree.address, tree.input, tree.threshold
 
 
-def _shape_of(tree: Tree) -> Tree:
-    return tree._replace(rows=None, value=None)
+def _training_leaves(splits: Splits, examples: Examples) -> np.ndarray:
+    return leaves_of(*splits, examples.bins, examples.train)
 
 
 def _label_sizes(examples: Examples) -> np.ndarray:
@@ -102,17 +140,24 @@ def _label_sizes(examples: Examples) -> np.ndarray:
     return np.array([sizes.max(initial=0), len(sizes), sizes.sum(), np.frexp(sizes)[1].sum()])
 
 
+@TaskCode
 def _errors(unit: float, examples: Examples) -> np.ndarray:
     train, held_out = map(examples.residuals, (examples.train, examples.held_out))
     return np.array([np.square(train).sum(), np.rint(np.abs(held_out) / unit).sum() * unit])
 
 
+@TaskCode
 def _histograms(
-    tree: Tree, nodes: np.ndarray, starts: np.ndarray, power: float, unit: float, examples: Examples
+    splits: Splits,
+    nodes: np.ndarray,
+    starts: np.ndarray,
+    power: float,
+    unit: float,
+    examples: Examples,
 ) -> np.ndarray:
-    slots = np.full(len(tree.address), -1)
+    slots = np.full(len(splits[0]), -1)
     slots[nodes] = np.arange(len(nodes))
-    slots = slots.take(tree.leaves_of(examples.bins, examples.train))
+    slots = slots.take(_training_leaves(splits, examples))
     wanted = np.flatnonzero(slots >= 0)
     chosen, slots = examples.train.take(wanted), slots.take(wanted)
     pulls = np.rint(examples.residuals(chosen) / unit)
@@ -132,10 +177,11 @@ def _histograms(
     return totals.reshape(2, len(nodes), -1)
 
 
+@TaskCode
 def _buckets(
-    tree: Tree, bounds: np.ndarray, shift: np.ndarray, unit: float, examples: Examples
+    splits: Splits, bounds: np.ndarray, shift: np.ndarray, unit: float, examples: Examples
 ) -> np.ndarray:
-    leaves = tree.leaves_of(examples.bins, examples.train)
+    leaves = _training_leaves(splits, examples)
     # Adding 0 turns -0.0 into 0.0.
     values = np.rint(examples.residuals(examples.train) / unit) * unit + 0.0
     keys = leaves << BUCKET_BITS | values.view(np.int64) >> shift[leaves] & (1 << BUCKET_BITS) - 1
@@ -144,6 +190,7 @@ def _buckets(
     return _merged_buckets(np.array([keys, np.ones(len(keys)), values, values]).compress(inside, 1))
 
 
+@TaskCode
 def _merged_buckets(*parts: np.ndarray) -> np.ndarray:
     entries = np.hstack(parts)
     keys, sizes, lows, highs = entries.take(entries[0].argsort(), axis=1)

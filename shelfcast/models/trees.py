@@ -44,20 +44,28 @@ class Tree(NamedTuple):
     rows: np.ndarray
     value: np.ndarray
 
-    def leaves_of(self, inputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        """The node that each chosen example reaches. The matrix has one row per input."""
-        own, children = np.arange(len(self.address)), self.address.searchsorted(2 * self.address)
-        left = np.where(np.isinf(self.threshold), own, children)
-        values, starts = inputs.ravel(), self.input.astype(np.intp) * inputs.shape[1]
-        nodes = np.zeros(len(chosen), np.intp)
-        for _ in range(int(self.address[-1]).bit_length() - 1):
-            exceeds = values.take(starts.take(nodes) + chosen) > self.threshold.take(nodes)
-            nodes = left.take(nodes) + exceeds
-        return nodes
-
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """The value of the leaf that each example reaches."""
-        return self.value.take(self.leaves_of(inputs, np.arange(inputs.shape[1])))
+        every = np.arange(inputs.shape[1])
+        return self.value.take(leaves_of(self.address, self.input, self.threshold, inputs, every))
+
+
+def leaves_of(
+    address: np.ndarray,
+    split_input: np.ndarray,
+    threshold: np.ndarray,
+    inputs: np.ndarray,
+    chosen: np.ndarray,
+) -> np.ndarray:
+    """The node of a ``Tree`` that each chosen example reaches. The matrix has a row per input."""
+    own, children = np.arange(len(address)), address.searchsorted(2 * address)
+    left = np.where(np.isinf(threshold), own, children)
+    values, starts = inputs.ravel(), split_input.astype(np.intp) * inputs.shape[1]
+    nodes = np.zeros(len(chosen), np.intp)
+    for _ in range(int(address[-1]).bit_length() - 1):
+        exceeds = values.take(starts.take(nodes) + chosen) > threshold.take(nodes)
+        nodes = left.take(nodes) + exceeds
+    return nodes
 
 
 def input_matrix(lists: pa.Array, width: int) -> np.ndarray:

@@ -44,6 +44,17 @@ def test_histograms_equal_a_plain_count_whatever_is_bundled(widths, size):
     np.testing.assert_array_equal(found, expected)
 
 
+def test_a_partition_sends_one_merged_result_and_an_empty_one_sends_none():
+    bins, labels = np.array([[0, 2, 2]], np.uint8), np.array([[5.0, -1.0, 4.0]])
+    block = bins, tuple(bundle_inputs(bins)), labels, np.array([1, 1, 0]), {7: np.zeros(3)}
+    root = Tree(*map(np.array, ([1], [0], [np.inf])), None, None)
+    summary = summaries.histograms(root, np.array([0]), np.array([0, 3]), power=1, unit=1)
+    job = {7: ([0], 0, 0)}, {7: [summary.of]}, {7: [summary.merge]}
+    [result] = blocks._of_partition(*job, iter([block] * 3))
+    assert summaries.expanded(result[7][0]).tolist() == [[[3, 0, 3]], [[15, 0, -3]]]
+    assert not list(blocks._of_partition(*job, iter([])))
+
+
 def test_batches_are_gathered_into_blocks_of_bounded_size_without_losing_a_row(monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 10)
     rows = pa.record_batch({"row": np.arange(27)})
