@@ -89,7 +89,7 @@ class Blocks:
     def add(self, trees: Mapping[int, Tree]) -> None:
         """Add a tree to the predictions of each of these models, and forget the other models."""
         self._superseded.append(self._current)
-        light = {model: tuple(tree._replace(rows=None)) for model, tree in trees.items()}
+        light = {model: tree.for_tasks() for model, tree in trees.items()}
         self._current = _cached(self._current.map(partial(_advanced, self._views, light)))
         self._rounds += 1
         if self._rounds % CHECKPOINT_ROUNDS == 0:

@@ -18,7 +18,13 @@ from shelfcast.models.bins import BINS, BinnedRows
 from shelfcast.models.families import fit_models, load_model
 from shelfcast.models.learner import Model, fold_data
 from shelfcast.models.tasks import Stages, Task
-from shelfcast.models.trees import NODES_FILE, NODES_SCHEMA, TreeModel
+from shelfcast.models.trees import (
+    NODES_FILE,
+    NODES_SCHEMA,
+    TreeModel,
+    held_out_prediction,
+    mean_prediction,
+)
 from shelfcast.operators.folds import with_folds
 from shelfcast.session import map_concurrently
 from shelfcast.settings import Settings
@@ -56,13 +62,21 @@ class FittedTask:
 
     def out_of_fold(self) -> Column:
         """The prediction of the model that held out the row's fold; null without one."""
+        if self._has_trees():
+            return held_out_prediction(self.models, F.col(FOLD))
         own = (F.when(F.col(FOLD) == fold, model.column()) for fold, model in self.models.items())
         return F.coalesce(*own)
 
     def forecast(self) -> Column:
         """The mean prediction of all fold models."""
+        if self._has_trees():
+            return mean_prediction(list(self.models.values()))
         return sum(model.column() for model in self.models.values()) / len(self.models)
 
+    def _has_trees(self) -> bool:
+        """Trees score in Python, where Spark would run every branch of a choice on all rows."""
+        return all(isinstance(model, TreeModel) for model in self.models.values())
+
 
 @dataclass(frozen=True)
 class ModelSet:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, fields, replace
 from typing import NamedTuple
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from shelfcast.functions.values import input_array
+from shelfcast.models.task_code import TaskCode
 from shelfcast.settings import TreeSettings
 from shelfcast.sources.location import Location
 
@@ -49,6 +50,10 @@ class Tree(NamedTuple):
         every = np.arange(inputs.shape[1])
         return self.value.take(leaves_of(self.address, self.input, self.threshold, inputs, every))
 
+    def for_tasks(self) -> tuple:
+        """The fields that predicting needs, as a plain tuple, which is quicker to send."""
+        return tuple(self._replace(rows=None))
+
 
 def leaves_of(
     address: np.ndarray,
@@ -120,13 +125,7 @@ class TreeModel:
 
     def column(self) -> Column:
         """The prediction from the input columns. A null input counts as 0."""
-        trees, width = self.trees, len(self.inputs)
-
-        def boosted_trees(lists: pa.Array) -> pa.Array:
-            inputs = input_matrix(lists, width)
-            return pa.array(sum((tree.predict(inputs) for tree in trees), np.zeros(len(lists))))
-
-        return F.arrow_udf(boosted_trees, DoubleType())(input_array(self.inputs))
+        return mean_prediction([self])
 
     def save(self, location: Location) -> None:
         """Write a Parquet file with one row per node, and all the rest in its footer."""
@@ -154,3 +153,38 @@ class TreeModel:
         later_roots = np.flatnonzero(table["address"].to_numpy() == 1)[1:]
         trees = list(map(Tree, *(np.split(column, later_roots) for column in columns)))
         return cls(**record | {"settings": TreeSettings(**record["settings"]), "trees": trees})
+
+
+def mean_prediction(models: Sequence[TreeModel]) -> Column:
+    """The mean prediction of models that have the same inputs."""
+    forests, inputs = list(map(_forest, models)), models[0].inputs
+
+    def boosted_trees(lists: pa.Array) -> pa.Array:
+        matrix = input_matrix(lists, len(inputs))
+        return pa.array(sum(_summed(forest, matrix) for forest in forests) / len(forests))
+
+    return F.arrow_udf(boosted_trees, DoubleType())(input_array(inputs))
+
+
+def held_out_prediction(models: Mapping[int, TreeModel], fold: Column) -> Column:
+    """The prediction of the model of the row's fold, or null. No other model sees the row."""
+    forests = {own: _forest(model) for own, model in models.items()}
+    inputs = next(iter(models.values())).inputs
+
+    def boosted_trees(lists: pa.Array, folds: pa.Array) -> pa.Array:
+        matrix, folds = input_matrix(lists, len(inputs)), folds.to_numpy(zero_copy_only=False)
+        predictions = np.zeros(len(lists))
+        for own, forest in forests.items():
+            predictions[folds == own] = _summed(forest, matrix.compress(folds == own, axis=1))
+        return pa.array(predictions, mask=~np.isin(folds, list(forests)))
+
+    return F.arrow_udf(boosted_trees, DoubleType())(input_array(inputs), fold)
+
+
+def _forest(model: TreeModel) -> list[tuple]:
+    return [tree.for_tasks() for tree in model.trees]
+
+
+@TaskCode
+def _summed(forest: Sequence[tuple], inputs: np.ndarray) -> np.ndarray:
+    return sum((Tree(*tree).predict(inputs) for tree in forest), np.zeros(inputs.shape[1]))

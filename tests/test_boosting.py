@@ -138,6 +138,22 @@ def test_models_depend_on_neither_partitions_nor_lost_blocks(spark, noisy, monke
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
+def test_fold_models_score_together_just_as_they_do_one_by_one(noisy):
+    settings = Settings(trees=SMALL_TREES, round_cap=2)
+    validation = cross_validate(noisy, [tasks_of(["plain"])], settings)
+    [fitted] = validation.models.fitted
+    two_folds = replace(fitted, models={fold: fitted.models[fold] for fold in (0, 2)})
+    alone = {f"of_{fold}": model.column() for fold, model in two_folds.models.items()}
+    together = {"held_out": two_folds.out_of_fold(), "mean": two_folds.forecast()}
+    some_unassigned = validation.rows.withColumn("fold", F.expr("if(sellin = 7, null, fold)"))
+    rows = frame(some_unassigned.withColumns(alone | together))
+    own = [rows["fold"].isin([fold]) for fold in (0, 2)]
+    expected = np.select(own, [rows["of_0"], rows["of_2"]], np.nan)
+    np.testing.assert_array_equal(rows["held_out"], expected)
+    np.testing.assert_array_equal(rows["mean"], (rows["of_0"] + rows["of_2"]) / 2)
+    assert some_unassigned.where(F.isnull(together["held_out"])).count() == np.isnan(expected).sum()
+
+
 def test_a_chained_step_bins_only_its_new_input(noisy, monkeypatch):
     fitted = []
     monkeypatch.setattr(bins, "fit_edges", lambda *own: fitted.append(own[1]) or fit_edges(*own))
