@@ -4,13 +4,15 @@ Every row is a leaf. The rows of each group, such as a language, form a tree in
 ids, and the groups' subroots form one more, so a group can be handed on and checked by itself.
 Rows are hashed where they are read. Only digests are shuffled, in blocks of bounded size.
 A growing data set needs only its new rows hashed, and can prove that the earlier ones are intact.
+Its stored log is only ever appended to, so every earlier release can still be loaded from it.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +35,8 @@ from shelfcast.llm.postorder_log import (
 from shelfcast.llm.texts import DOC_ID, TEXT
 from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.ranking import with_position
+from shelfcast.session import map_concurrently
 from shelfcast.sources.location import Location
-from shelfcast.sources.stored_table import read_tables, replace_tables
 from shelfcast.sources.workspace import materialize, scratch_scope
 
 DOCUMENT_FIELDS = (DOC_ID, "source", "lang", "n_chars", TEXT)
@@ -43,8 +45,6 @@ LEAF, ROW_DIGEST = "leaf", "row_digest"
 # The number of the tree over the subroots; the groups' trees are numbered from 0.
 CROWN = -1
 
-_TABLES = ("entries", "groups", "log")
-# Written after all tables, so it also says that they are complete.
 _SUMMARY = "manifest.json"
 
 
@@ -181,17 +181,59 @@ class Manifest:
         both = found.union(self.entries.select(DOC_ID, LEAF, F.lit(1)))
         return both.groupBy(DOC_ID, LEAF).agg(F.sum(COPIES).alias(COPIES)).where(f"{COPIES} > 0")
 
-    def save(self, location: Location) -> None:
-        """Store the tables, and the fields and the root beside them."""
-        replace_tables(location, dict(zip(_TABLES, (self.entries, self.groups, self.log))))
-        summary = {"fields": self.fields, "by": self.by, "root": self.root}
-        (location / _SUMMARY).write_text(json.dumps(summary))
+    def save(self, location: Location) -> int:
+        """Store the manifest as the folder's next release, and return its number, from 0.
+
+        A release appears whole or not at all. It holds only the entries and the perfect subtrees
+        that the earlier ones lack, and the few nodes that later rows will change. Saving the latest
+        release again writes nothing. A manifest that does not extend that one is an error.
+        """
+        releases = _releases(location)
+        summary = {"fields": list(self.fields), "by": self.by, "root": self.root}
+        earlier_groups = self.groups.limit(0)
+        if releases:
+            latest = _summary_of(releases[-1])
+            if latest == summary:
+                return len(releases) - 1
+            earlier_groups = _read(releases[-1:], "groups")
+            if latest | {"root": self.root} != summary:
+                raise ValueError(f"the releases in {location.path} have other fields or groups")
+            if broken := self.consistency_with(earlier_groups).where("NOT consistent").first():
+                raise ValueError(f"stored rows of group {broken.group!r} were changed or removed")
+        tables = self._release_tables(earlier_groups)
+        (location / f"{len(releases):09d}").publish(partial(_write, tables, summary))
+        return len(releases)
 
     @classmethod
-    def load(cls, location: Location) -> Manifest:
-        """The manifest that ``save`` stored."""
-        summary = json.loads((location / _SUMMARY).read_text())
-        return cls(*read_tables(location, _TABLES), **summary)
+    def load(cls, location: Location, release: int | None = None) -> Manifest:
+        """The manifest as ``save`` stored it in that release, or else in the latest."""
+        releases = _releases(location)
+        release = len(releases) - 1 if release is None else release
+        if not 0 <= release < len(releases):
+            raise FileNotFoundError(f"{location.path} holds only {len(releases)} releases")
+        so_far, last = releases[: release + 1], releases[release]
+        groups, frontier = (_read([last], table) for table in ("groups", "frontier"))
+        trees = groups.select(_name_of(F.col("group")), TREE, LEAVES)
+        entries = join_lookup(_read(so_far, "entries"), trees, ["name"])
+        nodes = join_lookup(_read(so_far, "nodes"), trees, ["name"])
+        log = nodes.select(frontier.columns).union(frontier)
+        return cls(entries.select(DOC_ID, LEAF, TREE, INDEX), groups, log, **_summary_of(last))
+
+    def _release_tables(self, earlier_groups: DataFrame) -> dict[str, DataFrame]:
+        """What is final goes by its group's name, since a new group renumbers the trees."""
+        name = _name_of(F.col("group"))
+        sizes = earlier_groups.select(name, F.col(LEAVES).alias(EARLIER))
+        trees = self.groups.select(name, TREE).join(sizes, "name", "left").fillna(0, [EARLIER])
+        leaves_to_end = F.expr(f"shiftleft({INDEX} + 1, int(level))")
+        is_final = (F.col(TREE) > CROWN) & (leaves_to_end <= F.col(LEAVES))
+        entries = join_lookup(self.entries, trees, [TREE]).where(F.col(INDEX) >= F.col(EARLIER))
+        nodes = join_lookup(self.log.where(is_final), trees, [TREE])
+        return {
+            "entries": entries.drop(TREE, EARLIER),
+            "nodes": nodes.where(leaves_to_end > F.col(EARLIER)).drop(TREE, EARLIER, LEAVES),
+            "frontier": self.log.where(~is_final),
+            "groups": self.groups,
+        }
 
     def _proofs(self, asked: DataFrame, spread: Column) -> DataFrame:
         crown, trees = self.log.where(F.col(TREE) <= CROWN), self.log.where(F.col(TREE) > CROWN)
@@ -202,11 +244,31 @@ class Manifest:
         return with_paths(trees, asked, beyond.withColumnRenamed(INDEX, TREE), spread)
 
 
+def _releases(location: Location) -> list[Location]:
+    return [location / name for name in location.folders_holding(_SUMMARY) if name.isdigit()]
+
+
+def _summary_of(release: Location) -> dict:
+    return json.loads((release / _SUMMARY).read_text())
+
+
+def _read(releases: Sequence[Location], table: str) -> DataFrame:
+    return releases[0].spark.read.parquet(*((release / table).path for release in releases))
+
+
+def _write(tables: Mapping[str, DataFrame], summary: Mapping, release: Location) -> None:
+    map_concurrently(release.spark, lambda t: tables[t].write.parquet((release / t).path), tables)
+    (release / _SUMMARY).write_text(json.dumps(summary))
+
+
+def _name_of(group: Column) -> Column:
+    """Orders like the group, with null first, but can be joined on."""
+    return F.coalesce(F.concat(F.lit("="), group), F.lit("")).alias("name")
+
+
 def _numbered_leaves(docs: DataFrame, fields: Sequence[str], by: str) -> tuple[DataFrame, ...]:
     """The entries and the groups. All rows are numbered in ranges, so no group meets in a task."""
-    group = F.col(quote(by)).cast("string")
-    # Orders like the group, with null first, but can be joined on.
-    name = F.coalesce(F.concat(F.lit("="), group), F.lit("")).alias("name")
+    name = _name_of(F.col(quote(by)).cast("string"))
     copy = F.monotonically_increasing_id().alias("copy")
     with scratch_scope() as keep:
         leaves = materialize(docs.select(name, DOC_ID, leaf_digest(fields).alias(LEAF), copy))

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,12 +109,14 @@ def test_a_stored_manifest_tells_intact_rows_from_altered_new_and_lost_ones(
     assert sorted(map(tuple, lost)) == sorted((r[0], leaf_of(r), 1) for r in (rows[0], rows[20]))
 
 
-def test_a_lone_row_is_its_own_root_and_no_rows_have_none(spark, rows):
+def test_a_lone_row_is_its_own_root_and_no_rows_have_none(spark, rows, location):
     leaf = leaf_of(rows[3])
     assert proved(Manifest.of(table(spark, rows[3:4]))) == [(rows[3][0], leaf, leaf, leaf, [])]
     empty = Manifest.of(table(spark, []))
     assert empty.root is None and proved(empty) == []
     assert [row.verified for row in empty.verify(table(spark, rows[:1])).collect()] == [False]
+    stored = Manifest.load(location, empty.save(location))
+    assert stored.root is None and stored.log.isEmpty() and stored.entries.isEmpty()
 
 
 def test_appending_to_logs_of_any_size_rebuilds_only_their_last_blocks(spark, monkeypatch):
@@ -144,6 +147,36 @@ def test_an_appended_manifest_is_that_of_all_rows(spark, rows, manifest):
     assert verdicts == {row[2]: True for row in early}
 
 
+def test_releases_store_each_final_node_once_and_all_stay_loadable(spark, rows, manifest, location):
+    early = [row for row in rows if row[2] == "Z" or (row[2] != "de" and (row[0] or 0) < 60)]
+    first = Manifest.of(table(spark, early))
+    # What a run that was killed while saving leaves behind.
+    (location / "_draft-0" / "manifest.json").write_text("{}")
+    assert first.save(location) == 0
+    grown = Manifest.load(location).appended(table(spark, [r for r in rows if r not in early]))
+    assert [grown.save(location), manifest.save(location)] == [1, 1]
+
+    for release, saved in ((0, first), (None, manifest)):
+        loaded = Manifest.load(location, release)
+        assert loaded.root == saved.root
+        for name in ("entries", "groups", "log"):
+            found, expected = (Counter(getattr(m, name).collect()) for m in (loaded, saved))
+            assert found == expected
+
+    def perfect_subtrees(of_rows) -> int:
+        return sum(2 * size - size.bit_count() for size in Counter(r[2] for r in of_rows).values())
+
+    second = location / "000000001"
+    written = [spark.read.parquet((second / name).path).count() for name in ("entries", "nodes")]
+    assert written == [len(rows) - len(early), perfect_subtrees(rows) - perfect_subtrees(early)]
+    with pytest.raises(ValueError, match="changed or removed"):
+        first.save(location)
+    with pytest.raises(ValueError, match="other fields or groups"):
+        replace(manifest, by="source").save(location)
+    with pytest.raises(FileNotFoundError, match="only 2 releases"):
+        Manifest.load(location, 2)
+
+
 def test_appending_nothing_changes_nothing_and_inserting_is_refused(spark, manifest):
     assert manifest.appended(table(spark, [])).root == manifest.root
     with pytest.raises(ValueError, match="doc_id None belongs before"):
