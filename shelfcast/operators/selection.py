@@ -11,12 +11,11 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.feature import PCA
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.sql import sql
+from shelfcast.functions.sql import array_of, each, sql
 from shelfcast.functions.values import OR_ZERO, vector_of
 
 # A feature with a smaller deviation is constant; smaller shares and differences are noise.
@@ -83,14 +82,13 @@ class Components:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Components:
-        """Decompose the covariance of the standardized features."""
+        """Decompose the covariance of the standardized features. Fits may run side by side."""
         scaler = Scaler.fit(rows, features)
         if not any(map(scaler.varies, features)):
             return cls(features, np.zeros(len(features)), np.eye(len(features)))
-        scaled = scaler.transform(rows)
-        vectors = scaled.select(vector_of(scaled.columns).alias("scores"))
-        model = PCA(k=len(features), inputCol="scores").fit(vectors)
-        return cls(features, model.explainedVariance.toArray(), model.pc.toArray())
+        rising, loadings = np.linalg.eigh(_cross_products(scaler.transform(rows)))
+        variances = rising[::-1].clip(0)
+        return cls(features, variances / variances.sum(), loadings[:, ::-1])
 
     def explained_variance(self) -> list[VarianceShare]:
         """The share of every component, numbered from 1."""
@@ -107,3 +105,11 @@ class Components:
             first_pick = all(earlier.feature != feature for earlier in nominations)
             nominations.append(Nomination(number, feature, float(weights[index]), first_pick))
         return nominations
+
+
+def _cross_products(scores: DataFrame) -> np.ndarray:
+    """The summed product of every two columns, from one aggregation with a group per column."""
+    factors = F.posexplode(array_of("{0}", scores.columns)).alias("place", "factor")
+    sums = each("sum(factor * {0})", scores.columns)
+    by_place = scores.select(factors, "*").groupBy("place").agg(*sums).collect()
+    return np.array([row[1:] for row in sorted(by_place)])

@@ -8,6 +8,7 @@ from shelfcast.operators.selection import Components
 from shelfcast.plans import preparation
 from shelfcast.plans.preparation import run_preparation
 from shelfcast.queries import features_sql, imputation_sql, selection, selection_sql
+from shelfcast.session import map_concurrently
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.tables import SALES_HISTORY, read_table
 from tests.helpers import assert_matches_sql, assert_same_rows, frame, period, run_sql
@@ -46,6 +47,15 @@ def test_tied_features_go_to_the_first_whatever_their_units(spark):
     assert [share for _, share, _ in components.explained_variance()] == pytest.approx([1, 0, 0])
 
 
+def test_components_can_be_fitted_side_by_side(spark):
+    columns = "id AS a", "id % 7 AS b", "sin(id) AS c", "id + 9 * (id % 3) AS d"
+    tables = [spark.range(size).selectExpr(*columns) for size in range(20, 140, 20)]
+    fitted = map_concurrently(spark, lambda rows: Components.fit(rows, rows.columns), tables)
+    for rows, components in zip(tables, fitted):
+        values = np.linalg.eigvalsh(frame(rows).corr())[::-1]
+        np.testing.assert_allclose(components.shares, values / len(columns))
+
+
 @pytest.mark.parametrize("size", [0, 1, 5])
 def test_features_without_variance_explain_nothing(spark, size):
     components = Components.fit(spark.range(size).selectExpr("1D AS a", "2D AS b"), ["a", "b"])
