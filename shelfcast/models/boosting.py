@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from threading import Lock
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ from shelfcast.settings import Settings
 # The starting tree has full weight, so its leaves need this many rows to withstand bulk orders.
 START_LEAF_ROWS = 10
 
+# Stages that train side by side take turns at choosing splits, while their jobs overlap. Otherwise
+# their threads would hand the interpreter to each other at each of many short NumPy calls.
+_CHOOSING = Lock()
+
 
 def untrained_model(data: FoldData, settings: Settings) -> TreeModel:
     """The model of a tree family before its first tree."""
@@ -73,11 +78,12 @@ def _together(blocks: Blocks, work: Mapping[int, Passes[Result]]) -> dict[int, R
     results, answers = {}, dict.fromkeys(work)
     while answers:
         wanted = {}
-        for number, answer in answers.items():
-            try:
-                wanted[number] = work[number].send(answer)
-            except StopIteration as end:
-                results[number] = end.value
+        with _CHOOSING:
+            for number, answer in answers.items():
+                try:
+                    wanted[number] = work[number].send(answer)
+                except StopIteration as end:
+                    results[number] = end.value
         answers = blocks.summarize(wanted) if wanted else {}
     return results
 
