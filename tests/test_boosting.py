@@ -279,3 +279,13 @@ def test_learner_settings_can_be_changed_one_by_one():
     for count in (1, 257):
         with pytest.raises(ValueError, match="bins"):
             Settings.from_dict({"trees": {"deep": {"bins": count}}})
+
+
+def test_inputs_reach_python_as_columns_that_all_models_share(noisy):
+    stages, settings = [tasks_of(["plain"])], Settings(trees=SMALL_TREES, round_cap=1)
+    validation = cross_validate(noisy, stages, settings)
+    rows, models = validation.rows, validation.models
+    binned = bins.BinnedRows(rows).covering(BinnedInput(name, 8) for name in INPUTS)
+    for result in (models.out_of_fold(rows), models.forecast(rows), binned.rows):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "ArrowEvalPython" in plan and "array(" not in plan
