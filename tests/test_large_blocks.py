@@ -1,6 +1,7 @@
 """The shortcuts for large blocks of training rows give the results of the plain methods."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -56,3 +57,17 @@ def test_a_large_block_is_cut_by_fold_and_keeps_its_histograms(depth, power):
     np.add.at(expected[0], cells, 1)
     np.add.at(expected[1], cells, pulls[:, None])
     np.testing.assert_array_equal(summaries.expanded(result[0][0]), expected[:, nodes])
+
+
+def test_a_blocks_buckets_are_found_without_merging_one_per_row(monkeypatch):
+    monkeypatch.delattr(summaries, "_merged_buckets")
+    rng, every = np.random.default_rng(3), np.arange(SIZE)
+    splits, bins = random_tree(rng, 5)[:3], rng.integers(0, 256, (3, SIZE), np.uint8)
+    labels, nodes = rng.integers(-999, 999, SIZE) * 1.0, len(splits[0])
+    examples = summaries.Examples(bins, None, labels, 0 * labels, every, every[:0])
+    bounds = np.repeat([[-np.inf], [np.inf]], nodes, axis=1)
+    found = summaries._buckets(splits, bounds, np.full(nodes, 52), 1.0, examples)
+
+    signed_exponents = np.sign(labels) * np.frexp(labels)[1]
+    groups = pd.Series(labels).groupby([trees.leaves_of(*splits, bins), signed_exponents])
+    np.testing.assert_array_equal(found[1:].T, groups.agg(["size", "min", "max"]))
