@@ -1,5 +1,6 @@
 """What travels between the application and its tasks while trees are trained."""
 
+import gc
 import pickle
 
 import numpy as np
@@ -7,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
-from shelfcast.models import summaries
+from shelfcast.models import blocks, summaries
 from shelfcast.models.summaries import compacted, expanded
 from shelfcast.models.task_code import TaskCode
 from shelfcast.models.trees import Tree
@@ -57,3 +58,16 @@ def test_the_models_of_a_job_share_one_copy_of_its_code():
         return len(cloudpickle.dumps([summaries.histograms(*arguments).of for _ in range(models)]))
 
     assert job_bytes(20) < 1.5 * job_bytes(1)
+
+
+def test_a_worker_exempts_its_libraries_once_and_never_counts_them(monkeypatch):
+    calls, freeze = [], gc.freeze
+    monkeypatch.delattr(gc, "get_freeze_count")
+    monkeypatch.setattr(gc, "freeze", lambda: calls.append(freeze()))
+    try:
+        for _ in range(3):
+            gc.collect()
+            blocks._spare_worker_collections()
+    finally:
+        gc.unfreeze()
+    assert len(calls) == 1
