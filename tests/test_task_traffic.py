@@ -6,7 +6,8 @@ import pickle
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark import cloudpickle
+from pyspark import RDD, cloudpickle
+from pyspark.sql import functions as F
 
 from shelfcast.models import blocks, summaries
 from shelfcast.models.summaries import compacted, expanded
@@ -71,3 +72,25 @@ def test_a_worker_exempts_its_libraries_once_and_never_counts_them(monkeypatch):
     finally:
         gc.unfreeze()
     assert len(calls) == 1
+
+
+def test_the_application_receives_no_more_from_many_partitions_than_from_few(spark, monkeypatch):
+    received, collect, models = [], RDD.collect, 18
+    monkeypatch.setattr(RDD, "collect", lambda rdd: received.append(collect(rdd)) or received[-1])
+    rows = spark.range(6000, numPartitions=1).selectExpr(
+        "unhex(hex(id % 100)) AS _bins", "1e10D AS label", "1 AS fold"
+    )
+    stump = Tree(*map(np.array, ([1], [0], [np.inf])), None, None)
+    summary = summaries.histograms(stump, np.zeros(1, int), np.array([0, 100]), 1.0, 1.0)
+
+    def bytes_from(partitions: int) -> int:
+        views, zeros = [([0], 0, 0)] * models, [F.lit(0.0)] * models
+        with blocks.Blocks(rows, ["label"], views, zeros, 6000 // partitions) as laid_out:
+            results = laid_out.summarize(dict.fromkeys(range(models), [summary]))
+        assert [own.tolist() for [own] in results.values()] == [[[[60] * 100], [[6e11] * 100]]] * 18
+        return len(pickle.dumps(received[-1]))
+
+    few = bytes_from(3)
+    assert bytes_from(12) < 1.2 * few
+    monkeypatch.setattr(blocks, "FAN_IN", 2)
+    assert bytes_from(20) < 1.2 * few
