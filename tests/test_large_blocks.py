@@ -5,7 +5,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from shelfcast.models import blocks, summaries, trees
+from shelfcast.models import blocks, growth, summaries, trees
 from shelfcast.models.trees import Tree
 
 SIZE = 45_000
@@ -71,3 +71,21 @@ def test_a_blocks_buckets_are_found_without_merging_one_per_row(monkeypatch):
     signed_exponents = np.sign(labels) * np.frexp(labels)[1]
     groups = pd.Series(labels).groupby([trees.leaves_of(*splits, bins), signed_exponents])
     np.testing.assert_array_equal(found[1:].T, groups.agg(["size", "min", "max"]))
+
+
+@pytest.mark.parametrize("size", [4, 9, 2000, SIZE])
+@pytest.mark.parametrize("spread", [0.01, 1e6])
+def test_three_buckets_per_leaf_give_the_exact_medians(size, spread):
+    every = np.arange(size)
+    bins = (every % 4).astype(np.uint8)[None]
+    labels = np.rint(np.random.default_rng(size).normal(0.3, 1, size) * spread * 256) / 256
+    thresholds, rows = np.array([1, 0, 2] + [np.inf] * 4), [size, 0, 0, *np.bincount(bins[0])]
+    tree = Tree(np.arange(1, 8), np.zeros(7, int), thresholds, np.array(rows), None)
+    examples = summaries.Examples(bins, None, labels, 0 * labels, every, every[:0])
+    search, answer = growth.with_median_leaves(tree, 1 / 256), None
+    with pytest.raises(StopIteration) as end:
+        for _ in range(5):
+            [summary] = search.send(answer)
+            answer = [summary.trim(summary.of(examples))]
+            assert answer[0].shape[1] <= 3 * 4
+    assert list(end.value.value.value[3:]) == [np.median(labels[leaf::4]) for leaf in range(4)]
