@@ -6,7 +6,7 @@ import pytest
 
 from shelfcast import Settings
 from shelfcast.functions.seasonal import SEASONAL_COLUMNS
-from shelfcast.operators.imputation import item_medians
+from shelfcast.operators.imputation import fit_imputation, item_medians
 from shelfcast.operators.spine import Spine
 from shelfcast.operators.vocabulary import fit_vocabulary
 from shelfcast.plans.preparation import filled_features
@@ -67,3 +67,15 @@ def test_padding_needs_no_shuffle_beyond_that_by_item(plan_of):
 @pytest.mark.parametrize("query", [imputation.extend_context, evaluation.mae_by_horizon])
 def test_period_filters_reach_the_scan(plan_of, query):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(month,.*sellin", plan_of(query))
+
+
+def test_filled_rows_are_read_without_their_item_medians_and_keep_their_gaps(spark):
+    kinds = {f"value_{number}": "double" if number % 2 else "int" for number in range(35)}
+    values = [f"{kind}(if(hash(id, '{n}') % 4 = 0, null, id)) AS {n}" for n, kind in kinds.items()]
+    keys = "string(id DIV 4) AS sku_name", "2020 AS year", "int(id % 4 + 1) AS month"
+    rows = spark.range(40, numPartitions=1).selectExpr(*keys, *values)
+    fitted = fit_imputation(rows, list(kinds), Spine.of(rows))
+    one_column = fitted.filled.select("value_0")
+    assert "_of_item" not in one_column._jdf.queryExecution().executedPlan().toString()
+    assert fitted.unfilled.dtypes == rows.dtypes
+    assert_same_rows(fitted.unfilled, rows, tolerance=0)
