@@ -11,7 +11,7 @@ from shelfcast.operators.spine import Spine
 from shelfcast.operators.vocabulary import fit_vocabulary
 from shelfcast.plans.preparation import filled_features
 from shelfcast.queries import evaluation, features, imputation, panel, predictions, validation
-from shelfcast.sources.tables import SALES_HISTORY, read_table
+from shelfcast.sources.tables import BASE_PREDICTIONS, SALES_HISTORY, read_table
 from tests.helpers import assert_same_rows
 
 
@@ -79,3 +79,12 @@ def test_filled_rows_are_read_without_their_item_medians_and_keep_their_gaps(spa
     assert "_of_item" not in one_column._jdf.queryExecution().executedPlan().toString()
     assert fitted.unfilled.dtypes == rows.dtypes
     assert_same_rows(fitted.unfilled, rows, tolerance=0)
+
+
+def test_a_longer_log_is_labelled_by_more_tasks_and_not_larger_ones(spark, small_dir, monkeypatch):
+    expected = evaluation.mae_pooled(spark, small_dir).toArrow()
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    share = read_table(spark, small_dir, BASE_PREDICTIONS).count() // tasks
+    monkeypatch.setattr("shelfcast.operators.predictions.TASK_LOG_ROWS", share)
+    assert predictions.logged_steps(spark, small_dir).rdd.getNumPartitions() >= tasks
+    assert_same_rows(evaluation.mae_pooled(spark, small_dir), expected)
