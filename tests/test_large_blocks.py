@@ -89,3 +89,23 @@ def test_three_buckets_per_leaf_give_the_exact_medians(size, spread):
             answer = [summary.trim(summary.of(examples))]
             assert answer[0].shape[1] <= 3 * 4
     assert list(end.value.value.value[3:]) == [np.median(labels[leaf::4]) for leaf in range(4)]
+
+
+def test_the_models_of_a_block_compare_an_input_with_a_threshold_only_once(monkeypatch):
+    monkeypatch.setattr("gc.freeze", lambda: None)
+    comparisons = []
+
+    class Watched(np.ndarray):
+        def __gt__(self, bound):
+            comparisons.append(bound)
+            return np.asarray(self) > bound
+
+    rng, models = np.random.default_rng(1), range(6)
+    tree, bins = random_tree(rng, 5), rng.integers(0, 256, (4, SIZE), np.uint8)
+    tree = tree._replace(value=rng.random(len(tree.address)))
+    block = bins.view(Watched), None, None, None, dict.fromkeys(models, np.ones(SIZE))
+    *_, after = blocks._advanced([([3, 0, 2], 0, 0)] * 6, dict.fromkeys(models, tree), block)
+
+    assert 0 < len(comparisons) <= np.isfinite(tree.threshold).sum()
+    walked = np.concatenate([tree.predict(part) for part in np.hsplit(bins[[3, 0, 2]], 9)])
+    np.testing.assert_array_equal(list(after.values()), [walked + 1] * 6)

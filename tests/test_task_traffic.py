@@ -94,3 +94,19 @@ def test_the_application_receives_no_more_from_many_partitions_than_from_few(spa
     assert bytes_from(12) < 1.2 * few
     monkeypatch.setattr(blocks, "FAN_IN", 2)
     assert bytes_from(20) < 1.2 * few
+
+
+def test_blocks_hold_similar_rows_and_share_a_large_group_of_equal_ones(spark):
+    rows = spark.range(8000, numPartitions=2).selectExpr(
+        "string(id) AS sku_name",
+        "unhex(hex(if(id % 2 = 0, 0, id % 199))) AS _bins",
+        "1D AS label",
+        "1 AS fold",
+    )
+    extent = summaries.Summary(
+        lambda seen: np.array([[len(seen.labels), np.ptp(seen.bins[0])]]),
+        lambda *parts: np.vstack(parts),
+    )
+    with blocks.Blocks(rows, ["label"], [([0], 0, 0)], [F.lit(0.0)], 1000) as laid_out:
+        sizes, spans = laid_out.summarize({0: [extent]})[0][0].T
+    assert sizes.sum() == 8000 and sizes.max() < 1500 and spans.sum() < 199
