@@ -6,7 +6,9 @@ import pyarrow as pa
 import pytest
 
 from shelfcast.models import blocks, growth, summaries, trees
+from shelfcast.models.bundles import bundle_inputs
 from shelfcast.models.trees import Tree
+from shelfcast.settings import DEFAULT_TREES
 
 SIZE = 45_000
 
@@ -109,3 +111,26 @@ def test_the_models_of_a_block_compare_an_input_with_a_threshold_only_once(monke
     assert 0 < len(comparisons) <= np.isfinite(tree.threshold).sum()
     walked = np.concatenate([tree.predict(part) for part in np.hsplit(bins[[3, 0, 2]], 9)])
     np.testing.assert_array_equal(list(after.values()), [walked + 1] * 6)
+
+
+@pytest.mark.parametrize("family", ["deep", "depthwise"])
+def test_a_good_guess_saves_passes_and_no_guess_changes_the_tree(family):
+    rng, every = np.random.default_rng(2), np.arange(SIZE)
+    bins = rng.integers(0, 60, (7, SIZE), np.uint8)
+    labels = np.rint(rng.normal(size=7) @ bins + rng.normal(0, 9, SIZE))
+
+    def grown(labels: np.ndarray, previous: Tree | None) -> tuple[Tree, int]:
+        seen = summaries.Examples(bins, bundle_inputs(bins), labels, 0 * labels, every, every[:0])
+        arguments = DEFAULT_TREES[family], np.arange(8) * 60, 1, 1, np.random.default_rng(0)
+        grower = growth.Grower(*arguments, previous)
+        search, answer, passes = grower.grow(grower.first_histograms().of(seen)), None, 1
+        try:
+            while True:
+                answer, passes = [search.send(answer)[0].of(seen)], passes + 1
+        except StopIteration as end:
+            return end.value, passes
+
+    plain, passes = grown(labels, None)
+    assert grown(labels, plain)[1] == passes - growth.GUESS_DEPTH
+    for other in (labels, labels + rng.integers(0, 30, SIZE), labels[::-1], 0 * labels):
+        np.testing.assert_equal(grown(labels, grown(other, None)[0])[0], plain)
