@@ -13,6 +13,7 @@ from shelfcast.models import blocks, summaries
 from shelfcast.models.summaries import compacted, expanded
 from shelfcast.models.task_code import TaskCode
 from shelfcast.models.trees import Tree
+from shelfcast.session import map_concurrently
 
 TYPE_LIMITS = [0, 127, 128, 2**15 - 1, 2**15, 2**31 - 1, 2**31, 2**52, 1e300, np.inf]
 
@@ -110,3 +111,16 @@ def test_blocks_hold_similar_rows_and_share_a_large_group_of_equal_ones(spark):
     with blocks.Blocks(rows, ["label"], [([0], 0, 0)], [F.lit(0.0)], 1000) as laid_out:
         sizes, spans = laid_out.summarize({0: [extent]})[0][0].T
     assert sizes.sum() == 8000 and sizes.max() < 1500 and spans.sum() < 199
+
+
+def test_stages_that_train_side_by_side_divide_the_cores(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MIN_PARTITION_ROWS", 1)
+    rows = spark.range(999).selectExpr("unhex(hex(id % 9)) AS _bins", "id AS label", "1 AS fold")
+    tally, cores = summaries.Summary(lambda _: np.ones(1)), spark.sparkContext.defaultParallelism
+
+    def tasks_per_job(_stage: int) -> int:
+        with blocks.Blocks(rows, ["label"], [([0], 0, 0)], [F.lit(0.0)], 999) as laid_out:
+            return laid_out.summarize({0: [tally]})[0][0].item()
+
+    assert map_concurrently(spark, tasks_per_job, range(2)) == [(cores + 1) // 2] * 2
+    assert tasks_per_job(0) == cores
