@@ -79,3 +79,15 @@ def test_positions_run_on_across_ranges(spark):
     numbered = with_position(names, ["name"], "position")
     assert numbered.rdd.getNumPartitions() > 1
     assert [row.position for row in sorted(numbered.collect())] == list(range(5000))
+
+
+@pytest.mark.parametrize("quantiles", [(0.44, 0.56), (0.0, 0.1), (0.9, 1.0)])
+def test_the_first_histogram_is_small_and_a_misleading_sample_does_no_harm(
+    spark, monkeypatch, quantiles
+):
+    sizes, narrow = [], medians._narrow
+    monkeypatch.setattr(medians, "LIKELY_QUANTILES", quantiles)
+    monkeypatch.setattr(medians, "_narrow", lambda h, by: sizes.append(h.count()) or narrow(h, by))
+    rows = spark.range(3001, numPartitions=2).selectExpr("pow(2, id / 100) AS value")
+    assert medians.overall_median(rows, "value", direct_values=0) == 2**15
+    assert sizes[0] < 200
