@@ -124,3 +124,17 @@ def test_stages_that_train_side_by_side_divide_the_cores(spark, monkeypatch):
 
     assert map_concurrently(spark, tasks_per_job, range(2)) == [(cores + 1) // 2] * 2
     assert tasks_per_job(0) == cores
+
+
+def test_untrained_models_add_nothing_to_the_rows_that_are_laid_out(spark):
+    rows = spark.range(5000).selectExpr("unhex(hex(id % 9)) AS _bins", "id AS label", "1 AS fold")
+    total = summaries.Summary(lambda seen: seen.predictions.sum(keepdims=True))
+
+    def block_bytes(untrained: int) -> int:
+        so_far = [None] * untrained + [F.lit(2.0)]
+        with blocks.Blocks(rows, ["label"], [([0], 0, 0)] * len(so_far), so_far, 5000) as laid_out:
+            sums = laid_out.summarize(dict.fromkeys(range(len(so_far)), [total]))
+            assert [own.item() for [own] in sums.values()] == [0] * untrained + [10_000]
+            return len(pickle.dumps(laid_out._current.collect()))
+
+    assert block_bytes(17) < 1.01 * block_bytes(1)
