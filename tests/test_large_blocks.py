@@ -134,3 +134,17 @@ def test_a_good_guess_saves_passes_and_no_guess_changes_the_tree(family):
     assert grown(labels, plain)[1] == passes - growth.GUESS_DEPTH
     for other in (labels, labels + rng.integers(0, 30, SIZE), labels[::-1], 0 * labels):
         np.testing.assert_equal(grown(labels, grown(other, None)[0])[0], plain)
+
+
+@pytest.mark.parametrize("size", [0, 1, 64, 3001])
+@pytest.mark.parametrize("depths", [[0], [0, 8, 1, 6] * 20, [3, 10]])
+def test_shallow_trees_score_together_just_as_they_do_one_by_one(monkeypatch, depths, size):
+    rng = np.random.default_rng(size)
+    forest = [random_tree(rng, depth) for depth in depths]
+    forest = [t._replace(rows=t.address, value=rng.normal(size=len(t.address))) for t in forest]
+    model = trees.TreeModel("model", "abc", DEFAULT_TREES["deep"], 1, 1, forest)
+    inputs = rng.integers(0, 512, (3, size)) / 2
+    expected = sum(tree.predict(inputs) for tree in forest)
+    if max(depths) <= 8:
+        monkeypatch.delattr(Tree, "predict")
+    np.testing.assert_array_equal(trees._summed(trees._forest(model), inputs), expected)
