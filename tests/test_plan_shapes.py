@@ -6,6 +6,9 @@ import pytest
 
 from shelfcast import Settings
 from shelfcast.functions.seasonal import SEASONAL_COLUMNS
+from shelfcast.models.crossval import TASK_NO, CrossValidation, FittedTask, ModelSet
+from shelfcast.models.tasks import Task
+from shelfcast.operators.evaluation import block_means
 from shelfcast.operators.imputation import fit_imputation, item_medians
 from shelfcast.operators.spine import Spine
 from shelfcast.operators.vocabulary import fit_vocabulary
@@ -88,3 +91,18 @@ def test_a_longer_log_is_labelled_by_more_tasks_and_not_larger_ones(spark, small
     monkeypatch.setattr("shelfcast.operators.predictions.TASK_LOG_ROWS", share)
     assert predictions.logged_steps(spark, small_dir).rdd.getNumPartitions() >= tasks
     assert_same_rows(evaluation.mae_pooled(spark, small_dir), expected)
+
+
+def test_blocks_are_averaged_before_their_rows_are_repeated_for_each_task(spark):
+    rows = spark.range(60).selectExpr(
+        *("string(id DIV 12) AS sku_name", "2020 AS year", "id % 12 + 1 AS month", "0 AS fold"),
+        *("id % 12 DIV 3 AS lookback_ix", "nullif(id % 7, 0) * 1D AS sellin_target_0"),
+        *("sqrt(id) AS first", "if(id < 4, null, -1D * id) AS second"),
+    )
+    tasks = [FittedTask(Task(name, "sellin", 0, [], name), {}) for name in ("first", "second")]
+    scored = CrossValidation(ModelSet(tasks), rows)
+    found = scored.block_pairs()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")
+    expected = block_means(scored.pairs(["lookback_ix"]), [TASK_NO])
+    assert_same_rows(found, expected.select(found.columns))
