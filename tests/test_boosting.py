@@ -289,3 +289,9 @@ def test_inputs_reach_python_as_columns_that_all_models_share(noisy):
     for result in (models.out_of_fold(rows), models.forecast(rows), binned.rows):
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert "ArrowEvalPython" in plan and "array(" not in plan
+
+
+def test_no_bins_are_stored_after_the_last_stage(spark, noisy):
+    settings = Settings(trees=SMALL_TREES, round_cap=1)
+    rows = cross_validate(noisy, [tasks_of(["plain"])], settings).rows
+    assert spark.read.parquet(*rows.inputFiles()).columns == rows.columns
