@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast import Settings
 from shelfcast.operators.selection import Components
@@ -83,3 +84,11 @@ def test_the_feature_job_follows_from_its_vocabulary(
         run_preparation(sales, location, Settings(horizon=2))
     with pytest.raises(ValueError, match="too recent"):
         training.state.rows_to_score(training.state.vocabulary, period(2023, 1))
+
+
+def test_components_take_one_pass_over_the_rows(spark):
+    seen = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda number: seen.add(1) or number, "long")
+    rows = spark.range(50).select(counted("id").alias("a"), F.sin("id").alias("b"))
+    Components.fit(rows, rows.columns)
+    assert seen.value == 50
