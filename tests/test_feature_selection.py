@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import Settings
-from shelfcast.operators.selection import Components
+from shelfcast.operators.selection import Components, Scaler
 from shelfcast.plans import preparation
 from shelfcast.plans.preparation import run_preparation
 from shelfcast.queries import features_sql, imputation_sql, selection, selection_sql
@@ -92,3 +92,14 @@ def test_components_take_one_pass_over_the_rows(spark):
     rows = spark.range(50).select(counted("id").alias("a"), F.sin("id").alias("b"))
     Components.fit(rows, rows.columns)
     assert seen.value == 50
+
+
+def test_features_are_measured_batch_by_batch_without_losing_precision(spark, monkeypatch):
+    monkeypatch.delattr("pyspark.ml.stat.Summarizer.metrics")
+    columns = "123456.789D AS flat", "1e9 + id % 3 AS far", "if(id % 5 = 0, null, id) AS gappy"
+    rows = spark.range(90_000, numPartitions=3).where("id < 55000").selectExpr(*columns)
+    scaler, values = Scaler.fit(rows, rows.columns), frame(rows).fillna(0)
+    assert scaler.moments["flat"] == (123456.789, 0)
+    for name in ("far", "gappy"):
+        expected = values[name].mean(), values[name].std(ddof=0)
+        assert scaler.moments[name] == pytest.approx(expected, rel=1e-9)
