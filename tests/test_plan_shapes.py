@@ -5,7 +5,7 @@ import re
 import pytest
 
 from shelfcast import Settings
-from shelfcast.functions.seasonal import SEASONAL_COLUMNS
+from shelfcast.functions.seasonal import SEASONAL_COLUMNS, seasonal_terms
 from shelfcast.models.crossval import TASK_NO, CrossValidation, FittedTask, ModelSet
 from shelfcast.models.tasks import Task
 from shelfcast.operators.evaluation import block_means
@@ -106,3 +106,12 @@ def test_blocks_are_averaged_before_their_rows_are_repeated_for_each_task(spark)
     assert plan.index("Generate") < plan.index("Exchange")
     expected = block_means(scored.pairs(["lookback_ix"]), [TASK_NO])
     assert_same_rows(found, expected.select(found.columns))
+
+
+def test_seasonal_waves_are_looked_up_and_equal_the_computed_ones(spark):
+    months = spark.range(13, numPartitions=1).selectExpr("int(nullif(id, 0)) AS month")
+    turns = [(turn, wave) for turn in range(13) for wave in ("sin", "cos")]
+    found = months.select([seasonal_terms({n})[f"month_{w}"].alias(f"{w}_{n}") for n, w in turns])
+    assert not re.search(r"SIN\(|COS\(", found._jdf.queryExecution().executedPlan().toString())
+    computed = (f"rint({w}(try_divide(2 * pi() * month, {n})) * 1e12) / 1e12" for n, w in turns)
+    assert found.collect() == months.selectExpr(*computed).collect()
