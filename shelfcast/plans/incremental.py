@@ -113,7 +113,7 @@ class FeatureStore:
         self.sales = PanelStore(location, settings.measures)
         self.value_counts = StoredTable(location / "value_counts", VALUE_KEY, by_period=True)
         self.raw_medians = StoredTable(location / "raw_medians", PERIOD)
-        self.features = StoredTable(location / "features", KEY, by_period=True)
+        self.features = StoredTable(location / "features", KEY, by_period=True, whole_periods=True)
         self.context = StoredTable(location / "context")
 
     def start(self, history: DataFrame) -> None:

@@ -9,9 +9,11 @@ from shelfcast.functions.seasonal import SEASONAL_COLUMNS, seasonal_terms
 from shelfcast.models.crossval import TASK_NO, CrossValidation, FittedTask, ModelSet
 from shelfcast.models.tasks import Task
 from shelfcast.operators.evaluation import block_means
+from shelfcast.operators.features import build_features
 from shelfcast.operators.imputation import fit_imputation, item_medians
 from shelfcast.operators.spine import Spine
 from shelfcast.operators.vocabulary import fit_vocabulary
+from shelfcast.plans.incremental import FeatureStore
 from shelfcast.plans.preparation import filled_features
 from shelfcast.queries import evaluation, features, imputation, panel, predictions, validation
 from shelfcast.sources.tables import BASE_PREDICTIONS, SALES_HISTORY, read_table
@@ -115,3 +117,18 @@ def test_seasonal_waves_are_looked_up_and_equal_the_computed_ones(spark):
     assert not re.search(r"SIN\(|COS\(", found._jdf.queryExecution().executedPlan().toString())
     computed = (f"rint({w}(try_divide(2 * pi() * month, {n})) * 1e12) / 1e12" for n, w in turns)
     assert found.collect() == months.selectExpr(*computed).collect()
+
+
+def test_refreshed_features_are_read_without_matching_keys(spark, location):
+    reports = spark.range(72, numPartitions=1).selectExpr(
+        *("id AS report_id", "timestamp_seconds(id) AS sent_at", "string(id DIV 24) AS sku_name"),
+        *("int(id % 12 + 1) AS month", "int(2020 + id % 24 DIV 12) AS year"),
+        *("double(id % 7) AS sellin", "double(id) AS sellout"),
+    )
+    codes = spark.range(2).selectExpr("id AS sku_coded", "string(id) AS sku_name")
+    store = FeatureStore(location, codes, Settings())
+    store.start(reports.where("report_id <> 22"))
+    store.refresh(reports.where("report_id = 22"))
+    stored = store.features.read()
+    assert not re.search("Join|Exchange", stored._jdf.queryExecution().executedPlan().toString())
+    assert_same_rows(stored, build_features(reports, codes, Spine.of(reports), Settings()))
