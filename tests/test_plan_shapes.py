@@ -9,7 +9,7 @@ from shelfcast.functions.seasonal import SEASONAL_COLUMNS, seasonal_terms
 from shelfcast.models.crossval import TASK_NO, CrossValidation, FittedTask, ModelSet
 from shelfcast.models.tasks import Task
 from shelfcast.operators.evaluation import block_means
-from shelfcast.operators.features import build_features
+from shelfcast.operators.features import build_features, with_rolling_medians
 from shelfcast.operators.imputation import fit_imputation, item_medians
 from shelfcast.operators.spine import Spine
 from shelfcast.operators.vocabulary import fit_vocabulary
@@ -17,7 +17,7 @@ from shelfcast.plans.incremental import FeatureStore
 from shelfcast.plans.preparation import filled_features
 from shelfcast.queries import evaluation, features, imputation, panel, predictions, validation
 from shelfcast.sources.tables import BASE_PREDICTIONS, SALES_HISTORY, read_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, frame
 
 
 @pytest.fixture(scope="module")
@@ -132,3 +132,16 @@ def test_refreshed_features_are_read_without_matching_keys(spark, location):
     stored = store.features.read()
     assert not re.search("Join|Exchange", stored._jdf.queryExecution().executedPlan().toString())
     assert_same_rows(stored, build_features(reports, codes, Spine.of(reports), Settings()))
+
+
+def test_rolling_medians_respect_gaps_without_gathering_each_window_anew(spark):
+    values = "2020 AS year", "int(id) AS month", "if(id = 10, null, double(id * 5 % 7)) AS sellin"
+    series = spark.range(1, 13).selectExpr("'a' AS sku_name", *values)
+    settings = Settings(measures=("sellin",), windows=(1, 2, 3))
+    found = with_rolling_medians(series.where("month <> 5"), Spine.of(series), settings)
+    assert "collect_list" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = frame(series)
+    reported = expected["sellin"].mask(expected["month"] == 5)
+    for name, length in zip(settings.rolling_columns, settings.windows):
+        expected[name] = reported.rolling(length).median()
+    assert_same_rows(found, expected[expected["month"] != 5].reset_index(drop=True))
