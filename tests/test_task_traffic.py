@@ -138,3 +138,15 @@ def test_untrained_models_add_nothing_to_the_rows_that_are_laid_out(spark):
             return len(pickle.dumps(laid_out._current.collect()))
 
     assert block_bytes(17) < 1.01 * block_bytes(1)
+
+
+def test_a_last_shuffle_is_spared_unless_results_are_to_be_trimmed(spark, monkeypatch):
+    shuffles, deal = [], RDD.partitionBy
+    monkeypatch.setattr(RDD, "partitionBy", lambda *own: shuffles.append(own) or deal(*own))
+    rows = spark.range(760).selectExpr("unhex(hex(id % 9)) AS _bins", "id AS label", "1 AS fold")
+    count = summaries.Summary(lambda seen: np.array([len(seen.labels)]))
+    with blocks.Blocks(rows, ["label"], [([0], 0, 0)] * 3, [F.lit(0.0)] * 3, 10) as laid_out:
+        assert laid_out.summarize(dict.fromkeys(range(3), [count]))[2] == [760]
+        assert len(shuffles) == 1
+        squared = count._replace(trim=np.square)
+        assert laid_out.summarize(dict.fromkeys(range(3), [squared]))[2] == [760**2]
