@@ -18,6 +18,7 @@ from shelfcast.models.families import SNAPSHOTS, load_model
 from shelfcast.models.summaries import Examples
 from shelfcast.models.tasks import Task, horizon_stages
 from shelfcast.models.trees import Tree
+from shelfcast.operators.folds import with_folds
 from shelfcast.queries import boosting, presets
 from shelfcast.settings import DEFAULT_TREES, TreeSettings
 from tests.helpers import assert_same_rows, frame, intermediate_folders
@@ -295,3 +296,13 @@ def test_no_bins_are_stored_after_the_last_stage(spark, noisy):
     settings = Settings(trees=SMALL_TREES, round_cap=1)
     rows = cross_validate(noisy, [tasks_of(["plain"])], settings).rows
     assert spark.read.parquet(*rows.inputFiles()).columns == rows.columns
+
+
+def test_a_chain_that_carries_only_bins_gives_the_same_predictions(spark, noisy):
+    families = {"plain": HASTY, "tall": replace(HASTY, depth=9, bins=200)}
+    chains = [horizon_stages(name, ["sellin"], INPUTS, 2, prefix=name) for name in families]
+    stages = [first + second for first, second in zip(*chains)]
+    lean = cross_validate(noisy, stages, Settings(trees=families, round_cap=1), keep_inputs=False)
+    assert not {*INPUTS, bins.BINS} & set(spark.read.parquet(*lean.rows.inputFiles()).columns)
+    expected = lean.models.out_of_fold(with_folds(noisy, Settings().folds))
+    assert_same_rows(lean.rows, expected.select(lean.rows.columns), tolerance=0)
