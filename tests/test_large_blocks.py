@@ -1,5 +1,7 @@
 """The shortcuts for large blocks of training rows give the results of the plain methods."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -148,3 +150,24 @@ def test_shallow_trees_score_together_just_as_they_do_one_by_one(monkeypatch, de
     if max(depths) <= 8:
         monkeypatch.delattr(Tree, "predict")
     np.testing.assert_array_equal(trees._summed(trees._forest(model), inputs), expected)
+
+
+def test_absolute_loss_counts_signs_and_narrows_medians_without_wide_copies():
+    rng, every = np.random.default_rng(4), summaries.EVERY_ROW
+    tree, bins = random_tree(rng, 2), rng.integers(0, 256, (3, 4 * SIZE), np.uint8)
+    labels, nodes = rng.integers(-999, 999, 4 * SIZE) * 1.0, len(tree.address)
+    seen = summaries.Examples(bins, bundle_inputs(bins), labels, 0 * labels, every, [])
+
+    def made_within(bytes_per_row: int, summary: summaries.Summary) -> np.ndarray:
+        tracemalloc.start()
+        found, (_, peak) = summary.of(seen), tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert peak < bytes_per_row * len(labels)
+        return found
+
+    leaves = np.flatnonzero(np.isinf(tree.threshold))
+    signs = made_within(30, summaries.histograms(tree, leaves, np.arange(4) * 256, 0, 1.0))
+    assert list(signs[:, :, :256].sum(axis=(1, 2))) == [len(labels), np.sign(labels).sum()]
+    bounds = np.repeat([[4.0], [7.0]], nodes, axis=1)
+    narrowed = made_within(20, summaries.buckets(tree, bounds, np.full(nodes, 40), 1.0, None))
+    assert narrowed[1] @ narrowed[2] == labels[(labels >= 4) & (labels <= 7)].sum()
